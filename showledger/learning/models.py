@@ -1,0 +1,72 @@
+"""Two learners over rows that are described by an array of `terms`.
+
+Each trains in a fixed number of passes and returns a function that adds `prediction` to any frame
+with `terms`. Unseen terms are ignored. Without training rows every prediction is null.
+"""
+
+from collections.abc import Callable
+
+from pyspark.ml.classification import NaiveBayes
+from pyspark.ml.feature import CountVectorizer, CountVectorizerModel
+from pyspark.ml.regression import LinearRegression
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from showledger.operators.multivalue import explode_equal_share
+from showledger.operators.ranking import top_values
+from showledger.sources.scratch import cached
+
+Predictor = Callable[[DataFrame], DataFrame]
+
+CLASSIFIER_TERMS = 50_000
+CLASSIFIER_LABELS = 128
+REGRESSION_TERMS = 1_024
+
+
+def fit_classifier(train: DataFrame, smoothing: float = 0.5) -> Predictor:
+    """Naive Bayes from rows of `terms` and `labels`. A row with k labels gives 1/k to each."""
+    with cached(train.select("terms", "labels")) as rows:
+        examples = explode_equal_share(rows, F.col("labels"), "name")
+        names = [row.name for row in top_values(examples, "name", CLASSIFIER_LABELS).collect()]
+        if not names:
+            return _no_prediction("string")
+        vectorizer = _fit_vocabulary(rows, CLASSIFIER_TERMS)
+        known = F.lit(names)
+        numbered = examples.withColumn("label", F.array_position(known, F.col("name")) - 1)
+        learner = NaiveBayes(
+            smoothing=smoothing, weightCol="weight", probabilityCol="", rawPredictionCol=""
+        )
+        model = learner.fit(vectorizer.transform(numbered.where("label >= 0")))
+
+    def predict(df: DataFrame) -> DataFrame:
+        name = F.get(known, F.col("prediction").cast("int"))
+        return model.transform(vectorizer.transform(df)).withColumn("prediction", name)
+
+    return predict
+
+
+def fit_regression(train: DataFrame, min_rows: int = 5, ridge: float = 0.1) -> Predictor:
+    """Ridge regression of a whole-number `label` on `terms`, solved from its normal equations."""
+    # Rows with the same terms act as one row with their mean label and their number as weight.
+    profiles = train.groupBy(F.sort_array("terms").alias("terms")).agg(
+        F.avg("label").alias("label"), F.count("*").alias("weight")
+    )
+    with cached(profiles):
+        total = profiles.count()
+        if not total:
+            return _no_prediction("double")
+        vectorizer = _fit_vocabulary(profiles, REGRESSION_TERMS, min(min_rows, total))
+        learner = LinearRegression(regParam=ridge, weightCol="weight", solver="normal")
+        model = learner.fit(vectorizer.transform(profiles))
+    return lambda df: model.transform(vectorizer.transform(df))
+
+
+def _fit_vocabulary(rows: DataFrame, size: int, min_rows: int = 1) -> CountVectorizerModel:
+    counter = CountVectorizer(
+        inputCol="terms", outputCol="features", vocabSize=size, minDF=min_rows, binary=True
+    )
+    return counter.fit(rows)
+
+
+def _no_prediction(data_type: str) -> Predictor:
+    return lambda df: df.withColumn("prediction", F.lit(None).cast(data_type))
