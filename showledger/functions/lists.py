@@ -7,6 +7,8 @@ commas and repeats, because the long-standing genre and country reports count th
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from showledger.functions.text import occurrences
+
 
 def pieces(cell: Column | str) -> Column:
     """Every piece, empty and repeated ones too, without the white space around the commas."""
@@ -25,7 +27,7 @@ def filled_pieces(cell: Column | str) -> Column:
 
 def piece_count(cell: Column | str) -> Column:
     """The number of pieces, empty ones included."""
-    return F.octet_length(cell) - F.octet_length(F.replace(cell, F.lit(","))) + 1
+    return occurrences(cell, ",") + 1
 
 
 def has_members(cell: Column | str) -> Column:

@@ -22,6 +22,11 @@ def fold_ascii(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def occurrences(text: Column | str, character: str) -> Column:
+    """How often an ASCII character occurs in the text."""
+    return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))
+
+
 def words(text: Column | str) -> Column:
     """The distinct lower-case words of a text in any script; empty for null."""
     found = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)

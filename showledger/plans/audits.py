@@ -71,9 +71,10 @@ def malformed_records(files: DataFrame) -> DataFrame:
         .when(year.isNotNull() & strict_int(year).isNull(), "bad_year")
     )
     counted = with_computed_once(records, "field_count", csv_text.field_count("record"))
-    return counted.select(
-        "file_id", "record_no", "field_count", reason.alias("reason"), "show_id", "record"
-    ).where("reason IS NOT NULL")
+    malformed = counted.withColumn("reason", reason).where("reason IS NOT NULL")
+    return malformed.select(
+        "file_id", "file_name", "record_no", "field_count", "reason", "show_id", "record"
+    )
 
 
 def reconcile(titles: DataFrame, export: DataFrame) -> DataFrame:

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from showledger.operators.cleaning import clean_text
 from showledger.schema import RATING_BUCKET_SCHEMA, TITLE_FILE_SCHEMA, TITLE_SCHEMA, UPDATE_SCHEMA
-from showledger.sources.exports import read_csv_table
+from showledger.sources.exports import read_export
 from showledger.sources.folders import child
 from showledger.sources.scratch import scratch_folder
 from showledger.sources.tables import read_table, stream_table
@@ -39,7 +39,7 @@ def cleaned_titles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def export_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records of all the CSV files in the table `title_files`."""
-    return read_csv_table(spark, table_path(data_dir, "title_files"))
+    return read_export(spark, table_path(data_dir, "title_files"), "csv-table")
 
 
 def fresh_output(spark: SparkSession) -> str:

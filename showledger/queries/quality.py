@@ -51,7 +51,7 @@ def export_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
 def malformed_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the malformed CSV records; return where they are and what is wrong."""
     files = table(spark, data_dir, "title_files")
-    return intake.quarantine_records(files, fresh_output(spark)).drop("record")
+    return intake.quarantine_records(files, fresh_output(spark)).drop("file_name", "record")
 
 
 def title_validation_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -47,7 +47,11 @@ TITLE_SCHEMA = StructType(
 )
 
 TITLE_FILE_SCHEMA = StructType(
-    [StructField("file_id", LongType()), StructField("csv_text", StringType())]
+    [
+        StructField("file_id", LongType()),
+        StructField("file_name", StringType()),
+        StructField("csv_text", StringType()),
+    ]
 )
 
 UPDATE_SCHEMA = StructType(

@@ -1,4 +1,4 @@
-"""CSV exports that are held as text, one whole file per row of (`file_id`, `csv_text`)."""
+"""CSV exports that are held as text: one row of (`file_id`, `file_name`, `csv_text`) per file."""
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -28,14 +28,14 @@ def read_titles(files: DataFrame) -> DataFrame:
 
 
 def split_records(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
-    """One row of (`file_id`, `record_no`, `record`) per record; empty lines are not records.
+    """One row per `record` with its file and its `record_no`. Empty lines are not records.
 
     Every file has a row with `record_no` 0: its header, or null if the file is empty. The
     records of a large file are dealt out over all tasks; the others stay where they were read.
     """
     large = F.octet_length("csv_text") > large_file_bytes
     found = F.posexplode_outer(F.regexp_extract_all("csv_text", F.lit(_RECORD), 1))
-    columns = ["file_id", found.alias("record_no", "record")]
+    columns = ["file_id", "file_name", found.alias("record_no", "record")]
     dealt = files.where(large).select(*columns).repartition("file_id", "record_no")
     return files.where(~large).select(*columns).unionByName(dealt).fillna({"record_no": 0})
 

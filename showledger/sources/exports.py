@@ -1,38 +1,50 @@
-"""The raw catalog export, in each form that it can be stored in."""
+"""The raw catalog export, in each form that it can be stored in.
+
+- `csv`: headed CSV files, each read by one task.
+- `large-csv`: the same, read in blocks; for files of many gigabytes.
+- `csv-table`: a Parquet table that holds one whole CSV file per row.
+- `parquet`: a Parquet table that has the twelve columns already.
+
+No CSV record is lost: short ones are padded with nulls, long ones are cut, and a year that is not
+an integer becomes null.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from showledger.schema import TITLE_FILE_SCHEMA, TITLE_SCHEMA
 from showledger.sources import csv_text
-from showledger.sources.tables import read_table
-
-
-def read_export(spark: SparkSession, path: str, form: str = "csv") -> DataFrame:
-    """The records at the path in the twelve title columns, uncleaned. See `EXPORT_FORMS`."""
-    if form not in EXPORT_FORMS:
-        raise ValueError(f"form must be one of {', '.join(EXPORT_FORMS)}, not {form!r}")
-    return EXPORT_FORMS[form](spark, path)
-
-
-def read_csv_files(spark: SparkSession, path: str) -> DataFrame:
-    """Headed CSV files, each read by one task.
-
-    No record is lost: short ones are padded with nulls, long ones are cut, and a year that is
-    not an integer becomes null.
-    """
-    reader = spark.read.schema(csv_text.TEXT_FIELDS).options(**csv_text.QUOTING)
-    fields = reader.csv(str(path), header=True, multiLine=True, mode="PERMISSIVE")
-    return csv_text.with_typed_year(fields)
-
-
-def read_csv_table(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table that holds one whole CSV file per row."""
-    return csv_text.read_titles(read_table(spark, path, TITLE_FILE_SCHEMA)).drop("file_id")
-
-
-def read_parquet(spark: SparkSession, path: str) -> DataFrame:
-    """A Parquet table that has the twelve columns already."""
-    return read_table(spark, path, TITLE_SCHEMA)
-
-
-EXPORT_FORMS = {"csv": read_csv_files, "csv-table": read_csv_table, "parquet": read_parquet}
+from showledger.sources.large_csv import read_large_csv
+from showledger.sources.tables import read_table, stream_table
+
+FORMS = ("csv", "large-csv", "csv-table", "parquet")
+
+
+def read_export(
+    spark: SparkSession, path: str, form: str = "csv", streaming: bool = False
+) -> DataFrame:
+    """The records at the path in the twelve title columns, uncleaned."""
+    if form == "csv":
+        reader = (spark.readStream if streaming else spark.read).options(**csv_text.QUOTING)
+        fields = reader.csv(str(path), csv_text.TEXT_FIELDS, header=True, multiLine=True)
+        return csv_text.with_typed_year(fields)
+    if form == "large-csv" and not streaming:
+        return read_large_csv(spark, path)
+    if form == "csv-table":
+        return csv_text.read_titles(read_files(spark, path, form, streaming)).drop("file_id")
+    if form == "parquet":
+        return (stream_table if streaming else read_table)(spark, path, TITLE_SCHEMA)
+    raise ValueError(f"Cannot {'stream' if streaming else 'read'} an export of the form {form!r}")
+
+
+def read_files(
+    spark: SparkSession, path: str, form: str = "csv", streaming: bool = False
+) -> DataFrame:
+    """The CSV files at the path as rows of `file_id`, `file_name` and `csv_text`."""
+    if form == "csv":
+        texts = (spark.readStream if streaming else spark.read).text(str(path), wholetext=True)
+        name = F.col("_metadata.file_path")
+        return texts.select(F.xxhash64(name), name, "value").toDF(*TITLE_FILE_SCHEMA.names)
+    if form == "csv-table":
+        return (stream_table if streaming else read_table)(spark, path, TITLE_FILE_SCHEMA)
+    raise ValueError(f"An export of the form {form!r} cannot be taken file by file")

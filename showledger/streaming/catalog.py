@@ -11,21 +11,23 @@ from showledger.plans import countries, durations, genres
 from showledger.streaming.running import keep_report
 
 
-def country_contribution(rows: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def country_contribution(
+    records: DataFrame, output: str, every: str | None = None
+) -> StreamingQuery:
     """Keep each country's number of films and series current."""
-    totals = countries.contribution_by_type(clean_text(rows))
+    totals = countries.contribution_by_type(clean_text(records))
     return keep_report(totals, countries.contribution, output, every)
 
 
-def yearly_top_genres(rows: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def yearly_top_genres(records: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep each year's ten leading genres current."""
-    totals = genres.yearly_counts(clean_text(rows))
+    totals = genres.yearly_counts(clean_text(records))
     return keep_report(
         totals, lambda counts: genres.leaders(genres.prevalence(counts)), output, every
     )
 
 
-def duration_summary(rows: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
+def duration_summary(records: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep each type's mode and filled mean current; a new mode revises all earlier fills."""
-    totals = durations.duration_counts(clean_text(rows))
+    totals = durations.duration_counts(clean_text(records))
     return keep_report(totals, durations.fill_summary, output, every)

@@ -18,11 +18,11 @@ from showledger.sources.folders import child
 from showledger.sources.tables import read_table
 from showledger.streaming.running import start
 
-_SCHEMA = StructType([TITLE_FILE_SCHEMA["file_id"], *TITLE_SCHEMA]).add("outcome", "string")
+_SCHEMA = StructType([*TITLE_FILE_SCHEMA[:2], *TITLE_SCHEMA]).add("outcome", "string")
 
 
 def ingest_files(files: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Append the cleaned records of each arriving file, with its `file_id`, to `titles`."""
+    """Append the cleaned records of each arriving file, with its id and name, to `titles`."""
     records = csv_text.with_typed_year(csv_text.with_fields(csv_text.split_records(files)))
     outcome = F.when(F.col("record_no") == 0, "receipt").when(is_show(), "loaded")
     rows = clean_text(records).withColumn("outcome", outcome.otherwise("skipped"))

@@ -4,7 +4,8 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-pytest.register_assert_rewrite("tests.support")
+from tests import awkward
+from tests.support import title, write_folder
 
 
 @pytest.fixture(scope="session")
@@ -28,8 +29,21 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def data_root() -> Path:
-    return Path(os.environ["TEST_DATA_DIR"])
+def folders(tmp_path_factory) -> dict[str, Path]:
+    """Data folders by name: one of realistic tables and three that the tests build."""
+    home = tmp_path_factory.mktemp("data")
+    bare = title(duration=None, country=None, director=None, cast_members=None, description=None)
+    return {
+        "realistic": Path(os.environ["TEST_DATA_DIR"]) / "sf0.01",
+        "awkward": awkward.write(home / "awkward"),
+        "single": write_folder(home / "single", titles=[bare]),
+        "empty": write_folder(home / "empty"),
+    }
+
+
+@pytest.fixture(params=["realistic", "awkward", "single", "empty"])
+def folder(request, folders) -> Path:
+    return folders[request.param]
 
 
 @pytest.fixture

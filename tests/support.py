@@ -1,6 +1,7 @@
 """Building small inputs and comparing results."""
 
 import math
+import re
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -97,6 +98,12 @@ def listed(cell: str | None) -> list[str]:
     return sorted({piece.strip(" ") for piece in (cell or "").split(",")} - {""})
 
 
+def number_in(text: str | None) -> int | None:
+    """The first run of digits if it fits 32 bits, in plain Python."""
+    digits = re.search("[0-9]+", text or "")
+    return int(digits[0]) if digits and int(digits[0]) < 2**31 else None
+
+
 def duck(folder: Path) -> duckdb.DuckDBPyConnection:
     """An in-process DuckDB with a view on each table of the folder."""
     connection = duckdb.connect()
