@@ -11,6 +11,7 @@ from showledger.operators.cleaning import clean_text
 from showledger.plans.sql_reports import register_catalog
 from showledger.queries.registry import QUERIES
 from showledger.schema import RATING_BUCKET_SCHEMA, UPDATE_SCHEMA
+from showledger.session import get_session
 from showledger.sources.exports import FORMS, read_export, read_files
 from showledger.sources.folders import child
 from showledger.sources.reports import ROWS_PER_FILE, write_csv
@@ -66,7 +67,7 @@ _OPTIONS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Settings come from `spark-submit`, or from a session that exists."""
     arguments = _parser().parse_args(argv)
-    spark = SparkSession.builder.appName(f"showledger {arguments.command}").getOrCreate()
+    spark = get_session(f"showledger {arguments.command}")
     try:
         arguments.handler(spark, arguments)
     finally:

@@ -1,4 +1,7 @@
-"""Ratios that give the same digits on any cluster and never divide by zero."""
+"""Ratios that give the same digits on any cluster and never divide by zero.
+
+Their operands are column names or SQL expressions, such as `sum(n)`.
+"""
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -11,19 +14,20 @@ def strict_int(text: Column) -> Column:
     return F.when(text.rlike(r"\A[+-]?[0-9]+\z"), text.try_cast("int"))
 
 
-def rounded_ratio(numerator: Column, denominator: Column, places: int) -> Column:
+def rounded_ratio(numerator: str, denominator: str, places: int) -> Column:
     """A whole number over a positive whole number, rounded with halves away from zero.
 
     The rounding is done in integers, since a double cannot tell a true half from a near one.
     The result is a double, and null if the denominator is 0.
     """
-    top, bottom, scale = numerator.cast(WHOLE), denominator.cast(WHOLE), 10**places
-    nudge = F.when(top < 0, -bottom).otherwise(bottom)
-    return F.when(bottom > 0, F.call_function("div", top * (2 * scale) + nudge, bottom * 2) / scale)
+    top, bottom = f"cast({numerator} AS {WHOLE})", f"cast({denominator} AS {WHOLE})"
+    scale, half = 10**places, f"if({top} < 0, -{bottom}, {bottom})"
+    units = f"({2 * scale} * {top} + {half}) div (2 * {bottom})"
+    return F.expr(f"if({bottom} > 0, ({units}) / {scale}, NULL)")
 
 
-def percent(part: Column, whole: Column, places: int | None = None) -> Column:
+def percent(part: str, whole: str, places: int | None = None) -> Column:
     """One count as a percentage of another, rounded if `places` is given; 0 if the whole is 0."""
     if places is None:
-        return F.coalesce(F.try_divide(part * 100, whole), F.lit(0.0))
-    return F.coalesce(rounded_ratio(part * 100, whole, places), F.lit(0.0))
+        return F.expr(f"coalesce(try_divide(100 * ({part}), {whole}), 0D)")
+    return F.coalesce(rounded_ratio(f"100 * ({part})", whole, places), F.lit(0.0))

@@ -1,7 +1,7 @@
 """Expressions over free text."""
 
 import string
-from collections.abc import Iterable, Mapping
+from collections.abc import Collection, Iterable, Mapping
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -12,9 +12,14 @@ def quoted(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 
 
-def blank_to_null(column: str) -> Column:
-    """The text without its outer spaces, or null if nothing is left. Tabs are not spaces."""
-    return F.expr(f"nullif(trim({quoted(column)}), '')")
+def literal(text: str) -> str:
+    """A text as an SQL literal."""
+    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def literals(texts: Iterable[str]) -> str:
+    """Texts as SQL literals with commas between."""
+    return ", ".join(map(literal, texts))
 
 
 def fold_ascii(text: Column | str) -> Column:
@@ -29,14 +34,19 @@ def occurrences(text: Column | str, character: str) -> Column:
 
 def words(text: Column | str) -> Column:
     """The distinct lower-case words of a text in any script; empty for null."""
-    found = F.regexp_extract_all(F.lower(text), F.lit(r"[\p{L}\p{M}\p{N}]+"), 0)
+    found = F.regexp_extract_all(F.lower(text), F.lit(r"[a-z\p{L}\p{M}\p{N}]+"), 0)
     return F.coalesce(F.array_distinct(found), F.array())
 
 
-def relabel(text: Column | str, labels: Mapping[str, str]) -> Column:
-    """The label that a small fixed mapping gives the text, or null if it gives none."""
-    entries = [F.lit(part) for entry in labels.items() for part in entry]
-    return F.try_element_at(F.create_map(*entries), text)
+def one_of(column: str, texts: Collection[str]) -> Column:
+    """Whether the column equals one of the texts."""
+    return F.expr(f"{quoted(column)} IN ({literals(texts)})" if texts else "false")
+
+
+def relabel(column: str, labels: Mapping[str, str]) -> Column:
+    """The label that a small fixed mapping gives the column's text, or null if it gives none."""
+    cases = " ".join(f"WHEN {literal(old)} THEN {literal(new)}" for old, new in labels.items())
+    return F.expr(f"CASE {quoted(column)} {cases} END")
 
 
 def names_where(conditions: Mapping[str, Column]) -> Column:

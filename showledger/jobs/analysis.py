@@ -1,42 +1,43 @@
-"""The four standing analyses of a catalog export. Each writes headed CSV reports."""
+"""The four standing analyses of a catalog export. Each writes headed CSV reports.
+
+Each parses the export once, stages the little that its reports need, and writes them side by side.
+"""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showledger.operators.cleaning import clean_text
 from showledger.operators.ranking import largest_first
-from showledger.plans import audits, countries, durations, genres, statistics
-from showledger.plans.catalog import shows
+from showledger.plans import audits, catalog, countries, durations, genres, statistics
 from showledger.schema import FILM, SERIES, TITLE_COLUMNS
 from showledger.sources.reports import in_one_file, write_reports
-from showledger.sources.scratch import cached
+from showledger.sources.scratch import staged
 
 
 def dataset_statistics(records: DataFrame, output: str) -> dict[str, DataFrame]:
     """Profile an export: overview, columns, three numeric summaries, medians and top labels."""
     with (
-        cached(clean_text(records)) as titles,
-        cached(statistics.numeric_summary(titles)) as numbers,
+        staged(statistics.census(clean_text(records))) as counts,
+        staged(statistics.numeric_summary(counts)) as numbers,
     ):
         reports = {
-            "overview": in_one_file(statistics.overview(titles), "source"),
-            "column_summary": _in_column_order(statistics.column_summary(titles)),
+            "overview": statistics.census_overview(counts),
+            "column_summary": _in_column_order(statistics.census_columns(counts)),
             "medians": in_one_file(statistics.captioned_medians(numbers), "feature"),
-            "top_ratings": _by_count(statistics.top_ratings(titles), "rating"),
-            "top_genres": _by_count(statistics.top_genres(titles), "genre"),
+            "top_ratings": _by_count(statistics.top_ratings(counts), "rating"),
+            "top_genres": _by_count(statistics.top_genres(counts), "genre"),
         }
         for feature in statistics.FEATURE_CAPTIONS:
-            summary = numbers.where(F.col("feature") == feature)
-            reports[f"numeric_{feature}"] = in_one_file(summary, "feature")
+            reports[f"numeric_{feature}"] = numbers.where(F.col("feature") == feature).coalesce(1)
         return write_reports(reports, output)
 
 
 def duration_summary(records: DataFrame, output: str) -> dict[str, DataFrame]:
     """Write the typical length of films and series, and an audit of duplicates and fills."""
-    with cached(clean_text(records)) as titles:
+    with staged(audits.duration_tallies(clean_text(records))) as tallies:
         reports = {
-            "imputation_audit": audits.imputation_audit(titles),
-            "duration_summary": in_one_file(durations.typical_lengths(titles), "type"),
+            "imputation_audit": audits.imputation_audit(tallies),
+            "duration_summary": in_one_file(durations.typical_lengths(tallies), "type"),
         }
         return write_reports(reports, output)
 
@@ -44,12 +45,13 @@ def duration_summary(records: DataFrame, output: str) -> dict[str, DataFrame]:
 def genre_duration_trends(records: DataFrame, output: str) -> dict[str, DataFrame]:
     """Write the quality report, each year's ten leading genres and the two length trends."""
     by_size = ["year_added", *largest_first("titles", "genre")]
-    with cached(shows(clean_text(records))) as titles:
+    with staged(catalog.slim_shows(clean_text(records))) as shows:
+        dated = shows.where("year_added IS NOT NULL")
         reports = {
-            "data_quality": _in_column_order(audits.quality_report(titles)),
-            "yearly_top_genres": in_one_file(genres.yearly_leaders(titles), "year_added", "rank"),
-            "film_trends": in_one_file(durations.genre_trend(titles, FILM), *by_size),
-            "series_trends": in_one_file(durations.genre_trend(titles, SERIES), *by_size),
+            "data_quality": _in_column_order(audits.quality_report(shows)),
+            "yearly_top_genres": in_one_file(genres.yearly_leaders(dated), "year_added", "rank"),
+            "film_trends": in_one_file(durations.genre_trend(dated, FILM), *by_size),
+            "series_trends": in_one_file(durations.genre_trend(dated, SERIES), *by_size),
         }
         return write_reports(reports, output)
 
@@ -57,7 +59,7 @@ def genre_duration_trends(records: DataFrame, output: str) -> dict[str, DataFram
 def country_contribution(records: DataFrame, output: str, show: int = 10) -> dict[str, DataFrame]:
     """Write each country's titles, overall and by type, and print the `show` largest of each."""
     by_size = largest_first("total_titles", "country")
-    with cached(countries.contribution_by_type(clean_text(records))) as by_type:
+    with staged(countries.contribution_by_type(clean_text(records))) as by_type:
         overall = countries.contribution(by_type).select("country", "total_titles")
         reports = {
             "countries": overall.orderBy(*by_size),

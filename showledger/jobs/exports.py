@@ -24,7 +24,7 @@ def search_documents(records: DataFrame, output: str) -> DataFrame:
 
 def dashboard_totals(records: DataFrame, output: str) -> DataFrame:
     """Store the distinct titles for every setting of the dashboards' filters."""
-    totals = growth.dashboard_totals(clean_text(records))
+    totals = growth.dashboard_totals(catalog.dated_shows(clean_text(records)))
     return write_table(totals, child(output, "dashboard_totals"))
 
 

@@ -1,14 +1,14 @@
 """Keeping stored data in step with the feed of changes."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from showledger.operators.cleaning import clean_text
+from showledger.operators.multivalue import sum_shares
 from showledger.plans import changes, genres
 from showledger.plans.catalog import dated_shows
 from showledger.sources.documents import write_json_lines
 from showledger.sources.folders import child
-from showledger.sources.scratch import stage
+from showledger.sources.scratch import stage, staged
 from showledger.sources.snapshots import SnapshotTable
 from showledger.sources.tables import read_table, replace_partitions, write_table
 
@@ -52,13 +52,14 @@ def refresh_yearly_weights(records: DataFrame, updates: DataFrame, output: str)
     `records` is the export that the weights were stored from, and `updates` all changes since.
     The years are computed afresh rather than adjusted, so refreshing again changes nothing.
     """
-    rows = dated_shows(changes.row_changes(clean_text(records), clean_text(updates)))
-    # Years have four digits, which bounds this list.
-    touched = rows.where("change != 'kept'").select("year_added").distinct().collect()
-    years = [row.year_added for row in touched]
-    current = rows.where(F.col("year_added").isin(years) & (F.col("change") != "removed"))
+    titles = clean_text(records.select("show_id", "type", "date_added", "listed_in"))
+    rows = dated_shows(changes.row_changes(titles, clean_text(updates)))
     path = child(output, _WEIGHTS)
-    replace_partitions(genres.tidy_weights(current), path, "year_added", years)
+    with staged(genres.tidy_counts(rows, by=["change"])) as counts:
+        # Years have four digits, which bounds this list.
+        touched = counts.where("change != 'kept'").select("year_added").distinct().collect()
+        weights = sum_shares(counts.where("change != 'removed'").drop("change"))
+        replace_partitions(weights, path, "year_added", [row.year_added for row in touched])
     return read_table(records.sparkSession, path, _WEIGHT_SCHEMA)
 
 

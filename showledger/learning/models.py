@@ -36,7 +36,9 @@ def fit_classifier(train: DataFrame, smoothing: float = 0.5) -> Predictor:
         learner = NaiveBayes(
             smoothing=smoothing, weightCol="weight", probabilityCol="", rawPredictionCol=""
         )
-        model = learner.fit(vectorizer.transform(numbered.where("label >= 0")))
+        # Every task sends a full vector of counts per label, so the tasks are kept to one wave.
+        wave = rows.sparkSession.sparkContext.defaultParallelism
+        model = learner.fit(vectorizer.transform(numbered.where("label >= 0")).coalesce(wave))
 
     def predict(df: DataFrame) -> DataFrame:
         name = F.get(known, F.col("prediction").cast("int"))

@@ -1,19 +1,22 @@
 """Row-by-row tidying. Nothing here shuffles."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
 
-from showledger.functions.text import blank_to_null
+from showledger.functions.text import literals, quoted
 
 
-def clean_text(df: DataFrame, columns: Iterable[str] | None = None) -> DataFrame:
-    """Trim the text columns (by default all of them) and turn empty values into null."""
+def clean_text(df: DataFrame, columns: Collection[str] | None = None) -> DataFrame:
+    """Trim the text columns (by default all of them) and turn empty values into null.
+
+    Only spaces are trimmed. Tabs, line breaks and no-break spaces stay.
+    """
     if columns is None:
-        columns = [field.name for field in df.schema if isinstance(field.dataType, StringType)]
-    return df.withColumns({name: blank_to_null(name) for name in columns})
+        columns = [name for name, dtype in df.dtypes if dtype == "string"]
+    cleaned = {name: f"nullif(trim({quoted(name)}), '') AS {quoted(name)}" for name in columns}
+    return df.selectExpr(*[cleaned.get(name, quoted(name)) for name in df.columns])
 
 
 def with_computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
@@ -27,6 +30,5 @@ def with_computed_once(df: DataFrame, name: str, value: Column) -> DataFrame:
 
 def with_placeholders(df: DataFrame, column: str, labels: Sequence[str]) -> DataFrame:
     """Add an otherwise null row per label, so that grouping by the column reports them all."""
-    spark = df.sparkSession
-    rows = spark.range(1, numPartitions=1).select(F.explode(F.lit(list(labels))).alias(column))
+    rows = df.sparkSession.sql(f"SELECT explode(array({literals(labels)})) AS {quoted(column)}")
     return df.unionByName(rows, allowMissingColumns=True)

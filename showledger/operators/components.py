@@ -1,76 +1,109 @@
-"""Connected groups of a graph, by randomised contraction.
+"""Connected groups of a graph, by repeated contraction.
 
-In each step every node joins whichever of itself and its neighbours has the smallest hash, and
-the links are redrawn between those leaders. A step removes a constant part of the nodes on
-average, whatever the shape of the graph, so even one long chain takes a logarithmic number of
-steps (Bögeholz, Brand and Todor, "In-database connected component analysis", ICDE 2020).
+In each step every task merges the links that it holds into parts, which also absorbs any hub. A
+node that turns up in several parts links them to one of their number, drawn at random, and those
+links between parts are the next step's graph. The draw makes the graph shrink geometrically
+whatever its shape, so even one long chain takes a logarithmic number of steps (after Bögeholz,
+Brand and Todor, "In-database connected component analysis", ICDE 2020).
 """
 
+import math
+from collections.abc import Iterator
 from itertools import count
 
-from pyspark.sql import DataFrame
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from showledger.operators.joins import lookup
-from showledger.operators.ranking import count_by
-from showledger.sources.scratch import scratch_folder, stage
+from showledger.sources.scratch import stage
 
+LINKS_PER_TASK = 1_000_000
 
-def connected_groups(links: DataFrame) -> DataFrame:
-    """Each `node` of the links (`a`, `b`) with its `group_id` and `group_size`.
+
+def connected_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """Each `node` of the non-null links (`a`, `b`) with its `group_id` and `group_size`.
 
     The id is the group's smallest node. Link a node to itself to have it reported even if it has
-    no other link. Every step is written to scratch storage, so lineage stays short.
+    no other link. A task holds about `links_per_task` links in memory at most. Every step is
+    written to scratch storage, so a lost executor costs no earlier step.
     """
-    roots = _roots(_contract(links))
-    groups = roots.groupBy("root").agg(
-        F.min("node").alias("group_id"), F.count("*").alias("group_size")
-    )
-    return lookup(roots, groups, "root", "group_size").drop("root")
-
-
-def _contract(links: DataFrame) -> list[DataFrame]:
-    """The `leader` of each `node` in every step, until no link is left."""
-    spark, steps = links.sparkSession, []
-    folder = scratch_folder(spark, "links")
-    links = stage(_undirected(links), folder)
+    steps = []
     for seed in count():
-        leaders = stage(_choose_leaders(links, seed))
-        steps.append(leaders)
-        spent, folder = folder, scratch_folder(spark, "links")
-        links = stage(_undirected(_redraw(links, leaders).where("a != b")), folder)
-        spent.remove()
-        if links.isEmpty():
-            folder.remove()
-            return steps
-
-
-def _undirected(links: DataFrame) -> DataFrame:
-    return links.selectExpr("least(a, b) AS a", "greatest(a, b) AS b").distinct()
-
-
-def _choose_leaders(links: DataFrame, seed: int) -> DataFrame:
-    def ticket(name: str):
-        return F.struct(F.xxhash64(F.lit(seed), name).alias("draw"), F.col(name).alias("holder"))
-
-    ends = links.selectExpr("stack(2, a, b, b, a) AS (node, neighbour)")
-    winner = F.least(F.min(ticket("neighbour")), ticket("node"))
-    return ends.groupBy("node").agg(winner["holder"].alias("leader"), F.count("*").alias("degree"))
+        shared = stage(_with_leaders(_parts(links, links_per_task), seed))
+        steps.append(shared.where("place = 1").select("node", "leader"))
+        between = shared.where("part != leader").selectExpr("leader AS a", "part AS b")
+        links = stage(between.distinct())
+        tasks = math.ceil(links.count() / links_per_task)
+        if tasks <= 1:
+            break
+        # Ranges keep a leader's links together, yet split a leader that has too many.
+        links = links.repartitionByRange(tasks, "a", "b")
+
+    roots = stage(_parts(links.coalesce(1), links_per_task).toDF("node", "root"))
+    for leaders in reversed(steps[1:]):
+        found = lookup(leaders, _followings(leaders, roots), "leader", "followers")
+        roots = stage(found.select("node", "root"))
+    return _describe_groups(steps[0], roots)
+
+
+def _parts(links: DataFrame, links_per_chunk: int) -> DataFrame:
+    """Each `node` of each chunk of links, with one node of its connected `part` in that chunk."""
+
+    # Both functions are nested so that they reach the executors without this package.
+    def merge(chunk: list[pa.RecordBatch]) -> pa.RecordBatch:
+        ends = pa.concat_arrays([batch[end] for end in "ab" for batch in chunk]).dictionary_encode()
+        a, b = np.split(ends.indices.to_numpy(), 2)
+        part = np.arange(len(ends.dictionary))
+        while (apart := part[a] != part[b]).any():
+            a, b = part[a[apart]], part[b[apart]]
+            np.minimum.at(part, np.maximum(a, b), np.minimum(a, b))
+            while (part[part] != part).any():
+                part = part[part]
+        return pa.record_batch({"node": ends.dictionary, "part": ends.dictionary.take(part)})
+
+    def merge_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        chunk, size = [], 0
+        for batch in batches:
+            chunk.append(batch)
+            size += len(batch)
+            if size >= links_per_chunk:
+                yield merge(chunk)
+                chunk, size = [], 0
+        if chunk:
+            yield merge(chunk)
+
+    # In sorted order, a task that has to be run again cuts the same chunks again.
+    ordered = links.select("a", "b").sortWithinPartitions("a", "b")
+    return ordered.mapInArrow(merge_chunks, ordered.toDF("node", "part").schema.toNullable())
+
+
+def _with_leaders(parts: DataFrame, seed: int) -> DataFrame:
+    """Draw a `leader` among the parts of each node. A node has one row per chunk at most."""
+    draw = Window.partitionBy("node").orderBy(F.xxhash64(F.lit(seed), "part"))
+    so_far = draw.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    return parts.withColumns(
+        {"leader": F.first("part").over(so_far), "place": F.row_number().over(draw)}
+    )
 
 
-def _redraw(links: DataFrame, leaders: DataFrame) -> DataFrame:
-    for end in ("a", "b"):
-        found = lookup(links, leaders.withColumnRenamed("node", end), end, "degree")
-        links = found.drop(end, "degree").withColumnRenamed("leader", end)
-    return links
+def _followings(leaders: DataFrame, roots: DataFrame) -> DataFrame:
+    """Per leader: its `followers`, the `smallest` of them, and the `root` of its whole group."""
+    followed = leaders.groupBy("leader").agg(
+        F.count("*").alias("followers"), F.min("node").alias("smallest")
+    )
+    rooted = followed.join(roots.withColumnRenamed("node", "leader"), "leader", "left")
+    return rooted.withColumn("root", F.coalesce("root", "leader"))
 
 
-def _roots(steps: list[DataFrame]) -> DataFrame:
-    """Follow the leaders to each node's last one, from the smallest step back to the first."""
-    roots = steps[-1].selectExpr("node", "leader AS root")
-    for leaders in reversed(steps[:-1]):
-        followed = count_by(leaders, ["leader"], "followers")
-        known = followed.join(roots.withColumnRenamed("node", "leader"), "leader", "left")
-        found = lookup(leaders, known, "leader", "followers")
-        roots = stage(found.selectExpr("node", "coalesce(root, leader) AS root"))
-    return roots
+def _describe_groups(leaders: DataFrame, roots: DataFrame) -> DataFrame:
+    followings = stage(_followings(leaders, roots))
+    groups = followings.groupBy("root").agg(
+        F.min("smallest").alias("group_id"),
+        F.sum("followers").alias("group_size"),
+        F.count("*").alias("leaders"),
+    )
+    described = stage(lookup(followings, groups, "root", "leaders"))
+    found = lookup(leaders, described, "leader", "followers")
+    return found.select("node", "group_id", "group_size")

@@ -2,10 +2,10 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from showledger.functions.text import names_where, row_digest
+from showledger.functions.text import names_where, quoted, row_digest
 from showledger.operators.joins import lookup
 from showledger.operators.ranking import count_by
 
@@ -17,7 +17,7 @@ def distinct_rows(df: DataFrame) -> DataFrame:
 
 def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     """The non-null keys that occur more than once, with their `row_count`."""
-    return count_by(df.where(F.col(key).isNotNull()), [key], "row_count").where("row_count > 1")
+    return count_by(df.where(F.isnotnull(key)), [key], "row_count").where("row_count > 1")
 
 
 def first_row_per_key(df: DataFrame, key: str) -> DataFrame:
@@ -26,55 +26,56 @@ def first_row_per_key(df: DataFrame, key: str) -> DataFrame:
     The row kept is the first when sorted by all columns in order, nulls last, so the choice
     does not depend on how the input is laid out.
     """
-    others = [name for name in df.columns if name != key]
-    order = [part for name in others for part in (F.isnull(name), name)]
+    others = [quoted(name) for name in df.columns if name != key]
+    order = ", ".join(f"isnull({name}), {name}" for name in others)
     firsts = (
-        df.where(F.col(key).isNotNull())
+        df.where(F.isnotnull(key))
         .groupBy(key)
-        .agg(F.min(F.struct(*order)).alias("_row"), (F.count("*") - 1).alias("dropped_rows"))
+        .agg(F.expr(f"min(struct({order})) AS _row"), F.expr("count(*) - 1 AS dropped_rows"))
     )
-    return firsts.select(*[n if n == key else f"_row.{n}" for n in df.columns], "dropped_rows")
+    return firsts.selectExpr(*_unpacked(df.columns, key), "dropped_rows")
 
 
 def latest_row_per_key(df: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
     """For each non-null key, the whole row that is greatest in `version`; null is oldest."""
     others = [name for name in df.columns if name != key and name not in version]
-    latest = (
-        df.where(F.col(key).isNotNull())
-        .groupBy(key)
-        .agg(F.max(F.struct(*version, *others)).alias("_row"))
-    )
-    return latest.select(*[name if name == key else f"_row.{name}" for name in df.columns])
+    order = ", ".join(map(quoted, [*version, *others]))
+    latest = df.where(F.isnotnull(key)).groupBy(key).agg(F.expr(f"max(struct({order})) AS _row"))
+    return latest.selectExpr(*_unpacked(df.columns, key))
 
 
 def key_conflicts(df: DataFrame, key: str) -> DataFrame:
     """Each repeated key with its `row_count`, distinct `versions` and `differing_columns`."""
+
+    def differs(name: str) -> Column:
+        return F.expr(f"min({name}) != max({name}) OR count({name}) NOT IN (0, count(*))")
+
+    differing = names_where({name: differs(quoted(name)) for name in df.columns if name != key})
     repeats = lookup(df, repeated_keys(df, key), key, "row_count").where("row_count IS NOT NULL")
-    differs = {
-        name: (F.min(name) != F.max(name)) | F.count(name).between(1, F.count("*") - 1)
-        for name in df.columns
-        if name != key
-    }
     return (
         repeats.distinct()
         .groupBy(key, "row_count")
-        .agg(F.count("*").alias("versions"), names_where(differs).alias("differing_columns"))
+        .agg(F.expr("count(*) AS versions"), differing.alias("differing_columns"))
     )
 
 
 def compare_by_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     """Per non-null key: `left_rows`, `right_rows`, and whether both have the `same` set of rows."""
     digest = row_digest(left.columns).alias("digest")
-    rows = left.select(key, digest, F.lit(True).alias("is_left")).unionByName(
-        right.select(key, digest, F.lit(False).alias("is_left"))
+    rows = left.select(key, digest, F.expr("true AS is_left")).union(
+        right.select(key, digest, F.expr("false AS is_left"))
     )
     versions = (
-        rows.where(F.col(key).isNotNull())
+        rows.where(F.isnotnull(key))
         .groupBy(key, "digest")
-        .agg(F.count_if("is_left").alias("lefts"), F.count_if(~F.col("is_left")).alias("rights"))
+        .agg(F.expr("count_if(is_left) AS lefts"), F.expr("count_if(NOT is_left) AS rights"))
     )
     return versions.groupBy(key).agg(
-        F.sum("lefts").alias("left_rows"),
-        F.sum("rights").alias("right_rows"),
-        F.bool_and(F.least("lefts", "rights") > 0).alias("same"),
+        F.expr("sum(lefts) AS left_rows"),
+        F.expr("sum(rights) AS right_rows"),
+        F.expr("bool_and(lefts > 0 AND rights > 0) AS same"),
     )
+
+
+def _unpacked(columns: Sequence[str], key: str) -> list[str]:
+    return [quoted(name) if name == key else f"_row.{quoted(name)}" for name in columns]

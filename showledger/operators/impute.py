@@ -2,28 +2,31 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from showledger.functions.text import one_of, quoted
 from showledger.operators.joins import lookup
 from showledger.operators.ranking import count_by
 
 
-def commonest(value: str, count: str, over: WindowSpec | None = None) -> Column:
-    """Aggregate counted values to the commonest non-null one; ties go to the smallest."""
-    contender = F.struct(F.negative(count), F.col(value).alias("value"))
-    best = F.min(F.when(F.col(value).isNotNull(), contender))
-    return (best if over is None else best.over(over))["value"]
+def commonest(column: str, per: str | None = None) -> Column:
+    """Aggregate values with their counts `n` to the commonest non-null one; ties go to the smallest.
+
+    With `per`, it is a window function over the rows that share that column.
+    """
+    value, window = quoted(column), f"OVER (PARTITION BY {quoted(per)})" if per else ""
+    return F.expr(f"(min(if({value} IS NULL, NULL, struct(-n, {value} AS value))) {window}).value")
 
 
-def commonest_count(value: str, count: str) -> Column:
-    """Aggregate counted values to the count of `commonest`, or to 0 if there is none."""
-    return F.max(F.when(F.col(value).isNotNull(), F.col(count)).otherwise(0))
+def commonest_count(column: str) -> Column:
+    """Aggregate values with their counts `n` to the count of `commonest`, or to 0."""
+    return F.expr(f"max(if({quoted(column)} IS NULL, 0, n))")
 
 
-def missing_count(value: str, count: str) -> Column:
-    """Aggregate counted values to the count of null."""
-    return F.coalesce(F.sum(F.when(F.col(value).isNull(), F.col(count))), F.lit(0))
+def missing_count(column: str) -> Column:
+    """Aggregate values with their counts `n` to the count of null."""
+    return F.expr(f"coalesce(sum(if({quoted(column)} IS NULL, n, 0)), 0)")
 
 
 def group_modes(df: DataFrame, group: str, column: str) -> DataFrame:
@@ -31,11 +34,11 @@ def group_modes(df: DataFrame, group: str, column: str) -> DataFrame:
 
     Values are counted first. Spark's own `mode` would hold all of a group's values in memory.
     """
-    counts = count_by(df.where(F.col(group).isNotNull()), [group, column], "n")
+    counts = count_by(df.where(F.isnotnull(group)), [group, column], "n")
     return counts.groupBy(group).agg(
-        commonest(column, "n").alias("mode"),
-        commonest_count(column, "n").alias("support"),
-        missing_count(column, "n").alias("missing"),
+        commonest(column).alias("mode"),
+        commonest_count(column).alias("support"),
+        missing_count(column).alias("missing"),
     )
 
 
@@ -47,13 +50,13 @@ def fill_with_mode(
     The list bounds the modes, so they are broadcast and the rows stay in place. For open-ended
     groups see `modes_for_missing`.
     """
-    modes = group_modes(df.where(F.col(group).isin(*among)), group, column)
-    joined = df.join(F.broadcast(modes.select(group, F.col("mode").alias("_mode"))), group, "left")
-    ordered = joined.select(*df.columns, "_mode")
-    return ordered.withColumn(into or column, F.coalesce(column, "_mode")).drop("_mode")
+    modes = group_modes(df.where(one_of(group, among)), group, column)
+    joined = df.join(F.broadcast(modes.selectExpr(quoted(group), "mode AS _mode")), group, "left")
+    filled = {into or column: f"coalesce({quoted(column)}, _mode) AS {quoted(into or column)}"}
+    return joined.selectExpr(*({name: quoted(name) for name in df.columns} | filled).values())
 
 
 def modes_for_missing(df: DataFrame, group: str, column: str) -> DataFrame:
     """The rows that lack the column, each with its group's `mode` and `support`, if any."""
     modes = group_modes(df, group, column).where("missing > 0")
-    return lookup(df.where(F.col(column).isNull()), modes, group, "missing").drop("missing")
+    return lookup(df.where(F.isnull(column)), modes, group, "missing").drop("missing")

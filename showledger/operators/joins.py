@@ -3,6 +3,8 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from showledger.functions.text import quoted
+
 BUSIEST_KEYS = 10_000
 BROADCAST_BYTES = 64 << 20
 _HASHED_ROW_BYTES = 48
@@ -18,19 +20,16 @@ def lookup(
     rows without a key, are scattered in the join with the whole table. Any key that is left to
     that join holds at most one in `busiest` of the rows.
     """
-    values = [name for name in table.columns if name != key]
-    entries = table.where(F.col(key).isNotNull()).select(key, F.struct(*values).alias("_entry"))
+    on, values = quoted(key), [quoted(name) for name in table.columns if name != key]
+    entries = table.where(F.isnotnull(key)).selectExpr(on, f"struct({', '.join(values)}) AS _entry")
     hot = entries.orderBy(F.desc(f"_entry.{demand}")).limit(busiest).toDF(key, "_hot")
     probed = rows.join(F.broadcast(hot), key, "left")
 
-    settled = F.col("_hot").isNotNull() | F.col(key).isNull()
-    lane = F.when(settled, F.spark_partition_id()).otherwise(-1)
-    asking = probed.withColumn("_route", F.struct(key, lane.alias("lane")))
-    answering = entries.select(F.struct(key, F.lit(-1).alias("lane")).alias("_route"), "_entry")
-    entry = F.coalesce("_hot", "_entry")
-    return asking.join(answering, "_route", "left").select(
-        *rows.columns, *[entry[name].alias(name) for name in values]
-    )
+    lane = f"if(_hot IS NOT NULL OR {on} IS NULL, spark_partition_id(), -1)"
+    asking = probed.selectExpr("*", f"struct({on}, {lane} AS lane) AS _route")
+    answering = entries.selectExpr(f"struct({on}, -1 AS lane) AS _route", "_entry")
+    found = [f"coalesce(_hot, _entry).{name} AS {name}" for name in values]
+    return asking.join(answering, "_route", "left").selectExpr(*map(quoted, rows.columns), *found)
 
 
 def flag_keys(

@@ -2,10 +2,11 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showledger.functions.numbers import WHOLE, rounded_ratio
+from showledger.functions.text import quoted
 from showledger.operators.cleaning import with_placeholders
 from showledger.operators.quantiles import (
     binned,
@@ -27,7 +28,7 @@ def feature_values(
     """One row of (`feature`, `value`) per finite value, beside the columns in `keep`."""
     wide = df.select(*keep, *[value.cast("double").alias(name) for name, value in features.items()])
     values = wide.unpivot(list(keep), None, "feature", "value")
-    return values.where(F.abs("value") < float("inf"))
+    return values.where("abs(value) < double('infinity')")
 
 
 def numeric_summary(
@@ -40,32 +41,37 @@ def numeric_summary(
     """
     values = feature_values(df, features)
     bin_of = isolating_bins(values, list(QUARTILES.values())) if continuous else F.col("value")
-    return summarise_bins(with_placeholders(binned(values, bin_of), "feature", list(features)))
+    return summarise_bins(binned(values, bin_of), list(features))
 
 
-def summarise_bins(bins: DataFrame) -> DataFrame:
-    """Combine a `binned` histogram into the columns of `numeric_summary`."""
-    n, mean = F.col("n"), F.col("mean")
-    overall = F.sum(mean * n).over(Window.partitionBy("feature")) / F.col("total")
-    offset = mean - F.col("overall")
-    squares = F.sum(n * (F.col("variance") + offset * offset))
+def summarise_counts(counts: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The `numeric_summary` of values that are counted already, as (`feature`, `value`, `n`)."""
+    bins = counts.selectExpr("*", "value AS highest", "value AS mean", "0D AS variance")
+    return summarise_bins(bins.where("value IS NOT NULL"), features)
+
+
+def summarise_bins(bins: DataFrame, features: Sequence[str]) -> DataFrame:
+    """The `numeric_summary` of a `binned` histogram."""
+    squares = "sum(n * (variance + (mean - overall) * (mean - overall)))"
     summary = (
-        with_positions(bins, ["feature"])
-        .withColumn("overall", overall)
+        with_positions(with_placeholders(bins, "feature", features), ["feature"])
+        .selectExpr("*", "sum(mean * n) OVER (PARTITION BY feature) / total AS overall")
         .groupBy("feature")
         .agg(
-            F.coalesce(F.sum(n), F.lit(0)).alias("count"),
-            F.max("overall").alias("mean"),
-            F.sqrt(F.try_divide(squares, F.sum(n) - 1)).alias("sd"),
-            F.min("value").alias("min"),
+            F.expr("coalesce(sum(n), 0) AS count"),
+            F.expr("max(overall) AS mean"),
+            F.expr(f"sqrt(try_divide({squares}, sum(n) - 1)) AS sd"),
+            F.expr("min(value) AS min"),
             *[quantile(fraction).alias(name) for name, fraction in QUARTILES.items()],
-            F.max("highest").alias("max"),
+            F.expr("max(highest) AS max"),
         )
     )
-    q1, q3 = F.col("q1"), F.col("q3")
-    reach = (q3 - q1) * FENCE_WIDTH
-    fences = {"iqr": q3 - q1, "lower_bound": q1 - reach, "upper_bound": q3 + reach}
-    return summary.withColumns(fences)
+    return summary.selectExpr(
+        "*",
+        "q3 - q1 AS iqr",
+        f"q1 - {FENCE_WIDTH} * (q3 - q1) AS lower_bound",
+        f"q3 + {FENCE_WIDTH} * (q3 - q1) AS upper_bound",
+    )
 
 
 def outliers(df: DataFrame, features: Mapping[str, Column], keep: Sequence[str]) -> DataFrame:
@@ -88,19 +94,19 @@ def measure_by_group(df: DataFrame, keys: Sequence[str], entity: str, measure: s
     Rows without a measure are left out. One pass counts by entity and by value side by side, so
     neither count gathers a group's rows in one task.
     """
-    rows = df.where(F.col(measure).isNotNull()).select(*keys, entity, F.col(measure).alias("value"))
-    tallies = rows.groupingSets([[*keys, entity], [*keys, "value"]], *keys, entity, "value").count()
+    rows = df.select(*keys, entity, measure).toDF(*keys, "entity", "value")
+    sets = [[*keys, "entity"], [*keys, "value"]]
+    tallies = rows.where("value IS NOT NULL").groupingSets(sets, *rows.columns).count()
     histogram = tallies.groupBy(*keys, "value").agg(
-        F.count(entity).alias("entities"),
-        F.sum(F.when(F.col("value").isNotNull(), F.col("count"))).alias("n"),
+        F.expr("count(entity) AS entities"), F.expr("sum(if(value IS NULL, NULL, count)) AS n")
     )
     return (
         with_positions(histogram, keys)
         .groupBy(*keys)
         .agg(
-            F.sum("entities").alias("entities"),
-            F.sum("n").alias("n"),
-            F.sum(F.col("value") * F.col("n")).alias("sum"),
+            F.expr("sum(entities) AS entities"),
+            F.expr("sum(n) AS n"),
+            F.expr(f"sum(value * cast(n AS {WHOLE})) AS sum"),
             quantile(0.5).alias("median"),
         )
     )
@@ -111,13 +117,19 @@ def slope_by_group(df: DataFrame, keys: Sequence[str], x: str, y: str, places: i
 
     Both columns hold whole numbers. The sums are exact, and so is the rounding of the slope.
     """
-    points = df.groupBy(*keys, x).agg(F.count(y).alias("n"), F.sum(y).alias("y")).where("n > 0")
-    at, n, total = (F.col(name).cast(WHOLE) for name in (x, "n", "y"))
-    rise = F.sum(n) * F.sum(at * total) - F.sum(at * n) * F.sum(total)
-    run = F.sum(n) * F.sum(at * at * n) - F.sum(at * n) * F.sum(at * n)
-    slopes = points.groupBy(*keys).agg(
-        F.sum("n").alias("n"),
-        (F.sum("y") / F.sum("n")).alias("mean"),
-        rounded_ratio(rise, run, places).alias("slope"),
+    points = df.groupBy(*keys, F.col(x).alias("x")).agg(
+        F.expr(f"cast(count({quoted(y)}) AS {WHOLE}) AS n"),
+        F.expr(f"cast(sum({quoted(y)}) AS {WHOLE}) AS y"),
+    )
+    rise = "sum(n) * sum(y * x) - sum(n * x) * sum(y)"
+    run = "sum(n) * sum(n * x * x) - sum(n * x) * sum(n * x)"
+    return (
+        points.where("x IS NOT NULL")
+        .groupBy(*keys)
+        .agg(
+            F.expr("bigint(sum(n)) AS n"),
+            F.expr("try_divide(double(sum(y)), sum(n)) AS mean"),
+            rounded_ratio(rise, run, places).alias("slope"),
+        )
+        .where("slope IS NOT NULL")
     )
-    return slopes.where(F.col("slope").isNotNull())

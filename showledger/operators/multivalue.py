@@ -12,15 +12,16 @@ from showledger.operators.ranking import count_by
 
 def explode_equal_share(df: DataFrame, items: Column, name: str) -> DataFrame:
     """One row per item: `<name>_no` from 1, the item, the row's `k` items and `weight` 1/k."""
-    listed = df.withColumn("_items", items).withColumn("k", F.array_size("_items"))
+    columns = [quoted(column) for column in df.columns]
+    listed = df.withColumn("_items", items).selectExpr("*", "array_size(_items) AS k")
     # A plain explode would have Spark build each list twice more, only to test it for emptiness.
-    rows = listed.select(*df.columns, "k", F.posexplode_outer("_items").alias("_place", name))
-    return rows.where(F.col("_place").isNotNull()).select(
-        *df.columns,
-        (F.col("_place") + 1).alias(f"{name}_no"),
-        name,
+    rows = listed.selectExpr("*", "posexplode_outer(_items) AS (_place, _item)")
+    return rows.where("_place IS NOT NULL").selectExpr(
+        *columns,
+        f"_place + 1 AS {quoted(name + '_no')}",
+        f"_item AS {quoted(name)}",
         "k",
-        (1 / F.col("k")).alias("weight"),
+        "1 / k AS weight",
     )
 
 
@@ -36,17 +37,9 @@ def sum_shares(counts: DataFrame, places: int | None = None) -> DataFrame:
     """Turn `share_counts` into one `weight` per item, rounded half up if `places` is given."""
     keys = [name for name in counts.columns if name not in ("k", "n")]
     # Dropping the last digits first lets thirds and sixths add up to a true half.
-    weight = F.round(F.sum(F.col("n").cast("decimal(38,22)") / F.col("k")), 18)
-    if places is not None:
-        weight = F.round(weight, places)
-    return counts.groupBy(*keys).agg(weight.cast("double").alias("weight"))
-
-
-def equal_share_totals(
-    df: DataFrame, keys: Sequence[str], items: Column, name: str, places: int | None = None
-) -> DataFrame:
-    """The summed `weight` of each item when a row gives 1/k to each of its k items."""
-    return sum_shares(share_counts(df, keys, items, name), places)
+    exact = "round(sum(cast(n AS decimal(38,22)) / k), 18)"
+    weight = exact if places is None else f"round({exact}, {places:d})"
+    return counts.groupBy(*keys).agg(F.expr(f"double({weight}) AS weight"))
 
 
 def co_occurrences(df: DataFrame, items: Column) -> DataFrame:
@@ -56,10 +49,9 @@ def co_occurrences(df: DataFrame, items: Column) -> DataFrame:
     list is expanded once, however many rows have it.
     """
     lists = count_by(df, [F.sort_array(items).alias("items")], "n")
-    heads = lists.select("items", "n", F.posexplode_outer("items").alias("place", "a"))
-    tail = F.slice("items", F.col("place") + 1, F.array_size("items"))
-    pairs = heads.select("a", F.explode(tail).alias("b"), "n")
-    return pairs.groupBy("a", "b").agg(F.sum("n").alias("n"))
+    heads = lists.selectExpr("*", "posexplode_outer(items) AS (place, a)")
+    pairs = heads.selectExpr("a", "explode(slice(items, place + 1, array_size(items))) AS b", "n")
+    return pairs.groupBy("a", "b").agg(F.expr("sum(n) AS n"))
 
 
 def distinct_key_cube(

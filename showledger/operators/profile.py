@@ -1,76 +1,90 @@
 """Profiles of all the columns of a table, each from a single scan."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showledger.functions.lists import filled_pieces, piece_count
 from showledger.functions.numbers import percent
-from showledger.functions.text import quoted, relabel
+from showledger.functions.text import one_of, quoted, relabel
 from showledger.operators.cleaning import with_placeholders
 from showledger.operators.impute import commonest, commonest_count, missing_count
 from showledger.operators.ranking import count_by
 
 
-def overview(df: DataFrame, source: str) -> DataFrame:
-    """One row with the table's name, `row_count` and `column_count`."""
-    return df.select(
-        F.lit(source).alias("source"),
-        F.count("*").alias("row_count"),
-        F.lit(len(df.columns)).alias("column_count"),
+def value_counts(df: DataFrame) -> DataFrame:
+    """How often (`n`) each `value`, as text, occurs under each `column_name`. Null is a value."""
+    return count_by(_cells(df, df.columns), ["column_name", "value"], "n")
+
+
+def value_census(df: DataFrame, in_full: Sequence[str] = ()) -> DataFrame:
+    """`value_counts`, cut down so that it stays small even for columns of free text.
+
+    The columns `in_full` keep all their entries. Any other keeps one for null and one for its
+    commonest value. Each entry tells for how many `distinct_values` and `cells` it stands.
+    """
+    kept = F.when(one_of("column_name", in_full), F.col("value")).alias("_kept")
+    return (
+        value_counts(df)
+        .groupBy("column_name", F.expr("isnull(value) AS _null"), kept)
+        .agg(
+            commonest("value").alias("value"),
+            F.expr("max(n) AS n"),
+            F.expr("count(*) AS distinct_values"),
+            F.expr("sum(n) AS cells"),
+        )
+        .drop("_null", "_kept")
     )
 
 
 def column_profile(df: DataFrame) -> DataFrame:
     """Per column: type, nulls, exact distinct values (null is one) and the commonest value."""
-    counts = count_by(_cells(df, df.columns), ["column_name", "value"], "n")
-    nulls = missing_count("value", "n")
+    return summarise_census(value_census(df), dict(df.dtypes))
+
+
+def summarise_census(census: DataFrame, dtypes: Mapping[str, str]) -> DataFrame:
+    """The `column_profile` of those columns of a `value_census` that `dtypes` names."""
+    entries = census.where(one_of("column_name", dtypes))
     return (
-        with_placeholders(counts, "column_name", df.columns)
+        with_placeholders(entries, "column_name", list(dtypes))
         .groupBy("column_name")
         .agg(
-            relabel("column_name", dict(df.dtypes)).alias("dtype"),
-            nulls.alias("null_count"),
-            percent(nulls, F.sum("n"), places=2).alias("null_pct"),
-            F.count("n").alias("distinct_count"),
-            commonest("value", "n").alias("top_value"),
-            commonest_count("value", "n").alias("top_count"),
+            relabel("column_name", dtypes).alias("dtype"),
+            missing_count("value").alias("null_count"),
+            percent("sum(if(value IS NULL, n, 0))", "sum(cells)", places=2).alias("null_pct"),
+            F.expr("coalesce(sum(distinct_values), 0) AS distinct_count"),
+            commonest("value").alias("top_value"),
+            commonest_count("value").alias("top_count"),
         )
     )
 
 
 def list_profile(df: DataFrame, columns: Sequence[str]) -> DataFrame:
     """Per comma-separated column: its cells, its pieces, and how many are empty or repeated."""
-    cells = (
-        _cells(df, columns)
-        .where(F.col("value").isNotNull())
-        .select("column_name", piece_count("value").alias("k"), filled_pieces("value").alias("all"))
-        .withColumns({"filled": F.array_size("all"), "members": F.array_distinct("all")})
-    )
-    rows = cells.select(
-        "column_name", "k", "filled", F.posexplode_outer("members").alias("place", "member")
-    )
+    cells = _cells(df, columns).where("value IS NOT NULL")
+    split = cells.withColumns({"k": piece_count("value"), "filled": filled_pieces("value")})
+    rows = split.selectExpr(
+        "column_name", "k", "array_size(filled) AS filled", "array_distinct(filled) AS members"
+    ).selectExpr("*", "posexplode_outer(members) AS (place, member)")
     # The figures of a cell are taken from its first row only.
-    first = F.coalesce("place", F.lit(0)) == 0
-    pieces, filled = F.when(first, F.col("k")), F.when(first, F.col("filled"))
     per_member = rows.groupBy("column_name", "member").agg(
-        F.count(pieces).alias("cells"),
-        F.sum(pieces).alias("pieces"),
-        F.sum(filled).alias("filled"),
-        F.count("member").alias("members"),
-        F.max("k").alias("k"),
+        F.expr("sum(if(place > 0, 0, 1)) AS cells"),
+        F.expr("sum(if(place > 0, 0, k)) AS pieces"),
+        F.expr("sum(if(place > 0, 0, filled)) AS filled"),
+        F.expr("count(member) AS members"),
+        F.expr("max(k) AS k"),
     )
     totals = (
         with_placeholders(per_member, "column_name", columns)
         .groupBy("column_name")
         .agg(
-            F.sum("cells").alias("cells"),
-            F.sum("pieces").alias("pieces"),
-            (F.sum("pieces") - F.sum("filled")).alias("empty_pieces"),
-            (F.sum("filled") - F.sum("members")).alias("repeated_pieces"),
-            F.count("member").alias("distinct_values"),
-            F.max("k").alias("max_pieces"),
+            F.expr("sum(cells) AS cells"),
+            F.expr("sum(pieces) AS pieces"),
+            F.expr("sum(pieces - filled) AS empty_pieces"),
+            F.expr("sum(filled - members) AS repeated_pieces"),
+            F.expr("count(member) AS distinct_values"),
+            F.expr("max(k) AS max_pieces"),
         )
     )
     return totals.fillna(0)

@@ -2,42 +2,50 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showledger.functions.numbers import percent
-from showledger.functions.text import names_where, row_digest
+from showledger.functions.text import names_where, one_of, quoted, row_digest
 from showledger.operators.ranking import count_by
 
 
-def duplicate_rows(columns: Sequence[str]) -> Column:
-    """Aggregate to the number of rows that repeat an earlier one in all the columns."""
-    return F.count("*") - F.count_distinct(row_digest(columns))
+def fingerprints(df: DataFrame, keep: Sequence[Column | str] = ()) -> DataFrame:
+    """Each row cut down to what the audits need, beside the columns in `keep`.
+
+    That is its `digest`, and a struct that tells for each column whether it is `missing`.
+    """
+    flags = ", ".join(f"isnull({name}) AS {name}" for name in map(quoted, df.columns))
+    return df.select(
+        *keep, row_digest(df.columns).alias("digest"), F.expr(f"struct({flags})").alias("missing")
+    )
 
 
-def duplicate_keys(key: str) -> Column:
-    """Aggregate to the number of rows that repeat an earlier key. Null is one key."""
-    return F.count("*") - F.count_distinct(key) - (F.count("*") > F.count(key)).cast("int")
+def repeats(column: str) -> Column:
+    """Aggregate to the number of rows that repeat an earlier value. Null is one value."""
+    value = quoted(column)
+    return F.expr(f"count(*) - count(DISTINCT {value}) - int(count(*) > count({value}))")
 
 
-def null_audit(df: DataFrame, figures: Mapping[str, Column] | None = None) -> DataFrame:
-    """Per `column_name`, its `null_count` and `null_pct`.
+def null_audit(prints: DataFrame, figures: Mapping[str, Column] | None = None) -> DataFrame:
+    """From `fingerprints`: each `column_name` with its `null_count` and `null_pct`.
 
     Each of the further aggregates in `figures` adds a row that carries it in `null_count`.
     """
-    counts = {name: F.count_if(F.isnull(name)) for name in df.columns} | dict(figures or {})
-    wide = df.agg(F.count("*").alias("_rows"), *[n.alias(name) for name, n in counts.items()])
-    share = percent(F.col("null_count"), F.col("_rows"), places=2)
-    return wide.unpivot("_rows", None, "column_name", "null_count").select(
-        "column_name",
-        "null_count",
-        F.when(F.col("column_name").isin(df.columns), share).alias("null_pct"),
+    columns = prints.schema["missing"].dataType.names
+    wide = prints.agg(
+        F.expr("count(*) AS _rows"),
+        *[F.expr(f"count_if(missing.{name}) AS {name}") for name in map(quoted, columns)],
+        *[figure.alias(name) for name, figure in (figures or {}).items()],
     )
+    share = F.when(one_of("column_name", columns), percent("null_count", "_rows", places=2))
+    counts = wide.unpivot("_rows", None, "column_name", "null_count")
+    return counts.select("column_name", "null_count", share.alias("null_pct"))
 
 
 def missing_patterns(df: DataFrame, group: str) -> DataFrame:
     """Per group, each set of `missing_columns` that occurs, its `row_count` and its `share`."""
     pattern = names_where({name: F.isnull(name) for name in df.columns})
     counts = count_by(df, [group, pattern.alias("missing_columns")], "row_count")
-    rows_in_group = F.sum("row_count").over(Window.partitionBy(group))
-    return counts.withColumn("share", F.col("row_count") / rows_in_group)
+    rows_in_group = f"sum(row_count) OVER (PARTITION BY {quoted(group)})"
+    return counts.selectExpr("*", f"row_count / {rows_in_group} AS share")

@@ -6,12 +6,12 @@ The quantile at fraction p of n values is the value at sorted position ceil(p *
 
 from collections.abc import Mapping, Sequence
 from fractions import Fraction
-from functools import reduce
-from operator import or_
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from showledger.functions.text import quoted
+
 EXACT_BIN_ROWS = 200_000
 
 # The binary digits of a value that successive passes tell apart. A double has 53.
@@ -20,15 +20,17 @@ _PRECISIONS = (9, 22, 35, 48)
 
 def with_positions(histogram: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add the sorted position that each entry reaches `upto`, and its group's `total`."""
-    ordered = Window.partitionBy(*keys).orderBy("value")
-    so_far = ordered.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = ordered.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return histogram.withColumns({"upto": F.sum("n").over(so_far), "total": F.sum("n").over(whole)})
+    ordered = f"PARTITION BY {', '.join(map(quoted, keys))} ORDER BY value"
+    return histogram.selectExpr(
+        "*",
+        f"sum(n) OVER ({ordered} ROWS UNBOUNDED PRECEDING) AS upto",
+        f"sum(n) OVER ({ordered} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING) total",
+    )
 
 
 def quantile(fraction: float) -> Column:
     """Aggregate a group of `with_positions` to its quantile."""
-    return F.min(F.when(_reaches(F.col("upto"), fraction), F.col("value")))
+    return F.expr(f"min(if({_reaches('upto', fraction)}, value, NULL))")
 
 
 def binned(values: DataFrame, bin_of: Column) -> DataFrame:
@@ -37,11 +39,11 @@ def binned(values: DataFrame, bin_of: Column) -> DataFrame:
     A bin has its lowest `value`, its `highest`, its count `n`, its `mean` and its `variance`.
     """
     return values.groupBy("feature", bin_of.alias("bin")).agg(
-        F.min("value").alias("value"),
-        F.max("value").alias("highest"),
-        F.count("*").alias("n"),
-        F.avg("value").alias("mean"),
-        F.var_pop("value").alias("variance"),
+        F.expr("min(value) AS value"),
+        F.expr("max(value) AS highest"),
+        F.expr("count(*) AS n"),
+        F.expr("avg(value) AS mean"),
+        F.expr("var_pop(value) AS variance"),
     )
 
 
@@ -56,13 +58,14 @@ def isolating_bins(
     for tens of millions of rows and never more than four. A pass collects one row per quantile.
     """
     value = F.col("value")
-    before, upto = F.col("upto") - F.col("n"), F.col("upto")
-    holds_quantile = reduce(or_, [_reaches(upto, p) & ~_reaches(before, p) for p in fractions])
+    holds_quantile = " OR ".join(
+        f"({_reaches('upto', p)} AND NOT {_reaches('upto - n', p)})" for p in fractions
+    )
 
     bin_of = _leading_digits(value, _PRECISIONS[0])
     for finer in [*[_leading_digits(value, bits) for bits in _PRECISIONS[1:]], value]:
         bins = with_positions(binned(values, bin_of), ["feature"])
-        open_bins = bins.where(holds_quantile & (value < F.col("highest")))
+        open_bins = bins.where(f"value < highest AND ({holds_quantile})")
         found = open_bins.select("feature", "value", "highest", "n").collect()
         for feature, lowest, highest, rows in found:
             inside = value.between(lowest, highest) & (F.col("feature") == feature)
@@ -89,9 +92,9 @@ def sketched_quantiles(
     return groups.select(*keys, "n", *named)
 
 
-def _reaches(position: Column, fraction: float) -> Column:
+def _reaches(position: str, fraction: float) -> str:
     exact = Fraction(str(fraction))
-    return position * exact.denominator >= F.col("total") * exact.numerator
+    return f"({position}) * {exact.denominator} >= total * {exact.numerator}"
 
 
 def _leading_digits(value: Column, bits: int) -> Column:

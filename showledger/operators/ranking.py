@@ -5,6 +5,8 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from showledger.functions.text import quoted
+
 
 def largest_first(measure: str, label: str) -> list[Column]:
     """The order of every ranking: by measure descending, then by label with null last."""
@@ -13,12 +15,17 @@ def largest_first(measure: str, label: str) -> list[Column]:
 
 def count_by(df: DataFrame, keys: Sequence[Column | str], name: str) -> DataFrame:
     """The number of rows per combination of keys, in a column `name`. Null is a value."""
-    return df.groupBy(*keys).agg(F.count("*").alias(name))
+    return df.groupBy(*keys).agg(F.expr(f"count(*) AS {quoted(name)}"))
+
+
+def largest(df: DataFrame, measure: str, label: str, k: int) -> DataFrame:
+    """The first k rows in the order of `largest_first`. Each task sends on only its own best k."""
+    return df.orderBy(*largest_first(measure, label)).limit(k)
 
 
 def top_values(df: DataFrame, column: str, k: int) -> DataFrame:
     """The k commonest values of a column with their `count`. Null is a value."""
-    return count_by(df, [column], "count").orderBy(*largest_first("count", column)).limit(k)
+    return largest(count_by(df, [column], "count"), "count", column, k)
 
 
 def with_rank(df: DataFrame, group: Sequence[str], measure: str, label: str) -> DataFrame:
@@ -31,4 +38,4 @@ def top_per_group(
     df: DataFrame, group: Sequence[str], measure: str, label: str, k: int
 ) -> DataFrame:
     """The rows of `rank` 1 to k in each group. Each task sends on only its own best k."""
-    return with_rank(df, group, measure, label).where(F.col("rank") <= k)
+    return with_rank(df, group, measure, label).where(f"rank <= {k:d}")

@@ -6,6 +6,7 @@ from decimal import Decimal
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from showledger.functions.text import quoted
 from showledger.operators.cleaning import with_placeholders
 
 # 2^14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
@@ -15,9 +16,10 @@ _HLL_BITS = 14
 _MERGE_LANES = 256
 
 
-def distinct_sketch(text: Column | str) -> Column:
-    """Aggregate non-empty text to a HyperLogLog sketch that `merged_estimate` can combine."""
-    return F.hll_sketch_agg(text, _HLL_BITS)
+def distinct_sketch(column: str) -> Column:
+    """Aggregate a column to a HyperLogLog sketch that `merged_estimate` can combine."""
+    # The sketch skips empty text, so every value gets a first character.
+    return F.expr(f"hll_sketch_agg(concat('=', {quoted(column)}), {_HLL_BITS})")
 
 
 def merged_estimate(sketch: Column | str) -> Column:
@@ -27,23 +29,23 @@ def merged_estimate(sketch: Column | str) -> Column:
 
 def column_cardinalities(df: DataFrame) -> DataFrame:
     """Per column: the exact `null_count`, and `approx_distinct` values with null being one."""
-    summaries = []
-    for name in df.columns:
-        # The sketch skips empty text, so every value gets a first character.
-        sketch = distinct_sketch(F.concat(F.lit("="), F.col(name).cast("string")))
-        nulls = F.count_if(F.isnull(name))
-        summaries.append(F.struct(nulls.alias("nulls"), sketch.alias("sketch")).alias(name))
-    lanes = _with_lane(df).groupBy("_lane").agg(*summaries)
+
+    def summary(name: str) -> Column:
+        nulls = F.expr(f"count_if(isnull({quoted(name)})) AS nulls")
+        return F.struct(nulls, distinct_sketch(name).alias("sketch")).alias(name)
+
+    lanes = _with_lane(df).groupBy("_lane").agg(*map(summary, df.columns))
     parts = lanes.unpivot("_lane", None, "column_name", "part")
-    nulls = F.coalesce(F.sum("part.nulls"), F.lit(0))
-    return (
+    merged = (
         with_placeholders(parts, "column_name", df.columns)
         .groupBy("column_name")
         .agg(
-            nulls.alias("null_count"),
-            (merged_estimate("part.sketch") + (nulls > 0).cast("int")).alias("approx_distinct"),
+            F.expr("coalesce(sum(part.nulls), 0) AS null_count"),
+            merged_estimate("part.sketch").alias("estimate"),
         )
     )
+    distinct = "estimate + int(null_count > 0) AS approx_distinct"
+    return merged.selectExpr("column_name", "null_count", distinct)
 
 
 def frequent_values(df: DataFrame, column: str, share: float, error: float) -> DataFrame:

@@ -1,6 +1,7 @@
 """The catalog's reports, as functions from DataFrames to a DataFrame.
 
-Unless it says otherwise, a function takes titles that have been through
-`operators.cleaning.clean_text`, counts repeated rows as often as they occur, and compares text
-by code point. A "show" is a row whose type is exactly `Movie` or `TV Show`.
+A parameter's name tells how its rows must be prepared: `titles` have been through
+`operators.cleaning.clean_text`, and `dated` through `plans.catalog.dated_shows` after that. A
+"show" is a row whose type is exactly `Movie` or `TV Show`. Unless a report says otherwise, it
+counts repeated rows as often as they occur and compares text by code point.
 """

@@ -3,13 +3,14 @@
 Titles are counted by rating before they meet the map, so no join ever sees a hot rating.
 """
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showledger.functions.numbers import percent
+from showledger.functions.text import one_of
 from showledger.operators.cleaning import with_placeholders
 from showledger.operators.ranking import count_by
-from showledger.plans.catalog import dated_shows, shows
+from showledger.plans.catalog import shows
 from showledger.schema import UNMAPPED
 
 AUDIENCES = ("kids_family", "guided", "mature", "restricted")
@@ -21,10 +22,9 @@ def shares(titles: DataFrame, buckets: DataFrame) -> DataFrame:
     totals = (
         with_placeholders(rated.fillna({"bucket": UNMAPPED}), "bucket", [UNMAPPED])
         .groupBy("bucket")
-        .agg(F.coalesce(F.sum("n"), F.lit(0)).alias("titles"))
+        .agg(F.expr("coalesce(sum(n), 0) AS titles"))
     )
-    everything = F.sum("titles").over(Window.partitionBy())
-    return totals.withColumn("pct", percent(F.col("titles"), everything))
+    return totals.withColumn("pct", percent("titles", "sum(titles) OVER ()"))
 
 
 def by_type(titles: DataFrame, buckets: DataFrame) -> DataFrame:
@@ -34,17 +34,15 @@ def by_type(titles: DataFrame, buckets: DataFrame) -> DataFrame:
     return mapped.groupBy("type", "bucket").agg(F.sum("n").alias("titles"))
 
 
-def yearly_mix(titles: DataFrame, buckets: DataFrame) -> DataFrame:
+def yearly_mix(dated: DataFrame, buckets: DataFrame) -> DataFrame:
     """Per year and type, a column of titles for each audience, and the mature percentage."""
-    counts = count_by(dated_shows(titles), ["year_added", "type", "rating"], "n")
-    audience = F.when(F.col("bucket").isin(*AUDIENCES), F.col("bucket")).otherwise(UNMAPPED)
-    columns = [
-        F.sum(F.when(audience == name, F.col("n")).otherwise(0)).alias(name)
-        for name in (*AUDIENCES, UNMAPPED)
-    ]
+    counts = count_by(dated, ["year_added", "type", "rating"], "n")
+    audience = F.when(one_of("bucket", AUDIENCES), F.col("bucket")).otherwise(UNMAPPED)
+    columns = [f"sum(if(audience = '{name}', n, 0)) AS {name}" for name in (*AUDIENCES, UNMAPPED)]
     mix = (
         counts.join(buckets, "rating", "left")
+        .withColumn("audience", audience)
         .groupBy("year_added", "type")
-        .agg(F.sum("n").alias("titles"), *columns)
+        .agg(F.expr("sum(n) AS titles"), *map(F.expr, columns))
     )
-    return mix.withColumn("mature_pct", percent(F.col("mature"), F.col("titles")))
+    return mix.withColumn("mature_pct", percent("mature", "titles"))

@@ -7,41 +7,51 @@ from showledger.functions.dates import parse_date
 from showledger.functions.durations import MINUTES_MARK, SEASONS_MARK, first_number
 from showledger.functions.lists import has_members
 from showledger.functions.numbers import strict_int
-from showledger.functions.text import names_where
+from showledger.functions.text import literal, names_where
 from showledger.operators.cleaning import with_computed_once
 from showledger.operators.dedup import compare_by_key
-from showledger.operators.impute import group_modes
-from showledger.operators.quality import duplicate_keys, duplicate_rows, null_audit
-from showledger.plans.catalog import is_show, shows
+from showledger.operators.impute import commonest, missing_count
+from showledger.operators.quality import fingerprints, null_audit, repeats
+from showledger.plans.catalog import is_show
 from showledger.schema import FILM, SERIES, TITLE_COLUMNS
 from showledger.sources import csv_text
 
 
-def quality_report(titles: DataFrame) -> DataFrame:
-    """Nulls per column of the shows, then their total, exact duplicates and repeated ids."""
+def quality_report(prints: DataFrame) -> DataFrame:
+    """From `catalog.slim_shows`: nulls per column, then total, exact duplicates and repeated ids."""
     figures = {
         "TOTAL_ROWS": F.count("*"),
-        "EXACT_DUPLICATE_ROWS": duplicate_rows(titles.columns),
-        "DUPLICATE_SHOW_ID": duplicate_keys("show_id"),
+        "EXACT_DUPLICATE_ROWS": repeats("digest"),
+        "DUPLICATE_SHOW_ID": repeats("show_id"),
     }
-    return null_audit(shows(titles), figures)
+    return null_audit(prints, figures)
 
 
-def imputation_audit(titles: DataFrame) -> DataFrame:
-    """One row: all rows and their duplicates, then what filling the shows' durations does."""
-    rows = titles.agg(
-        F.count("*").alias("total_rows"), duplicate_rows(titles.columns).alias("duplicate_rows")
+def duration_tallies(titles: DataFrame) -> DataFrame:
+    """Per type of any kind and duration text: its `n` rows, and how many are exact `duplicates`."""
+    return (
+        fingerprints(titles, keep=["type", "duration"])
+        .groupBy("type", "duration")
+        .agg(F.expr("count(*) AS n"), repeats("digest").alias("duplicates"))
     )
-    modes = group_modes(shows(titles), "type", "duration")
-    mode, missing = F.col("mode"), F.col("missing")
-    audit = rows.unionByName(modes, allowMissingColumns=True).agg(
-        F.max("total_rows").alias("total_rows"),
-        F.max("duplicate_rows").alias("duplicate_rows"),
-        F.max(F.when(F.col("type") == FILM, mode)).alias("movie_mode"),
-        F.max(F.when(F.col("type") == SERIES, mode)).alias("tv_mode"),
-        F.sum(missing).alias("missing_before"),
-        F.sum(F.when(mode.isNull(), missing)).alias("missing_after"),
-        F.sum(F.when(mode.isNotNull(), missing)).alias("filled"),
+
+
+def imputation_audit(tallies: DataFrame) -> DataFrame:
+    """From `duration_tallies`: all rows and duplicates, then what filling the shows' gaps does."""
+    types = tallies.groupBy("type").agg(
+        F.expr("sum(n) AS n"),
+        F.expr("sum(duplicates) AS duplicates"),
+        commonest("duration").alias("mode"),
+        F.when(is_show(), missing_count("duration")).alias("missing"),
+    )
+    audit = types.selectExpr(
+        "sum(n) AS total_rows",
+        "sum(duplicates) AS duplicate_rows",
+        f"max(mode) FILTER (WHERE type = {literal(FILM)}) AS movie_mode",
+        f"max(mode) FILTER (WHERE type = {literal(SERIES)}) AS tv_mode",
+        "sum(missing) AS missing_before",
+        "sum(missing) FILTER (WHERE mode IS NULL) AS missing_after",
+        "sum(missing) FILTER (WHERE mode IS NOT NULL) AS filled",
     )
     return audit.fillna(0)
 

@@ -6,15 +6,17 @@ from pyspark.sql import functions as F
 from showledger.functions.dates import date_pattern_no, parse_date
 from showledger.functions.durations import first_number
 from showledger.functions.lists import members
+from showledger.functions.text import one_of
 from showledger.operators.cleaning import with_computed_once
 from showledger.operators.dedup import first_row_per_key
 from showledger.operators.impute import fill_with_mode
+from showledger.operators.quality import fingerprints
 from showledger.schema import SHOW_TYPES, UNKNOWN
 
 
 def is_show() -> Column:
     """Whether the row is a film or a series; null if it has no type."""
-    return F.col("type").isin(*SHOW_TYPES)
+    return one_of("type", SHOW_TYPES)
 
 
 def genres() -> Column:
@@ -38,6 +40,15 @@ def dated_shows(titles: DataFrame) -> DataFrame:
     return parsed.where("added_date IS NOT NULL").withColumn("year_added", F.year("added_date"))
 
 
+def slim_shows(titles: DataFrame) -> DataFrame:
+    """The shows without their long texts: fingerprints, and the columns that trends are made of.
+
+    `year_added` is null where the day of listing cannot be read.
+    """
+    year = F.year(parse_date("date_added")).alias("year_added")
+    return fingerprints(shows(titles), keep=["show_id", "type", year, "duration", "listed_in"])
+
+
 def fill_durations(rows: DataFrame, into: str = "duration") -> DataFrame:
     """Give each show that lacks a duration the commonest one of its type among these rows."""
     return fill_with_mode(rows, "type", SHOW_TYPES, "duration", into)

@@ -4,6 +4,8 @@ An update carries a whole new record. Among an id's updates the latest `changed_
 being oldest, and then the greatest `update_id`. So order of arrival and redelivery never matter.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -21,9 +23,9 @@ def is_listed() -> Column:
     return ~F.col("withdrawn").eqNullSafe(True)
 
 
-def winners(updates: DataFrame) -> DataFrame:
-    """Each id's winning update."""
-    return latest_row_per_key(updates.select(*TITLE_COLUMNS, *_BOOKKEEPING), "show_id", VERSION)
+def winners(updates: DataFrame, columns: Sequence[str] = TITLE_COLUMNS) -> DataFrame:
+    """Each id's winning update. Of its record, only the given columns are shuffled."""
+    return latest_row_per_key(updates.select(*columns, *_BOOKKEEPING), "show_id", VERSION)
 
 
 def initial_versions(titles: DataFrame) -> DataFrame:
@@ -57,9 +59,9 @@ def row_changes(titles: DataFrame, updates: DataFrame) -> DataFrame:
     """
     flagged = flag_keys(titles, updates, "show_id", "touched")
     change = F.when(F.col("touched"), "removed").otherwise("kept")
-    added = winners(updates).where(is_listed()).withColumn("change", F.lit("added"))
-    columns = [*TITLE_COLUMNS, "change"]
-    return flagged.withColumn("change", change).select(*columns).union(added.select(*columns))
+    added = winners(updates, titles.columns).where(is_listed())
+    before = flagged.select(*titles.columns, change.alias("change"))
+    return before.union(added.select(*titles.columns, F.lit("added")))
 
 
 def index_actions(titles: DataFrame, updates: DataFrame) -> DataFrame:

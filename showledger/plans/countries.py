@@ -1,15 +1,16 @@
 """Where the catalog comes from. A co-production counts in full for each of its countries."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showledger.functions.lists import members, pieces_after_commas
+from showledger.functions.text import literal
 from showledger.operators.impute import modes_for_missing
 from showledger.operators.joins import lookup
 from showledger.operators.multivalue import co_occurrences
 from showledger.operators.pagerank import pagerank
 from showledger.operators.ranking import count_by, largest_first, with_rank
-from showledger.plans.catalog import countries, dated_shows, shows
+from showledger.plans.catalog import countries, shows
 from showledger.schema import FILM, SERIES, UNKNOWN
 
 
@@ -32,68 +33,58 @@ def contribution_by_type(titles: DataFrame) -> DataFrame:
 
 def contribution(by_type: DataFrame) -> DataFrame:
     """From `contribution_by_type`: each country's `movies`, `tv_shows` and `total_titles`."""
-
-    def titles_of(show_type: str):
-        return F.sum(F.when(F.col("type") == show_type, F.col("total_titles")).otherwise(0))
-
     return by_type.groupBy("country").agg(
-        titles_of(FILM).alias("movies"),
-        titles_of(SERIES).alias("tv_shows"),
-        F.sum("total_titles").alias("total_titles"),
+        F.expr(f"sum(if(type = {literal(FILM)}, total_titles, 0)) AS movies"),
+        F.expr(f"sum(if(type = {literal(SERIES)}, total_titles, 0)) AS tv_shows"),
+        F.expr("sum(total_titles) AS total_titles"),
     )
 
 
-def yearly_trend(titles: DataFrame) -> DataFrame:
+def yearly_trend(dated: DataFrame) -> DataFrame:
     """Each country's titles in each year, their `share` of the year's shows, and its `rank`."""
-    credits = dated_shows(titles).select(
-        "year_added", F.posexplode(countries()).alias("place", "country")
-    )
+    credits = dated.select("year_added", F.posexplode(countries()).alias("place", "country"))
     # Every show has exactly one first country, so the firsts of a year add up to its shows.
-    counts = credits.groupBy("year_added", "country").agg(
-        F.count("*").alias("total_titles"), F.count_if(F.col("place") == 0).alias("firsts")
+    shares = credits.groupBy("year_added", "country").agg(
+        F.expr("count(*) AS total_titles"),
+        F.expr("count(*) / sum(count_if(place = 0)) OVER (PARTITION BY year_added) AS share"),
     )
-    share = F.col("total_titles") / F.sum("firsts").over(Window.partitionBy("year_added"))
-    shares = counts.withColumn("share", share).drop("firsts")
     return with_rank(shares, ["year_added"], "total_titles", "country")
 
 
 def concentration(titles: DataFrame) -> DataFrame:
     """The countries by rank: their titles, and the `coverage` of the catalog down to that rank."""
     lineups = count_by(shows(titles), [F.sort_array(countries()).alias("lineup")], "n")
-    credits = lineups.withColumn("country", F.explode_outer("lineup"))
-    n, k = F.col("n"), F.array_size("lineup")
+    credits = lineups.selectExpr("*", "explode_outer(lineup) AS country")
     totals = credits.groupBy("country").agg(
-        F.sum(n).alias("total_titles"),
-        F.sum(F.when(k == 1, n).otherwise(0)).alias("sole_titles"),
-        F.sum(n / k).alias("weighted_titles"),
+        F.expr("sum(n) AS total_titles"),
+        F.expr("sum(if(array_size(lineup) = 1, n, 0)) AS sole_titles"),
+        F.expr("sum(n / array_size(lineup)) AS weighted_titles"),
     )
-
     # A show is covered from the rank of its best country on.
-    standing = F.struct(F.negative("total_titles"), "country")
     covered = (
         lookup(credits, totals, "country", "total_titles")
         .groupBy("lineup", "n")
-        .agg(F.min(standing)["country"].alias("country"))
+        .agg(F.expr("min(struct(-total_titles, country)).country AS country"))
         .groupBy("country")
-        .agg(F.sum(n).alias("covered"))
+        .agg(F.expr("sum(n) AS covered"))
     )
-    order = Window.orderBy(*largest_first("total_titles", "country"))
-    whole = order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    return totals.join(covered, "country", "left").select(
+    # The windows see one row per country.
+    ranking = "(ORDER BY total_titles DESC, country)"
+    return totals.join(covered, "country", "left").selectExpr(
         "country",
-        F.row_number().over(order).alias("rank"),
+        f"row_number() OVER {ranking} AS rank",
         "total_titles",
         "sole_titles",
         "weighted_titles",
-        (F.sum("covered").over(order) / F.sum("covered").over(whole)).alias("coverage"),
+        f"sum(covered) OVER {ranking} / sum(covered) OVER () AS coverage",
     )
 
 
 def coproductions(titles: DataFrame) -> DataFrame:
     """Each pair of countries with their joint `titles`, and `overlap` with the titles of either."""
-    own = F.max(F.when(F.col("a") == F.col("b"), F.col("n")))
-    either = own.over(Window.partitionBy("a")) + own.over(Window.partitionBy("b")) - F.col("n")
-    pairs = _partnerships(titles).withColumn("overlap", F.col("n") / either)
+    own = "max(if(a = b, n, 0))"
+    either = f"{own} OVER (PARTITION BY a) + {own} OVER (PARTITION BY b) - n"
+    pairs = _partnerships(titles).selectExpr("*", f"n / ({either})")
     return pairs.where("a < b").toDF("country_a", "country_b", "titles", "overlap")
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showledger.functions.durations import (
@@ -13,13 +13,13 @@ from showledger.functions.durations import (
 )
 from showledger.functions.lists import pieces
 from showledger.functions.numbers import percent, rounded_ratio
-from showledger.functions.text import relabel
+from showledger.functions.text import literal, relabel
 from showledger.operators.cleaning import with_computed_once, with_placeholders
-from showledger.operators.impute import commonest, missing_count
+from showledger.operators.impute import commonest
 from showledger.operators.measures import measure_by_group, slope_by_group
 from showledger.operators.quantiles import quantile, sketched_quantiles, with_positions
 from showledger.operators.ranking import count_by
-from showledger.plans.catalog import dated_shows, fill_durations, genres, shows
+from showledger.plans.catalog import fill_durations, genres, shows
 from showledger.schema import FILM, SERIES, SHOW_TYPES
 
 # How each type is named and measured in the reports.
@@ -51,40 +51,34 @@ def duration_counts(titles: DataFrame) -> DataFrame:
     return count_by(shows(titles), ["type", "duration"], "n")
 
 
-def typical_lengths(titles: DataFrame) -> DataFrame:
-    """The whole-number mean and median length of films and of series; 0 where there are none."""
-    counts = _with_fill(with_placeholders(duration_counts(titles), "type", SHOW_TYPES))
-    value = number_with_unit("duration_filled")
-    histogram = counts.select(
-        "type", value.alias("value"), F.when(value.isNotNull(), F.col("n")).alias("n")
-    )
-    mean = F.round(rounded_ratio(F.sum(F.col("value") * F.col("n")), F.sum("n"), places=2))
+def typical_lengths(counts: DataFrame) -> DataFrame:
+    """From `duration_counts`: the whole-number mean and median length of each type, or 0."""
+    filled = _with_fill(with_placeholders(shows(counts), "type", SHOW_TYPES))
+    histogram = filled.selectExpr("type", "value", "if(value IS NULL, NULL, n) AS n")
+    mean = rounded_ratio("sum(value * n)", "sum(n)", places=2)
     lengths = (
         with_positions(histogram, ["type"])
         .groupBy("type")
-        .agg(mean.cast("int").alias("mean"), quantile(0.5).alias("median"))
+        .agg(mean.alias("mean"), quantile(0.5).alias("median"))
     )
-    return lengths.fillna(0).select(
+    return lengths.select(
         relabel("type", TYPE_CAPTIONS).alias("type"),
-        "mean",
-        "median",
+        F.expr("coalesce(int(round(mean)), 0) AS mean"),
+        F.expr("coalesce(median, 0) AS median"),
         relabel("type", TYPE_UNITS).alias("unit"),
     )
 
 
 def fill_summary(counts: DataFrame) -> DataFrame:
     """From `duration_counts`: each type's mode, the rows it fills and the mean after filling."""
-    value, n = number_with_unit("duration_filled"), F.col("n")
-    filled = F.when(F.max("mode").isNull(), 0).otherwise(missing_count("duration", "n"))
-    mean = F.try_divide(F.sum(value * n), F.sum(F.when(value.isNotNull(), n)))
     return (
         _with_fill(counts)
         .groupBy("type")
         .agg(
-            F.sum(n).alias("titles"),
-            F.max("mode").alias("mode_duration"),
-            filled.alias("filled"),
-            mean.alias("mean_duration"),
+            F.expr("sum(n) AS titles"),
+            F.expr("max(mode) AS mode_duration"),
+            F.expr("sum(if(duration IS NULL AND mode IS NOT NULL, n, 0)) AS filled"),
+            F.expr("try_divide(sum(value * n), sum(if(value IS NULL, 0, n))) AS mean_duration"),
         )
     )
 
@@ -93,36 +87,33 @@ def season_distribution(titles: DataFrame) -> DataFrame:
     """How many series have each number of seasons, and how many have at least that."""
     counts = _with_fill(duration_counts(titles.where(F.col("type") == SERIES)))
     histogram = (
-        counts.where(F.col("duration_filled").contains(SEASONS_MARK))
-        .groupBy("type", first_number("duration_filled").alias("value"))
-        .agg(F.sum("n").alias("n"))
-        .where("value IS NOT NULL")
+        counts.where(f"contains(duration_filled, {literal(SEASONS_MARK)}) AND value IS NOT NULL")
+        .groupBy("type", "value")
+        .agg(F.expr("sum(n) AS n"))
     )
-    n, total = F.col("n"), F.col("total")
     return with_positions(histogram, ["type"]).select(
-        F.col("value").alias("seasons"),
-        n.alias("shows"),
-        percent(n, total).alias("pct"),
-        percent(total - F.col("upto") + n, total).alias("at_least_pct"),
+        F.expr("value AS seasons"),
+        F.expr("n AS shows"),
+        percent("n", "total").alias("pct"),
+        percent("total - upto + n", "total").alias("at_least_pct"),
     )
 
 
-def genre_trend(titles: DataFrame, show_type: str) -> DataFrame:
+def genre_trend(dated: DataFrame, show_type: str) -> DataFrame:
     """For one type, per year and listed genre: distinct titles, mean and median length."""
-    rows = _measured(fill_durations(dated_shows(titles.where(F.col("type") == show_type))))
+    rows = _measured(fill_durations(dated.where(F.col("type") == show_type)))
     listed = rows.withColumn("genre", F.explode(pieces("listed_in")))
     return _trend(listed, ["year_added", "genre"], TYPE_UNITS[show_type])
 
 
-def yearly_trend(titles: DataFrame) -> DataFrame:
+def yearly_trend(dated: DataFrame) -> DataFrame:
     """Per type and year, over all genres: distinct titles, mean and median length."""
-    rows = _measured(fill_durations(dated_shows(titles)))
-    return _trend(rows, ["type", "year_added"], "duration")
+    return _trend(_measured(fill_durations(dated)), ["type", "year_added"], "duration")
 
 
-def trend_slopes(titles: DataFrame) -> DataFrame:
+def trend_slopes(dated: DataFrame) -> DataFrame:
     """The minutes or seasons per year by which each genre lengthens. Nothing is filled in."""
-    rows = _measured(dated_shows(titles)).withColumn("genre", F.explode(genres()))
+    rows = _measured(dated).withColumn("genre", F.explode(genres()))
     slopes = slope_by_group(rows, ["type", "genre"], "year_added", "duration_num", places=6)
     return slopes.withColumnsRenamed({"n": "titles", "mean": "mean_duration"})
 
@@ -135,9 +126,12 @@ def box_plots(titles: DataFrame) -> DataFrame:
 
 
 def _with_fill(counts: DataFrame) -> DataFrame:
-    """Fill the counts rather than the rows, which spares a second pass over the catalog."""
-    moded = counts.withColumn("mode", commonest("duration", "n", Window.partitionBy("type")))
-    return moded.withColumn("duration_filled", F.coalesce("duration", "mode"))
+    """Add the `mode`, `duration_filled` and its `value`. Filling counts spares a second scan."""
+    return (
+        counts.withColumn("mode", commonest("duration", per="type"))
+        .selectExpr("*", "coalesce(duration, mode) AS duration_filled")
+        .withColumn("value", number_with_unit("duration_filled"))
+    )
 
 
 def _measured(rows: DataFrame) -> DataFrame:
@@ -148,7 +142,7 @@ def _measured(rows: DataFrame) -> DataFrame:
 def _trend(rows: DataFrame, keys: Sequence[str], unit: str) -> DataFrame:
     return measure_by_group(rows, keys, "show_id", "duration_num").select(
         *keys,
-        F.col("entities").alias("titles"),
-        rounded_ratio(F.col("sum"), F.col("n"), places=1).alias(f"mean_{unit}"),
-        F.col("median").alias(f"median_{unit}"),
+        F.expr("entities AS titles"),
+        rounded_ratio("sum", "n", places=1).alias(f"mean_{unit}"),
+        F.expr(f"median AS median_{unit}"),
     )

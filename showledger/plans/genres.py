@@ -4,20 +4,17 @@ A title with k genres gives 1/k to each, so that it counts once in all. The year
 leaders take every piece of a list, stray and repeated ones too; the other reports tidy the list.
 """
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showledger.functions.lists import pieces
 from showledger.functions.numbers import rounded_ratio
 from showledger.operators.itemsets import frequent_sets
-from showledger.operators.multivalue import (
-    equal_share_totals,
-    explode_equal_share,
-    share_counts,
-    sum_shares,
-)
+from showledger.operators.multivalue import explode_equal_share, share_counts, sum_shares
 from showledger.operators.ranking import count_by, top_per_group, with_rank
-from showledger.plans.catalog import dated_shows, genres, shows
+from showledger.plans.catalog import genres, shows
 from showledger.sources.scratch import stage
 
 _WEIGHT_PLACES = 3
@@ -29,9 +26,9 @@ def title_shares(titles: DataFrame) -> DataFrame:
     return rows.select("show_id", "genre_no", "genre", "k", "weight")
 
 
-def yearly_counts(titles: DataFrame) -> DataFrame:
+def yearly_counts(dated: DataFrame) -> DataFrame:
     """How often each genre occurs in each year's lists of each length."""
-    return share_counts(dated_shows(titles), ["year_added"], pieces("listed_in"), "genre")
+    return share_counts(dated, ["year_added"], pieces("listed_in"), "genre")
 
 
 def prevalence(counts: DataFrame) -> DataFrame:
@@ -39,20 +36,19 @@ def prevalence(counts: DataFrame) -> DataFrame:
     return sum_shares(counts, _WEIGHT_PLACES).withColumnRenamed("weight", "approx_title_count")
 
 
-def yearly_totals(titles: DataFrame) -> DataFrame:
+def yearly_totals(dated: DataFrame) -> DataFrame:
     """The distinct ids that were listed in each year, null being one."""
-    listed = dated_shows(titles).select("year_added", "show_id").distinct()
+    listed = dated.select("year_added", "show_id").distinct()
     return count_by(listed, ["year_added"], "titles_in_year")
 
 
-def yearly_shares(titles: DataFrame) -> DataFrame:
+def yearly_shares(dated: DataFrame) -> DataFrame:
     """Each genre's weight in each year, and its `share` of that year's distinct titles."""
     scale = 10**_WEIGHT_PLACES
-    weight, total = F.round(F.col("approx_title_count") * scale), F.col("titles_in_year") * scale
+    share = rounded_ratio(f"round(approx_title_count * {scale})", f"titles_in_year * {scale}", 4)
     # Years have four digits, which bounds the totals.
-    totals = F.broadcast(yearly_totals(titles))
-    weights = prevalence(yearly_counts(titles)).join(totals, "year_added")
-    return weights.withColumn("share", rounded_ratio(weight, total, places=4))
+    totals = F.broadcast(yearly_totals(dated))
+    return prevalence(yearly_counts(dated)).join(totals, "year_added").withColumn("share", share)
 
 
 def leaders(weights: DataFrame, k: int = 10) -> DataFrame:
@@ -61,49 +57,52 @@ def leaders(weights: DataFrame, k: int = 10) -> DataFrame:
     return ranked.select("year_added", "rank", *weights.drop("year_added").columns)
 
 
-def yearly_leaders(titles: DataFrame, k: int = 10) -> DataFrame:
+def yearly_leaders(dated: DataFrame, k: int = 10) -> DataFrame:
     """Each year's k leading genres with their weight and share."""
-    return leaders(yearly_shares(titles), k).drop("titles_in_year")
+    return leaders(yearly_shares(dated), k).drop("titles_in_year")
+
+
+def tidy_counts(dated: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """Like `yearly_counts`, but over tidied lists, and split `by` further columns."""
+    return share_counts(dated, ["year_added", *by], genres(), "genre")
 
 
 def tidy_weights(dated: DataFrame) -> DataFrame:
-    """From `dated_shows`: the unrounded `weight` of each year's genres, over tidied lists."""
-    return equal_share_totals(dated, ["year_added"], genres(), "genre")
+    """The unrounded `weight` of each year's genres, over tidied lists."""
+    return sum_shares(tidy_counts(dated))
 
 
-def diversity(titles: DataFrame) -> DataFrame:
+def diversity(dated: DataFrame) -> DataFrame:
     """Per year: its genres, their Herfindahl concentration, effective number and top three."""
-    share = F.col("share")
     return (
-        with_rank(_fractions(titles), ["year_added"], "share", "genre")
+        with_rank(_fractions(dated), ["year_added"], "share", "genre")
         .groupBy("year_added")
         .agg(
-            F.count("*").alias("genres"),
-            F.sum(share * share).alias("concentration"),
-            F.least(F.exp(-F.sum(share * F.ln(share))), F.count("*")).alias("effective_genres"),
-            F.sum(F.when(F.col("rank") <= 3, share)).alias("top3_share"),
+            F.expr("count(*) AS genres"),
+            F.expr("sum(share * share) AS concentration"),
+            F.expr("least(exp(-sum(share * ln(share))), count(*)) AS effective_genres"),
+            F.expr("sum(share) FILTER (WHERE rank <= 3) AS top3_share"),
         )
     )
 
 
-def share_changes(titles: DataFrame) -> DataFrame:
+def share_changes(dated: DataFrame) -> DataFrame:
     """Each genre's share beside that of the nearest earlier year, with 0 where it is absent."""
-    fractions = stage(_fractions(titles))
-    years = fractions.select("year_added").distinct()
-    steps = years.withColumn(
-        "previous_year", F.lag("year_added").over(Window.orderBy("year_added"))
-    ).dropna()
+    fractions = stage(_fractions(dated))
+    steps = (
+        fractions.select("year_added")
+        .distinct()
+        .selectExpr("*", "lag(year_added) OVER (ORDER BY year_added) AS previous_year")
+        .where("previous_year IS NOT NULL")
+    )
     # Each step from one year to the next draws on both. Years have four digits, which bounds this.
-    sources = F.broadcast(steps.withColumn("year", F.explode(F.array(*steps.columns))))
+    sources = F.broadcast(steps.selectExpr("*", "explode(array(year_added, previous_year)) AS year"))
     rows = fractions.withColumnRenamed("year_added", "year").join(sources, "year")
-
-    def share_in(year: str):
-        return F.sum(F.when(F.col("year") == F.col(year), F.col("share")).otherwise(0.0))
-
     compared = rows.groupBy("year_added", "genre", "previous_year").agg(
-        share_in("year_added").alias("share"), share_in("previous_year").alias("previous_share")
+        F.expr("sum(if(year = year_added, share, 0)) AS share"),
+        F.expr("sum(if(year = previous_year, share, 0)) AS previous_share"),
     )
-    return compared.withColumn("growth", F.try_divide("share", "previous_share"))
+    return compared.selectExpr("*", "try_divide(share, previous_share) AS growth")
 
 
 def frequent_combinations(
@@ -119,6 +118,6 @@ def frequent_combinations(
     )
 
 
-def _fractions(titles: DataFrame) -> DataFrame:
-    share = F.col("weight") / F.sum("weight").over(Window.partitionBy("year_added"))
-    return tidy_weights(dated_shows(titles)).select("year_added", "genre", share.alias("share"))
+def _fractions(dated: DataFrame) -> DataFrame:
+    share = "weight / sum(weight) OVER (PARTITION BY year_added) AS share"
+    return tidy_weights(dated).selectExpr("year_added", "genre", share)

@@ -1,62 +1,60 @@
 """How fast the catalog grows, how fresh its additions are, and the totals behind its dashboards."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showledger.functions.lists import members
 from showledger.operators.multivalue import distinct_key_cube
 from showledger.operators.quantiles import quantile, with_positions
 from showledger.operators.ranking import count_by
-from showledger.plans.catalog import countries, dated_shows
+from showledger.plans.catalog import countries
 from showledger.schema import SHOW_TYPES, UNKNOWN
 
 
-def monthly_additions(titles: DataFrame) -> DataFrame:
+def monthly_additions(dated: DataFrame) -> DataFrame:
     """Per type and month, without gaps: the ids first listed then, in twelve months, and so far."""
     firsts = (
-        dated_shows(titles.where("show_id IS NOT NULL"))
+        dated.where("show_id IS NOT NULL")
         .groupBy("show_id", "type")
-        .agg(F.trunc(F.min("added_date"), "month").alias("month"))
+        .agg(F.expr("trunc(min(added_date), 'month') AS month"))
     )
     # From here on there is one row per calendar month. Each also stands for the gap after it.
     months = firsts.groupBy("month").agg(
         *[F.count_if(F.col("type") == kind).alias(kind) for kind in SHOW_TYPES]
     )
-    gap_end = F.coalesce(F.add_months(F.lead("month").over(Window.orderBy("month")), -1), "month")
-    calendar = months.withColumn("gap_end", gap_end).withColumn(
-        "month_start", F.explode(F.sequence("month", "gap_end", F.expr("INTERVAL 1 MONTH")))
+    gap_end = "coalesce(add_months(lead(month) OVER (ORDER BY month), -1), month)"
+    calendar = (
+        months.selectExpr("*", f"{gap_end} AS gap_end")
+        .selectExpr("*", "explode(sequence(month, gap_end, INTERVAL 1 MONTH)) AS month_start")
+        .unpivot(["month", "month_start"], list(SHOW_TYPES), "type", "n")
+        .selectExpr("type", "month_start", "if(month_start = month, n, 0) AS added")
     )
-    added = F.when(F.col("month_start") == F.col("month"), F.col("n")).otherwise(0)
-    order = Window.partitionBy("type").orderBy("month_start")
-    return calendar.unpivot(["month", "month_start"], list(SHOW_TYPES), "type", "n").select(
-        "type",
-        "month_start",
-        added.alias("added"),
-        F.sum(added).over(order.rowsBetween(-11, 0)).alias("added_12m"),
-        F.sum(added).over(order).alias("catalog_size"),
+    in_order = "PARTITION BY type ORDER BY month_start"
+    return calendar.selectExpr(
+        "*",
+        f"sum(added) OVER ({in_order} ROWS 11 PRECEDING) AS added_12m",
+        f"sum(added) OVER ({in_order}) AS catalog_size",
     )
 
 
-def release_lags(titles: DataFrame) -> DataFrame:
+def release_lags(dated: DataFrame) -> DataFrame:
     """Per type and year, how many years lie between the release of shows and their listing."""
-    released = dated_shows(titles.where("release_year IS NOT NULL"))
-    keys, lag = ["type", "year_added"], F.col("year_added").cast("bigint") - F.col("release_year")
-    histogram = count_by(released, [*keys, lag.alias("value")], "n")
-    value, n = F.col("value"), F.col("n")
+    keys, lag = ["type", "year_added"], F.expr("bigint(year_added) - release_year AS value")
+    histogram = count_by(dated.where("release_year IS NOT NULL"), [*keys, lag], "n")
     return (
         with_positions(histogram, keys)
         .groupBy(*keys)
         .agg(
-            F.sum(n).alias("titles"),
-            F.sum(F.when(value.between(0, 1), n).otherwise(0)).alias("fresh_titles"),
-            F.sum(F.when(value < 0, n).otherwise(0)).alias("negative_lags"),
+            F.expr("sum(n) AS titles"),
+            F.expr("sum(if(value IN (0, 1), n, 0)) AS fresh_titles"),
+            F.expr("sum(if(value < 0, n, 0)) AS negative_lags"),
             quantile(0.5).alias("median_lag"),
             quantile(0.9).alias("p90_lag"),
         )
     )
 
 
-def dashboard_totals(titles: DataFrame) -> DataFrame:
+def dashboard_totals(dated: DataFrame) -> DataFrame:
     """Distinct titles for every combination of year, type, genre and country; null means all."""
     dimensions = {
         "year_added": F.array("year_added"),
@@ -64,4 +62,4 @@ def dashboard_totals(titles: DataFrame) -> DataFrame:
         "genre": members("listed_in", default=UNKNOWN),
         "country": countries(),
     }
-    return distinct_key_cube(dated_shows(titles), "show_id", dimensions, "titles")
+    return distinct_key_cube(dated, "show_id", dimensions, "titles")

@@ -64,8 +64,8 @@ def cast_reach(sketches: DataFrame) -> DataFrame:
 
 def collaboration_groups(titles: DataFrame) -> DataFrame:
     """Each person's network: all who are joined to them by a chain of shared shows."""
-    crews = shows(titles).select(members(F.concat_ws(",", "director", "cast_members")).alias("crew"))
+    crew = members(F.concat_ws(",", "director", "cast_members"))
     # Linking a crew to one of its members connects it as well as linking every pair would.
-    anchored = crews.withColumn("a", F.array_min("crew"))
-    links = anchored.select("a", F.explode_outer("crew").alias("b")).where("b IS NOT NULL")
+    crews = shows(titles).select(crew.alias("crew")).withColumn("a", F.get("crew", 0))
+    links = crews.select("a", F.explode_outer("crew").alias("b")).where("b IS NOT NULL")
     return connected_groups(links).withColumnRenamed("node", "person")

@@ -1,6 +1,8 @@
 """A first look at a catalog: its columns, its numbers and its commonest labels.
 
-These cover rows of any type and fill in nothing, because they describe the data as it came.
+These cover rows of any type and fill in nothing, because they describe the data as it came. Most
+are read off `counts` of values: either the `census`, from which one scan of the catalog answers
+them all, or `operators.profile.value_counts` of just the columns that a report needs.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -8,10 +10,15 @@ from pyspark.sql import functions as F
 
 from showledger.functions.durations import first_number
 from showledger.functions.lists import pieces
-from showledger.functions.text import relabel
+from showledger.functions.text import one_of, relabel
 from showledger.operators import measures, profile
-from showledger.operators.ranking import top_values
-from showledger.schema import FILM, SERIES
+from showledger.operators.ranking import largest
+from showledger.schema import FILM, SERIES, TITLE_SCHEMA
+
+# The profiled columns with their types: those of the export, and the number in the duration.
+PROFILED = {field.name: field.dataType.simpleString() for field in TITLE_SCHEMA} | {
+    "duration_num": "int"
+}
 
 # The name of each numeric feature, and its caption in the table of medians.
 FEATURE_CAPTIONS = {
@@ -31,19 +38,55 @@ def numeric_features() -> dict[str, Column]:
     }
 
 
+def census(titles: DataFrame) -> DataFrame:
+    """The counts of every column, in full for ratings, genre lists and the numeric features."""
+    columns = _profiled(titles).withColumns(numeric_features())
+    return profile.value_census(columns, in_full=["rating", "listed_in", *FEATURE_CAPTIONS])
+
+
+def feature_counts(titles: DataFrame) -> DataFrame:
+    """The counts of the numeric features alone."""
+    return profile.value_counts(titles.withColumns(numeric_features()).select(*FEATURE_CAPTIONS))
+
+
 def overview(titles: DataFrame, source: str = "titles") -> DataFrame:
     """The catalog's name, rows and profiled columns."""
-    return profile.overview(_profiled(titles), source)
+    return _overview(titles, F.count("*"), source)
+
+
+def census_overview(counts: DataFrame, source: str = "titles") -> DataFrame:
+    """The `overview` of the catalog that a `census` was taken of."""
+    return _overview(_entries(counts, "show_id"), F.coalesce(F.sum("cells"), F.lit(0)), source)
 
 
 def column_summary(titles: DataFrame) -> DataFrame:
-    """Type, nulls, distinct values and commonest value of each column and of `duration_num`."""
+    """Type, nulls, distinct values and commonest value of each profiled column."""
     return profile.column_profile(_profiled(titles))
 
 
-def numeric_summary(titles: DataFrame) -> DataFrame:
-    """Moments, quartiles and outlier fences of the three numeric features."""
-    return measures.numeric_summary(titles, numeric_features())
+def census_columns(counts: DataFrame) -> DataFrame:
+    """The `column_summary` of the catalog that a `census` was taken of."""
+    return profile.summarise_census(counts, PROFILED)
+
+
+def numeric_summary(counts: DataFrame) -> DataFrame:
+    """Moments, exact quartiles and outlier fences of the three numeric features."""
+    histogram = _entries(counts, *FEATURE_CAPTIONS).selectExpr(
+        "column_name AS feature", "try_cast(value AS double) AS value", "n"
+    )
+    return measures.summarise_counts(histogram, list(FEATURE_CAPTIONS))
+
+
+def top_ratings(counts: DataFrame, k: int = 10) -> DataFrame:
+    """The k commonest ratings, null being one."""
+    ratings = _entries(counts, "rating").selectExpr("value AS rating", "n AS count")
+    return largest(ratings, "count", "rating", k)
+
+
+def top_genres(counts: DataFrame, k: int = 20) -> DataFrame:
+    """The k genres that are listed most often, counting every piece of every list."""
+    listed = _entries(counts, "listed_in").select(F.explode(pieces("value")).alias("genre"), "n")
+    return largest(listed.groupBy("genre").agg(F.sum("n").alias("count")), "count", "genre", k)
 
 
 def medians(titles: DataFrame) -> DataFrame:
@@ -63,15 +106,17 @@ def outliers(titles: DataFrame) -> DataFrame:
     return found.select("feature", "show_id", value, "lower_bound", "upper_bound")
 
 
-def top_ratings(titles: DataFrame, k: int = 10) -> DataFrame:
-    """The k commonest ratings, null being one."""
-    return top_values(titles, "rating", k)
+def _profiled(titles: DataFrame) -> DataFrame:
+    return titles.withColumn("duration_num", first_number("duration"))
 
 
-def top_genres(titles: DataFrame, k: int = 20) -> DataFrame:
-    """The k genres that are listed most often, counting every piece of every list."""
-    return top_values(titles.select(F.explode(pieces("listed_in")).alias("genre")), "genre", k)
+def _entries(counts: DataFrame, *columns: str) -> DataFrame:
+    return counts.where(one_of("column_name", columns))
 
 
-def _profiled(titles: DataFrame) -> DataFrame:
-    return titles.withColumn("duration_num", first_number("duration"))
+def _overview(rows: DataFrame, row_count: Column, source: str) -> DataFrame:
+    return rows.select(
+        F.lit(source).alias("source"),
+        row_count.alias("row_count"),
+        F.lit(len(PROFILED)).alias("column_count"),
+    )

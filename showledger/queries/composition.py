@@ -16,7 +16,7 @@ def type_balance_sql(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def typical_lengths(spark: SparkSession, data_dir: str) -> DataFrame:
     """The mean and median length of films and of series."""
-    return durations.typical_lengths(cleaned_titles(spark, data_dir))
+    return durations.typical_lengths(durations.duration_counts(cleaned_titles(spark, data_dir)))
 
 
 def season_distribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from showledger.operators.cleaning import clean_text
+from showledger.plans.catalog import dated_shows
 from showledger.schema import RATING_BUCKET_SCHEMA, TITLE_FILE_SCHEMA, TITLE_SCHEMA, UPDATE_SCHEMA
 from showledger.sources.exports import read_export
 from showledger.sources.folders import child
@@ -37,6 +38,11 @@ def cleaned_titles(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_text(table(spark, data_dir, "titles"))
 
 
+def dated_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The cleaned films and series of `titles` whose day of listing can be read."""
+    return dated_shows(cleaned_titles(spark, data_dir))
+
+
 def export_records(spark: SparkSession, data_dir: str) -> DataFrame:
     """The raw records of all the CSV files in the table `title_files`."""
     return read_export(spark, table_path(data_dir, "title_files"), "csv-table")

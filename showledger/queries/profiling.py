@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from showledger.operators import measures, sketches
+from showledger.operators.profile import value_counts
 from showledger.plans import statistics
 from showledger.queries.folder import cleaned_titles, table, table_path
 
@@ -27,7 +28,7 @@ def approx_column_cardinality(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def catalog_numeric_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Moments, exact quartiles and fences of release year, film minutes and series seasons."""
-    return statistics.numeric_summary(cleaned_titles(spark, data_dir))
+    return statistics.numeric_summary(statistics.feature_counts(cleaned_titles(spark, data_dir)))
 
 
 def numeric_summary_exact(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -49,9 +50,9 @@ def numeric_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def top_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ten commonest maturity ratings."""
-    return statistics.top_ratings(cleaned_titles(spark, data_dir))
+    return statistics.top_ratings(value_counts(cleaned_titles(spark, data_dir).select("rating")))
 
 
 def top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """The twenty genres that are listed most often."""
-    return statistics.top_genres(cleaned_titles(spark, data_dir))
+    return statistics.top_genres(value_counts(cleaned_titles(spark, data_dir).select("listed_in")))

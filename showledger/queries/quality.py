@@ -14,12 +14,12 @@ from showledger.schema import LIST_COLUMNS
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls per column of the shows, with their total, exact duplicates and repeated ids."""
-    return audits.quality_report(cleaned_titles(spark, data_dir))
+    return audits.quality_report(catalog.slim_shows(cleaned_titles(spark, data_dir)))
 
 
 def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """Duplicate rows, the modes that fill durations, and the gaps before and after."""
-    return audits.imputation_audit(cleaned_titles(spark, data_dir))
+    return audits.imputation_audit(audits.duration_tallies(cleaned_titles(spark, data_dir)))
 
 
 def duplicate_show_ids(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,66 +3,66 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from showledger.plans import audiences, countries, durations, genres, growth
-from showledger.queries.folder import cleaned_titles, table
+from showledger.queries.folder import dated_titles, table
 from showledger.schema import FILM, SERIES
 
 
 def yearly_top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's ten leading genres with their weight and share."""
-    return genres.yearly_leaders(cleaned_titles(spark, data_dir))
+    return genres.yearly_leaders(dated_titles(spark, data_dir))
 
 
 def yearly_genre_share(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every genre's weight and its share of the titles added in each year."""
-    return genres.yearly_shares(cleaned_titles(spark, data_dir))
+    return genres.yearly_shares(dated_titles(spark, data_dir))
 
 
 def genre_diversity_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How far each year's additions concentrate on few genres."""
-    return genres.diversity(cleaned_titles(spark, data_dir))
+    return genres.diversity(dated_titles(spark, data_dir))
 
 
 def genre_share_change(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rise or decline of each genre from one year to the next."""
-    return genres.share_changes(cleaned_titles(spark, data_dir))
+    return genres.share_changes(dated_titles(spark, data_dir))
 
 
 def movie_duration_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Film minutes per year and genre."""
-    return durations.genre_trend(cleaned_titles(spark, data_dir), FILM)
+    return durations.genre_trend(dated_titles(spark, data_dir), FILM)
 
 
 def tv_season_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Series seasons per year and genre."""
-    return durations.genre_trend(cleaned_titles(spark, data_dir), SERIES)
+    return durations.genre_trend(dated_titles(spark, data_dir), SERIES)
 
 
 def yearly_duration_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The length of films and of series per year, over all genres."""
-    return durations.yearly_trend(cleaned_titles(spark, data_dir))
+    return durations.yearly_trend(dated_titles(spark, data_dir))
 
 
 def duration_trend_slope(spark: SparkSession, data_dir: str) -> DataFrame:
     """The minutes or seasons per year by which each genre lengthens."""
-    return durations.trend_slopes(cleaned_titles(spark, data_dir))
+    return durations.trend_slopes(dated_titles(spark, data_dir))
 
 
 def yearly_country_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's titles, share and rank in each year."""
-    return countries.yearly_trend(cleaned_titles(spark, data_dir))
+    return countries.yearly_trend(dated_titles(spark, data_dir))
 
 
 def audience_mix_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's new films and series by audience."""
     buckets = table(spark, data_dir, "rating_buckets")
-    return audiences.yearly_mix(cleaned_titles(spark, data_dir), buckets)
+    return audiences.yearly_mix(dated_titles(spark, data_dir), buckets)
 
 
 def monthly_catalog_growth(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly additions and the catalog's running size, without gaps."""
-    return growth.monthly_additions(cleaned_titles(spark, data_dir))
+    return growth.monthly_additions(dated_titles(spark, data_dir))
 
 
 def release_lag_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old titles are when they are listed."""
-    return growth.release_lags(cleaned_titles(spark, data_dir))
+    return growth.release_lags(dated_titles(spark, data_dir))

@@ -48,6 +48,16 @@ def stage(df: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def staged(df: DataFrame) -> Iterator[DataFrame]:
+    """`stage` a frame for the actions of one block, and free the storage afterwards."""
+    folder = scratch_folder(df.sparkSession, "stage")
+    try:
+        yield stage(df, folder)
+    finally:
+        folder.remove()
+
+
 @contextmanager
 def cached(df: DataFrame) -> Iterator[DataFrame]:
     """Keep a frame for the actions of one block. Spark recomputes what a lost executor held."""

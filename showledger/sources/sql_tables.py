@@ -9,7 +9,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from showledger.functions.text import quoted
+from showledger.functions.text import literal, quoted
 from showledger.sources.folders import absolute
 
 
@@ -40,11 +40,11 @@ def register_table(
     columns = ", ".join(f"{quoted(field.name)} {field.dataType.simpleString()}" for field in schema)
     clauses = [f"CREATE TABLE {table} ({columns}) USING {file_format}"]
     if options:
-        settings = ", ".join(f"{_literal(key)} {_literal(value)}" for key, value in options.items())
+        settings = ", ".join(f"{literal(key)} {literal(value)}" for key, value in options.items())
         clauses.append(f"OPTIONS ({settings})")
     if partition_by:
         clauses.append(f"PARTITIONED BY ({', '.join(map(quoted, partition_by))})")
-    spark.sql(" ".join([*clauses, f"LOCATION {_literal(absolute(spark, path))}"]))
+    spark.sql(" ".join([*clauses, f"LOCATION {literal(absolute(spark, path))}"]))
     if partition_by:
         spark.catalog.recoverPartitions(table)
     return table
@@ -54,7 +54,3 @@ def register_views(frames: Mapping[str, DataFrame]) -> None:
     """Make each frame queryable under its name for the rest of the session."""
     for name, frame in frames.items():
         frame.createOrReplaceTempView(name)
-
-
-def _literal(text: str) -> str:
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"

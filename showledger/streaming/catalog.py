@@ -8,6 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from showledger.operators.cleaning import clean_text
 from showledger.plans import countries, durations, genres
+from showledger.plans.catalog import dated_shows
 from showledger.streaming.running import keep_report
 
 
@@ -21,7 +22,7 @@ def country_contribution(
 
 def yearly_top_genres(records: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep each year's ten leading genres current."""
-    totals = genres.yearly_counts(clean_text(records))
+    totals = genres.yearly_counts(dated_shows(clean_text(records)))
     return keep_report(
         totals, lambda counts: genres.leaders(genres.prevalence(counts)), output, every
     )

@@ -2,8 +2,8 @@ import os
 from pathlib import Path
 
 import pytest
-from pyspark.sql import SparkSession
 
+from showledger.session import get_session
 from tests import awkward
 from tests.support import title, write_folder
 
@@ -11,17 +11,19 @@ from tests.support import title, write_folder
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
     home = tmp_path_factory.mktemp("spark")
-    session = (
-        SparkSession.builder.master("local[*]")
-        .config("spark.ui.enabled", "false")
-        .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.ui.retainedExecutions", "10")
-        .config("spark.sql.shuffle.partitions", "8")
-        .config("spark.sql.warehouse.dir", str(home / "warehouse"))
-        .config("spark.checkpoint.dir", str(home / "checkpoints"))
-        # Far from UTC, and it skipped 30 December 2011. No result may depend on it.
-        .config("spark.sql.session.timeZone", "Pacific/Apia")
-        .getOrCreate()
+    session = get_session(
+        "showledger tests",
+        {
+            "spark.master": "local[*]",
+            "spark.ui.enabled": "false",
+            "spark.ui.showConsoleProgress": "false",
+            "spark.sql.ui.retainedExecutions": "10",
+            "spark.sql.shuffle.partitions": "8",
+            "spark.sql.warehouse.dir": str(home / "warehouse"),
+            "spark.checkpoint.dir": str(home / "checkpoints"),
+            # Far from UTC, and it skipped 30 December 2011. No result may depend on it.
+            "spark.sql.session.timeZone": "Pacific/Apia",
+        },
     )
     session.sparkContext.setLogLevel("ERROR")
     yield session
