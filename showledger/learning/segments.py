@@ -24,8 +24,8 @@ def genre_segments(titles: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     else:
         marked = CountVectorizer(inputCol="genres", outputCol="marks").fit(sets).transform(sets)
         points = Normalizer(p=1, inputCol="marks", outputCol="features").transform(marked)
-        clustering = KMeans(
-            k=k, seed=seed, maxIter=200, tol=1e-9, weightCol="titles", predictionCol="segment"
-        )
+        # The block solver fails where there are fewer distinct points than segments.
+        clustering = KMeans(k=k, seed=seed, maxIter=200, tol=1e-9, solver="row")
+        clustering.setWeightCol("titles").setPredictionCol("segment")
         assigned = clustering.fit(points).transform(points)
     return assigned.select(F.array_join("genres", ",").alias("genre_set"), "titles", "segment")

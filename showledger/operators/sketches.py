@@ -56,25 +56,26 @@ def frequent_values(df: DataFrame, column: str, share: float, error: float) -> D
     """
     if not 0 < error < share:
         raise ValueError("error must lie between 0 and share")
-    # A frequent-items sketch that tracks m values overcounts by less than 3/m of the total, and
-    # it never undercounts a value that it reports.
-    tracked, reported = math.ceil(3 / error), math.ceil(1 / (share - error))
-    size = F.lit(max(tracked, reported))
+    # A frequent-items sketch that reports m values miscounts none by more than 4/m of what it saw.
+    # The lanes' errors add up to half the allowance, so the cut lies midway between the bounds.
+    tracked = math.ceil(8 / error)
+    cut = Decimal(str(share)) - Decimal(str(error)) / 2
     lanes = (
         _with_lane(df.select(column).dropna())
         .groupBy("_lane")
         .agg(
-            F.call_function("approx_top_k_accumulate", column, size).alias("sketch"),
-            F.count("*").alias("total"),
+            F.expr(f"approx_top_k({quoted(column)}, {tracked}, {tracked}) AS leaders"),
+            F.expr("count(*) AS seen"),
         )
     )
-    merged = lanes.agg(
-        F.call_function("approx_top_k_combine", "sketch", size).alias("sketch"),
-        F.sum("total").alias("total"),
+    total = lanes.agg(F.sum("seen")).scalar()
+    estimates = (
+        lanes.select(F.inline("leaders").alias(column, "estimate"))
+        .groupBy(column)
+        .agg(F.sum("estimate").alias("estimate"))
+        .withColumn("total", total)
     )
-    leaders = F.call_function("approx_top_k_estimate", "sketch", F.lit(reported))
-    found = merged.select(F.inline(leaders).alias(column, "estimate"), "total")
-    return found.where(F.col("estimate") >= F.col("total") * F.lit(Decimal(str(share))))
+    return estimates.where(F.col("estimate") >= F.col("total") * F.lit(cut))
 
 
 def _with_lane(df: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from showledger.operators.impute import modes_for_missing
 from showledger.operators.joins import lookup
 from showledger.operators.multivalue import co_occurrences
 from showledger.operators.pagerank import pagerank
-from showledger.operators.ranking import count_by, largest_first, with_rank
+from showledger.operators.ranking import count_by, with_rank
 from showledger.plans.catalog import countries, shows
 from showledger.schema import FILM, SERIES, UNKNOWN
 
