@@ -1,7 +1,8 @@
-"""The command line: one command per job, and `query` and `sql` for a look at the data."""
+"""The command line: one command per job, and `query`, `sql` and `expose` for a look at the data."""
 
 import argparse
 import inspect
+import logging
 from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,9 +13,9 @@ from showledger.plans.sql_reports import register_catalog
 from showledger.queries.registry import QUERIES
 from showledger.schema import RATING_BUCKET_SCHEMA, UPDATE_SCHEMA
 from showledger.session import get_session
-from showledger.sources.exports import FORMS, read_export, read_files
+from showledger.sources.exports import FORMS, expose_export, read_export, read_files
 from showledger.sources.folders import child
-from showledger.sources.reports import ROWS_PER_FILE, write_csv
+from showledger.sources.reports import ROWS_PER_FILE, show_reports, write_csv
 from showledger.sources.scratch import release_scratch
 from showledger.sources.tables import read_table, stream_table
 from showledger.streaming import catalog, feed, ingest
@@ -24,6 +25,7 @@ JOBS = {
     "duration-summary": analysis.duration_summary,
     "trends": analysis.genre_duration_trends,
     "countries": analysis.country_contribution,
+    "balance": analysis.catalog_balance,
     "etl": etl.run,
     "ingest": intake.store_raw,
     "quarantine": intake.quarantine_records,
@@ -51,7 +53,7 @@ STREAMS = {
     "stream-feed-quality": feed.daily_quality,
 }
 
-# The option that supplies each parameter of a job, and its help.
+# A command has an option for each parameter of its function. These are their flags and help.
 _OPTIONS = {
     "records": ("--input", "the catalog export"),
     "files": ("--input", "the CSV files of the catalog export"),
@@ -67,6 +69,8 @@ _OPTIONS = {
 def main(argv: Sequence[str] | None = None) -> None:
     """Run one command. Settings come from `spark-submit`, or from a session that exists."""
     arguments = _parser().parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    logging.getLogger("showledger").setLevel(logging.INFO)
     spark = get_session(f"showledger {arguments.command}")
     try:
         arguments.handler(spark, arguments)
@@ -78,27 +82,35 @@ def _parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="showledger", description=__doc__)
     commands = parser.add_subparsers(dest="command", required=True, metavar="COMMAND")
 
-    def add_command(name: str, described: Callable, handler: Callable) -> argparse.ArgumentParser:
-        text = inspect.getdoc(described)
+    def add_command(name: str, function: Callable, handler: Callable) -> argparse.ArgumentParser:
+        text = inspect.getdoc(function)
         command = commands.add_parser(name, help=text.splitlines()[0], description=text)
-        command.set_defaults(handler=handler)
-        return command
-
-    for name, job in (JOBS | STREAMS).items():
-        command = add_command(name, job, _run_job)
-        for parameter in inspect.signature(job).parameters.values():
+        command.set_defaults(handler=handler, job=function)
+        for parameter in inspect.signature(function).parameters.values():
             if parameter.name in _OPTIONS:
                 _add_option(command, parameter.name, parameter.default is parameter.empty)
+        if handler is not _run_stream:
+            command.add_argument("--show", type=int, default=10, help="rows to print (default: 10)")
+        return command
+
+    for name, job in JOBS.items():
+        add_command(name, job, _run_job)
+    for name, job in STREAMS.items():
+        add_command(name, job, _run_stream)
 
+    expose = add_command("expose", _run_expose, _run_expose)
+    _add_option(expose, "records", required=True)
+    _add_option(expose, "database", required=False)
     query = add_command("query", _run_query, _run_query)
-    query.add_argument("name", choices=sorted(QUERIES), metavar="NAME", help="one of: %(choices)s")
+    query.add_argument("name", choices=QUERIES, metavar="NAME", help="one of the queries below")
+    query.formatter_class = argparse.RawDescriptionHelpFormatter
+    query.epilog = "\n".join(f"{name}\n    {inspect.getdoc(run)}" for name, run in QUERIES.items())
     query.add_argument("--data", required=True, help="the folder of Parquet tables")
     sql = add_command("sql", _run_sql, _run_sql)
     sql.add_argument("statement")
     _add_option(sql, "records", required=True)
     for command in (query, sql):
-        command.add_argument("--output", help="write the result as CSV under this folder")
-        command.add_argument("--show", type=int, default=50, help="or else print this many rows")
+        command.add_argument("--output", help="also write the result as CSV under this folder")
     return parser
 
 
@@ -109,8 +121,8 @@ def _add_option(command: argparse.ArgumentParser, parameter: str, required: bool
         command.add_argument("--form", choices=FORMS, default="csv", help="how the input is stored")
 
 
-def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
-    streaming = arguments.command in STREAMS
+def _job_arguments(spark: SparkSession, arguments: argparse.Namespace, streaming: bool) -> dict:
+    """The options as the job takes them: input paths become DataFrames."""
     read_feed = stream_table if streaming else read_table
     readers = {
         "records": lambda path: read_export(spark, path, arguments.form, streaming),
@@ -118,15 +130,27 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
         "updates": lambda path: read_feed(spark, path, UPDATE_SCHEMA),
         "buckets": lambda path: read_table(spark, path, RATING_BUCKET_SCHEMA),
     }
-    values = {
-        name: readers[name](value) if name in readers else value
-        for name, value in vars(arguments).items()
-        if name in _OPTIONS
-    }
-    if streaming:
-        STREAMS[arguments.command](**values).awaitTermination()
-    else:
-        JOBS[arguments.command](**values)
+    given = {name: getattr(arguments, name) for name in inspect.signature(arguments.job).parameters}
+    return {name: readers[name](text) if name in readers else text for name, text in given.items()}
+
+
+def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    values = _job_arguments(spark, arguments, streaming=False)
+    result = arguments.job(**values)
+    # A job that takes `show` has printed its reports in an order of its own.
+    if "show" not in values:
+        reports = result if isinstance(result, dict) else {arguments.command: result}
+        show_reports(reports, arguments.show)
+
+
+def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    arguments.job(**_job_arguments(spark, arguments, streaming=True)).awaitTermination()
+
+
+def _run_expose(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    """Put the external SQL table exported_titles on the raw files, leaving them as they are."""
+    table = expose_export(spark, arguments.records, arguments.form, arguments.database)
+    show_reports({table: spark.table(table)}, arguments.show)
 
 
 def _run_query(spark: SparkSession, arguments: argparse.Namespace) -> None:
@@ -142,6 +166,5 @@ def _run_sql(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 def _deliver(result: DataFrame, name: str, arguments: argparse.Namespace) -> None:
     if arguments.output:
-        write_csv(result, child(arguments.output, name), ROWS_PER_FILE)
-    else:
-        result.show(arguments.show, truncate=False)
+        result = write_csv(result, child(arguments.output, name), ROWS_PER_FILE)
+    show_reports({name: result}, arguments.show)

@@ -1,5 +1,6 @@
 """Expressions over free text."""
 
+import re
 import string
 from collections.abc import Collection, Iterable, Mapping
 
@@ -13,8 +14,8 @@ def quoted(name: str) -> str:
 
 
 def literal(text: str) -> str:
-    """A text as an SQL literal."""
-    return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+    """A text as an SQL literal. Braces are escaped too, or Spark would expand `${name}` in it."""
+    return "'" + re.sub(r"[\\'{]", r"\\\g<0>", text) + "'"
 
 
 def literals(texts: Iterable[str]) -> str:
@@ -27,6 +28,11 @@ def fold_ascii(text: Column | str) -> Column:
     return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
 
 
+def loose_spelling(text: Column | str) -> Column:
+    """A key that is equal for texts that differ only in case, accents, spacing or punctuation."""
+    return F.collate(F.regexp_replace(text, r"[\s\p{Z}\p{P}]+", ""), "UNICODE_CI_AI")
+
+
 def occurrences(text: Column | str, character: str) -> Column:
     """How often an ASCII character occurs in the text."""
     return F.octet_length(text) - F.octet_length(F.replace(text, F.lit(character)))

@@ -1,4 +1,4 @@
-"""The four standing analyses of a catalog export. Each writes headed CSV reports.
+"""The standing analyses of a catalog export. Each writes headed CSV reports.
 
 Each parses the export once, stages the little that its reports need, and writes them side by side.
 """
@@ -8,9 +8,18 @@ from pyspark.sql import functions as F
 
 from showledger.operators.cleaning import clean_text
 from showledger.operators.ranking import largest_first
-from showledger.plans import audits, catalog, countries, durations, genres, statistics
+from showledger.plans import (
+    audiences,
+    audits,
+    catalog,
+    countries,
+    durations,
+    genres,
+    sql_reports,
+    statistics,
+)
 from showledger.schema import FILM, SERIES, TITLE_COLUMNS
-from showledger.sources.reports import in_one_file, write_reports
+from showledger.sources.reports import in_one_file, show_reports, write_reports
 from showledger.sources.scratch import staged
 
 
@@ -58,18 +67,33 @@ def genre_duration_trends(records: DataFrame, output: str) -> dict[str, DataFram
 
 def country_contribution(records: DataFrame, output: str, show: int = 10) -> dict[str, DataFrame]:
     """Write each country's titles, overall and by type, and print the `show` largest of each."""
-    by_size = largest_first("total_titles", "country")
     with staged(countries.contribution_by_type(clean_text(records))) as by_type:
         overall = countries.contribution(by_type).select("country", "total_titles")
+        reports = {"countries": overall, "countries_by_type": by_type}
+        written = write_reports(_by_total_titles(reports), output)
+    show_reports(_by_total_titles(written), show)
+    return written
+
+
+def catalog_balance(records: DataFrame, buckets: DataFrame, output: str) -> dict[str, DataFrame]:
+    """Write films against series, and the spread over seasons, maturity ratings and audiences."""
+    with staged(clean_text(records.select("type", "rating", "duration"))) as titles:
+        titles.createOrReplaceTempView("rated_titles")
+        ratings = sql_reports.maturity_ratings(records.sparkSession, "rated_titles")
         reports = {
-            "countries": overall.orderBy(*by_size),
-            "countries_by_type": by_type.orderBy(*by_size, "type"),
+            "type_balance": sql_reports.type_balance(titles),
+            "seasons": in_one_file(durations.season_distribution(titles), "seasons"),
+            "maturity_ratings": in_one_file(ratings, "rank"),
+            "audiences": in_one_file(audiences.shares(titles, buckets), "bucket"),
         }
-        written = write_reports(reports, output)
-        if show:
-            for report in reports.values():
-                report.show(show, truncate=False)
-    return written
+        return write_reports(reports, output)
+
+
+def _by_total_titles(reports: dict[str, DataFrame]) -> dict[str, DataFrame]:
+    return {
+        name: report.orderBy(F.desc("total_titles"), *report.columns[:-1])
+        for name, report in reports.items()
+    }
 
 
 def _by_count(report: DataFrame, label: str) -> DataFrame:

@@ -22,6 +22,7 @@ from showledger.sources.tables import read_table, write_table
 log = logging.getLogger(__name__)
 
 _PARTITIONED = ("curated", "title_genres", "title_countries")
+_ALSO_AS_CSV = ("yearly_genres", "yearly_countries", "yearly_durations")
 _TABLE_NAMES = {"raw": "raw_titles", "curated": "curated_titles"}
 
 
@@ -35,28 +36,24 @@ def run(
     finished. New input needs a new id, which is the default.
     """
     steps = _Steps(output, database, run_id or uuid.uuid4().hex)
-    raw = steps.table("raw", records)
-    titles = clean_text(raw)
-    curated = steps.table("curated", warehouse.curated_titles(titles))
-
-    details = {
-        "title_genres": warehouse.title_genres(curated),
-        "title_countries": warehouse.title_countries(curated),
-    }
-    details = for_each(details, steps.table)
-    yearly = {
-        "yearly_genres": warehouse.yearly_genres(details["title_genres"]),
-        "yearly_countries": warehouse.yearly_countries(details["title_countries"]),
-        "yearly_durations": warehouse.yearly_durations(curated),
-    }
-    yearly = for_each(yearly, steps.table)
-    for_each(yearly, steps.csv)
-    documents = steps.documents("documents", as_documents(catalog.searchable(titles), "show_id"))
-
-    datasets = {"raw": raw, "curated": curated, **details, **yearly, "documents": documents}
+    stored = steps.store(raw=records)
+    titles = clean_text(stored["raw"])
+    stored |= steps.store(
+        curated=warehouse.curated_titles(titles),
+        documents=as_documents(catalog.searchable(titles), "show_id"),
+    )
+    stored |= steps.store(
+        title_genres=warehouse.title_genres(stored["curated"]),
+        title_countries=warehouse.title_countries(stored["curated"]),
+        yearly_durations=warehouse.yearly_durations(stored["curated"]),
+    )
+    stored |= steps.store(
+        yearly_genres=warehouse.yearly_genres(stored["title_genres"]),
+        yearly_countries=warehouse.yearly_countries(stored["title_countries"]),
+    )
     counts = [
         rows.select(F.lit(name).alias("dataset"), F.count("*").alias("row_count"))
-        for name, rows in datasets.items()
+        for name, rows in stored.items()
     ]
     return reduce(DataFrame.union, counts)
 
@@ -71,7 +68,20 @@ class _Steps:
         self._database = database
         self._marker = f"_RUN_{run_id}"
 
-    def table(self, name: str, rows: DataFrame) -> DataFrame:
+    def store(self, **datasets: DataFrame) -> dict[str, DataFrame]:
+        """Write independent datasets side by side, and return them as they are stored."""
+        return for_each(datasets, self._store)
+
+    def _store(self, name: str, rows: DataFrame) -> DataFrame:
+        if name == "documents":
+            path = self._once(name, rows, write_json_lines)
+            return read_json_lines(rows.sparkSession, path, rows.schema)
+        table = self._table(name, rows)
+        if name in _ALSO_AS_CSV:
+            self._once(f"{name}_csv", in_one_file(table, *table.columns), write_csv)
+        return table
+
+    def _table(self, name: str, rows: DataFrame) -> DataFrame:
         spark, layout = rows.sparkSession, BY_YEAR if name in _PARTITIONED else ()
         path = self._once(name, rows, lambda df, path: write_table(df, path, layout))
         table = _TABLE_NAMES.get(name, name)
@@ -80,13 +90,6 @@ class _Steps:
         )
         return read_table(spark, path, rows.schema)
 
-    def csv(self, name: str, rows: DataFrame) -> None:
-        self._once(f"{name}_csv", in_one_file(rows, *rows.columns), write_csv)
-
-    def documents(self, name: str, rows: DataFrame) -> DataFrame:
-        path = self._once(name, rows, write_json_lines)
-        return read_json_lines(rows.sparkSession, path, rows.schema)
-
     def _once(self, name: str, rows: DataFrame, write: Callable[[DataFrame, str], object]) -> str:
         spark, path = rows.sparkSession, child(self._output, name)
         if exists(spark, child(path, self._marker)):
@@ -94,4 +97,5 @@ class _Steps:
         else:
             write(rows, path)
             touch(spark, child(path, self._marker))
+            log.info("%s is written to %s", name, path)
         return path

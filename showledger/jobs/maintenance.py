@@ -1,17 +1,21 @@
 """Keeping stored data in step with the feed of changes."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from showledger.operators.cleaning import clean_text
 from showledger.operators.multivalue import sum_shares
+from showledger.operators.ranking import count_by
 from showledger.plans import changes, genres
 from showledger.plans.catalog import dated_shows
 from showledger.sources.documents import write_json_lines
 from showledger.sources.folders import child
-from showledger.sources.scratch import stage, staged
+from showledger.sources.scratch import staged
 from showledger.sources.snapshots import SnapshotTable
 from showledger.sources.tables import read_table, replace_partitions, write_table
 
+_COUNTS = "exported_genre_counts"
+_COUNT_SCHEMA = "year_added int, genre string, k int, n bigint"
 _WEIGHTS = "yearly_genre_weights"
 _WEIGHT_SCHEMA = "year_added int, genre string, weight double"
 
@@ -41,34 +45,51 @@ def sync_search_index(records: DataFrame, updates: DataFrame, output: str) -> Da
 
 
 def store_yearly_weights(records: DataFrame, output: str) -> DataFrame:
-    """Store the genre weights of every year as `yearly_genre_weights`, a partition per year."""
-    weights = genres.tidy_weights(dated_shows(clean_text(records)))
+    """Store the genre weights of every year as `yearly_genre_weights`, a partition per year.
+
+    The counts behind them go to `exported_genre_counts`, from which every refresh starts.
+    """
+    counts = genres.tidy_counts(dated_shows(clean_text(records)))
+    weights = sum_shares(write_table(counts, child(output, _COUNTS)))
     return write_table(weights.repartition("year_added"), child(output, _WEIGHTS), ["year_added"])
 
 
 def refresh_yearly_weights(records: DataFrame, updates: DataFrame, output: str) -> DataFrame:
-    """Rewrite the years of the stored weights in which the updates remove or add a row.
+    """Rewrite those years of the stored weights that the updates have made stale.
 
     `records` is the export that the weights were stored from, and `updates` all changes since.
-    The years are computed afresh rather than adjusted, so refreshing again changes nothing.
+    Only the rows of updated ids are parsed. Their effect is added to the counts of the export and
+    never to an earlier refresh, so a refresh can be stopped or repeated at any time.
     """
+    spark, path = records.sparkSession, child(output, _WEIGHTS)
     titles = clean_text(records.select("show_id", "type", "date_added", "listed_in"))
-    rows = dated_shows(changes.row_changes(titles, clean_text(updates)))
-    path = child(output, _WEIGHTS)
-    with staged(genres.tidy_counts(rows, by=["change"])) as counts:
+    changed = dated_shows(changes.row_changes(titles, clean_text(updates)))
+    counts = (
+        _exported_counts(spark, output)
+        .unionByName(genres.tidy_counts(changed, times="sign"))
+        .groupBy("year_added", "genre", "k")
+        .agg(F.sum("n").alias("n"))
+    )
+    with staged(sum_shares(counts.where("n > 0"))) as weights:
+        both = weights.unionByName(read_table(spark, path, _WEIGHT_SCHEMA))
+        differing = count_by(both, both.columns, "sides").where("sides = 1")
         # Years have four digits, which bounds this list.
-        touched = counts.where("change != 'kept'").select("year_added").distinct().collect()
-        weights = sum_shares(counts.where("change != 'removed'").drop("change"))
-        replace_partitions(weights, path, "year_added", [row.year_added for row in touched])
-    return read_table(records.sparkSession, path, _WEIGHT_SCHEMA)
+        stale = [row.year_added for row in differing.select("year_added").distinct().collect()]
+        replace_partitions(weights, path, "year_added", stale)
+    return read_table(spark, path, _WEIGHT_SCHEMA).select("year_added", "genre", "weight")
 
 
 def yearly_weight_changes(records: DataFrame, updates: DataFrame, output: str) -> DataFrame:
     """Store the yearly weights, refresh them, and return each weight before and after."""
-    before = stage(store_yearly_weights(records, output))
+    store_yearly_weights(records, output)
+    before = sum_shares(_exported_counts(records.sparkSession, output))
     after = refresh_yearly_weights(records, updates, output)
     return (
         before.withColumnRenamed("weight", "weight_before")
         .join(after.withColumnRenamed("weight", "weight_after"), ["year_added", "genre"], "full")
-        .fillna(0.0)
+        .fillna(0.0, ["weight_before", "weight_after"])
     )
+
+
+def _exported_counts(spark: SparkSession, output: str) -> DataFrame:
+    return read_table(spark, child(output, _COUNTS), _COUNT_SCHEMA)

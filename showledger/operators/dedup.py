@@ -33,15 +33,21 @@ def first_row_per_key(df: DataFrame, key: str) -> DataFrame:
         .groupBy(key)
         .agg(F.expr(f"min(struct({order})) AS _row"), F.expr("count(*) - 1 AS dropped_rows"))
     )
-    return firsts.selectExpr(*_unpacked(df.columns, key), "dropped_rows")
+    return firsts.selectExpr(*_unpacked(df.columns, [key]), "dropped_rows")
 
 
-def latest_row_per_key(df: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
-    """For each non-null key, the whole row that is greatest in `version`; null is oldest."""
-    others = [name for name in df.columns if name != key and name not in version]
-    order = ", ".join(map(quoted, [*version, *others]))
-    latest = df.where(F.isnotnull(key)).groupBy(key).agg(F.expr(f"max(struct({order})) AS _row"))
-    return latest.selectExpr(*_unpacked(df.columns, key))
+def latest_row_per_key(
+    df: DataFrame, key: str, version: Sequence[str], within: Sequence[str] = ()
+) -> DataFrame:
+    """For each non-null key, the whole row that is greatest in `version`; null is oldest.
+
+    With `within`, a key has such a row for each combination of those columns.
+    """
+    groups = [key, *within]
+    others = [name for name in df.columns if name not in (*groups, *version)]
+    latest = F.expr(f"max(struct({', '.join(map(quoted, [*version, *others]))})) AS _row")
+    rows = df.where(F.isnotnull(key)).groupBy(*groups).agg(latest)
+    return rows.selectExpr(*_unpacked(df.columns, groups))
 
 
 def key_conflicts(df: DataFrame, key: str) -> DataFrame:
@@ -77,5 +83,5 @@ def compare_by_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:
     )
 
 
-def _unpacked(columns: Sequence[str], key: str) -> list[str]:
-    return [quoted(name) if name == key else f"_row.{quoted(name)}" for name in columns]
+def _unpacked(columns: Sequence[str], groups: Sequence[str]) -> list[str]:
+    return [quoted(name) if name in groups else f"_row.{quoted(name)}" for name in columns]

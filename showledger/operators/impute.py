@@ -11,7 +11,7 @@ from showledger.operators.ranking import count_by
 
 
 def commonest(column: str, per: str | None = None) -> Column:
-    """Aggregate values with their counts `n` to the commonest non-null one; ties go to the smallest.
+    """Aggregate values with their counts `n` to the commonest non-null one, or smallest of equals.
 
     With `per`, it is a window function over the rows that share that column.
     """

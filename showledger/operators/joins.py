@@ -47,4 +47,9 @@ def flag_keys(
     else:
         demand = rows.groupBy(key).agg(F.count("*").alias(flag))
         joined = lookup(rows, demand.join(keys.distinct(), key), key, flag)
-    return joined.withColumn(flag, F.col(flag).isNotNull())
+    return joined.select(*map(quoted, rows.columns), F.isnotnull(flag).alias(flag))
+
+
+def matching_rows(rows: DataFrame, others: DataFrame, key: str) -> DataFrame:
+    """The rows whose key occurs in `others`: a semi-join by way of `flag_keys`."""
+    return flag_keys(rows, others, key, "_matches").where("_matches").drop("_matches")

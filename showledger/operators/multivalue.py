@@ -26,12 +26,16 @@ def explode_equal_share(df: DataFrame, items: Column, name: str) -> DataFrame:
     )
 
 
-def share_counts(df: DataFrame, keys: Sequence[str], items: Column, name: str) -> DataFrame:
+def share_counts(
+    df: DataFrame, keys: Sequence[str], items: Column, name: str, times: str | None = None
+) -> DataFrame:
     """How often (`n`) each item occurs in lists of each length `k`, per combination of keys.
 
-    These are whole numbers, so they add up exactly over tasks and over the batches of a stream.
+    A row counts once, or as often as its column `times` says. The results are whole numbers, so
+    they add up exactly over tasks and over the batches of a stream, and can be taken back.
     """
-    return count_by(explode_equal_share(df, items, name), [*keys, name, "k"], "n")
+    count = F.sum(times) if times else F.count("*")
+    return explode_equal_share(df, items, name).groupBy(*keys, name, "k").agg(count.alias("n"))
 
 
 def sum_shares(counts: DataFrame, places: int | None = None) -> DataFrame:
@@ -56,22 +60,25 @@ def co_occurrences(df: DataFrame, items: Column) -> DataFrame:
 
 
 def distinct_key_cube(
-    df: DataFrame, key: str, dimensions: Mapping[str, Column], name: str
+    df: DataFrame, key: str, columns: Sequence[str], lists: Mapping[str, Column], name: str
 ) -> DataFrame:
     """The exact number of distinct non-null keys in every cell of a cube; null means "all".
 
-    Each dimension is an array of the distinct values that a row has in it. A key with a single
-    row cannot be counted twice, so such rows lose their key and are added up before they are
-    multiplied into cells. Only repeated keys are carried through the cube.
+    The dimensions are the `columns`, which hold no null, and the `lists`, each an array of the
+    distinct values that a row has. A key with a single row cannot be counted twice, so such rows
+    lose their key and are simply added up. Only repeated keys are carried through the cube.
     """
-    rows = df.where(F.col(key).isNotNull()).select(
-        key, *[values.alias(dimension) for dimension, values in dimensions.items()]
-    )
-    counted = lookup(rows, repeated_keys(rows, key), key, "row_count")
-    carried = F.when(F.col("row_count").isNotNull(), F.col(key)).alias(key)
-    cells = count_by(counted, [carried, *dimensions], "n")
-    for dimension in dimensions:
+    dimensions = [*columns, *lists]
+    rows = df.where(F.isnotnull(key)).withColumns(dict(lists)).select(key, *dimensions)
+    repeated = lookup(rows, repeated_keys(rows, key), key, "row_count")
+    cells = repeated.withColumn(key, F.when(F.isnotnull("row_count"), F.col(key)))
+
+    for dimension in lists:
         cells = cells.withColumn(dimension, F.explode(F.concat(dimension, F.array(F.lit(None)))))
-    per_key = cells.groupBy(*dimensions, key).agg(F.sum("n").alias("n"))
-    keys = F.when(F.col(key).isNull(), F.col("n")).otherwise(1)
+    cells = count_by(cells, [key, *dimensions], "n")
+    for dimension in columns:
+        cells = cells.withColumn(dimension, F.explode(F.array(dimension, F.lit(None))))
+
+    per_key = cells.groupBy(key, *dimensions).agg(F.sum("n").alias("n"))
+    keys = F.when(F.isnull(key), F.col("n")).otherwise(1)
     return per_key.groupBy(*dimensions).agg(F.sum(keys).alias(name))

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from showledger.functions.text import quoted
 from showledger.operators.cleaning import with_placeholders
+from showledger.operators.ranking import largest
 
 # 2^14 registers: at most 16 KB per sketch, with a standard error of 0.8%.
 _HLL_BITS = 14
@@ -68,14 +69,17 @@ def frequent_values(df: DataFrame, column: str, share: float, error: float) -> D
             F.expr("count(*) AS seen"),
         )
     )
-    total = lanes.agg(F.sum("seen")).scalar()
-    estimates = (
-        lanes.select(F.inline("leaders").alias(column, "estimate"))
-        .groupBy(column)
-        .agg(F.sum("estimate").alias("estimate"))
-        .withColumn("total", total)
+    # The total travels as the count of null, which spares a second scan.
+    counted = F.expr("inline(array_append(leaders, struct(NULL AS item, seen AS count)))")
+    estimates = lanes.select(counted).groupBy("item").agg(F.expr("sum(count) AS estimate"))
+    # No more values than this can each make up `share - error` of the total.
+    most = math.ceil(1 / (share - error))
+    leaders = largest(estimates, "estimate", "item", most + 1)
+    return (
+        leaders.selectExpr("*", "max(estimate) OVER () AS total")
+        .where(f"item IS NOT NULL AND estimate >= total * {cut:f}")
+        .withColumnRenamed("item", column)
     )
-    return estimates.where(F.col("estimate") >= F.col("total") * F.lit(cut))
 
 
 def _with_lane(df: DataFrame) -> DataFrame:

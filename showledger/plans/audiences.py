@@ -10,7 +10,6 @@ from showledger.functions.numbers import percent
 from showledger.functions.text import one_of
 from showledger.operators.cleaning import with_placeholders
 from showledger.operators.ranking import count_by
-from showledger.plans.catalog import shows
 from showledger.schema import UNMAPPED
 
 AUDIENCES = ("kids_family", "guided", "mature", "restricted")
@@ -27,10 +26,9 @@ def shares(titles: DataFrame, buckets: DataFrame) -> DataFrame:
     return totals.withColumn("pct", percent("titles", "sum(titles) OVER ()"))
 
 
-def by_type(titles: DataFrame, buckets: DataFrame) -> DataFrame:
-    """The `titles` of each type and bucket that has any."""
-    rated = count_by(shows(titles), ["type", "rating"], "n").join(buckets, "rating", "left")
-    mapped = rated.fillna({"bucket": UNMAPPED})
+def by_type(counts: DataFrame, buckets: DataFrame) -> DataFrame:
+    """From the count `n` of each type and rating: the `titles` of each type and bucket."""
+    mapped = counts.join(buckets, "rating", "left").fillna({"bucket": UNMAPPED})
     return mapped.groupBy("type", "bucket").agg(F.sum("n").alias("titles"))
 
 

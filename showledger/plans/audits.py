@@ -18,7 +18,7 @@ from showledger.sources import csv_text
 
 
 def quality_report(prints: DataFrame) -> DataFrame:
-    """From `catalog.slim_shows`: nulls per column, then total, exact duplicates and repeated ids."""
+    """From `catalog.slim_shows`: nulls per column, then total, duplicates and repeated ids."""
     figures = {
         "TOTAL_ROWS": F.count("*"),
         "EXACT_DUPLICATE_ROWS": repeats("digest"),
@@ -80,8 +80,7 @@ def malformed_records(files: DataFrame) -> DataFrame:
         .when(fields > len(TITLE_COLUMNS), "too_many_fields")
         .when(year.isNotNull() & strict_int(year).isNull(), "bad_year")
     )
-    counted = with_computed_once(records, "field_count", csv_text.field_count("record"))
-    malformed = counted.withColumn("reason", reason).where("reason IS NOT NULL")
+    malformed = records.withColumn("reason", reason).where("reason IS NOT NULL")
     return malformed.select(
         "file_id", "file_name", "record_no", "field_count", "reason", "show_id", "record"
     )

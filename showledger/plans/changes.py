@@ -10,7 +10,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showledger.operators.dedup import first_row_per_key, latest_row_per_key
-from showledger.operators.joins import flag_keys
+from showledger.operators.joins import flag_keys, matching_rows
 from showledger.plans.catalog import is_show, searchable
 from showledger.schema import TITLE_COLUMNS, UPDATE_SCHEMA
 
@@ -52,16 +52,13 @@ def listed_titles(versions: DataFrame) -> DataFrame:
 
 
 def row_changes(titles: DataFrame, updates: DataFrame) -> DataFrame:
-    """The catalog's rows before and after the updates, each marked with its `change`.
+    """The rows that the updates remove from the catalog (`sign` -1) and add to it (`sign` 1).
 
-    All rows of an updated id are `removed`, its winner is `added` unless it is a withdrawal, and
-    the other rows are `kept`.
+    An updated id loses all its rows, and gains its winner unless that is a withdrawal.
     """
-    flagged = flag_keys(titles, updates, "show_id", "touched")
-    change = F.when(F.col("touched"), "removed").otherwise("kept")
-    added = winners(updates, titles.columns).where(is_listed())
-    before = flagged.select(*titles.columns, change.alias("change"))
-    return before.union(added.select(*titles.columns, F.lit("added")))
+    removed = matching_rows(titles, updates, "show_id").withColumn("sign", F.lit(-1))
+    added = winners(updates, titles.columns).where(is_listed()).select(*titles.columns)
+    return removed.unionByName(added.withColumn("sign", F.lit(1)))
 
 
 def index_actions(titles: DataFrame, updates: DataFrame) -> DataFrame:
@@ -70,7 +67,7 @@ def index_actions(titles: DataFrame, updates: DataFrame) -> DataFrame:
     Each has the `doc_id`, the winner's `update_id` and the new `document`, if there is one.
     """
     record = F.struct(*TITLE_COLUMNS)
-    touched = flag_keys(titles, updates, "show_id", "touched").where("touched").drop("touched")
+    touched = matching_rows(titles, updates, "show_id")
     before = searchable(touched).select("show_id", record.alias("indexed"))
     after = winners(updates).select(
         "show_id", "update_id", F.when(is_listed() & is_show(), record).alias("document")

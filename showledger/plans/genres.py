@@ -4,8 +4,6 @@ A title with k genres gives 1/k to each, so that it counts once in all. The year
 leaders take every piece of a list, stray and repeated ones too; the other reports tidy the list.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -13,7 +11,7 @@ from showledger.functions.lists import pieces
 from showledger.functions.numbers import rounded_ratio
 from showledger.operators.itemsets import frequent_sets
 from showledger.operators.multivalue import explode_equal_share, share_counts, sum_shares
-from showledger.operators.ranking import count_by, top_per_group, with_rank
+from showledger.operators.ranking import top_per_group, with_rank
 from showledger.plans.catalog import genres, shows
 from showledger.sources.scratch import stage
 
@@ -36,19 +34,28 @@ def prevalence(counts: DataFrame) -> DataFrame:
     return sum_shares(counts, _WEIGHT_PLACES).withColumnRenamed("weight", "approx_title_count")
 
 
-def yearly_totals(dated: DataFrame) -> DataFrame:
-    """The distinct ids that were listed in each year, null being one."""
-    listed = dated.select("year_added", "show_id").distinct()
-    return count_by(listed, ["year_added"], "titles_in_year")
-
-
 def yearly_shares(dated: DataFrame) -> DataFrame:
-    """Each genre's weight in each year, and its `share` of that year's distinct titles."""
+    """Each genre's weight in each year, and its `share` of that year's distinct ids.
+
+    The ids, of which null is one, are reported as `titles_in_year`. One scan counts each year's
+    genre lists and finds its ids. Every id then passes for one list of the single genre null, so
+    that the weight of null is their number.
+    """
+    sets = [["year_added", "listed_in"], ["year_added", "show_id"]]
+    tallies = dated.groupingSets(sets, "year_added", "listed_in", "show_id").agg(
+        F.expr("if(grouping(listed_in) = 1, 1, count(listed_in)) AS times")
+    )
+    listed = F.coalesce(pieces("listed_in"), F.array(F.lit(None)))
+    weights = prevalence(share_counts(tallies, ["year_added"], listed, "genre", times="times"))
+
+    ids = "max(if(genre IS NULL, approx_title_count, 0)) OVER (PARTITION BY year_added)"
     scale = 10**_WEIGHT_PLACES
     share = rounded_ratio(f"round(approx_title_count * {scale})", f"titles_in_year * {scale}", 4)
-    # Years have four digits, which bounds the totals.
-    totals = F.broadcast(yearly_totals(dated))
-    return prevalence(yearly_counts(dated)).join(totals, "year_added").withColumn("share", share)
+    return (
+        weights.selectExpr("*", f"bigint({ids}) AS titles_in_year")
+        .where("genre IS NOT NULL")
+        .withColumn("share", share)
+    )
 
 
 def leaders(weights: DataFrame, k: int = 10) -> DataFrame:
@@ -62,14 +69,9 @@ def yearly_leaders(dated: DataFrame, k: int = 10) -> DataFrame:
     return leaders(yearly_shares(dated), k).drop("titles_in_year")
 
 
-def tidy_counts(dated: DataFrame, by: Sequence[str] = ()) -> DataFrame:
-    """Like `yearly_counts`, but over tidied lists, and split `by` further columns."""
-    return share_counts(dated, ["year_added", *by], genres(), "genre")
-
-
-def tidy_weights(dated: DataFrame) -> DataFrame:
-    """The unrounded `weight` of each year's genres, over tidied lists."""
-    return sum_shares(tidy_counts(dated))
+def tidy_counts(dated: DataFrame, times: str | None = None) -> DataFrame:
+    """Like `yearly_counts`, but over tidied lists. A row counts as often as `times` says."""
+    return share_counts(dated, ["year_added"], genres(), "genre", times)
 
 
 def diversity(dated: DataFrame) -> DataFrame:
@@ -96,8 +98,8 @@ def share_changes(dated: DataFrame) -> DataFrame:
         .where("previous_year IS NOT NULL")
     )
     # Each step from one year to the next draws on both. Years have four digits, which bounds this.
-    sources = F.broadcast(steps.selectExpr("*", "explode(array(year_added, previous_year)) AS year"))
-    rows = fractions.withColumnRenamed("year_added", "year").join(sources, "year")
+    sources = steps.selectExpr("*", "explode(array(year_added, previous_year)) AS year")
+    rows = fractions.withColumnRenamed("year_added", "year").join(F.broadcast(sources), "year")
     compared = rows.groupBy("year_added", "genre", "previous_year").agg(
         F.expr("sum(if(year = year_added, share, 0)) AS share"),
         F.expr("sum(if(year = previous_year, share, 0)) AS previous_share"),
@@ -120,4 +122,4 @@ def frequent_combinations(
 
 def _fractions(dated: DataFrame) -> DataFrame:
     share = "weight / sum(weight) OVER (PARTITION BY year_added) AS share"
-    return tidy_weights(dated).selectExpr("year_added", "genre", share)
+    return sum_shares(tidy_counts(dated)).selectExpr("year_added", "genre", share)

@@ -56,10 +56,5 @@ def release_lags(dated: DataFrame) -> DataFrame:
 
 def dashboard_totals(dated: DataFrame) -> DataFrame:
     """Distinct titles for every combination of year, type, genre and country; null means all."""
-    dimensions = {
-        "year_added": F.array("year_added"),
-        "type": F.array("type"),
-        "genre": members("listed_in", default=UNKNOWN),
-        "country": countries(),
-    }
-    return distinct_key_cube(dated, "show_id", dimensions, "titles")
+    lists = {"genre": members("listed_in", default=UNKNOWN), "country": countries()}
+    return distinct_key_cube(dated, "show_id", ["year_added", "type"], lists, "titles")

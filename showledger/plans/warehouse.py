@@ -14,10 +14,15 @@ _CARRIED = ("title_key", "show_id", "type", "year_added")
 def curated_titles(titles: DataFrame) -> DataFrame:
     """The curated shows with `year_added` and a `title_key`, since ids repeat or are missing.
 
-    The key is only fixed once the frame is stored, so derive the other tables from the stored one.
+    The rows are gathered by year, so that a table partitioned by it gets few large files and not
+    one per task and year. Spark splits a year that is too large for one task. The key is only
+    fixed once the frame is stored, so derive the other tables from the stored one.
     """
-    return curated(titles).withColumns(
-        {"title_key": F.monotonically_increasing_id(), "year_added": F.year("added_date")}
+    return (
+        curated(titles)
+        .withColumn("year_added", F.year("added_date"))
+        .hint("rebalance", "year_added")
+        .withColumn("title_key", F.monotonically_increasing_id())
     )
 
 

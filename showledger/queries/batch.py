@@ -9,6 +9,7 @@ from showledger.jobs import analysis, etl, exports, intake, maintenance, warehou
 from showledger.plans.statistics import FEATURE_CAPTIONS
 from showledger.queries.folder import export_records, fresh_output, table
 from showledger.sources import csv_text
+from showledger.sources.scratch import scratch_database
 
 
 def dataset_statistics_job(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,12 +45,13 @@ def raw_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def warehouse_load_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load titles, genres and countries as SQL tables; return their control totals."""
-    return warehouse.load(table(spark, data_dir, "titles"), fresh_output(spark))
+    titles = table(spark, data_dir, "titles")
+    return warehouse.load(titles, fresh_output(spark), scratch_database(spark))
 
 
 def catalog_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the whole workflow on the CSV export; return the rows of each written dataset."""
-    return etl.run(export_records(spark, data_dir), fresh_output(spark))
+    return etl.run(export_records(spark, data_dir), fresh_output(spark), scratch_database(spark))
 
 
 def curated_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:

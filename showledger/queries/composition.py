@@ -5,8 +5,8 @@ from pyspark.sql import DataFrame, SparkSession
 from showledger.jobs import exports
 from showledger.plans import audiences, countries, durations, genres, people, sql_reports
 from showledger.queries.folder import cleaned_titles, fresh_output, table, table_path
-from showledger.schema import TITLE_SCHEMA
-from showledger.sources.sql_tables import register_table
+from showledger.sources.exports import expose_export
+from showledger.sources.scratch import scratch_database
 
 
 def type_balance_sql(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -31,7 +31,8 @@ def approx_duration_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def maturity_rating_job(spark: SparkSession, data_dir: str) -> DataFrame:
     """The spread over maturity ratings, asked of an external table on the stored files."""
-    stored = register_table(spark, "stored_titles", table_path(data_dir, "titles"), TITLE_SCHEMA)
+    path = table_path(data_dir, "titles")
+    stored = expose_export(spark, path, "parquet", scratch_database(spark))
     return sql_reports.maturity_ratings(spark, stored)
 
 

@@ -7,7 +7,7 @@ from showledger.operators.cleaning import clean_text
 from showledger.operators.dedup import key_conflicts
 from showledger.operators.profile import list_profile
 from showledger.operators.quality import missing_patterns
-from showledger.plans import audits, catalog, relistings
+from showledger.plans import audits, catalog, labels, relistings
 from showledger.queries.folder import cleaned_titles, export_records, fresh_output, table
 from showledger.schema import LIST_COLUMNS
 
@@ -48,6 +48,17 @@ def export_reconcile(spark: SparkSession, data_dir: str) -> DataFrame:
     return audits.reconcile(cleaned_titles(spark, data_dir), export)
 
 
+def export_label_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the CSV export's mix of types, ratings, countries and genres is off the catalog's."""
+    export = clean_text(export_records(spark, data_dir))
+    return labels.drift(cleaned_titles(spark, data_dir), export)
+
+
+def label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The types, ratings, countries and genres that are other spellings of a commoner one."""
+    return labels.spelling_variants(cleaned_titles(spark, data_dir))
+
+
 def malformed_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the malformed CSV records; return where they are and what is wrong."""
     files = table(spark, data_dir, "title_files")

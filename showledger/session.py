@@ -21,8 +21,8 @@ def get_session(name: str, settings: Mapping[str, str] | None = None) -> SparkSe
     """The active session as it is, or else a new one with the library's and the given settings."""
     if spark := SparkSession.getActiveSession():
         return spark
-    builder = SparkSession.builder.appName(name).config(map={**STARTUP_SETTINGS, **(settings or {})})
-    spark = builder.getOrCreate()
+    chosen = {**STARTUP_SETTINGS, **(settings or {})}
+    spark = SparkSession.builder.appName(name).config(map=chosen).getOrCreate()
     for key, value in DEFAULT_SETTINGS.items():
         if spark.conf.get(key, None) is None:
             spark.conf.set(key, value)

@@ -1,24 +1,23 @@
-"""CSV exports that are held as text: one row of (`file_id`, `file_name`, `csv_text`) per file."""
+"""CSV exports that are held as text: one row of (`file_id`, `file_name`, `csv_text`) per file.
 
-from pyspark.sql import Column, DataFrame
+Records and fields are cut with regular expressions. Spark's `from_csv` cannot do either job: it
+takes one record at a time, and after a character that it mistakes for a line end it carries the
+rest of that record into the next row, which may be of another file.
+"""
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showledger.functions.numbers import strict_int
+from showledger.operators.cleaning import with_computed_once
 from showledger.schema import TITLE_COLUMNS
 
-# RFC 4180 quoting: a doubled quote is one quote, and a backslash is an ordinary character.
-QUOTING = {"quote": '"', "escape": '"'}
-
-TEXT_FIELDS = ", ".join(f"{name} string" for name in TITLE_COLUMNS)
+LARGE_FILE_BYTES = 16 << 20
 
-LARGE_FILE_BYTES = 4 << 20
-
-# Only a quote at the start of a field opens it, so a stray one harms no other record.
+# RFC 4180. Only a quote at the start of a field opens it, so a stray one harms no other record.
 _FIELD = r'(?:"[^"]*")*+[^,\r\n]*'
-_RECORD = rf"(?:\A﻿)?+((?=[^\r\n]){_FIELD}(?:,{_FIELD})*+)"
-
-# Spark's CSV parser fails on a record with more fields than this.
-_PARSER_FIELD_LIMIT = 20_480
+_RECORD = rf"(?:\A\ufeff)?+((?=[^\r\n]){_FIELD}(?:,{_FIELD})*+)"
+_FIELD_AND_COMMA = r'((?:"[^"]*")*+[^,]*),'
 
 
 def read_titles(files: DataFrame) -> DataFrame:
@@ -41,13 +40,15 @@ def split_records(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) ->
 
 
 def with_fields(records: DataFrame) -> DataFrame:
-    """Add the twelve fields of `record` as text. Missing and empty ones are null."""
-    wanted = rf"\A{_FIELD}(?:,{_FIELD}){{0,{len(TITLE_COLUMNS) - 1}}}+"
-    record = F.when(F.octet_length("record") < _PARSER_FIELD_LIMIT, F.col("record")).otherwise(
-        F.regexp_extract("record", wanted, 0)
+    """Add the `field_count` of `record` and its twelve fields as text; null if missing or empty."""
+    fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    values = [
+        f"{_unquoted(f'get(_fields, {place})')} AS {name}"
+        for place, name in enumerate(TITLE_COLUMNS)
+    ]
+    return with_computed_once(records, "_fields", fields).selectExpr(
+        *records.columns, "array_size(_fields) AS field_count", *values
     )
-    # As a generator the parse runs once, where a projection would be copied into later filters.
-    return records.select("*", F.inline(F.array(F.from_csv(record, TEXT_FIELDS, QUOTING))))
 
 
 def with_typed_year(fields: DataFrame) -> DataFrame:
@@ -55,6 +56,9 @@ def with_typed_year(fields: DataFrame) -> DataFrame:
     return fields.withColumn("release_year", strict_int(F.col("release_year")))
 
 
-def field_count(record: Column | str) -> Column:
-    """The number of fields in the text of one record."""
-    return F.regexp_count(F.concat(record, F.lit(",")), F.lit(f"{_FIELD},"))
+def _unquoted(field: str) -> str:
+    return f"""CASE
+        WHEN {field} IN ('', '""') THEN NULL
+        WHEN {field} LIKE '"%"' THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
+        ELSE {field}
+    END"""

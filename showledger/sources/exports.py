@@ -11,23 +11,28 @@ an integer becomes null.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StringType, StructField, StructType
 
-from showledger.schema import TITLE_FILE_SCHEMA, TITLE_SCHEMA
+from showledger.schema import TITLE_COLUMNS, TITLE_FILE_SCHEMA, TITLE_SCHEMA
 from showledger.sources import csv_text
 from showledger.sources.large_csv import read_large_csv
-from showledger.sources.tables import read_table, stream_table
+from showledger.sources.reports import QUOTING
+from showledger.sources.sql_tables import register_table
+from showledger.sources.tables import read_table, stream_reader, stream_table
 
 FORMS = ("csv", "large-csv", "csv-table", "parquet")
 
+_CSV_OPTIONS = {**QUOTING, "header": "true", "multiLine": "true"}
+_ALL_TEXT = StructType([StructField(name, StringType()) for name in TITLE_COLUMNS])
+
 
 def read_export(
     spark: SparkSession, path: str, form: str = "csv", streaming: bool = False
 ) -> DataFrame:
     """The records at the path in the twelve title columns, uncleaned."""
     if form == "csv":
-        reader = (spark.readStream if streaming else spark.read).options(**csv_text.QUOTING)
-        fields = reader.csv(str(path), csv_text.TEXT_FIELDS, header=True, multiLine=True)
-        return csv_text.with_typed_year(fields)
+        reader = stream_reader(spark) if streaming else spark.read
+        return csv_text.with_typed_year(reader.options(**_CSV_OPTIONS).csv(str(path), _ALL_TEXT))
     if form == "large-csv" and not streaming:
         return read_large_csv(spark, path)
     if form == "csv-table":
@@ -42,9 +47,31 @@ def read_files(
 ) -> DataFrame:
     """The CSV files at the path as rows of `file_id`, `file_name` and `csv_text`."""
     if form == "csv":
-        texts = (spark.readStream if streaming else spark.read).text(str(path), wholetext=True)
+        reader = stream_reader(spark) if streaming else spark.read
         name = F.col("_metadata.file_path")
-        return texts.select(F.xxhash64(name), name, "value").toDF(*TITLE_FILE_SCHEMA.names)
+        texts = reader.text(str(path), wholetext=True).select(F.xxhash64(name), name, "value")
+        return texts.toDF(*TITLE_FILE_SCHEMA.names)
     if form == "csv-table":
         return (stream_table if streaming else read_table)(spark, path, TITLE_FILE_SCHEMA)
     raise ValueError(f"An export of the form {form!r} cannot be taken file by file")
+
+
+def expose_export(
+    spark: SparkSession, path: str, form: str = "csv", database: str | None = None
+) -> str:
+    """Put the external SQL table `exported_titles` on the files, and return its qualified name.
+
+    The files are neither copied nor changed.
+    """
+    options = {"csv": _CSV_OPTIONS, "parquet": {}}
+    if form not in options:
+        raise ValueError(f"An export of the form {form!r} cannot be an external table")
+    return register_table(
+        spark,
+        "exported_titles",
+        path,
+        TITLE_SCHEMA,
+        database=database,
+        file_format=form,
+        options=options[form],
+    )

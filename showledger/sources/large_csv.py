@@ -7,10 +7,11 @@ lines tells which lines belong together. This needs sound quoting and costs a sh
 files of moderate size the ordinary reader is the better choice.
 """
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from showledger.functions.text import occurrences
+from showledger.schema import TITLE_COLUMNS
 from showledger.sources import csv_text
 
 _BLOCK = ["file", "block"]
@@ -33,7 +34,7 @@ def read_large_csv(spark: SparkSession, path: str) -> DataFrame:
         .where(~F.col("header") & ~_is_empty())
         .select(F.regexp_replace("value", r"\r\z", "").alias("record"))
     )
-    return csv_text.with_typed_year(csv_text.with_fields(records)).drop("record")
+    return csv_text.with_typed_year(csv_text.with_fields(records)).select(*TITLE_COLUMNS)
 
 
 def _counted_lines(spark: SparkSession, path: str) -> DataFrame:
@@ -58,5 +59,5 @@ def _counted_lines(spark: SparkSession, path: str) -> DataFrame:
     )
 
 
-def _is_empty():
+def _is_empty() -> Column:
     return F.col("value").isin("", "\r")

@@ -1,4 +1,4 @@
-"""Headed CSV output that reads back unchanged."""
+"""Reports as headed CSV that reads back unchanged, and on the console."""
 
 from collections.abc import Mapping
 
@@ -6,11 +6,15 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from showledger.concurrency import for_each
-from showledger.sources.csv_text import QUOTING
 from showledger.sources.folders import child
 
+# RFC 4180 quoting: a doubled quote is one quote, and no other character has a special meaning.
+QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
+
 # A file with line breaks inside its fields is read by a single task, so none may grow large.
-ROWS_PER_FILE = 2_000_000
+ROWS_PER_FILE = 500_000
+
+_SHOWN_CHARACTERS = 80
 
 
 def in_one_file(report: DataFrame, *order: Column | str) -> DataFrame:
@@ -44,3 +48,12 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 def write_reports(reports: Mapping[str, DataFrame], output: str) -> dict[str, DataFrame]:
     """Write each report to the folder of its name under `output`, all at the same time."""
     return for_each(reports, lambda name, report: write_csv(report, child(output, name)))
+
+
+def show_reports(reports: Mapping[str, DataFrame], rows: int) -> None:
+    """Print the first rows of each report under its name; nothing if `rows` is 0."""
+    if not rows:
+        return
+    for name, report in reports.items():
+        print(name)
+        report.show(rows, truncate=_SHOWN_CHARACTERS)

@@ -12,39 +12,58 @@ import threading
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from dataclasses import dataclass, field
 from functools import cache
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showledger.sources.folders import OwnFolder, child
+from showledger.functions.text import literal
+from showledger.sources.folders import OwnFolder, absolute, child
 
-_run_folders: dict[tuple[str, str], OwnFolder] = {}
+
+@dataclass
+class _Run:
+    """All that one application has made in scratch storage."""
+
+    folder: OwnFolder
+    databases: list[str] = field(default_factory=list)
+
+
+_runs: dict[tuple[str, str], _Run] = {}
 _lock = threading.Lock()
 
 
 def scratch_folder(spark: SparkSession, purpose: str) -> OwnFolder:
     """A new, empty folder that every executor can reach."""
-    key = _run_key(spark)
-    with _lock:
-        if key not in _run_folders:
-            _run_folders[key] = OwnFolder(spark, key[1], f"showledger-{uuid.uuid4().hex}")
-        return OwnFolder(spark, _run_folders[key].path, f"{purpose}-{uuid.uuid4().hex[:12]}")
+    return OwnFolder(spark, _run(spark).folder.path, f"{purpose}-{uuid.uuid4().hex[:12]}")
+
+
+def scratch_database(spark: SparkSession) -> str:
+    """The name of a new, empty database, for tables that must not replace anyone else's."""
+    name = f"showledger_scratch_{uuid.uuid4().hex[:12]}"
+    location = absolute(spark, child(_run(spark).folder.path, name))
+    spark.sql(f"CREATE DATABASE {name} LOCATION {literal(location)}")
+    _run(spark).databases.append(name)
+    return name
 
 
 def release_scratch(spark: SparkSession) -> None:
-    """Remove this run's scratch folders. Frames that read from them become unusable."""
+    """Remove this run's scratch folders and databases. Frames that read them become unusable."""
     with _lock:
-        folder = _run_folders.pop(_run_key(spark), None)
-    if folder:
-        folder.remove()
+        made = [key for key in _runs if key[0] == spark.sparkContext.applicationId]
+        runs = [_runs.pop(key) for key in made]
+    for run in runs:
+        for name in run.databases:
+            spark.sql(f"DROP DATABASE IF EXISTS {name} CASCADE")
+        run.folder.remove()
 
 
 def stage(df: DataFrame, folder: OwnFolder | None = None) -> DataFrame:
     """Cut a frame's lineage: write it as a table in a scratch folder and read that instead."""
     spark = df.sparkSession
-    path = child((folder or scratch_folder(spark, "stage")).path, "rows")
-    df.write.parquet(path)
+    path = (folder or scratch_folder(spark, "stage")).path
+    df.write.parquet(path, mode="append")
     return spark.read.schema(df.schema).parquet(path)
 
 
@@ -68,12 +87,22 @@ def cached(df: DataFrame) -> Iterator[DataFrame]:
         df.unpersist()
 
 
-def _run_key(spark: SparkSession) -> tuple[str, str]:
+def _run(spark: SparkSession) -> _Run:
+    shared = _shared_folder(spark)
+    key = spark.sparkContext.applicationId, shared
+    with _lock:
+        if key not in _runs:
+            _runs[key] = _Run(OwnFolder(spark, shared, f"showledger-{uuid.uuid4().hex}"))
+        return _runs[key]
+
+
+def _shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
-    shared = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
-    if not shared and not re.fullmatch(r"local(\[.*\])?", context.master):
-        raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
-    return context.applicationId, shared or _temporary_folder()
+    if named := spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir():
+        return named
+    if re.fullmatch(r"local(\[.*\])?", context.master):
+        return _temporary_folder()
+    raise RuntimeError("Set spark.checkpoint.dir to a folder that all executors share.")
 
 
 @cache

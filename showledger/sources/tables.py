@@ -4,11 +4,14 @@ from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
 from showledger.sources.folders import child, escape_glob, exists
 from showledger.sources.scratch import cached
 
+BYTES_PER_BATCH = 256 << 30
+
 
 def read_table(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """A Parquet file or folder. With the schema given, no file is opened until an action."""
@@ -38,13 +41,14 @@ def replace_partitions(df: DataFrame, path: str, column: str, values: Collection
             write_table(df.drop(column).limit(0), partition)
 
 
-def stream_table(
-    spark: SparkSession, path: str, schema: StructType, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_reader(spark: SparkSession) -> DataStreamReader:
+    """A reader of arriving files that takes a backlog in batches, so that a stop loses little."""
+    return spark.readStream.option("maxBytesPerTrigger", BYTES_PER_BATCH)
+
+
+def stream_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """The rows of a Parquet table as a stream that picks up each file once as it arrives."""
-    reader = spark.readStream.schema(schema)
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A file stream takes a folder or a glob. The braces let it take a single file as well.
     folder, slash, name = escape_glob(str(path).rstrip("/")).rpartition("/")
-    return reader.parquet(folder + slash + "{" + name.replace(",", r"\,") + "}")
+    pattern = folder + slash + "{" + name.replace(",", r"\,") + "}"
+    return stream_reader(spark).schema(schema).parquet(pattern)

@@ -6,10 +6,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from showledger.functions.dates import utc_day
 from showledger.operators.cleaning import clean_text
-from showledger.operators.dedup import latest_row_per_key
 from showledger.plans import audiences
+from showledger.plans.catalog import shows
 from showledger.plans.changes import VERSION, is_listed
-from showledger.streaming.running import keep_report
+from showledger.sources.folders import child
+from showledger.streaming.running import add_to_balance, keep_report, report_table, start
+from showledger.streaming.versions import VersionLog
 
 LATE_AFTER_MICROS = 24 * 3_600_000_000
 
@@ -29,15 +31,20 @@ def live_rating_mix(
 ) -> StreamingQuery:
     """Keep the number of live titles per type and audience current.
 
-    The state holds each id's current version, cut down to what the report needs. A revision or
-    withdrawal replaces that version, and the counts are taken from the state after every batch.
+    Each id's versions are stored, cut down to what the report needs. A revision or withdrawal
+    takes the version that it displaces out of the counts, and no other id is counted again.
     """
-    slim = clean_text(updates.select("show_id", *VERSION, "withdrawn", "type", "rating"))
+    versions = VersionLog(child(output, "versions"), "show_id", VERSION)
+    report = report_table(updates.sparkSession, output)
 
-    def count_live(versions: DataFrame) -> DataFrame:
-        return audiences.by_type(versions.where(is_listed()), buckets)
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        changes = shows(versions.record(batch, batch_id)).where(is_listed())
+        signs = changes.select("type", "rating", "sign")
+        counts = add_to_balance(signs, batch_id, child(output, "counts"))
+        report.publish(audiences.by_type(counts, buckets))
 
-    return keep_report(latest_row_per_key(slim, "show_id", VERSION), count_live, output, every)
+    slim = clean_text(updates.select("show_id", *VERSION, "withdrawn", "type", "rating"))
+    return start(slim.writeStream.foreachBatch(apply_batch), output, every)
 
 
 def daily_quality(updates: DataFrame, output: str, every: str | None = None) -> StreamingQuery:

@@ -3,10 +3,12 @@
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from showledger.sources.folders import child
 from showledger.sources.snapshots import SnapshotTable
+from showledger.sources.tables import read_table, write_table
 
 
 def start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
@@ -21,18 +23,34 @@ def keep_report(
 ) -> StreamingQuery:
     """After each batch, publish `finish` of a streaming aggregate as the report in `output`.
 
-    The report depends on nothing but the checkpointed state, so a batch that is replayed after a
-    stop publishes the same rows again.
+    The aggregate is passed on whole every time, so it must be by labels and not by ids. The report
+    depends on nothing but its checkpointed state, so a replayed batch publishes the same again.
     """
-    report = _report_table(totals.sparkSession, output)
+    report = report_table(totals.sparkSession, output)
     writer = totals.writeStream.outputMode("complete")
     return start(writer.foreachBatch(lambda state, _: report.publish(finish(state))), output, every)
 
 
-def read_report(spark: SparkSession, output: str) -> DataFrame:
-    """The latest report that a stream has published in `output`."""
-    return _report_table(spark, output).read()
+def add_to_balance(changes: DataFrame, batch_id: int, path: str) -> DataFrame:
+    """The sum `n` of `sign` over this and all earlier batches, per value of the other columns.
+
+    Sums of 0 are left out. Batches store the balance in two subfolders by turns, so one that is
+    replayed after a stop starts from the same balance again.
+    """
+    keys = changes.drop("sign").columns
+    entries = changes.select(*keys, F.expr("bigint(sign) AS n"))
+    if batch_id > 0:
+        before = child(path, str((batch_id - 1) % 2))
+        entries = entries.union(read_table(changes.sparkSession, before, entries.schema))
+    balance = entries.groupBy(*keys).agg(F.sum("n").alias("n")).where("n != 0")
+    return write_table(balance, child(path, str(batch_id % 2)))
 
 
-def _report_table(spark: SparkSession, output: str) -> SnapshotTable:
+def report_table(spark: SparkSession, output: str) -> SnapshotTable:
+    """The table in `output` in which a stream publishes its report."""
     return SnapshotTable(spark, child(output, "report"))
+
+
+def read_report(spark: SparkSession, output: str) -> DataFrame:
+    """The latest report that a stream has published in `output`."""
+    return report_table(spark, output).read()

@@ -1,0 +1,63 @@
+"""Each key's current version, kept in Parquet across the batches of a stream.
+
+Spark's state store does not serve here. A streaming aggregate cannot tell which row a new version
+displaced, and a Python state function takes milliseconds for every key.
+"""
+
+from collections.abc import Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from showledger.operators.dedup import latest_row_per_key
+from showledger.operators.joins import matching_rows
+from showledger.sources.folders import child
+from showledger.sources.tables import write_table
+
+BATCHES_PER_CYCLE = 64
+
+
+@dataclass(frozen=True)
+class VersionLog:
+    """A folder in which a batch stores only its own newest row per `key`, going by `version`.
+
+    After each cycle of batches their rows are folded into one table. Cycles use two subfolders by
+    turns, so a batch never overwrites what it reads and can safely be replayed.
+    """
+
+    path: str
+    key: str
+    version: Sequence[str]
+    batches_per_cycle: int = BATCHES_PER_CYCLE
+
+    def record(self, batch: DataFrame, batch_id: int) -> DataFrame:
+        """Store a batch. Return its keys' current rows before (`sign` -1) and after (`sign` 1).
+
+        The stored rows are scanned for the batch's keys. They are neither shuffled nor rewritten,
+        unless the batch is too large to broadcast or opens a cycle.
+        """
+        cycle, place = divmod(batch_id, self.batches_per_cycle)
+        reader = batch.sparkSession.read.schema(batch.schema)
+        if cycle > 0 and place == 0:
+            last_cycle = reader.parquet(*self._folders(cycle - 1, self.batches_per_cycle))
+            write_table(self._newest(last_cycle), self._folder(cycle, "folded"))
+
+        arrived = write_table(self._newest(batch), self._folder(cycle, f"batch-{place}"))
+        after = arrived.withColumn("sign", F.lit(1))
+        if batch_id == 0:
+            return after
+        earlier = matching_rows(reader.parquet(*self._folders(cycle, place)), arrived, self.key)
+        on_both_sides = earlier.withColumn("sign", F.explode(F.lit([-1, 1])))
+        return self._newest(on_both_sides.unionByName(after), within=["sign"])
+
+    def _newest(self, rows: DataFrame, within: Sequence[str] = ()) -> DataFrame:
+        return latest_row_per_key(rows, self.key, self.version, within)
+
+    def _folders(self, cycle: int, batches: int) -> list[str]:
+        """The folders that hold all rows up to the given number of batches into a cycle."""
+        folded = [self._folder(cycle, "folded")] if cycle > 0 else []
+        return folded + [self._folder(cycle, f"batch-{place}") for place in range(batches)]
+
+    def _folder(self, cycle: int, name: str) -> str:
+        return child(self.path, str(cycle % 2), name)
