@@ -15,10 +15,10 @@ from tests.support import HEADER, title, update, write_folder
 BLANKS = [None, "", "   "]
 
 VALUES = {
-    "show_id": [f"s{n}" for n in range(150)] + [" s1 ", "S1", "s1\t", "#s2", "😀", "￮"],
+    "show_id": [f"s{n}" for n in range(150)] + [" s1 ", "S1", "s1\t", "#s2", "😀", "\uffee"],
     "type": ["Movie", "TV Show"] * 12 + [" Movie ", "movie", "Clip", "Movie\t", "TV Show\xa0"],
-    "title": ["Tide", "TIDE", "Éclat", "éclat", '"Quoted", twice ""', "#1", "007", "😀", "￮"],
-    "director": ["Ann", "Ann ", "ann", "Ann, Bo", "Bo,Ann", ",", "Zoë", "Zoë"],
+    "title": ["Tide", "TIDE", "Éclat", "éclat", '"Quoted", twice ""', "#1", "007", "😀", "\uffee"],
+    "director": ["Ann", "Ann ", "ann", "Ann, Bo", "Bo,Ann", ",", "Zoë", "Zoe\u0308"],
     "cast_members": ["Bo, Cy", "Cy,Cy, ,Di", ", ,", "Ed", "Fay,\tGus", "Hal , Ivy,"],
     "country": [
         "Aland", "Borland", "Aland, Borland", "Borland ,Aland", ", Aland", "Aland,,Aland", ",",
@@ -41,7 +41,7 @@ VALUES = {
     ],
     "description": [
         "A tale.", 'Line one\nline "two", ok', "\tTabbed\t", "back\\slash\\", '\\"', "\n", '"',
-        "null", "x" * 30_000, "日本語 の 説明", "a\n\n\nb", "sep arator",
+        "null", "x" * 30_000, "日本語 の 説明", "a\n\n\nb", "sep\u2028arator",
     ],
 }
 
@@ -85,7 +85,7 @@ def tables() -> dict[str, list[dict]]:
 
     texts = [
         csv_file(titles[:150] + [title("same", title=" Work same ")] * 2),
-        "﻿" + csv_file(titles[300:380], "\r\n", csv.QUOTE_ALL),
+        "\ufeff" + csv_file(titles[300:380], "\r\n", csv.QUOTE_ALL),
         csv_file([random_title(chance) for _ in range(60)]).rstrip("\n"),
         "\n".join([HEADER, *MALFORMED]),
         HEADER,

@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
         "showledger tests",
         {
             "spark.master": "local[*]",
+            "spark.driver.memory": "4g",
             "spark.ui.enabled": "false",
             "spark.ui.showConsoleProgress": "false",
             "spark.sql.ui.retainedExecutions": "10",
@@ -49,7 +50,7 @@ def folder(request, folders) -> Path:
 
 
 @pytest.fixture
-def settings(spark):
+def configure(spark):
     """Change session settings for one test."""
     before = {}
 

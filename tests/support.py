@@ -71,7 +71,9 @@ def land(folder: Path, table: str, rows) -> None:
     home = folder / f"{table}.parquet"
     home.mkdir(parents=True, exist_ok=True)
     part = home / f"part-{len(list(home.iterdir())):03d}.parquet"
-    pq.write_table(pa.Table.from_pylist(list(rows), ARROW_SCHEMAS[table]), part)
+    # A running stream must not see the file before it is whole.
+    pq.write_table(pa.Table.from_pylist(list(rows), ARROW_SCHEMAS[table]), home / "_landing")
+    (home / "_landing").rename(part)
 
 
 def write_folder(folder: Path, **tables) -> Path:
@@ -109,7 +111,8 @@ def duck(folder: Path) -> duckdb.DuckDBPyConnection:
     connection = duckdb.connect()
     for name in ARROW_SCHEMAS:
         path = folder / f"{name}.parquet"
-        connection.read_parquet(str(path / "*.parquet" if path.is_dir() else path)).create_view(name)
+        files = path / "*.parquet" if path.is_dir() else path
+        connection.read_parquet(str(files)).create_view(name)
     return connection
 
 
@@ -126,10 +129,15 @@ def assert_same_rows(df, expected) -> None:
     assert len(actual) == len(expected)
 
 
-def final_plan(df) -> str:
-    """Run the frame and return the physical plan that was executed."""
-    df.collect()
-    return df._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+def report_lines(folder: Path) -> list[str]:
+    """The header and then the lines of all CSV files in a folder, in the order of the files."""
+    files = [part.read_text().splitlines() for part in sorted(folder.glob("*.csv"))]
+    return files[0][:1] + [line for lines in files for line in lines[1:]]
+
+
+def failing(df):
+    """The frame, except that computing any of its rows fails."""
+    return df.where("isnull(assert_true(spark_partition_id() < 0, 'stopped by the test'))")
 
 
 def _sorted(rows) -> list[tuple]:

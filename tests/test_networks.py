@@ -2,12 +2,12 @@
 
 import random
 from collections import Counter, defaultdict
-from itertools import combinations, permutations
+from itertools import combinations, pairwise, permutations
 
 import numpy as np
 import pytest
 
-from showledger.operators.components import connected_groups
+from showledger.operators.components import LINKS_PER_TASK, connected_groups
 from showledger.operators.pagerank import pagerank
 from showledger.queries.composition import (
     collaboration_groups,
@@ -63,13 +63,17 @@ def test_relisted_title_groups(spark, folder):
     assert_same_rows(relisted_title_groups(spark, str(folder)), expected)
 
 
-def test_groups_of_a_long_chain_a_hub_and_loners(spark):
+@pytest.mark.parametrize("links_per_task", [LINKS_PER_TASK, 300])
+def test_groups_of_a_long_chain_a_hub_and_loners(spark, links_per_task):
     chance = random.Random(3)
     links = [(f"c{n:04d}", f"c{n + 1:04d}") for n in range(1500)]
     links += [("hub", f"fan{n}") for n in range(1500)]
     links += [(f"r{chance.randrange(600)}", f"r{chance.randrange(600)}") for _ in range(300)]
-    links += [("alone", "alone"), ("😀", "￮"), ("￮", "😀"), ("", "c0700")]
-    groups = connected_groups(frame(spark, links, "a string, b string"))
+    links += [("alone", "alone"), ("😀", "\uffee"), ("\uffee", "😀"), ("", "c0700")]
+    scattered = chance.sample(range(2000), 2000)
+    links += [(f"d{a}", f"d{b}") for a, b in pairwise(scattered)]
+    graph = frame(spark, links, "a string, b string").repartition(16)
+    groups = connected_groups(graph, links_per_task)
     assert_same_rows(groups, flood_groups(links))
 
 

@@ -1,5 +1,7 @@
 """Every query that has an exact result gives the same rows as its statement does in DuckDB."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from showledger.queries.registry import QUERIES
@@ -9,8 +11,7 @@ from tests.support import assert_same_rows, duck
 SPARK_TYPES = {"VARCHAR": "string", "INTEGER": "int"}
 
 
-@pytest.mark.parametrize("name", statement_names())
-def test_query_equals_its_statement(spark, folder, name):
+def compare(spark, folder, name) -> None:
     database = duck(folder)
     expected = database.sql(statement(name))
     types = [SPARK_TYPES.get(str(kind), str(kind).lower()) for kind in expected.types]
@@ -19,3 +20,18 @@ def test_query_equals_its_statement(spark, folder, name):
 
     assert result.dtypes == list(zip(expected.columns, types))
     assert_same_rows(result, expected.fetchall())
+
+
+@pytest.fixture(scope="module")
+def comparisons(request, spark, folders):
+    """The selected comparisons, running several at a time because each leaves most cores idle."""
+    tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
+    cases = [(folders[t.callspec.params["folder"]], t.callspec.params["name"]) for t in tests]
+    pool = ThreadPoolExecutor(4)
+    yield {case: pool.submit(compare, spark, *case) for case in cases}
+    pool.shutdown(cancel_futures=True)
+
+
+@pytest.mark.parametrize("name", statement_names())
+def test_query_equals_its_statement(comparisons, folder, name):
+    comparisons[folder, name].result()
