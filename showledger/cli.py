@@ -67,11 +67,11 @@ _OPTIONS = {
 
 
 def main(argv: Sequence[str] | None = None) -> None:
-    """Run one command. Settings come from `spark-submit`, or from a session that exists."""
+    """Run one command. It uses the active Spark session, or else starts one."""
     arguments = _parser().parse_args(argv)
     logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
     logging.getLogger("showledger").setLevel(logging.INFO)
-    spark = get_session(f"showledger {arguments.command}")
+    spark = get_session(f"showledger {arguments.command}", dict(arguments.conf))
     try:
         arguments.handler(spark, arguments)
     finally:
@@ -89,6 +89,9 @@ def _parser() -> argparse.ArgumentParser:
         for parameter in inspect.signature(function).parameters.values():
             if parameter.name in _OPTIONS:
                 _add_option(command, parameter.name, parameter.default is parameter.empty)
+        command.add_argument(
+            "--conf", type=_setting, action="append", default=[], help="a Spark setting, KEY=VALUE"
+        )
         if handler is not _run_stream:
             command.add_argument("--show", type=int, default=10, help="rows to print (default: 10)")
         return command
@@ -114,6 +117,13 @@ def _parser() -> argparse.ArgumentParser:
     return parser
 
 
+def _setting(text: str) -> tuple[str, str]:
+    key, equals, value = text.partition("=")
+    if not equals:
+        raise argparse.ArgumentTypeError(f"{text!r} is not of the form KEY=VALUE")
+    return key, value
+
+
 def _add_option(command: argparse.ArgumentParser, parameter: str, required: bool) -> None:
     flag, text = _OPTIONS[parameter]
     command.add_argument(flag, dest=parameter, required=required, help=text)

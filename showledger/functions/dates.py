@@ -7,6 +7,7 @@ the shape and a plain cast checks the calendar, so neither applies.
 
 import re
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -20,18 +21,21 @@ _MONTHS = (
     "january february march april may june july august september october november december"
 ).split()
 _SHORT_MONTHS = [month[:3] for month in _MONTHS]
-_MONTH_NUMBER = (
-    f"string(find_in_set(lower(substr({{}}, 1, 3)), '{','.join(_SHORT_MONTHS)}'))"
-)
+_MONTH_NUMBER = f"string(find_in_set(lower(substr({{}}, 1, 3)), '{','.join(_SHORT_MONTHS)}'))"
+
+
+class _Field(NamedTuple):
+    shape: str  # the regular expression that its text must match
+    digits: str  # the SQL that turns its text, `{}`, into digits
+
 
-# For each field of a pattern: the text that it matches, and the SQL that turns it into digits.
 _FIELDS = {
-    "d": ("[0-9]{1,2}", "{}"),
-    "M": ("[0-9]{1,2}", "{}"),
-    "MMM": (f"(?i:{'|'.join(_SHORT_MONTHS)})", _MONTH_NUMBER),
-    "MMMM": (f"(?i:{'|'.join(_MONTHS)})", _MONTH_NUMBER),
-    "yy": ("[0-9]{2}", "concat('20', {})"),
-    "yyyy": ("(?!0000)[0-9]{4}", "{}"),
+    "d": _Field("[0-9]{1,2}", "{}"),
+    "M": _Field("[0-9]{1,2}", "{}"),
+    "MMM": _Field(f"(?i:{'|'.join(_SHORT_MONTHS)})", _MONTH_NUMBER),
+    "MMMM": _Field(f"(?i:{'|'.join(_MONTHS)})", _MONTH_NUMBER),
+    "yy": _Field("[0-9]{2}", "concat('20', {})"),
+    "yyyy": _Field("(?!0000)[0-9]{4}", "{}"),
 }
 
 _MICROS_PER_DAY = 86_400_000_000
@@ -63,19 +67,27 @@ def utc_day(instant: Column) -> Column:
 
 
 def _date_sql(column: str, pattern: str) -> str:
+    """SQL for the column's date under one pattern: check the shape, then cast it in ISO order."""
     parts = re.split("([ ,./-]+)", pattern)
-    fields = parts[::2]
+    fields, separators = parts[::2], parts[1::2]
     if not set(fields) <= set(_FIELDS) or sorted(field[0] for field in fields) != ["M", "d", "y"]:
         raise ValueError(f"{pattern!r} is not a day, a month and a year with separators between")
-    shape = "".join(_FIELDS[part][0] if part in _FIELDS else re.escape(part) for part in parts)
-
-    text, (left, right) = quoted(column), parts[1::2]
-    first_two = f"substring_index({text}, '{right}', {left.count(right) + 1})"
-    cuts = (
-        f"substring_index({text}, '{left}', 1)",
-        f"substring_index({first_two}, '{left}', -1)",
-        f"substring_index({text}, '{right}', -1)",
-    )
-    digits = {field[0]: _FIELDS[field][1].format(cut) for field, cut in zip(fields, cuts)}
+
+    text = quoted(column)
+    shape = "".join(_FIELDS[part].shape if part in _FIELDS else re.escape(part) for part in parts)
+    digits = {
+        field[0]: _FIELDS[field].digits.format(piece)
+        for field, piece in zip(fields, _three_pieces(text, *separators))
+    }
     iso = f"concat_ws('-', {digits['y']}, {digits['M']}, {digits['d']})"
     return rf"if({text} RLIKE r'\A{shape}\z', try_cast({iso} AS DATE), NULL)"
+
+
+def _three_pieces(text: str, first: str, second: str) -> tuple[str, str, str]:
+    """SQL for what comes before, between and after two separators, which may be the same."""
+    before_second = f"substring_index({text}, '{second}', {first.count(second) + 1})"
+    return (
+        f"substring_index({text}, '{first}', 1)",
+        f"substring_index({before_second}, '{first}', -1)",
+        f"substring_index({text}, '{second}', -1)",
+    )

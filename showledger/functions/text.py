@@ -25,7 +25,9 @@ def literals(texts: Iterable[str]) -> str:
 
 def fold_ascii(text: Column | str) -> Column:
     """The text with A-Z in lower case and every other character as it was."""
-    return F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    folded = F.translate(text, string.ascii_uppercase, string.ascii_lowercase)
+    # For text that is all ASCII, `lower` gives the same many times faster.
+    return F.when(F.length(text) == F.octet_length(text), F.lower(text)).otherwise(folded)
 
 
 def loose_spelling(text: Column | str) -> Column:
@@ -39,9 +41,8 @@ def occurrences(text: Column | str, character: str) -> Column:
 
 
 def words(text: Column | str) -> Column:
-    """The distinct lower-case words of a text in any script; empty for null."""
-    found = F.regexp_extract_all(F.lower(text), F.lit(r"[a-z\p{L}\p{M}\p{N}]+"), 0)
-    return F.coalesce(F.array_distinct(found), F.array())
+    """The lower-case words of a text in any script; empty for null."""
+    return F.coalesce(F.regexp_extract_all(F.lower(text), F.lit(r"(?U)\w+"), 0), F.array())
 
 
 def one_of(column: str, texts: Collection[str]) -> Column:

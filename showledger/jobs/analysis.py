@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showledger.operators.cleaning import clean_text
+from showledger.operators.quality import quality_report
 from showledger.operators.ranking import largest_first
 from showledger.plans import (
     audiences,
@@ -57,7 +58,7 @@ def genre_duration_trends(records: DataFrame, output: str) -> dict[str, DataFram
     with staged(catalog.slim_shows(clean_text(records))) as shows:
         dated = shows.where("year_added IS NOT NULL")
         reports = {
-            "data_quality": _in_column_order(audits.quality_report(shows)),
+            "data_quality": _in_column_order(quality_report(shows, "show_id")),
             "yearly_top_genres": in_one_file(genres.yearly_leaders(dated), "year_added", "rank"),
             "film_trends": in_one_file(durations.genre_trend(dated, FILM), *by_size),
             "series_trends": in_one_file(durations.genre_trend(dated, SERIES), *by_size),

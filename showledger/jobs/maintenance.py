@@ -27,10 +27,11 @@ def upsert_catalog(records: DataFrame, updates: DataFrame, output: str) -> DataF
     calls and in any order. A stop leaves the old or the new catalog readable.
     """
     table = SnapshotTable(records.sparkSession, child(output, "catalog"))
-    if table.current_path() is None:
-        table.publish(changes.initial_versions(clean_text(records)))
-    table.publish(changes.merge(table.read(), clean_text(updates)))
-    return changes.listed_titles(table.read())
+    if table.version():
+        versions = table.read()
+    else:
+        versions = table.publish(changes.initial_versions(clean_text(records)))
+    return changes.listed_titles(table.publish(changes.merge(versions, clean_text(updates))))
 
 
 def read_catalog(spark: SparkSession, output: str) -> DataFrame:

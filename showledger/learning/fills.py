@@ -29,7 +29,7 @@ def predict_minutes(titles: DataFrame) -> DataFrame:
         listed=F.year(parse_date("date_added")),
         decade=F.floor(F.col("release_year") / 10),
     )
-    films = _examples(titles.where(F.col("type") == FILM), minutes, traits, _genre_terms())
+    films = _examples(titles.where(F.col("type") == FILM), minutes, traits, genres())
     predict = fit_regression(_train(films))
     bounded = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(MAX_MINUTES))
     return predict(films).select(
@@ -44,9 +44,7 @@ def predict_ratings(titles: DataFrame, buckets: DataFrame) -> DataFrame:
     """Each show's rating if `buckets` knows it, and that predicted from genres and description."""
     rows = flag_keys(shows(titles), buckets, "rating", "known")
     rating = F.when(F.col("known"), F.col("rating"))
-    examples = _examples(
-        rows, rating, _traits(type=F.col("type")), _genre_terms(), words("description")
-    )
+    examples = _examples(rows, rating, _traits(type=F.col("type")), genres(), words("description"))
     predict = fit_classifier(_train(examples).withColumn("labels", F.array("label")))
     return predict(examples).selectExpr(
         "show_id", "split", "label AS known_rating", "prediction AS predicted_rating"
@@ -81,7 +79,3 @@ def _train(examples: DataFrame) -> DataFrame:
 
 def _traits(**values: Column) -> Column:
     return F.array(*[F.concat_ws("", F.lit(f"{name}="), value) for name, value in values.items()])
-
-
-def _genre_terms() -> Column:
-    return F.transform(genres(), lambda genre: F.concat(F.lit("genre="), genre))

@@ -12,6 +12,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from showledger.functions.text import literals
 from showledger.operators.multivalue import explode_equal_share
 from showledger.operators.ranking import top_values
 from showledger.sources.scratch import cached
@@ -24,21 +25,24 @@ REGRESSION_TERMS = 1_024
 
 
 def fit_classifier(train: DataFrame, smoothing: float = 0.5) -> Predictor:
-    """Naive Bayes from rows of `terms` and `labels`. A row with k labels gives 1/k to each."""
-    with cached(train.select("terms", "labels")) as rows:
-        examples = explode_equal_share(rows, F.col("labels"), "name")
-        names = [row.name for row in top_values(examples, "name", CLASSIFIER_LABELS).collect()]
-        if not names:
-            return _no_prediction("string")
-        vectorizer = _fit_vocabulary(rows, CLASSIFIER_TERMS)
-        known = F.lit(names)
-        numbered = examples.withColumn("label", F.array_position(known, F.col("name")) - 1)
-        learner = NaiveBayes(
-            smoothing=smoothing, weightCol="weight", probabilityCol="", rawPredictionCol=""
-        )
-        # Every task sends a full vector of counts per label, so the tasks are kept to one wave.
-        wave = rows.sparkSession.sparkContext.defaultParallelism
-        model = learner.fit(vectorizer.transform(numbered.where("label >= 0")).coalesce(wave))
+    """Naive Bayes from rows of `terms` and `labels`. A row with k labels gives 1/k to each.
+
+    The rows are not cached, since finding their terms again costs less than storing them.
+    """
+    labels = train.select(F.explode("labels").alias("name"))
+    names = [row.name for row in top_values(labels, "name", CLASSIFIER_LABELS).collect()]
+    if not names:
+        return _no_prediction("string")
+    known = F.expr(f"array({literals(names)})")
+    vectorizer = _fit_vocabulary(train, CLASSIFIER_TERMS)
+    examples = explode_equal_share(vectorizer.transform(train), F.col("labels"), "name")
+    numbered = examples.withColumn("label", F.array_position(known, F.col("name")) - 1)
+    learner = NaiveBayes(
+        smoothing=smoothing, weightCol="weight", probabilityCol="", rawPredictionCol=""
+    )
+    # Every task sends a full vector of counts per label, so the tasks are kept to one wave.
+    wave = train.sparkSession.sparkContext.defaultParallelism
+    model = learner.fit(numbered.where("label >= 0").coalesce(wave))
 
     def predict(df: DataFrame) -> DataFrame:
         name = F.get(known, F.col("prediction").cast("int"))

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from showledger.functions.text import words
 from showledger.operators.ranking import count_by
 from showledger.plans.catalog import dated_shows
-from showledger.sources.scratch import cached, stage
+from showledger.sources.scratch import stage
 
 THEME_WORDS = 50_000
 
@@ -30,13 +30,12 @@ def yearly_themes(
     shares: it falls when the year's additions crowd into fewer themes.
     """
     described = dated_shows(titles).select("year_added", words("description").alias("words"))
-    with cached(described):
-        most = max(2, int(max_word_share * described.count()))
-        counter = CountVectorizer(
-            inputCol="words", outputCol="marks", vocabSize=THEME_WORDS, minDF=2, maxDF=most
-        ).fit(described)
-        marked = counter.transform(described).drop("words")
-        telling = stage(marked.where(F.array_size(F.unwrap_udt("marks")["values"]) > 0))
+    most = max(2, int(max_word_share * described.count()))
+    counter = CountVectorizer(
+        inputCol="words", outputCol="marks", vocabSize=THEME_WORDS, minDF=2, maxDF=most, binary=True
+    ).fit(described)
+    marked = counter.transform(described).drop("words")
+    telling = stage(marked).where(F.array_size(F.unwrap_udt("marks")["values"]) > 0)
     if telling.isEmpty():
         return titles.sparkSession.createDataFrame([], _SCHEMA)
 

@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from showledger.operators.joins import lookup
-from showledger.sources.scratch import stage
+from showledger.sources.scratch import stage, staged
 
 LINKS_PER_TASK = 1_000_000
 
@@ -31,7 +31,9 @@ def connected_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
     """
     steps = []
     for seed in count():
-        shared = stage(_with_leaders(_parts(links, links_per_task), seed))
+        # A task that is run again may cut other chunks, so its parts are fixed before the shuffle.
+        with staged(_parts(links, links_per_task)) as parts:
+            shared = stage(_with_leaders(parts, seed))
         steps.append(shared.where("place = 1").select("node", "leader"))
         between = shared.where("part != leader").selectExpr("leader AS a", "part AS b")
         links = stage(between.distinct())
@@ -74,9 +76,8 @@ def _parts(links: DataFrame, links_per_chunk: int) -> DataFrame:
         if chunk:
             yield merge(chunk)
 
-    # In sorted order, a task that has to be run again cuts the same chunks again.
-    ordered = links.select("a", "b").sortWithinPartitions("a", "b")
-    return ordered.mapInArrow(merge_chunks, ordered.toDF("node", "part").schema.toNullable())
+    pairs = links.select("a", "b")
+    return pairs.mapInArrow(merge_chunks, pairs.toDF("node", "part").schema.toNullable())
 
 
 def _with_leaders(parts: DataFrame, seed: int) -> DataFrame:

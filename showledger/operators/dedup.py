@@ -1,6 +1,6 @@
 """Repeated rows and repeated keys. Throughout, nulls are equal to each other."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -20,6 +20,21 @@ def repeated_keys(df: DataFrame, key: str) -> DataFrame:
     return count_by(df.where(F.isnotnull(key)), [key], "row_count").where("row_count > 1")
 
 
+def expand_once_per_key(
+    df: DataFrame, key: str, expand: Callable[[DataFrame], DataFrame]
+) -> DataFrame:
+    """The distinct rows of `expand(df)` over the non-null keys, for counting distinct keys.
+
+    `expand` turns each row into several distinct ones that keep its key. A key with a single row
+    then needs no deduplication, so only the expansions of the few repeated keys are shuffled.
+    """
+    rows = df.where(F.isnotnull(key))
+    counted = lookup(rows, repeated_keys(rows, key), key, "row_count")
+    single = expand(counted.where("row_count IS NULL").drop("row_count"))
+    repeated = expand(counted.where("row_count IS NOT NULL").drop("row_count"))
+    return single.union(repeated.distinct())
+
+
 def first_row_per_key(df: DataFrame, key: str) -> DataFrame:
     """One whole row per non-null key, and the number of `dropped_rows`.
 

@@ -6,8 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showledger.functions.text import quoted
-from showledger.operators.dedup import repeated_keys
-from showledger.operators.joins import lookup
+from showledger.operators.dedup import expand_once_per_key
 from showledger.operators.ranking import count_by
 
 
@@ -60,25 +59,19 @@ def co_occurrences(df: DataFrame, items: Column) -> DataFrame:
 
 
 def distinct_key_cube(
-    df: DataFrame, key: str, columns: Sequence[str], lists: Mapping[str, Column], name: str
+    df: DataFrame, key: str, dimensions: Mapping[str, Column], name: str
 ) -> DataFrame:
     """The exact number of distinct non-null keys in every cell of a cube; null means "all".
 
-    The dimensions are the `columns`, which hold no null, and the `lists`, each an array of the
-    distinct values that a row has. A key with a single row cannot be counted twice, so such rows
-    lose their key and are simply added up. Only repeated keys are carried through the cube.
+    Each dimension is an array of the distinct values that a row has in it. Spark's own `cube`
+    with a distinct count would shuffle every key once for each of its cells.
     """
-    dimensions = [*columns, *lists]
-    rows = df.where(F.isnotnull(key)).withColumns(dict(lists)).select(key, *dimensions)
-    repeated = lookup(rows, repeated_keys(rows, key), key, "row_count")
-    cells = repeated.withColumn(key, F.when(F.isnotnull("row_count"), F.col(key)))
-
-    for dimension in lists:
-        cells = cells.withColumn(dimension, F.explode(F.concat(dimension, F.array(F.lit(None)))))
-    cells = count_by(cells, [key, *dimensions], "n")
-    for dimension in columns:
-        cells = cells.withColumn(dimension, F.explode(F.array(dimension, F.lit(None))))
-
-    per_key = cells.groupBy(key, *dimensions).agg(F.sum("n").alias("n"))
-    keys = F.when(F.isnull(key), F.col("n")).otherwise(1)
-    return per_key.groupBy(*dimensions).agg(F.sum(keys).alias(name))
+
+    def cells(rows: DataFrame) -> DataFrame:
+        with_all = [F.concat(values, F.array(F.lit(None))) for values in dimensions.values()]
+        rows = rows.select(key, *with_all).toDF(key, *dimensions)
+        for dimension in dimensions:
+            rows = rows.withColumn(dimension, F.explode_outer(dimension))
+        return rows
+
+    return count_by(expand_once_per_key(df, key, cells), list(dimensions), name)

@@ -43,6 +43,16 @@ def null_audit(prints: DataFrame, figures: Mapping[str, Column] | None = None) -
     return counts.select("column_name", "null_count", share.alias("null_pct"))
 
 
+def quality_report(prints: DataFrame, key: str) -> DataFrame:
+    """From `fingerprints` with the key: the `null_audit`, then rows, copies and repeated keys."""
+    figures = {
+        "TOTAL_ROWS": F.count("*"),
+        "EXACT_DUPLICATE_ROWS": repeats("digest"),
+        f"DUPLICATE_{key.upper()}": repeats(key),
+    }
+    return null_audit(prints, figures)
+
+
 def missing_patterns(df: DataFrame, group: str) -> DataFrame:
     """Per group, each set of `missing_columns` that occurs, its `row_count` and its `share`."""
     pattern = names_where({name: F.isnull(name) for name in df.columns})

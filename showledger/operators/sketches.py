@@ -18,9 +18,11 @@ _MERGE_LANES = 256
 
 
 def distinct_sketch(column: str) -> Column:
-    """Aggregate a column to a HyperLogLog sketch that `merged_estimate` can combine."""
-    # The sketch skips empty text, so every value gets a first character.
-    return F.expr(f"hll_sketch_agg(concat('=', {quoted(column)}), {_HLL_BITS})")
+    """Aggregate a column to a HyperLogLog sketch that `merged_estimate` can combine.
+
+    Values go in as hashes, so they may be of any type, and null and empty text count too.
+    """
+    return F.expr(f"hll_sketch_agg(xxhash64({quoted(column)}), {_HLL_BITS})")
 
 
 def merged_estimate(sketch: Column | str) -> Column:
@@ -37,16 +39,14 @@ def column_cardinalities(df: DataFrame) -> DataFrame:
 
     lanes = _with_lane(df).groupBy("_lane").agg(*map(summary, df.columns))
     parts = lanes.unpivot("_lane", None, "column_name", "part")
-    merged = (
+    return (
         with_placeholders(parts, "column_name", df.columns)
         .groupBy("column_name")
         .agg(
             F.expr("coalesce(sum(part.nulls), 0) AS null_count"),
-            merged_estimate("part.sketch").alias("estimate"),
+            merged_estimate("part.sketch").alias("approx_distinct"),
         )
     )
-    distinct = "estimate + int(null_count > 0) AS approx_distinct"
-    return merged.selectExpr("column_name", "null_count", distinct)
 
 
 def frequent_values(df: DataFrame, column: str, share: float, error: float) -> DataFrame:

@@ -11,22 +11,12 @@ from showledger.functions.text import literal, names_where
 from showledger.operators.cleaning import with_computed_once
 from showledger.operators.dedup import compare_by_key
 from showledger.operators.impute import commonest, missing_count
-from showledger.operators.quality import fingerprints, null_audit, repeats
+from showledger.operators.quality import fingerprints, repeats
 from showledger.plans.catalog import is_show
 from showledger.schema import FILM, SERIES, TITLE_COLUMNS
 from showledger.sources import csv_text
 
 
-def quality_report(prints: DataFrame) -> DataFrame:
-    """From `catalog.slim_shows`: nulls per column, then total, duplicates and repeated ids."""
-    figures = {
-        "TOTAL_ROWS": F.count("*"),
-        "EXACT_DUPLICATE_ROWS": repeats("digest"),
-        "DUPLICATE_SHOW_ID": repeats("show_id"),
-    }
-    return null_audit(prints, figures)
-
-
 def duration_tallies(titles: DataFrame) -> DataFrame:
     """Per type of any kind and duration text: its `n` rows, and how many are exact `duplicates`."""
     return (

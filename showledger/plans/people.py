@@ -5,24 +5,17 @@ from pyspark.sql import functions as F
 
 from showledger.functions.lists import members
 from showledger.operators.components import connected_groups
-from showledger.operators.ranking import top_per_group
+from showledger.operators.dedup import expand_once_per_key
+from showledger.operators.ranking import count_by, top_per_group
 from showledger.operators.sketches import distinct_sketch, frequent_values, merged_estimate
 from showledger.plans.catalog import countries, shows
 
 
 def most_credited(titles: DataFrame, k: int = 10) -> DataFrame:
     """Each country's k directors and k cast members with the most distinct titles."""
-    lists = shows(titles.where("show_id IS NOT NULL")).select(
-        "show_id", countries().alias("country"), "director", F.col("cast_members").alias("cast")
-    )
-    credits = (
-        lists.unpivot(["show_id", "country"], None, "credit", "names")
-        .withColumn("person", F.explode(members("names")))
-        .withColumn("country", F.explode_outer("country"))
-    )
-    counts = credits.groupBy("country", "credit", "person").agg(
-        F.count_distinct("show_id").alias("titles")
-    )
+    rows = shows(titles).selectExpr("show_id", "country", "director", "cast_members AS `cast`")
+    credits = expand_once_per_key(rows, "show_id", _credits)
+    counts = count_by(credits, ["country", "credit", "person"], "titles")
     ranked = top_per_group(counts, ["country", "credit"], "titles", "person", k)
     return ranked.select("country", "credit", "rank", "person", "titles")
 
@@ -69,3 +62,13 @@ def collaboration_groups(titles: DataFrame) -> DataFrame:
     crews = shows(titles).select(crew.alias("crew")).withColumn("a", F.get("crew", 0))
     links = crews.select("a", F.explode_outer("crew").alias("b")).where("b IS NOT NULL")
     return connected_groups(links).withColumnRenamed("node", "person")
+
+
+def _credits(rows: DataFrame) -> DataFrame:
+    """One row per show, country, kind of `credit` and `person`."""
+    return (
+        rows.withColumn("country", countries())
+        .unpivot(["show_id", "country"], None, "credit", "person")
+        .withColumn("person", F.explode(members("person")))
+        .withColumn("country", F.explode_outer("country"))
+    )

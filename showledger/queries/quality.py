@@ -6,7 +6,7 @@ from showledger.jobs import intake
 from showledger.operators.cleaning import clean_text
 from showledger.operators.dedup import key_conflicts
 from showledger.operators.profile import list_profile
-from showledger.operators.quality import missing_patterns
+from showledger.operators.quality import missing_patterns, quality_report
 from showledger.plans import audits, catalog, labels, relistings
 from showledger.queries.folder import cleaned_titles, export_records, fresh_output, table
 from showledger.schema import LIST_COLUMNS
@@ -14,7 +14,7 @@ from showledger.schema import LIST_COLUMNS
 
 def data_quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Nulls per column of the shows, with their total, exact duplicates and repeated ids."""
-    return audits.quality_report(catalog.slim_shows(cleaned_titles(spark, data_dir)))
+    return quality_report(catalog.slim_shows(cleaned_titles(spark, data_dir)), "show_id")
 
 
 def imputation_audit(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -10,8 +10,7 @@ from pyspark.sql.types import (
     TimestampType,
 )
 
-# The columns of a catalog export, in file order. The export's header calls the fifth one
-# `cast`, which is an SQL keyword.
+# The columns of a catalog export, in file order.
 TITLE_COLUMNS = (
     "show_id",
     "type",
@@ -27,6 +26,9 @@ TITLE_COLUMNS = (
     "description",
 )
 
+# Their names in the header of an export, one of which is an SQL keyword.
+EXPORT_HEADER = tuple("cast" if name == "cast_members" else name for name in TITLE_COLUMNS)
+
 # The columns that hold comma-separated lists.
 LIST_COLUMNS = ("director", "cast_members", "country", "listed_in")
 

@@ -4,16 +4,24 @@ from collections.abc import Mapping
 
 from pyspark.sql import SparkSession
 
-# Recording a Python call site for every expression takes longer than planning a report does.
-STARTUP_SETTINGS = {"spark.python.sql.dataFrameDebugging.enabled": "false"}
+STARTUP_SETTINGS = {
+    # Scheduled jobs have nobody watching them, so they open no web port unless asked to.
+    "spark.ui.enabled": "false",
+    # Recording a Python call site for every expression takes longer than planning a report does.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # One job generates about as many classes as the default cache holds.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
 
-# These apply unless the cluster or the caller says otherwise. Two streams keep state for every id,
-# which belongs on disk and not on the heap, with only each batch's changes being uploaded.
+# These apply unless the cluster or the caller says otherwise.
 DEFAULT_SETTINGS = {
+    # One stream keeps state for every id, which belongs on disk and not on the heap.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
     ),
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    # A task can hold a sketch for every country or genre. Beyond this many it sorts its rows.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
 }
 
 

@@ -17,7 +17,9 @@ LARGE_FILE_BYTES = 16 << 20
 # RFC 4180. Only a quote at the start of a field opens it, so a stray one harms no other record.
 _FIELD = r'(?:"[^"]*")*+[^,\r\n]*'
 _RECORD = rf"(?:\A\ufeff)?+((?=[^\r\n]){_FIELD}(?:,{_FIELD})*+)"
-_FIELD_AND_COMMA = r'((?:"[^"]*")*+[^,]*),'
+
+# A field and the comma after it. The group is its text without the quotes around it.
+_FIELD_TEXT = r'"?+((?<=")[^"]*(?:""[^"]*)*+|[^,]*)[^,]*,'
 
 
 def read_titles(files: DataFrame) -> DataFrame:
@@ -41,9 +43,9 @@ def split_records(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) ->
 
 def with_fields(records: DataFrame) -> DataFrame:
     """Add the `field_count` of `record` and its twelve fields as text; null if missing or empty."""
-    fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
+    fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(_FIELD_TEXT), 1)
     values = [
-        f"{_unquoted(f'get(_fields, {place})')} AS {name}"
+        f"""nullif(replace(get(_fields, {place}), '""', '"'), '') AS {name}"""
         for place, name in enumerate(TITLE_COLUMNS)
     ]
     return with_computed_once(records, "_fields", fields).selectExpr(
@@ -54,11 +56,3 @@ def with_fields(records: DataFrame) -> DataFrame:
 def with_typed_year(fields: DataFrame) -> DataFrame:
     """Turn the text of `release_year` into an int, or into null if it is not one."""
     return fields.withColumn("release_year", strict_int(F.col("release_year")))
-
-
-def _unquoted(field: str) -> str:
-    return f"""CASE
-        WHEN {field} IN ('', '""') THEN NULL
-        WHEN {field} LIKE '"%"' THEN replace(substr({field}, 2, length({field}) - 2), '""', '"')
-        ELSE {field}
-    END"""

@@ -4,6 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from showledger.sources.folders import refuse_own_input
+
 
 def as_documents(df: DataFrame, key: str) -> DataFrame:
     """Each row as a document: its key in `_id` and all its columns in `_source`."""
@@ -12,6 +14,7 @@ def as_documents(df: DataFrame, key: str) -> DataFrame:
 
 def write_json_lines(df: DataFrame, path: str) -> DataFrame:
     """Replace the folder with one JSON object per row, and return them as read from there."""
+    refuse_own_input(df, path)
     df.write.json(path, mode="overwrite", lineSep="\n")
     return read_json_lines(df.sparkSession, path, df.schema)
 

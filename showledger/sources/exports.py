@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
-from showledger.schema import TITLE_COLUMNS, TITLE_FILE_SCHEMA, TITLE_SCHEMA
+from showledger.schema import EXPORT_HEADER, TITLE_COLUMNS, TITLE_FILE_SCHEMA, TITLE_SCHEMA
 from showledger.sources import csv_text
 from showledger.sources.large_csv import read_large_csv
 from showledger.sources.reports import QUOTING
@@ -23,7 +23,7 @@ from showledger.sources.tables import read_table, stream_reader, stream_table
 FORMS = ("csv", "large-csv", "csv-table", "parquet")
 
 _CSV_OPTIONS = {**QUOTING, "header": "true", "multiLine": "true"}
-_ALL_TEXT = StructType([StructField(name, StringType()) for name in TITLE_COLUMNS])
+_ALL_TEXT = StructType([StructField(name, StringType()) for name in EXPORT_HEADER])
 
 
 def read_export(
@@ -32,7 +32,8 @@ def read_export(
     """The records at the path in the twelve title columns, uncleaned."""
     if form == "csv":
         reader = stream_reader(spark) if streaming else spark.read
-        return csv_text.with_typed_year(reader.options(**_CSV_OPTIONS).csv(str(path), _ALL_TEXT))
+        fields = reader.options(**_CSV_OPTIONS).csv(str(path), _ALL_TEXT)
+        return csv_text.with_typed_year(fields.toDF(*TITLE_COLUMNS))
     if form == "large-csv" and not streaming:
         return read_large_csv(spark, path)
     if form == "csv-table":

@@ -1,8 +1,9 @@
 """The few file system calls that DataFrame readers and writers do not offer."""
 
 import re
+from urllib.parse import unquote
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def child(folder: str, *names: str) -> str:
@@ -27,12 +28,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
-def names_in(spark: SparkSession, folder: str) -> list[str]:
-    """The sorted names in a folder; none if it does not exist."""
-    system, location = _locate(spark, folder)
-    if not system.exists(location):
-        return []
-    return sorted(status.getPath().getName() for status in system.listStatus(location))
+def names_matching(spark: SparkSession, folder: str, glob: str) -> list[str]:
+    """The names of whatever matches a glob inside a folder; none if the folder does not exist."""
+    system, pattern = _locate(spark, child(escape_glob(folder), glob))
+    return [status.getPath().getName() for status in system.globStatus(pattern) or ()]
 
 
 def touch(spark: SparkSession, path: str) -> None:
@@ -41,6 +40,18 @@ def touch(spark: SparkSession, path: str) -> None:
     system.create(location, True).close()
 
 
+def refuse_own_input(df: DataFrame, path: str) -> None:
+    """Raise if the frame reads from the folder. Spark would empty it first and fail afterwards."""
+
+    def place(uri: str) -> str:
+        return re.sub("/+", "/", uri) + "/"
+
+    if exists(df.sparkSession, path):
+        folder = place(absolute(df.sparkSession, path))
+        if any(place(unquote(file)).startswith(folder) for file in df.inputFiles()):
+            raise ValueError(f"Cannot replace {path}, because the input lies there.")
+
+
 class OwnFolder:
     """A folder made by this run. These are the only folders that the library ever removes."""
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from showledger.concurrency import for_each
-from showledger.sources.folders import child
+from showledger.sources.folders import child, refuse_own_input
 
 # RFC 4180 quoting: a doubled quote is one quote, and no other character has a special meaning.
 QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
@@ -27,6 +27,7 @@ def in_one_file(report: DataFrame, *order: Column | str) -> DataFrame:
 
 def write_csv(df: DataFrame, path: str, rows_per_file: int = 0) -> DataFrame:
     """Replace the folder with the frame as headed CSV, and return it as read from there."""
+    refuse_own_input(df, path)
     df.write.options(**QUOTING, maxRecordsPerFile=rows_per_file).csv(
         path,
         mode="overwrite",

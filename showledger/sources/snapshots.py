@@ -1,50 +1,44 @@
 """A Parquet table that can be replaced while it is being read."""
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 
-from showledger.sources.folders import OwnFolder, child, exists, names_in, touch
+from showledger.sources.folders import child, names_matching, touch
+from showledger.sources.tables import write_table
 
-_COMPLETE = "_COMPLETE"
+_SLOTS = 3
+_MARKER = "_VERSION_"
 
 
 class SnapshotTable:
-    """Numbered versions in one folder, of which readers take the latest complete one.
+    """Numbered versions that take three subfolders by turns; readers get the latest complete one.
 
     A version counts once its marker exists, so a stop at any point leaves the old or the new
-    version readable. There must be one writer at a time. A writer keeps the last `keep`
-    versions that it published itself; those of earlier runs are never removed.
+    version readable. There must be one writer at a time. A frame that reads a version stays usable
+    while the next two are published.
     """
 
-    def __init__(self, spark: SparkSession, path: str, keep: int = 3):
+    def __init__(self, spark: SparkSession, path: str):
         self._spark = spark
         self._path = str(path)
-        self._keep = max(keep, 1)
-        self._published: list[OwnFolder] = []
 
-    def current_path(self) -> str | None:
-        """The folder of the latest complete version, if there is one."""
-        folders = (child(self._path, version) for version in reversed(self._versions()))
-        return next((path for path in folders if exists(self._spark, child(path, _COMPLETE))), None)
+    def version(self) -> int:
+        """The number of the latest complete version, or 0 if there is none."""
+        markers = names_matching(self._spark, self._path, f"slot-*/{_MARKER}*")
+        return max((int(name.removeprefix(_MARKER)) for name in markers), default=0)
 
     def read(self) -> DataFrame:
         """The rows of the latest complete version."""
-        path = self.current_path()
-        if path is None:
+        version = self.version()
+        if not version:
             raise FileNotFoundError(f"Nothing has been published in {self._path}")
-        return self._spark.read.parquet(path)
-
-    def publish(self, df: DataFrame) -> None:
-        """Make the frame the next version. It may be derived from the current one."""
-        last = max((int(version[1:]) for version in self._versions()), default=0)
-        folder = OwnFolder(self._spark, self._path, f"v{last + 1:010d}")
-        df.write.parquet(folder.path, mode="append")
-        touch(self._spark, child(folder.path, _COMPLETE))
-        self._published.append(folder)
-        if len(self._published) > self._keep:
-            self._published.pop(0).remove()
-
-    def _versions(self) -> list[str]:
-        names = names_in(self._spark, self._path)
-        return [name for name in names if re.fullmatch("v[0-9]{10}", name)]
+        return self._spark.read.parquet(self._slot(version))
+
+    def publish(self, df: DataFrame) -> DataFrame:
+        """Make the frame the next version, and return it as stored. It may read the current one."""
+        version = self.version() + 1
+        stored = write_table(df, self._slot(version))
+        touch(self._spark, child(self._slot(version), f"{_MARKER}{version}"))
+        return stored
+
+    def _slot(self, version: int) -> str:
+        return child(self._path, f"slot-{version % _SLOTS}")

@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamReader
 from pyspark.sql.types import StructType
 
-from showledger.sources.folders import child, escape_glob, exists
-from showledger.sources.scratch import cached
+from showledger.sources.folders import child, escape_glob, exists, refuse_own_input
 
 BYTES_PER_BATCH = 256 << 30
 
@@ -20,6 +19,7 @@ def read_table(spark: SparkSession, path: str, schema: StructType | str) -> Data
 
 def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> DataFrame:
     """Replace the Parquet table at the path, and return what it then holds."""
+    refuse_own_input(df, path)
     writer = df.write.option("partitionOverwriteMode", "static")
     writer.parquet(path, mode="overwrite", partitionBy=list(partition_by) or None)
     return read_table(df.sparkSession, path, df.schema).select(*df.columns)
@@ -28,16 +28,15 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
 def replace_partitions(df: DataFrame, path: str, column: str, values: Collection[int]) -> None:
     """Make the frame's rows the whole content of the listed partitions, and leave the others.
 
-    A listed partition for which the frame has no rows is rewritten empty.
+    A listed partition for which the frame has no rows is rewritten empty. The frame is read twice.
     """
-    spark = df.sparkSession
-    with cached(df.where(F.col(column).isin(list(values))).repartition(column)) as rows:
-        writer = rows.write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(path, mode="overwrite", partitionBy=column)
-        filled = {row[0] for row in rows.select(column).distinct().collect()}
+    rows = df.where(F.col(column).isin(list(values)))
+    writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy=column)
+    filled = {row[0] for row in rows.select(column).distinct().collect()}
     for value in set(values) - filled:
         partition = child(path, f"{column}={value:d}")
-        if exists(spark, partition):
+        if exists(df.sparkSession, partition):
             write_table(df.drop(column).limit(0), partition)
 
 

@@ -119,4 +119,7 @@ def tables() -> dict[str, list[dict]]:
 
 
 def write(folder: Path) -> Path:
-    return write_folder(folder, **tables())
+    """The tables in three files each, so that copies and rival versions lie in different tasks."""
+    for part in range(3):
+        write_folder(folder, **{name: rows[part::3] for name, rows in tables().items()})
+    return folder

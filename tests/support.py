@@ -13,9 +13,9 @@ from pyspark.sql.types import StructType
 
 from showledger.queries.folder import SCHEMAS
 from showledger.queries.profiling import LINE_ITEM_MEASURES
-from showledger.schema import TITLE_COLUMNS, TITLE_SCHEMA, UPDATE_SCHEMA
+from showledger.schema import EXPORT_HEADER, TITLE_SCHEMA, UPDATE_SCHEMA
 
-HEADER = ",".join(TITLE_COLUMNS).replace("cast_members", "cast")
+HEADER = ",".join(EXPORT_HEADER)
 NEW_YEAR = datetime(2025, 1, 1, tzinfo=timezone.utc)
 
 ARROW_SCHEMAS = {name: to_arrow_schema(schema) for name, schema in SCHEMAS.items()} | {

@@ -109,7 +109,8 @@ def test_cube_counts_each_key_once_per_cell(spark):
             cells[cell].add(key)
 
     rows = frame(spark, values, "key string, size int, tags array<string>")
-    cube = multivalue.distinct_key_cube(rows, "key", ["size"], {"tag": F.col("tags")}, "keys")
+    dimensions = {"size": F.array("size"), "tag": F.col("tags")}
+    cube = multivalue.distinct_key_cube(rows, "key", dimensions, "keys")
 
     assert_same_rows(cube, [(*cell, len(members)) for cell, members in cells.items()])
 

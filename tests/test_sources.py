@@ -103,6 +103,15 @@ def test_what_is_written_reads_back_unchanged(spark, tmp_path, write):
     assert_same_rows(write(frame(spark, rows, "a string, n int, b string"), str(tmp_path)), rows)
 
 
+@pytest.mark.parametrize("write", [write_csv, write_json_lines, write_table])
+def test_nothing_is_written_over_its_own_input(spark, tmp_path, write):
+    stored = write(spark.range(3), str(tmp_path / "raw data"))
+    with pytest.raises(ValueError, match="the input lies there"):
+        write(stored, str(tmp_path / "raw data"))
+    for _ in range(2):
+        assert write(stored, str(tmp_path / "raw")).count() == 3
+
+
 def test_written_csv_is_plain_rfc_4180(spark, tmp_path):
     rows = frame(spark, [('say "hi", \\', "\ttwo\nlines", None)], "a string, b string, c int")
     write_csv(rows.coalesce(1), str(tmp_path))
@@ -152,12 +161,11 @@ def test_a_failed_snapshot_leaves_the_last_one_readable(spark, tmp_path):
     assert rows_of(table.read()) == [(1,)]
 
 
-def test_a_writer_prunes_only_its_own_snapshots(spark, tmp_path):
-    SnapshotTable(spark, tmp_path).publish(spark.range(1))
-    table = SnapshotTable(spark, tmp_path, keep=2)
-    for _ in range(3):
-        table.publish(spark.range(1))
-    assert sorted(int(path.name[1:]) for path in tmp_path.iterdir()) == [1, 3, 4]
+def test_snapshots_take_bounded_space_and_outlast_two_successors(spark, tmp_path):
+    versions = [SnapshotTable(spark, tmp_path).publish(spark.range(n)) for n in range(1, 6)]
+    assert [version.count() for version in versions[2:]] == [3, 4, 5]
+    assert SnapshotTable(spark, tmp_path).read().count() == 5
+    assert len(list(tmp_path.iterdir())) == 3
 
 
 def test_scratch_lies_in_the_shared_folder_and_only_it_is_released(spark):
