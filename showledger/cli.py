@@ -29,6 +29,7 @@ JOBS = {
     "etl": etl.run,
     "ingest": intake.store_raw,
     "quarantine": intake.quarantine_records,
+    "repair": intake.repair_titles,
     "validate": intake.validate_titles,
     "warehouse": warehouse.load,
     "export-csv": exports.curated_csv,
@@ -36,6 +37,7 @@ JOBS = {
     "dashboard-totals": exports.dashboard_totals,
     "cast-reach": exports.cast_reach,
     "upsert": maintenance.upsert_catalog,
+    "history": maintenance.store_history,
     "sync-index": maintenance.sync_search_index,
     "store-weights": maintenance.store_yearly_weights,
     "refresh-weights": maintenance.refresh_yearly_weights,

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 
 from showledger.concurrency import for_each
 from showledger.operators.cleaning import clean_text
-from showledger.plans import audits
+from showledger.plans import audits, repairs
 from showledger.sources.folders import child
 from showledger.sources.tables import write_table
 
@@ -19,6 +19,11 @@ def quarantine_records(files: DataFrame, output: str) -> DataFrame:
     return write_table(audits.malformed_records(files), child(output, "malformed_records"))
 
 
+def repair_titles(records: DataFrame, output: str) -> DataFrame:
+    """Store the cleaned rows, with misspelt and misplaced cells put right, as `repaired`."""
+    return write_table(repairs.repair(clean_text(records)), child(output, "repaired"))
+
+
 def validate_titles(records: DataFrame, output: str) -> dict[str, DataFrame]:
     """Store each cleaned row in `accepted`, or else with its reasons in `quarantine`."""
     checked = audits.with_faults(clean_text(records))

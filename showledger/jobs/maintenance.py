@@ -39,6 +39,12 @@ def read_catalog(spark: SparkSession, output: str) -> DataFrame:
     return changes.listed_titles(SnapshotTable(spark, child(output, "catalog")).read())
 
 
+def store_history(records: DataFrame, updates: DataFrame, output: str) -> DataFrame:
+    """Store every version of every title, with the time that it held, as `history`."""
+    versions = changes.history(clean_text(records), clean_text(updates))
+    return write_table(versions, child(output, "history"))
+
+
 def sync_search_index(records: DataFrame, updates: DataFrame, output: str) -> DataFrame:
     """Write the fewest document writes and deletes that update the index, to `index_actions`."""
     actions = changes.index_actions(clean_text(records), clean_text(updates))

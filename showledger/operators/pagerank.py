@@ -7,13 +7,14 @@ spread evenly, just like the random jump. So the scores are the solution of
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showledger.operators.joins import lookup
 from showledger.sources.scratch import scratch_folder, stage
 
-SMALL_GRAPH_LINKS = 100_000
+SMALL_GRAPH_LINKS = 1_000_000
 
 
 def pagerank(
@@ -66,8 +67,8 @@ def _iterate_on_cluster(arcs: DataFrame, damping: float, tolerance: float) -> Da
 
 def _iterate_in_memory(arcs: DataFrame, damping: float, tolerance: float) -> DataFrame:
     table = arcs.toArrow()
-    nodes, source = np.unique(table["node"].to_numpy(), return_inverse=True)
-    target = np.searchsorted(nodes, table["partner"].to_numpy())
+    nodes = table["node"].unique()
+    source, target = (pc.index_in(table[end], nodes).to_numpy() for end in ("node", "partner"))
     weight = table["n"].to_numpy()
     strength = np.bincount(source, weight)
     part = weight / np.where(strength > 0, strength, 1)[source]

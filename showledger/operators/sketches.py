@@ -70,7 +70,9 @@ def frequent_values(df: DataFrame, column: str, share: float, error: float) -> D
         )
     )
     # The total travels as the count of null, which spares a second scan.
-    counted = F.expr("inline(array_append(leaders, struct(NULL AS item, seen AS count)))")
+    null = F.lit(None).cast(df.schema[column].dataType)
+    total = F.struct(null.alias("item"), F.col("seen").alias("count"))
+    counted = F.inline(F.array_append("leaders", total))
     estimates = lanes.select(counted).groupBy("item").agg(F.expr("sum(count) AS estimate"))
     # No more values than this can each make up `share - error` of the total.
     most = math.ceil(1 / (share - error))

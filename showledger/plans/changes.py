@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from showledger.operators.dedup import first_row_per_key, latest_row_per_key
 from showledger.operators.joins import flag_keys, matching_rows
+from showledger.operators.sequences import with_next
 from showledger.plans.catalog import is_show, searchable
 from showledger.schema import TITLE_COLUMNS, UPDATE_SCHEMA
 
@@ -51,6 +52,25 @@ def listed_titles(versions: DataFrame) -> DataFrame:
     return versions.where(is_listed()).select(*TITLE_COLUMNS, last_update)
 
 
+def history(titles: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every version that has been in the catalog, with its `update_id` and the time that it held.
+
+    A version holds from `valid_from` until just before `valid_to`. The one `is_current` has no
+    end, and one of the export has no start; any other null is a change at an unknown, early time.
+    """
+    hour = F.floor(F.unix_seconds("changed_at") / 3600)
+    revisions = updates.where("show_id IS NOT NULL").drop("received_at").distinct()
+    versions = initial_versions(titles).unionByName(revisions)
+    spans = with_next(versions, "show_id", VERSION, hour).where(is_listed())
+    return spans.selectExpr(
+        *TITLE_COLUMNS,
+        "update_id",
+        "changed_at AS valid_from",
+        "next.changed_at AS valid_to",
+        "next IS NULL AS is_current",
+    )
+
+
 def row_changes(titles: DataFrame, updates: DataFrame) -> DataFrame:
     """The rows that the updates remove from the catalog (`sign` -1) and add to it (`sign` 1).
 

@@ -1,5 +1,7 @@
 """The labels that the reports group by: types, ratings, countries and genres."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,10 +13,10 @@ from showledger.schema import LIST_COLUMNS
 LABEL_COLUMNS = ("type", "rating", "country", "listed_in")
 
 
-def label_counts(titles: DataFrame) -> DataFrame:
+def label_counts(titles: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
     """The `titles` of any type under each `column_name` and `label`; null is the lack of one."""
     listed = F.when(one_of("column_name", LIST_COLUMNS), members("value"))
-    cells = value_counts(titles.select(*LABEL_COLUMNS))
+    cells = value_counts(titles.select(*columns))
     return (
         cells.withColumn("label", F.explode_outer(listed.otherwise(F.array("value"))))
         .groupBy("column_name", "label")
@@ -22,7 +24,7 @@ def label_counts(titles: DataFrame) -> DataFrame:
     )
 
 
-def spelling_variants(titles: DataFrame) -> DataFrame:
+def spelling_variants(titles: DataFrame, columns: Sequence[str] = LABEL_COLUMNS) -> DataFrame:
     """Each label that is another spelling of a commoner one, beside that `preferred` one.
 
     The reports compare labels exactly, so each variant takes titles away from its genre, country
@@ -30,7 +32,7 @@ def spelling_variants(titles: DataFrame) -> DataFrame:
     """
     alike = "OVER (PARTITION BY column_name, loose ORDER BY titles DESC, label)"
     return (
-        label_counts(titles)
+        label_counts(titles, columns)
         .withColumn("loose", loose_spelling("label"))
         .selectExpr(
             "column_name",

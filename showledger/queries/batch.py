@@ -75,6 +75,11 @@ def catalog_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     return maintenance.upsert_catalog(*_titles_and_updates(spark, data_dir), fresh_output(spark))
 
 
+def title_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of every title with the time that it held; return them."""
+    return maintenance.store_history(*_titles_and_updates(spark, data_dir), fresh_output(spark))
+
+
 def yearly_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
     """Store the yearly genre weights and refresh the updated years; return before and after."""
     titles, updates = _titles_and_updates(spark, data_dir)

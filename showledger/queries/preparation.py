@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from showledger.operators.dedup import distinct_rows, first_row_per_key
-from showledger.plans import catalog, countries, durations, genres
+from showledger.plans import catalog, countries, durations, genres, repairs
 from showledger.queries.folder import cleaned_titles
 
 
@@ -17,6 +17,12 @@ def one_row_per_show_id(spark: SparkSession, data_dir: str) -> DataFrame:
     return first_row_per_key(cleaned_titles(spark, data_dir), "show_id")
 
 
+def title_cell_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rows with a misspelt type or rating or a misplaced duration, as they should read."""
+    repaired = repairs.repair(cleaned_titles(spark, data_dir)).where("repaired != ''")
+    return repaired.select("show_id", "type", "rating", "duration", "repaired")
+
+
 def duration_mode_impute(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each show's duration, filled with the commonest of its type where it is missing."""
     return durations.filled_durations(cleaned_titles(spark, data_dir))

@@ -110,7 +110,9 @@ def test_frequent_cast(spark, folder):
         assert abs(estimate - credits[person]) <= 0.0001 * total
 
 
-def test_frequent_values_when_the_sketch_overflows(spark):
+@pytest.mark.parametrize("ansi", ["true", "false"])
+def test_frequent_values_when_the_sketch_overflows(spark, configure, ansi):
+    configure({"spark.sql.ansi.enabled": ansi})
     place = F.col("id") % 1000
     name = F.when(place < 333, "star").when(place < 343, "edge").when(place < 350, "minor")
     values = spark.range(200_000).select(F.coalesce(name, F.col("id").cast("string")).alias("v"))

@@ -1,30 +1,65 @@
-"""Spelling variants and drift of labels."""
+"""Spelling variants, repairs and drift of labels."""
 
+import re
 import unicodedata
 from collections import Counter, defaultdict
 
-from showledger.plans import labels
+from showledger.plans import labels, repairs
+from showledger.queries.preparation import title_cell_repairs
 from showledger.queries.quality import label_spelling_variants
 from showledger.schema import LIST_COLUMNS
 from tests.support import assert_same_rows, listed, rows_of, stored_rows, title, titles_frame
 
 
-def test_spelling_variants(spark, folder):
+def loose(label: str) -> str:
+    return "".join(filter(str.isalnum, unicodedata.normalize("NFD", label.lower())))
+
+
+def variants_in(rows, column) -> list[tuple]:
+    """(label, its rows, preferred label, its rows), by plain counting."""
     spellings = defaultdict(Counter)
-    for row in stored_rows(folder, "titles"):
-        for column in labels.LABEL_COLUMNS:
-            cell = row[column]
-            for label in listed(cell) if column in LIST_COLUMNS else filter(None, [cell]):
-                letters = filter(str.isalnum, unicodedata.normalize("NFD", label.lower()))
-                spellings[column, "".join(letters)][label] += 1
-    expected = []
-    for (column, _), counts in spellings.items():
+    for cell in filter(None, (row[column] for row in rows)):
+        for label in listed(cell) if column in LIST_COLUMNS else [cell]:
+            spellings[loose(label)][label] += 1
+    found = []
+    for counts in spellings.values():
         preferred, *variants = sorted(counts.items(), key=lambda entry: (-entry[1], entry[0]))
-        expected += [(column, *variant, *preferred) for variant in variants]
+        found += [(*variant, *preferred) for variant in variants]
+    return found
+
 
+def test_spelling_variants(spark, folder):
+    rows = stored_rows(folder, "titles")
+    expected = [(name, *row) for name in labels.LABEL_COLUMNS for row in variants_in(rows, name)]
     assert_same_rows(label_spelling_variants(spark, str(folder)), expected)
 
 
+def test_repairs(spark, folder):
+    rows = stored_rows(folder, "titles")
+    preferred = {label: better for label, _, better, _ in variants_in(rows, "rating")}
+    types = {"movie": "Movie", "tvshow": "TV Show"}
+    expected = []
+    for row in rows:
+        misplaced = re.fullmatch("[0-9]+ (min|Seasons?)", row["rating"] or "")
+        fixed = {
+            "type": types.get(loose(row["type"] or ""), row["type"]),
+            "rating": None if misplaced else preferred.get(row["rating"], row["rating"]),
+            "duration": row["duration"] or (misplaced[0] if misplaced else None),
+        }
+        if changed := [name for name in fixed if fixed[name] != row[name]]:
+            expected.append((row["show_id"], *fixed.values(), ",".join(changed)))
+    assert_same_rows(title_cell_repairs(spark, str(folder)), expected)
+
+
+def test_repairing_keeps_every_row_and_every_sound_cell(spark):
+    rows = [title("a"), title("b", type="tv  show", rating="2 Seasons", duration=None)]
+    sound, mended = sorted(repairs.repair(titles_frame(spark, rows)).collect())
+    assert sound.asDict() == title("a", repaired="")
+    assert mended.asDict() == title(
+        "b", type="TV Show", rating=None, duration="2 Seasons", repaired="type,rating,duration"
+    )
+
+
 def test_accents_case_and_punctuation_make_no_new_label(spark):
     names = ["Côte Nord", "Côte Nord", "Co\u0302te Nord", "cote-nord", "Côte Sud"]
     titles = titles_frame(spark, [title(country=name) for name in names])

@@ -15,7 +15,7 @@ from showledger.queries.composition import (
     frequent_genre_sets,
 )
 from showledger.queries.quality import relisted_title_groups
-from tests.support import assert_same_rows, frame, listed, stored_shows
+from tests.support import assert_same_rows, frame, listed, rows_of, stored_shows
 
 
 def flood_groups(cliques) -> list[tuple]:
@@ -77,6 +77,19 @@ def test_groups_of_a_long_chain_a_hub_and_loners(spark, links_per_task):
     assert_same_rows(groups, flood_groups(links))
 
 
+@pytest.mark.parametrize("query", [collaboration_groups, frequent_genre_sets])
+def test_results_outlive_all_that_the_executors_held(spark, folders, query):
+    result = query(spark, str(folders["awkward"]))
+    before = rows_of(result)
+
+    environment = spark._jvm.org.apache.spark.SparkEnv.get()
+    environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
+    for rdd in spark._jsc.getPersistentRDDs():
+        environment.blockManager().master().removeRdd(rdd, True)
+
+    assert before and rows_of(result) == before
+
+
 def test_country_influence_rank(spark, folder):
     lineups = [set(listed(row["country"])) - {"Unknown"} for row in stored_shows(folder)]
     weights = Counter(pair for lineup in lineups for pair in permutations(lineup, 2))
