@@ -15,9 +15,11 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return count_by(df, df.columns, "copies")
 
 
-def repeated_keys(df: DataFrame, key: str) -> DataFrame:
-    """The non-null keys that occur more than once, with their `row_count`."""
-    return count_by(df.where(F.isnotnull(key)), [key], "row_count").where("row_count > 1")
+def with_repeat_counts(df: DataFrame, key: str) -> DataFrame:
+    """The rows that have a key, with its `row_count`; that is null for a key with a single row."""
+    rows = df.where(F.isnotnull(key))
+    repeated = count_by(rows, [key], "row_count").where("row_count > 1")
+    return lookup(rows, repeated, key, "row_count")
 
 
 def expand_once_per_key(
@@ -28,8 +30,7 @@ def expand_once_per_key(
     `expand` turns each row into several distinct ones that keep its key. A key with a single row
     then needs no deduplication, so only the expansions of the few repeated keys are shuffled.
     """
-    rows = df.where(F.isnotnull(key))
-    counted = lookup(rows, repeated_keys(rows, key), key, "row_count")
+    counted = with_repeat_counts(df, key)
     single = expand(counted.where("row_count IS NULL").drop("row_count"))
     repeated = expand(counted.where("row_count IS NOT NULL").drop("row_count"))
     return single.union(repeated.distinct())
@@ -72,9 +73,10 @@ def key_conflicts(df: DataFrame, key: str) -> DataFrame:
         return F.expr(f"min({name}) != max({name}) OR count({name}) NOT IN (0, count(*))")
 
     differing = names_where({name: differs(quoted(name)) for name in df.columns if name != key})
-    repeats = lookup(df, repeated_keys(df, key), key, "row_count").where("row_count IS NOT NULL")
     return (
-        repeats.distinct()
+        with_repeat_counts(df, key)
+        .where("row_count IS NOT NULL")
+        .distinct()
         .groupBy(key, "row_count")
         .agg(F.expr("count(*) AS versions"), differing.alias("differing_columns"))
     )

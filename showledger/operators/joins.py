@@ -4,32 +4,39 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showledger.functions.text import quoted
+from showledger.operators.cleaning import with_computed_once
 
-BUSIEST_KEYS = 10_000
+HOT_KEY_ROWS = 10_000
 BROADCAST_BYTES = 64 << 20
+
+_MOST_HOT_KEYS = 10_000
 _HASHED_ROW_BYTES = 48
 
 
 def lookup(
-    rows: DataFrame, table: DataFrame, key: str, demand: str, busiest: int = BUSIEST_KEYS
+    rows: DataFrame, table: DataFrame, key: str, demand: str, hot_key_rows: int = HOT_KEY_ROWS
 ) -> DataFrame:
     """Left-join a table that has one row per key, without gathering a hot key in one task.
 
-    The table's `demand` column tells how many rows ask for each key. The `busiest` entries are
-    broadcast, which bounds the broadcast however large the table is. Rows that they answer, and
-    rows without a key, are scattered in the join with the whole table. Any key that is left to
-    that join holds at most one in `busiest` of the rows.
+    The table's `demand` column tells how many rows ask for each key; from `hot_key_rows` on, the
+    key is hot. The entries of the hottest keys are broadcast, and there is a fixed limit on their
+    number however large the table is. All other keys are answered by an ordinary join with the
+    whole table. In that join the rows that need no answer, because they have one or have no key,
+    are scattered over the tasks.
     """
     on, values = quoted(key), [quoted(name) for name in table.columns if name != key]
     entries = table.where(F.isnotnull(key)).selectExpr(on, f"struct({', '.join(values)}) AS _entry")
-    hot = entries.orderBy(F.desc(f"_entry.{demand}")).limit(busiest).toDF(key, "_hot")
-    probed = rows.join(F.broadcast(hot), key, "left")
-
-    lane = f"if(_hot IS NOT NULL OR {on} IS NULL, spark_partition_id(), -1)"
-    asking = probed.selectExpr("*", f"struct({on}, {lane} AS lane) AS _route")
-    answering = entries.selectExpr(f"struct({on}, -1 AS lane) AS _route", "_entry")
+    asked = F.col("_entry")[demand]
+    hot = entries.where(asked >= hot_key_rows).orderBy(asked.desc()).limit(_MOST_HOT_KEYS)
+    probed = rows.join(F.broadcast(hot.toDF(key, "_hot")), key, "left")
+
+    salt = f"if(_hot IS NOT NULL OR {on} IS NULL, spark_partition_id(), -1)"
+    asking = probed.selectExpr("*", f"{salt} AS _salt")
+    # Spark would fold a plain constant out of the join keys, and the salt with it.
+    answering = with_computed_once(entries, "_salt", F.lit(-1))
     found = [f"coalesce(_hot, _entry).{name} AS {name}" for name in values]
-    return asking.join(answering, "_route", "left").selectExpr(*map(quoted, rows.columns), *found)
+    joined = asking.join(answering, [key, "_salt"], "left")
+    return joined.selectExpr(*map(quoted, rows.columns), *found)
 
 
 def flag_keys(

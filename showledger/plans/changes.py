@@ -58,11 +58,12 @@ def history(titles: DataFrame, updates: DataFrame) -> DataFrame:
     A version holds from `valid_from` until just before `valid_to`. The one `is_current` has no
     end, and one of the export has no start; any other null is a change at an unknown, early time.
     """
-    hour = F.floor(F.unix_seconds("changed_at") / 3600)
+    firsts = updates.groupBy("show_id").agg(F.min(F.struct(*VERSION)).alias("next"))
+    exported = initial_versions(titles).join(firsts, "show_id", "left")
     revisions = updates.where("show_id IS NOT NULL").drop("received_at").distinct()
-    versions = initial_versions(titles).unionByName(revisions)
-    spans = with_next(versions, "show_id", VERSION, hour).where(is_listed())
-    return spans.selectExpr(
+    hour = F.floor(F.unix_seconds("changed_at") / 3600)
+    versions = exported.unionByName(with_next(revisions, "show_id", VERSION, hour))
+    return versions.where(is_listed()).selectExpr(
         *TITLE_COLUMNS,
         "update_id",
         "changed_at AS valid_from",

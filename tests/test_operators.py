@@ -73,7 +73,7 @@ def test_lookup_equals_a_left_join_but_spreads_hot_keys(skewed, configure):
     configure(UNASSISTED)
     table = count_by(skewed, ["key"], "n").where("key NOT LIKE '%7'")
 
-    found = joins.lookup(skewed, table, "key", "n", busiest=5)
+    found = joins.lookup(skewed, table, "key", "n", hot_key_rows=1_000)
 
     assert rows_of(found) == rows_of(skewed.join(table, "key", "left").select(*found.columns))
     for key in ("key = 'hot'", "key IS NULL"):
