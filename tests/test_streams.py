@@ -8,7 +8,7 @@ import pytest
 from showledger.queries.folder import stream, table
 from showledger.queries.statements import statement
 from showledger.streaming import catalog, feed, ingest
-from showledger.streaming.running import add_to_balance, read_report
+from showledger.streaming.running import SMALL_STATE_PARTITIONS, add_to_balance, read_report
 from showledger.streaming.versions import VersionLog
 from tests import awkward
 from tests.support import assert_same_rows, duck, frame, land, rows_of, title, write_folder
@@ -61,6 +61,16 @@ def test_a_running_stream_revises_its_fills_when_the_mode_changes(spark, tmp_pat
         query.stop()
 
 
+def test_counts_are_kept_in_few_partitions_on_a_large_cluster(spark, configure, tmp_path):
+    configure({"spark.sql.shuffle.partitions": "5000"})
+    data = write_folder(tmp_path / "data", titles=[title()])
+
+    catalog.country_contribution(stream(spark, data, "titles"), tmp_path).awaitTermination()
+
+    assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == SMALL_STATE_PARTITIONS
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+
+
 def test_only_cleaned_shows_are_loaded(spark, tmp_path):
     text = awkward.csv_file([title("s1", director=" Ann ", rating=" "), title("s2", type="Clip")])
     data = write_folder(tmp_path / "data", title_files=[{"file_id": 7, "csv_text": text}])
