@@ -11,7 +11,8 @@ from pyspark.sql import functions as F
 from showledger.functions.dates import parse_date
 from showledger.functions.lists import has_members
 from showledger.functions.text import words
-from showledger.learning.models import fit_classifier, fit_regression
+from showledger.learning.bayes import fit_classifier
+from showledger.learning.regression import fit_regression
 from showledger.operators.cleaning import with_computed_once
 from showledger.operators.joins import flag_keys
 from showledger.plans.catalog import countries, genres, shows

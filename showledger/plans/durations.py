@@ -12,7 +12,7 @@ from showledger.functions.durations import (
     number_with_unit,
 )
 from showledger.functions.lists import pieces
-from showledger.functions.numbers import percent, rounded_ratio
+from showledger.functions.numbers import WHOLE, percent, rounded_ratio
 from showledger.functions.text import literal, relabel
 from showledger.operators.cleaning import with_computed_once, with_placeholders
 from showledger.operators.impute import commonest
@@ -28,6 +28,9 @@ TYPE_UNITS = {FILM: "minutes", SERIES: "seasons"}
 
 BOX_PLOT = {"p05": 0.05, "q1": 0.25, "median": 0.5, "q3": 0.75, "p95": 0.95}
 
+# The sum of values that have been counted. It can exceed 64 bits.
+_TOTAL = f"sum(value * cast(n AS {WHOLE}))"
+
 
 def parsed_durations(titles: DataFrame) -> DataFrame:
     """Every row's duration as a number and a unit; `guarded_num` needs the unit to be there."""
@@ -55,7 +58,7 @@ def typical_lengths(counts: DataFrame) -> DataFrame:
     """From `duration_counts`: the whole-number mean and median length of each type, or 0."""
     filled = _with_fill(with_placeholders(shows(counts), "type", SHOW_TYPES))
     histogram = filled.selectExpr("type", "value", "if(value IS NULL, NULL, n) AS n")
-    mean = rounded_ratio("sum(value * n)", "sum(n)", places=2)
+    mean = rounded_ratio(_TOTAL, "sum(n)", places=2)
     lengths = (
         with_positions(histogram, ["type"])
         .groupBy("type")
@@ -78,7 +81,7 @@ def fill_summary(counts: DataFrame) -> DataFrame:
             F.expr("sum(n) AS titles"),
             F.expr("max(mode) AS mode_duration"),
             F.expr("sum(if(duration IS NULL AND mode IS NOT NULL, n, 0)) AS filled"),
-            F.expr("try_divide(sum(value * n), sum(if(value IS NULL, 0, n))) AS mean_duration"),
+            F.expr(f"double({_TOTAL}) / sum(if(value IS NULL, NULL, n)) AS mean_duration"),
         )
     )
 

@@ -77,16 +77,6 @@ def staged(df: DataFrame) -> Iterator[DataFrame]:
         folder.remove()
 
 
-@contextmanager
-def cached(df: DataFrame) -> Iterator[DataFrame]:
-    """Keep a frame for the actions of one block. Spark recomputes what a lost executor held."""
-    df.persist()
-    try:
-        yield df
-    finally:
-        df.unpersist()
-
-
 def _run(spark: SparkSession) -> _Run:
     shared = _shared_folder(spark)
     key = spark.sparkContext.applicationId, shared

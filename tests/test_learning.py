@@ -10,7 +10,7 @@ import numpy as np
 import pytest
 
 from showledger.jobs import predictions
-from showledger.learning import fills, themes
+from showledger.learning import bayes, fills, themes
 from showledger.queries import learned
 from showledger.queries.folder import table
 from showledger.schema import RATING_BUCKET_SCHEMA
@@ -134,6 +134,38 @@ def test_held_out_labels_change_no_prediction(spark, folders, column, other_labe
     assert rows_of(before.select(columns)) == rows_of(after.select(columns))
 
 
+def test_the_classifier_follows_the_textbook_formula(spark, configure):
+    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+    chance = random.Random(1)
+    train = [
+        (chance.choices("abcdefgh", k=n % 5), chance.sample("XYZ", 1 + n % 2)) for n in range(80)
+    ]
+    priors, counts = Counter(), defaultdict(Counter)
+    for terms, labels in train:
+        for label in labels:
+            priors[label] += 1 / len(labels)
+            counts[label].update(dict.fromkeys(terms, 1 / len(labels)))
+
+    def likelihood(label, terms):
+        total = counts[label].total() + 8 * 0.5
+        return priors[label] * math.prod((counts[label][t] + 0.5) / total for t in {*terms} - {"?"})
+
+    predict = bayes.fit_classifier(frame(spark, train, "terms array<string>, labels array<string>"))
+    unseen = [(chance.choices("abcdefgh?", k=n % 6),) for n in range(200)]
+
+    for terms, predicted in predict(frame(spark, unseen, "terms array<string>")).collect():
+        assert predicted == max("XYZ", key=lambda label: likelihood(label, terms))
+
+
+def test_a_model_at_its_size_limit_still_predicts_every_row(spark, monkeypatch):
+    monkeypatch.setattr(bayes, "MOST_LABELS", 2)
+    monkeypatch.setattr(bayes, "MOST_TERMS", 3)
+    rows = [(["a"], ["X"])] * 4 + [(["b"], ["Y"])] * 3 + [(["c"], ["Z"])]
+    train = frame(spark, rows, "terms array<string>, labels array<string>")
+    predicted = bayes.fit_classifier(train)(train)
+    assert "".join(row.prediction for row in predicted.collect()) == "XXXXYYYX"
+
+
 def test_segments_are_a_settled_clustering(spark, folders, folder):
     sets = Counter(",".join(listed(row["listed_in"])) for row in stored_shows(folder))
     del sets[""]
