@@ -1,6 +1,6 @@
 """Themes of the descriptions: a measure of variety that does not rest on the genre labels."""
 
-from pyspark.ml import Pipeline
+import numpy as np
 from pyspark.ml.clustering import KMeans
 from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import DataFrame, Window
@@ -11,7 +11,8 @@ from showledger.operators.ranking import count_by
 from showledger.plans.catalog import dated_shows
 from showledger.sources.scratch import stage
 
-THEME_WORDS = 50_000
+MOST_WORDS = 50_000
+CAPTION_WORDS = 8
 
 _SCHEMA = (
     "year_added int, theme int, top_words string, titles bigint, share double, "
@@ -30,25 +31,16 @@ def yearly_themes(
     shares: it falls when the year's additions crowd into fewer themes.
     """
     described = dated_shows(titles).select("year_added", words("description").alias("words"))
-    most = max(2, int(max_word_share * described.count()))
-    counter = CountVectorizer(
-        inputCol="words", outputCol="marks", vocabSize=THEME_WORDS, minDF=2, maxDF=most, binary=True
-    ).fit(described)
-    marked = counter.transform(described).drop("words")
-    telling = stage(marked).where(F.array_size(F.unwrap_udt("marks")["values"]) > 0)
-    if telling.isEmpty():
+    vectors, vocabulary = _tf_idf(described, max_word_share)
+    if vectors.isEmpty():
         return titles.sparkSession.createDataFrame([], _SCHEMA)
 
-    clustering = KMeans(k=k, seed=seed, distanceMeasure="cosine", predictionCol="theme")
-    model = Pipeline(stages=[IDF(inputCol="marks", outputCol="features"), clustering]).fit(telling)
-    vocabulary = counter.vocabulary
-    captions = [
-        " ".join(vocabulary[word] for word in (-centre).argsort()[:8] if centre[word] > 0)
-        for centre in model.stages[-1].clusterCenters()
-    ]
+    clustering = KMeans(k=k, seed=seed, distanceMeasure="cosine", solver="row")
+    model = clustering.setPredictionCol("theme").fit(vectors)
+    captions = _captions(np.array(model.clusterCenters()), vocabulary)
 
     year, share = Window.partitionBy("year_added"), F.col("share")
-    shares = count_by(model.transform(telling), ["year_added", "theme"], "titles").select(
+    shares = count_by(model.transform(vectors), ["year_added", "theme"], "titles").select(
         "year_added",
         "theme",
         F.get(F.lit(captions), "theme").alias("top_words"),
@@ -56,3 +48,25 @@ def yearly_themes(
         (F.col("titles") / F.sum("titles").over(year)).alias("share"),
     )
     return shares.withColumn("effective_themes", F.exp(-F.sum(share * F.ln(share)).over(year)))
+
+
+def _tf_idf(rows: DataFrame, max_word_share: float) -> tuple[DataFrame, list[str]]:
+    """The rows whose `words` have any weight, with their `features`; and the word of each place."""
+    most_rows = max(2, int(max_word_share * rows.count()))
+    counter = CountVectorizer(vocabSize=MOST_WORDS, minDF=2, maxDF=most_rows, binary=True)
+    vectorizer = counter.setInputCol("words").setOutputCol("marks").fit(rows)
+    vocabulary = vectorizer.vocabulary
+    if not vocabulary:
+        return rows.limit(0), vocabulary
+    marked = stage(vectorizer.transform(rows).drop("words"))
+    weighted = IDF(inputCol="marks", outputCol="features").fit(marked).transform(marked)
+    return weighted.where(F.array_max(F.unwrap_udt("features")["values"]) > 0), vocabulary
+
+
+def _captions(centres: np.ndarray, vocabulary: list[str]) -> list[str]:
+    """For each theme, the words that weigh much in it and little in the others."""
+    telling = centres**2 / np.maximum(centres.sum(axis=0), np.finfo(float).tiny)
+    return [
+        " ".join(vocabulary[word] for word in (-row).argsort()[:CAPTION_WORDS] if row[word] > 0)
+        for row in telling
+    ]

@@ -203,6 +203,13 @@ def test_theme_shares_add_up_in_every_year(spark, folders, folder):
         assert rows[0].effective_themes == pytest.approx(math.exp(entropy))
 
 
+@pytest.mark.parametrize(("others", "expected"), [([], []), (["Else"], [("tide", 2)])])
+def test_a_word_tells_a_theme_only_if_some_description_lacks_it(spark, others, expected):
+    rows = [title(description=text) for text in ["Tide", "tide", *others]]
+    result = themes.yearly_themes(titles_frame(spark, rows))
+    assert rows_of(result.select("top_words", "titles")) == expected
+
+
 def test_themes_recover_planted_topics_and_their_narrowing(spark):
     chance = random.Random(5)
     topics = {name: [f"{name}{n}" for n in range(30)] for name in ("sea", "war", "space")}
