@@ -1,6 +1,6 @@
 """Repeated rows and repeated keys. Throughout, nulls are equal to each other."""
 
-from collections.abc import Callable, Sequence
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -15,25 +15,17 @@ def distinct_rows(df: DataFrame) -> DataFrame:
     return count_by(df, df.columns, "copies")
 
 
-def with_repeat_counts(df: DataFrame, key: str) -> DataFrame:
-    """The rows that have a key, with its `row_count`; that is null for a key with a single row."""
-    rows = df.where(F.isnotnull(key))
-    repeated = count_by(rows, [key], "row_count").where("row_count > 1")
-    return lookup(rows, repeated, key, "row_count")
+def split_by_repeats(df: DataFrame, key: str) -> tuple[DataFrame, DataFrame]:
+    """The rows that are alone with their key, and those that share it, with its `row_count`.
 
-
-def expand_once_per_key(
-    df: DataFrame, key: str, expand: Callable[[DataFrame], DataFrame]
-) -> DataFrame:
-    """The distinct rows of `expand(df)` over the non-null keys, for counting distinct keys.
-
-    `expand` turns each row into several distinct ones that keep its key. A key with a single row
-    then needs no deduplication, so only the expansions of the few repeated keys are shuffled.
+    Rows without a key are in neither. Most keys have a single row and so cannot be counted twice;
+    a count of distinct keys then needs to deduplicate only the second, much smaller part.
     """
-    counted = with_repeat_counts(df, key)
-    single = expand(counted.where("row_count IS NULL").drop("row_count"))
-    repeated = expand(counted.where("row_count IS NOT NULL").drop("row_count"))
-    return single.union(repeated.distinct())
+    rows = df.where(F.isnotnull(key))
+    repeated = count_by(rows, [key], "row_count").where("row_count > 1")
+    counted = lookup(rows, repeated, key, "row_count")
+    single = counted.where("row_count IS NULL").drop("row_count")
+    return single, counted.where("row_count IS NOT NULL")
 
 
 def first_row_per_key(df: DataFrame, key: str) -> DataFrame:
@@ -73,10 +65,9 @@ def key_conflicts(df: DataFrame, key: str) -> DataFrame:
         return F.expr(f"min({name}) != max({name}) OR count({name}) NOT IN (0, count(*))")
 
     differing = names_where({name: differs(quoted(name)) for name in df.columns if name != key})
+    _, repeated = split_by_repeats(df, key)
     return (
-        with_repeat_counts(df, key)
-        .where("row_count IS NOT NULL")
-        .distinct()
+        repeated.distinct()
         .groupBy(key, "row_count")
         .agg(F.expr("count(*) AS versions"), differing.alias("differing_columns"))
     )

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showledger.functions.text import quoted
-from showledger.operators.dedup import expand_once_per_key
+from showledger.operators.dedup import split_by_repeats
 from showledger.operators.ranking import count_by
 
 
@@ -63,15 +63,19 @@ def distinct_key_cube(
 ) -> DataFrame:
     """The exact number of distinct non-null keys in every cell of a cube; null means "all".
 
-    Each dimension is an array of the distinct values that a row has in it. Spark's own `cube`
-    with a distinct count would shuffle every key once for each of its cells.
+    Each dimension is an array of the distinct values that a row has in it. Spark's own `cube` with
+    a distinct count would shuffle every key once for each of its cells. Here only repeated keys are
+    carried into the cells; the other rows are added up before they are multiplied.
     """
 
     def cells(rows: DataFrame) -> DataFrame:
-        with_all = [F.concat(values, F.array(F.lit(None))) for values in dimensions.values()]
-        rows = rows.select(key, *with_all).toDF(key, *dimensions)
         for dimension in dimensions:
-            rows = rows.withColumn(dimension, F.explode_outer(dimension))
+            with_all = F.concat(dimension, F.array(F.lit(None)))
+            rows = rows.withColumn(dimension, F.explode_outer(with_all))
         return rows
 
-    return count_by(expand_once_per_key(df, key, cells), list(dimensions), name)
+    listed = df.select(key, *dimensions.values()).toDF(key, *dimensions)
+    single, repeated = split_by_repeats(listed, key)
+    of_single = cells(count_by(single, list(dimensions), "n"))
+    of_repeated = cells(repeated.distinct()).distinct().select(*dimensions, F.lit(1).alias("n"))
+    return of_single.union(of_repeated).groupBy(*dimensions).agg(F.sum("n").alias(name))

@@ -42,7 +42,9 @@ def merge(versions: DataFrame, updates: DataFrame) -> DataFrame:
     the ids that have updates are compared; the other rows pass straight through.
     """
     flagged = flag_keys(versions, updates, "show_id", "touched")
-    contenders = flagged.where("touched").unionByName(updates, allowMissingColumns=True)
+    # A row of the export loses to any update, so only the rows of earlier updates compete.
+    earlier = flagged.where("touched AND update_id IS NOT NULL")
+    contenders = earlier.unionByName(updates, allowMissingColumns=True)
     return flagged.where("NOT touched").drop("touched").unionByName(winners(contenders))
 
 

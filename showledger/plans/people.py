@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from showledger.functions.lists import members
 from showledger.operators.components import connected_groups
-from showledger.operators.dedup import expand_once_per_key
+from showledger.operators.dedup import split_by_repeats
 from showledger.operators.ranking import count_by, top_per_group
 from showledger.operators.sketches import distinct_sketch, frequent_values, merged_estimate
 from showledger.plans.catalog import countries, shows
@@ -14,7 +14,8 @@ from showledger.plans.catalog import countries, shows
 def most_credited(titles: DataFrame, k: int = 10) -> DataFrame:
     """Each country's k directors and k cast members with the most distinct titles."""
     rows = shows(titles).selectExpr("show_id", "country", "director", "cast_members AS `cast`")
-    credits = expand_once_per_key(rows, "show_id", _credits)
+    single, repeated = split_by_repeats(rows, "show_id")
+    credits = _credits(single).union(_credits(repeated).distinct())
     counts = count_by(credits, ["country", "credit", "person"], "titles")
     ranked = top_per_group(counts, ["country", "credit"], "titles", "person", k)
     return ranked.select("country", "credit", "rank", "person", "titles")
@@ -68,7 +69,7 @@ def _credits(rows: DataFrame) -> DataFrame:
     """One row per show, country, kind of `credit` and `person`."""
     return (
         rows.withColumn("country", countries())
-        .unpivot(["show_id", "country"], None, "credit", "person")
+        .unpivot(["show_id", "country"], ["director", "cast"], "credit", "person")
         .withColumn("person", F.explode(members("person")))
         .withColumn("country", F.explode_outer("country"))
     )

@@ -15,7 +15,7 @@ def relisted_groups(titles: DataFrame) -> DataFrame:
     A work is a type, a release year and a title in any case. An id that was renamed has rows of
     several works and joins them, so groups follow chains of relistings of any length.
     """
-    work = F.struct("type", "release_year", fold_ascii("title").alias("title"))
+    work = F.concat_ws("|", fold_ascii("title"), "type", "release_year")
     named = shows(titles).dropna(subset=["show_id", "title", "release_year"])
     listings = named.select(work.alias("work"), "show_id")
     relisted = (
