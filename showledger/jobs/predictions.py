@@ -1,6 +1,6 @@
 """Training the learned fills, and storing their predictions with proof of how good they are.
 
-Each job writes the table `predictions` and the CSV report `scores`.
+Each job writes the table `predictions` and the CSV report `scores` to a subfolder of its own.
 """
 
 from collections.abc import Callable
@@ -16,18 +16,20 @@ from showledger.sources.tables import write_table
 
 def film_lengths(records: DataFrame, output: str) -> dict[str, DataFrame]:
     """Predict every film's minutes, and score them against the commonest length."""
-    return _store(fills.predict_minutes(clean_text(records)), scores.minutes_error, output)
+    predictions = fills.predict_minutes(clean_text(records))
+    return _store(predictions, scores.minutes_error, child(output, "learned_lengths"))
 
 
 def ratings(records: DataFrame, buckets: DataFrame, output: str) -> dict[str, DataFrame]:
     """Predict every show's maturity rating, and score it against the commonest rating."""
     predictions = fills.predict_ratings(clean_text(records), buckets)
-    return _store(predictions, scores.rating_accuracy, output)
+    return _store(predictions, scores.rating_accuracy, child(output, "learned_ratings"))
 
 
 def genres(records: DataFrame, output: str) -> dict[str, DataFrame]:
     """Suggest a genre for every show, and score it against its type's commonest genre."""
-    return _store(fills.predict_genres(clean_text(records)), scores.genre_hit_rate, output)
+    predictions = fills.predict_genres(clean_text(records))
+    return _store(predictions, scores.genre_hit_rate, child(output, "learned_genres"))
 
 
 def _store(

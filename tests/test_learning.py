@@ -134,6 +134,14 @@ def test_held_out_labels_change_no_prediction(spark, folders, column, other_labe
     assert rows_of(before.select(columns)) == rows_of(after.select(columns))
 
 
+def test_jobs_that_share_an_output_keep_their_own_predictions(spark, tmp_path):
+    records = titles_frame(spark, [title()])
+    lengths = predictions.film_lengths(records, tmp_path)
+    genres = predictions.genres(records, tmp_path)
+    assert lengths["predictions"].first().predicted_minutes == 90
+    assert genres["predictions"].first().predicted_genre == "Drama"
+
+
 def test_the_classifier_follows_the_textbook_formula(spark, configure):
     configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
     chance = random.Random(1)
