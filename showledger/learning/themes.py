@@ -1,7 +1,7 @@
 """Themes of the descriptions: a measure of variety that does not rest on the genre labels."""
 
 import numpy as np
-from pyspark.ml.clustering import KMeans
+from pyspark.ml.clustering import BisectingKMeans
 from pyspark.ml.feature import IDF, CountVectorizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -28,14 +28,16 @@ def yearly_themes(
     Descriptions are clustered by the cosine of their TF-IDF vectors. Words that occur only once
     or in more than `max_word_share` of them tell no theme, in any language, and a description of
     such words alone has none. `effective_themes` is the exponential of the entropy of the year's
-    shares: it falls when the year's additions crowd into fewer themes.
+    shares: it falls when the year's additions crowd into fewer themes. Every call learns its themes
+    afresh, so compare years within one result and not across results.
     """
     described = dated_shows(titles).select("year_added", words("description").alias("words"))
     vectors, vocabulary = _tf_idf(described, max_word_share)
     if vectors.isEmpty():
         return titles.sparkSession.createDataFrame([], _SCHEMA)
 
-    clustering = KMeans(k=k, seed=seed, distanceMeasure="cosine", solver="row")
+    # Plain k-means starts from single descriptions, which share too few words to be a good start.
+    clustering = BisectingKMeans(k=k, seed=seed, distanceMeasure="cosine", maxIter=10)
     model = clustering.setPredictionCol("theme").fit(vectors)
     captions = _captions(np.array(model.clusterCenters()), vocabulary)
 
