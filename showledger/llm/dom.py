@@ -17,7 +17,7 @@ INLINE = frozenset(
 )
 _VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 _RAW = frozenset("iframe noembed noframes noscript script style textarea title".split())
-_UNSHOWN = frozenset("audio button canvas datalist object select svg template video".split())
+_UNSHOWN = frozenset("audio button canvas datalist object option select svg template video".split())
 _IMPLIED = frozenset(["html", "head", "body"])
 # For each of these, the open elements that its start ends, besides a paragraph.
 _ENDS = {
@@ -37,7 +37,7 @@ _MARKUP = re.compile(
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.IGNORECASE) for tag in _RAW}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
-_TELLING = re.compile("class|id|role|itemprop|style|data-label", re.IGNORECASE)
+_TELLING = re.compile("class|id|role|itemprop|style|hidden|data-label", re.IGNORECASE)
 
 
 @dataclass(frozen=True)
@@ -139,8 +139,12 @@ class _Reader:
             self.texts.append(" " + text if self._spaced else text)
             self._spaced = False
 
+    def _flows(self, tag: str) -> bool:
+        """Whether the text around this tag runs on in one block."""
+        return tag in INLINE or tag in _UNSHOWN or self._open_tags["svg"] > 0
+
     def _start(self, tag: str, attributes: str) -> None:
-        inline = tag in INLINE or tag in _UNSHOWN
+        inline = self._flows(tag)
         if not inline:
             self._spaced = True
         if tag in _VOID or tag in _UNSHOWN and attributes.endswith("/"):
@@ -161,8 +165,7 @@ class _Reader:
         self.nodes.append((parent, depth, number))
 
     def _end(self, tag: str) -> None:
-        inline = tag in INLINE or tag in _UNSHOWN
-        if not inline:
+        if not self._flows(tag):
             self._spaced = True
         if self._open_tags[tag]:
             depth = len(self._open) - 1

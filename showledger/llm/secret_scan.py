@@ -131,7 +131,8 @@ def _let(name: str, value: str, body: str) -> str:
 def _scan(model: SecretModel, path: str | None, threshold: float) -> Column:
     """A struct of the scan's columns. The text is cut into candidates and the gaps around them."""
     pattern, origin = literal(_CANDIDATE), f"string({quoted(path)})" if path else "''"
-    features = _features("value", "gaps[i]", "gaps[i + 1]", "doc.path", model.dictionary)
+    before = "concat_ws('', get(gaps, i - 1), get(found, i - 1), gaps[i])"
+    features = _features("value", before, "gaps[i + 1]", "doc.path", model.dictionary)
     # Running totals of the lengths, by adding the total 1, 2, 4, ... places before.
     ends = """aggregate(
         sequence(0, int(log2(size(found) + 1))),
