@@ -9,6 +9,7 @@ Brand and Todor, "In-database connected component analysis", ICDE 2020).
 
 import math
 from collections.abc import Iterator
+from contextlib import ExitStack
 from itertools import count
 
 import numpy as np
@@ -16,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from showledger.operators.joins import lookup
+from showledger.operators.joins import join_table
 from showledger.sources.scratch import stage, staged
 
 LINKS_PER_TASK = 1_000_000
@@ -26,28 +27,45 @@ def connected_groups(links: DataFrame, links_per_task: int = LINKS_PER_TASK) ->
     """Each `node` of the non-null links (`a`, `b`) with its `group_id` and `group_size`.
 
     The id is the group's smallest node. Link a node to itself to have it reported even if it has
-    no other link. A task holds about `links_per_task` links in memory at most. Every step is
-    written to scratch storage, so a lost executor costs no earlier step.
+    no other link.
     """
-    steps = []
-    for seed in count():
-        # A task that is run again may cut other chunks, so its parts are fixed before the shuffle.
-        with staged(_parts(links, links_per_task)) as parts:
-            shared = stage(_with_leaders(parts, seed))
-        steps.append(shared.where("place = 1").select("node", "leader"))
-        between = shared.where("part != leader").selectExpr("leader AS a", "part AS b")
-        links = stage(between.distinct())
-        tasks = math.ceil(links.count() / links_per_task)
-        if tasks <= 1:
-            break
-        # Ranges keep a leader's links together, yet split a leader that has too many.
-        links = links.repartitionByRange(tasks, "a", "b")
-
-    roots = stage(_parts(links.coalesce(1), links_per_task).toDF("node", "root"))
-    for leaders in reversed(steps[1:]):
-        found = lookup(leaders, _followings(leaders, roots), "leader", "followers")
-        roots = stage(found.select("node", "root"))
-    return _describe_groups(steps[0], roots)
+    rooted = connected_roots(links, links_per_task)
+    groups = rooted.groupBy("root").agg(
+        F.min("node").alias("group_id"), F.count("*").alias("group_size")
+    )
+    return join_table(rooted, stage(groups), "root").drop("root")
+
+
+def connected_roots(links: DataFrame, links_per_task: int = LINKS_PER_TASK) -> DataFrame:
+    """Each `node` with its `root`, which is one node of its group and the same for all of them.
+
+    A task holds about `links_per_task` links in memory at most. Every step is written to scratch
+    storage, so a lost executor costs no earlier step. Only the result stays there.
+    """
+    with ExitStack() as scratch:
+
+        def keep(df: DataFrame) -> DataFrame:
+            return scratch.enter_context(staged(df))
+
+        steps = []
+        for seed in count():
+            # A task that runs again may cut other chunks, so its parts are fixed first.
+            with staged(_parts(links, links_per_task)) as parts:
+                shared = keep(_with_leaders(parts, seed))
+            steps.append(shared.where("place = 1").select("node", "leader"))
+            between = shared.where("part != leader").selectExpr("leader AS a", "part AS b")
+            links = keep(between.distinct())
+            tasks = math.ceil(links.count() / links_per_task)
+            if tasks <= 1:
+                break
+            # Ranges keep a leader's links together, yet split a leader that has too many.
+            links = links.repartitionByRange(tasks, "a", "b")
+
+        roots = _parts(links.coalesce(1), links_per_task)
+        for leaders in reversed(steps):
+            found = join_table(leaders, keep(roots.toDF("leader", "root")), "leader", "left")
+            roots = found.select("node", F.coalesce("root", "leader").alias("root"))
+        return stage(roots)
 
 
 def _parts(links: DataFrame, links_per_chunk: int) -> DataFrame:
@@ -87,24 +105,3 @@ def _with_leaders(parts: DataFrame, seed: int) -> DataFrame:
     return parts.withColumns(
         {"leader": F.first("part").over(so_far), "place": F.row_number().over(draw)}
     )
-
-
-def _followings(leaders: DataFrame, roots: DataFrame) -> DataFrame:
-    """Per leader: its `followers`, the `smallest` of them, and the `root` of its whole group."""
-    followed = leaders.groupBy("leader").agg(
-        F.count("*").alias("followers"), F.min("node").alias("smallest")
-    )
-    rooted = followed.join(roots.withColumnRenamed("node", "leader"), "leader", "left")
-    return rooted.withColumn("root", F.coalesce("root", "leader"))
-
-
-def _describe_groups(leaders: DataFrame, roots: DataFrame) -> DataFrame:
-    followings = stage(_followings(leaders, roots))
-    groups = followings.groupBy("root").agg(
-        F.min("smallest").alias("group_id"),
-        F.sum("followers").alias("group_size"),
-        F.count("*").alias("leaders"),
-    )
-    described = stage(lookup(followings, groups, "root", "leaders"))
-    found = lookup(leaders, described, "leader", "followers")
-    return found.select("node", "group_id", "group_size")

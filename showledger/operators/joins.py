@@ -1,16 +1,19 @@
-"""Joins of many rows to one, where a single key may hold a large part of the rows."""
+"""Joins of many rows to a table, where a single key may hold a large part of the rows."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showledger.functions.text import quoted
 from showledger.operators.cleaning import with_computed_once
+from showledger.sources.scratch import stage
 
 HOT_KEY_ROWS = 10_000
 BROADCAST_BYTES = 64 << 20
 
 _MOST_HOT_KEYS = 10_000
+_HOT_ENTRY_BYTES = 4096
 _HASHED_ROW_BYTES = 48
+_LANES = 64
 
 
 def lookup(
@@ -19,15 +22,16 @@ def lookup(
     """Left-join a table that has one row per key, without gathering a hot key in one task.
 
     The table's `demand` column tells how many rows ask for each key; from `hot_key_rows` on, the
-    key is hot. The entries of the hottest keys are broadcast, and there is a fixed limit on their
-    number however large the table is. All other keys are answered by an ordinary join with the
+    key is hot. The entries of the hottest keys are broadcast, with fixed limits on their number and
+    size however large the table is. All other keys are answered by an ordinary join with the
     whole table. In that join the rows that need no answer, because they have one or have no key,
     are scattered over the tasks.
     """
     on, values = quoted(key), [quoted(name) for name in table.columns if name != key]
     entries = table.where(F.isnotnull(key)).selectExpr(on, f"struct({', '.join(values)}) AS _entry")
     asked = F.col("_entry")[demand]
-    hot = entries.where(asked >= hot_key_rows).orderBy(asked.desc()).limit(_MOST_HOT_KEYS)
+    small = F.octet_length(F.struct(on, "_entry").cast("string")) <= _HOT_ENTRY_BYTES
+    hot = entries.where((asked >= hot_key_rows) & small).orderBy(asked.desc()).limit(_MOST_HOT_KEYS)
     probed = rows.join(F.broadcast(hot.toDF(key, "_hot")), key, "left")
 
     salt = f"if(_hot IS NOT NULL OR {on} IS NULL, spark_partition_id(), -1)"
@@ -39,6 +43,30 @@ def lookup(
     return joined.selectExpr(*map(quoted, rows.columns), *found)
 
 
+def join_table(
+    rows: DataFrame,
+    table: DataFrame,
+    key: str,
+    how: str = "inner",
+    broadcast_bytes: int = BROADCAST_BYTES,
+    hot_key_rows: int = HOT_KEY_ROWS,
+) -> DataFrame:
+    """An inner or left join with a table that may have several rows per key.
+
+    This measures the table at once, and broadcasts it if it fits in `broadcast_bytes`. If not, the
+    rows of each hot key are dealt over several lanes, and its table rows are copied to them all.
+    """
+    size = F.sum(F.octet_length(F.struct("*").cast("string")) + _HASHED_ROW_BYTES)
+    if (table.agg(size).first()[0] or 0) <= broadcast_bytes:
+        return rows.join(F.broadcast(table), key, how)
+    hot = stage(rows.groupBy(key).count().where(F.col("count") >= hot_key_rows))
+    lane = f"if(_busy, pmod(hash({', '.join(map(quoted, rows.columns))}), {_LANES}), 0) AS _lane"
+    lanes = f"explode(sequence(0, if(_busy, {_LANES - 1}, 0))) AS _lane"
+    dealt = flag_keys(rows, hot, key, "_busy").selectExpr("*", lane).drop("_busy")
+    copied = flag_keys(table, hot, key, "_busy").selectExpr("*", lanes).drop("_busy")
+    return dealt.join(copied, [key, "_lane"], how).drop("_lane")
+
+
 def flag_keys(
     rows: DataFrame, others: DataFrame, key: str, flag: str, broadcast_bytes: int = BROADCAST_BYTES
 ) -> DataFrame:

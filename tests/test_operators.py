@@ -88,6 +88,13 @@ def test_flags_are_the_same_with_and_without_broadcast(spark, skewed, broadcast_
     assert rows_of(flagged) == [(n, key, key in ("hot", "4")) for n, key in rows_of(skewed)]
 
 
+@pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
+def test_a_table_with_several_rows_per_key_joins_alike_at_any_size(spark, skewed, broadcast_bytes):
+    table = frame(spark, [("hot", 1), ("hot", 2), ("4", 3), (None, 4)], "key string, entry int")
+    joined = joins.join_table(skewed, table, "key", "left", broadcast_bytes, hot_key_rows=10)
+    assert rows_of(joined) == rows_of(skewed.join(table, "key", "left"))
+
+
 def test_shares_that_add_up_to_a_true_half_are_rounded_up(spark):
     # 1/3 + 1/6 + 1/16 = 0.5625
     lists = [(["x"] + ["y"] * (k - 1),) for k in (3, 6, 16)] + [([],), (None,)]
