@@ -19,13 +19,11 @@ from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
 from showledger.operators.cleaning import with_computed_once
-from showledger.operators.joins import BROADCAST_BYTES, matching_rows
+from showledger.operators.joins import BROADCAST_BYTES, join_table, matching_rows
 from showledger.sources.scratch import stage
 
 # A candidate shares at least this many sketch values with an item that is long enough.
 _VOTES = 3
-_INDEX_ROW_BYTES = 96
-_SALTS = 16
 
 _WORDS = r"regexp_extract_all(lower(text), r'[\p{L}\p{N}\p{M}]+', 0)"
 
@@ -53,22 +51,14 @@ def find_contamination(
         raise ValueError("shingle_words must be positive, and threshold above 0 and at most 1.")
     share = Fraction(str(threshold))
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", F.col("text").cast("string"))
-    items = stage(_items(benchmark, shingle_words, share))
+    items = stage(_items(benchmark, shingle_words, share).distinct())
     sets = stage(items.drop("item_id").dropDuplicates(["set_id"]))
-    partitions = (
-        sets.groupBy("width", "size_class")
-        .agg(
-            F.min("needed").alias("needed"),
-            F.max(F.array_max("sketch")).alias("ceiling"),
-            F.sum(F.size("sketch")).alias("entries"),
-        )
-        .collect()
-    )
-    small = sum(row.entries for row in partitions) * _INDEX_ROW_BYTES <= broadcast_bytes
-    candidates = stage(_candidates(_document_sketches(texts, partitions), sets, small))
+    reach = F.min("needed").alias("needed"), F.max(F.array_max("sketch")).alias("ceiling")
+    partitions = sets.groupBy("width", "size_class").agg(*reach).collect()
+    candidates = stage(_candidates(_document_sketches(texts, partitions), sets, broadcast_bytes))
     widths = sorted({row.width for row in partitions})
     found = _verified(candidates, matching_rows(texts, candidates, "doc_id"), sets, widths)
-    named = found.join(items.select("set_id", "item_id").distinct(), "set_id")
+    named = join_table(found, items.select("set_id", "item_id"), "set_id")
     containment = "shared_shingles / item_shingles AS containment"
     return named.selectExpr("doc_id", "item_id", "item_shingles", "shared_shingles", containment)
 
@@ -136,15 +126,10 @@ def _document_sketches(texts: DataFrame, partitions: list[Row]) -> DataFrame:
     return placed.selectExpr("doc_id", stacked).where("hash <= ceiling").drop("ceiling")
 
 
-def _candidates(sketches: DataFrame, sets: DataFrame, broadcast: bool) -> DataFrame:
+def _candidates(sketches: DataFrame, sets: DataFrame, broadcast_bytes: int) -> DataFrame:
     votes = "size(sketch) - (item_shingles - needed) AS votes"
     index = sets.selectExpr("set_id", votes, "explode(sketch) AS hash")
-    if broadcast:
-        hits = sketches.join(F.broadcast(index), "hash")
-    else:
-        salted = sketches.withColumn("salt", F.pmod(F.hash("doc_id"), F.lit(_SALTS)))
-        copies = index.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
-        hits = salted.join(copies, ["hash", "salt"])
+    hits = join_table(sketches, index, "hash", broadcast_bytes=broadcast_bytes)
     counted = hits.groupBy("doc_id", "set_id", "votes").agg(F.count("*").alias("hits"))
     return counted.where("hits >= votes").select("doc_id", "set_id")
 
@@ -157,7 +142,7 @@ def _verified(
     worded = with_computed_once(suspects, "words", F.expr(_WORDS))
     held = worded.selectExpr("doc_id", f"explode({shingles}) AS shingle")
     pair = ["doc_id", "set_id", "item_shingles", "needed"]
-    wanted = candidates.join(sets, "set_id").select(*pair, F.explode("shingles").alias("shingle"))
+    wanted = join_table(candidates, sets, "set_id").selectExpr(*pair, "explode(shingles) AS shingle")
     shared = wanted.join(held, ["doc_id", "shingle"], "left_semi")
     counted = shared.groupBy(*pair).agg(F.count("*").alias("shared_shingles"))
     return counted.where("shared_shingles >= needed")

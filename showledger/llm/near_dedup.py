@@ -19,30 +19,32 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from showledger.llm.arrays import owners, run_offsets, spread
 from showledger.llm.shingles import band_keys, hashed_sets, numbered_sets, similarity_sketches
 from showledger.llm.texts import Texts, id_and_bytes, list_array, small_batches
-from showledger.operators.components import connected_groups
-from showledger.operators.joins import flag_keys, lookup, matching_rows
+from showledger.operators.components import connected_groups, connected_roots
+from showledger.operators.joins import flag_keys, join_table
 from showledger.sources.scratch import stage, staged
 
-BLOCK_SHINGLES = 500_000
+BLOCK_BYTES = 2 << 20
 MISS_PROBABILITY = 1e-7
 
 _BAND_ROWS = 5
-# Each document counts as so many more shingles, which bounds the documents of a block.
-_DOCUMENT_LOAD = 400
+# Each document counts as so many more bytes, which bounds the documents of a block.
+_DOCUMENT_LOAD = 2048
 _MATRIX_CELLS = 1 << 22
 
+_SKETCHES = "doc_id long, n_shingles long, digest binary, bands array<long>"
+
 
 def near_duplicate_groups(
     docs: DataFrame,
     shingle_words: int = 5,
     threshold: float = 0.8,
-    block_shingles: int = BLOCK_SHINGLES,
+    block_bytes: int = BLOCK_BYTES,
 ) -> DataFrame:
     """Group the documents that are linked by a Jaccard similarity of `threshold` or more.
 
@@ -53,45 +55,36 @@ def near_duplicate_groups(
     that links lead to) and `kept`, which tells whether that is the row's own.
 
     A text that is null or has no words is linked with nothing. So is a row without `doc_id`,
-    which is kept and has a null component. Rows with one `doc_id` are one document and get one
-    verdict; should their texts differ, one of them stands for all. Texts of any length are read
+    which is kept and has a null component. Repeated rows get the same verdict, and rows that share
+    only their `doc_id` share their links. Texts of any length are read
     whole, other columns are ignored, and an empty table gives an empty result.
     """
     if shingle_words < 1 or not 0.5 <= threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold between 0.5 and 1.")
     measure, texts = _Jaccard(shingle_words, Fraction(str(threshold))), id_and_bytes(docs)
     sketches = stage(texts.mapInArrow(measure.sketch, _SKETCHES))
-    comparable = sketches.where("doc_id IS NOT NULL AND n_shingles > 0")
-    classes = stage(
-        comparable.groupBy("digest").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies"))
-    )
-    firsts = comparable.join(classes.selectExpr("node AS doc_id"), "doc_id", "left_semi")
-    clusters = stage(_sharing_keys(firsts.select("doc_id", F.explode("bands").alias("key"))))
-    sized = clusters.join(comparable.select("doc_id", "n_shingles").distinct(), "doc_id")
-    members = matching_rows(texts, clusters, "doc_id").join(sized, "doc_id")
-    members = members.groupBy("doc_id", "cluster").agg(
-        F.max("n_shingles").alias("n_shingles"), F.max("text").alias("text")
-    )
-    with staged(members) as members:
-        roots = stage(_Verifier(measure, block_shingles).roots(members))
-
-    rooted = classes.join(roots.withColumnRenamed("doc_id", "node"), "node", "left")
-    found = lookup(sketches.drop("bands"), rooted, "digest", "copies")
-    component = F.when(F.isnotnull("doc_id"), F.coalesce("root", "node", "doc_id"))
-    kept = component.eqNullSafe(F.col("doc_id"))
-    return found.select("doc_id", "n_shingles", component.alias("component_id"), kept.alias("kept"))
+    sets = sketches.where("digest IS NOT NULL").groupBy("digest")
+    classes = sets.agg(F.min("doc_id").alias("first"), F.count("*").alias("copies"))
+    classed = join_table(sketches, stage(classes.where("copies > 1")), "digest", "left")
+    classed = classed.withColumn("first", F.coalesce("first", "doc_id"))
+
+    firsts = classed.where("doc_id = first AND n_shingles > 0")
+    clusters = _sharing_keys(firsts.select("doc_id", F.explode("bands").alias("key")))
+    with staged(join_table(texts, clusters, "doc_id")) as members:
+        roots = _Verifier(measure, block_bytes).roots(members).toDF("first", "root")
+        roots = stage(roots.groupBy("first").agg(F.min("root").alias("root")))
+
+    component = F.when(F.isnotnull("doc_id"), F.coalesce("root", "first")).alias("component_id")
+    found = join_table(classed, roots, "first", "left").select("doc_id", "n_shingles", component)
+    return found.withColumn("kept", F.expr("doc_id <=> component_id"))
 
 
 def _sharing_keys(keyed: DataFrame) -> DataFrame:
     """The `cluster` of each `doc_id` that shares a `key` with another one."""
     holders = keyed.groupBy("key").agg(F.min("doc_id").alias("b"), F.count("*").alias("holders"))
-    with staged(holders.where("holders > 1")) as shared:
-        stars = lookup(keyed, shared, "key", "holders").where("doc_id != b")
-        groups = connected_groups(stars.selectExpr("doc_id AS a", "b").distinct())
-    return groups.selectExpr("node AS doc_id", "group_id AS cluster")
-
-
-_SKETCHES = "doc_id long, n_shingles long, digest binary, bands array<long>"
+    with staged(holders.where("holders > 1").drop("holders")) as shared:
+        stars = join_table(keyed, shared, "key").where("doc_id != b")
+        return connected_roots(stars.selectExpr("doc_id AS a", "b")).toDF("doc_id", "cluster")
 
 
 @dataclass(frozen=True)
@@ -136,9 +129,10 @@ class _Jaccard:
     def roots(self, rows: pa.Table) -> pa.Table:
         """For each row, the first document that links within its `block` lead to.
 
-        A cluster's `pivot` comes first in its blocks, and then the documents by their ids.
+        A cluster's pivot comes first in its blocks, and the `later` documents follow by id.
         """
-        rows = rows.sort_by([(name, "ascending") for name in ("cluster", "block", "later", "doc_id")])
+        order = "cluster", "block", "later", "doc_id"
+        rows = rows.sort_by([(name, "ascending") for name in order])
         doc_ids = rows["doc_id"].to_numpy()
         blocks = run_offsets(rows["cluster"].to_numpy(), rows["block"].to_numpy())
         block_of = owners(blocks)
@@ -154,7 +148,7 @@ class _Jaccard:
                 either = sizes[first:last, None] + sizes[first:last] - common
                 linked = common * self.threshold.denominator >= either * self.threshold.numerator
                 roots[first:last] = first + _first_reachable(linked)
-        return rows.select(["cluster", "doc_id"]).append_column("root", pa.array(doc_ids[roots]))
+        return pa.table({"doc_id": doc_ids, "root": doc_ids[roots]})
 
 
 def _overlaps(holders: np.ndarray, shingles: np.ndarray, count: int) -> np.ndarray:
@@ -181,81 +175,74 @@ def _first_reachable(linked: np.ndarray) -> np.ndarray:
 
 @dataclass(frozen=True)
 class _Verifier:
-    """Finds the exact groups within clusters of (`doc_id`, `cluster`, `n_shingles`, `text`)."""
+    """Finds the exact groups within clusters of (`doc_id`, `cluster`, `text`)."""
 
     measure: _Jaccard
-    block_shingles: int
+    block_bytes: int
 
     def roots(self, members: DataFrame) -> DataFrame:
         """Each linked `doc_id` with the smallest id of its group, its `root`."""
-        members = members.withColumn("load", F.col("n_shingles") + _DOCUMENT_LOAD)
-        loads = stage(self._loads(members))
-        large = loads.where("blocks > 1")
-        whole = {"block": F.lit(0), "pivot": F.col("cluster")}
-        if large.isEmpty():
-            return self._compared(members.withColumns(whole)).drop("cluster")
+        members = members.withColumn("load", F.octet_length("text") + _DOCUMENT_LOAD)
+        large = stage(members.groupBy("cluster").agg(self._blocks()).where("blocks > 1"))
         members = flag_keys(members, large, "cluster", "large")
-        small = self._compared(members.where("NOT large").withColumns(whole)).drop("cluster")
-        families = stage(self._split_by_rare_shingles(members.where("large").drop("large")))
-        return small.unionByName(self._family_roots(families))
+        whole = members.where("NOT large").selectExpr("*", "0 AS block", "NULL AS pivot")
+        roots = self._compared(whole)
+        if large.isEmpty():
+            return roots
+        families = self._split_by_rare_shingles(members.where("large").drop("large"))
+        with staged(families) as families:
+            return roots.union(self._family_roots(families))
 
-    def _loads(self, members: DataFrame, *others) -> DataFrame:
-        blocks = F.ceil(F.sum("load") / self.block_shingles).alias("blocks")
-        return members.groupBy("cluster").agg(blocks, F.count("*").alias("members"), *others)
+    def _blocks(self, name: str = "blocks", condition: str = "true") -> Column:
+        return F.ceil(F.expr(f"sum(if({condition}, load, 0))") / self.block_bytes).alias(name)
 
     def _compared(self, placed: DataFrame) -> DataFrame:
         """Compare the rows within each (`cluster`, `block`). Small blocks share a call."""
-        calls = math.ceil((placed.agg(F.sum("load")).first()[0] or 1) / self.block_shingles)
+        calls = math.ceil((placed.agg(F.sum("load")).first()[0] or 1) / self.block_bytes)
         call = F.pmod(F.xxhash64("cluster") % calls + F.col("block"), F.lit(calls)).alias("call")
-        later = (F.col("doc_id") != F.col("pivot")).alias("later")
-        rows, measure = placed.select(call, "cluster", "block", later, "doc_id", "text"), self.measure
-        return rows.groupBy("call").applyInArrow(
-            lambda table: measure.roots(table), "cluster long, doc_id long, root long"
-        )
+        later = F.expr("NOT doc_id <=> pivot AS later")
+        rows = placed.select(call, "cluster", "block", later, "doc_id", "text").groupBy("call")
+        return rows.applyInArrow(lambda call: self.measure.roots(call), "doc_id long, root long")
 
     def _split_by_rare_shingles(self, members: DataFrame) -> DataFrame:
         """Finer clusters, and how `typical` of the others each member is.
 
-        With all shingles ordered by rarity, linked documents share one before the last `needed`
-        - 1 of either. Documents that have only a common passage in common share none of those.
+        Linked documents share `needed` shingles, so the rarest of those is not among the fewer
+        than `needed` commonest of either. Documents with only a passage in common drop out.
         """
         sets = members.select("doc_id", "text").mapInArrow(
             self.measure.shingles, "doc_id long, needed long, keys array<long>"
         )
-        with staged(sets) as sets:
-            held = sets.selectExpr("doc_id", "needed", "explode(keys) AS key")
-            shared = held.groupBy("key").agg(F.count("*").alias("holders")).where("holders > 1")
-            counted = lookup(held, shared, "key", "holders").where("holders IS NOT NULL")
-            document = Window.partitionBy("doc_id")
-            ranked = counted.withColumns(
-                {
-                    "place": F.row_number().over(document.orderBy(F.desc("holders"), "key")),
-                    "typical": F.sum("holders").over(document) / F.col("needed"),
-                }
-            )
-            rare = stage(ranked.where("place >= needed").select("doc_id", "key", "typical"))
-        clusters = _sharing_keys(rare.drop("typical"))
-        typical = rare.drop("key").distinct()
-        return members.drop("cluster").join(clusters, "doc_id").join(typical, "doc_id")
+        held = sets.selectExpr("doc_id", "needed", "explode(keys) AS key")
+        document = Window.partitionBy("doc_id")
+        place = F.row_number().over(document.orderBy(F.desc("count"), "key"))
+        typical = F.sum("count").over(document) / F.col("needed")
+        with staged(held.groupBy("key").count().where("count > 1")) as shared:
+            ranked = join_table(held, shared, "key").withColumns({"place": place, "typical": typical})
+            with staged(ranked.where("place >= needed")) as rare:
+                clusters = _sharing_keys(rare.select("doc_id", "key"))
+                scores = rare.groupBy("doc_id").agg(F.max("typical").alias("typical"))
+                clusters = stage(join_table(scores, clusters, "doc_id"))
+        return join_table(members.drop("cluster"), clusters, "doc_id")
 
     def _family_roots(self, members: DataFrame) -> DataFrame:
         pivot = F.max_by("doc_id", F.struct("typical", "doc_id")).alias("pivot")
-        members = stage(lookup(members, stage(self._loads(members, pivot)), "cluster", "members"))
-        blocks = "if(doc_id = pivot, sequence(0, blocks - 1), array(pmod(xxhash64(doc_id), blocks)))"
+        families = stage(members.groupBy("cluster").agg(self._blocks(), pivot))
+        members = join_table(members, families, "cluster")
+        blocks = "if(doc_id = pivot, sequence(0, blocks - 1), array(pmod(hash(doc_id), blocks)))"
         links = stage(self._compared(members.selectExpr("*", f"explode({blocks}) AS block")))
-        divided = members.where("blocks > 1").join(links.distinct(), ["cluster", "doc_id"])
-        divided = divided.selectExpr("cluster", "doc_id", "load", "text", "pivot", "root")
-        if not divided.where("root != pivot").isEmpty():
-            links = links.unionByName(self._compared(self._tiles(stage(divided))))
-        groups = connected_groups(links.selectExpr("doc_id AS a", "root AS b").distinct())
-        return groups.selectExpr("node AS doc_id", "group_id AS root")
-
-    def _tiles(self, members: DataFrame) -> DataFrame:
-        """Let each block of members that are apart from the pivot meet every block."""
-        apart = F.sum(F.when(F.col("root") != F.col("pivot"), F.col("load")))
-        loads = self._loads(members, F.ceil(apart / self.block_shingles).alias("apart"))
-        members = lookup(members, stage(loads), "cluster", "members").where("apart > 0")
-        own = "if(root != pivot, pmod(hash(doc_id), apart), apart + pmod(hash(doc_id), blocks))"
-        others = "sequence(0, apart - 1 + if(root != pivot, blocks, 0))"
-        met = members.selectExpr("*", f"{own} AS own", f"explode({others}) AS other")
-        return met.withColumn("block", F.expr("greatest(own, other) * apart + least(own, other)"))
+
+        divided = join_table(members.where("blocks > 1"), links.where("doc_id != root"), "doc_id", "left")
+        divided = divided.withColumn("is_apart", F.coalesce("root", "doc_id") != F.col("pivot"))
+        apart = stage(divided.groupBy("cluster").agg(self._blocks("apart", "is_apart")))
+        if not (apart := apart.where("apart > 0")).isEmpty():
+            links = links.union(self._compared(_tiles(join_table(divided, apart, "cluster"))))
+        return connected_groups(links.toDF("a", "b")).select("node", "group_id")
+
+
+def _tiles(members: DataFrame) -> DataFrame:
+    """Let each block of members that are apart from the pivot meet every block of its family."""
+    own = "if(is_apart, pmod(hash(doc_id), apart), apart + pmod(hash(doc_id), blocks))"
+    others = "sequence(0, apart - 1 + if(is_apart, blocks, 0))"
+    met = members.selectExpr("*", f"{own} AS own", f"explode({others}) AS other")
+    return met.withColumn("block", F.expr("greatest(own, other) * apart + least(own, other)"))

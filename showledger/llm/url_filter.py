@@ -10,14 +10,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showledger.functions.text import fold_ascii
-from showledger.operators.joins import BROADCAST_BYTES, matching_rows
+from showledger.operators.joins import BROADCAST_BYTES, join_table, matching_rows
 from showledger.sources.scratch import stage, staged
 
 VERDICTS = ("allow", "block")
 
-_INDEX_ROW_BYTES = 96
-_SALTS = 16
-
 _ADDRESS = r"://([^/?#]*)([^?#]*)"
 # Every address has this token. It files the rules that have no literal one.
 _ANY = "*"
@@ -56,13 +53,7 @@ def filter_urls(
     asking = addresses.withColumn("token", F.explode(_tokens()))
 
     index = _index(rules, asking.select("token"))
-    size = F.sum(F.octet_length(F.concat("token", "rule", "pattern")) + _INDEX_ROW_BYTES)
-    if (index.agg(size).first()[0] or 0) <= broadcast_bytes:
-        fetched = asking.join(F.broadcast(index), "token", "left")
-    else:
-        salted = asking.withColumn("salt", F.pmod(F.hash("page_id", "path"), F.lit(_SALTS)))
-        copies = index.selectExpr("*", f"explode(sequence(0, {_SALTS - 1})) AS salt")
-        fetched = salted.join(copies, ["token", "salt"], "left")
+    fetched = join_table(asking, index, "token", "left", broadcast_bytes)
 
     # Neither part can hold a `#`, so one tells the pattern where the host ends.
     fits = F.regexp_like(F.concat("host", F.lit("#"), "path"), F.col("pattern"))

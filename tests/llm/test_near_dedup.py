@@ -48,7 +48,7 @@ def corpus():
     return [(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)] + odd_rows()
 
 
-@pytest.mark.parametrize("width, threshold, block", [(5, 0.8, 500_000), (3, 0.85, 10_000)])
+@pytest.mark.parametrize("width, threshold, block", [(5, 0.8, 2_000_000), (3, 0.85, 50_000)])
 def test_groups_match_brute_force(spark, width, threshold, block):
     found = near_duplicate_groups(documents(spark, corpus()), width, threshold, block)
     assert_same_rows(found, brute_force(corpus(), width, threshold))
