@@ -1,5 +1 @@
-"""Models of the catalog, trained on the cluster from cleaned titles.
-
-Every model trains on all of its rows. Only its size is fixed, through the number of terms and
-labels that it knows, so that it can be sent to every task.
-"""
+"""Models of the catalog, trained on the cluster from all rows, terms and labels of cleaned titles."""

@@ -1,85 +1,82 @@
 """Multinomial naive Bayes over rows that are described by an array of `terms`.
 
-Training is one grouped count of labels and terms. MLlib's learner needs two passes for the same
-model, and keeps a dense vector of all terms for every label in every task.
+The model is a table with a row for each label and term that occur together, so it holds any
+number of either. Training is one grouped count, and predicting is a join and a sum.
 """
 
 from collections.abc import Callable
-from typing import NamedTuple
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from showledger.operators.joins import join_table
 from showledger.operators.multivalue import explode_equal_share
-from showledger.operators.ranking import largest
-from showledger.sources.scratch import staged
-
-# The model knows this many of the commonest labels and terms, which keeps it under 26 MB.
-MOST_LABELS = 128
-MOST_TERMS = 50_000
+from showledger.sources.scratch import stage, staged
 
 # Every row gets this term, so that its count is the weight of the label itself.
 _EVERY_ROW = ""
 
-# A row's weight is counted in this many whole units, so that sums do not depend on their order.
+# Weights and logarithms are counted in whole units, so that sums do not depend on their order.
 _UNITS = 720_720
-
-
-class _Model(NamedTuple):
-    labels: pa.Array
-    terms: pa.Array
-    log_chances: np.ndarray  # a row per label; a column per term, and one of zeros for unseen terms
+_LOG_UNITS = 1 << 30
 
 
 def fit_classifier(train: DataFrame, smoothing: float = 0.5) -> Callable[[DataFrame], DataFrame]:
     """Learn from rows of `terms` and `labels`, and return a function that adds a `prediction`.
 
-    A row with k labels gives 1/k to each. Without training rows every prediction is null.
+    A row with k labels gives 1/k to each. Unseen terms are ignored, and ties go to the smallest
+    label. Without training rows every prediction is null.
     """
-    counts = _common_counts(train)
-    if not counts.num_rows:
-        return lambda df: df.withColumn("prediction", F.lit(None).cast("string"))
-    # As a plain tuple, the model reaches the executors without this package.
-    model = train.sparkSession.sparkContext.broadcast(tuple(_estimate(counts, smoothing)))
+    model = _estimate(train, smoothing)
 
-    @F.arrow_udf("string")
-    def likeliest(rows: pa.Array) -> pa.Array:
-        labels, terms, log_chances = model.value
-        columns = pc.index_in(rows.flatten(), terms).fill_null(len(terms)).to_numpy()
-        starts = rows.offsets.to_numpy()[:-1] - rows.offsets[0].as_py()
-        scores = [np.add.reduceat(label.take(columns), starts) for label in log_chances]
-        return labels.take(np.argmax(scores, axis=0))
+    def predict(df: DataFrame) -> DataFrame:
+        rows = stage(df.withColumn("_row", F.monotonically_increasing_id()))
+        # Scoring multiplies a row by its terms and labels, so small inputs are spread out too.
+        tasks = max(df.sparkSession.sparkContext.defaultParallelism, len(rows.inputFiles()))
+        asked = rows.select("_row", "terms").repartition(tasks, "_row")
+        asked = asked.select("_row", F.explode_outer(_distinct_terms()).alias("term"))
+        return rows.join(_likeliest(join_table(asked, model, "term")), "_row", "left").drop("_row")
 
-    return lambda df: df.withColumn("prediction", likeliest(_distinct_terms()))
+    return predict
 
 
 def _distinct_terms() -> Column:
     return F.array_union("terms", F.lit([_EVERY_ROW]))
 
 
-def _common_counts(train: DataFrame) -> pa.Table:
-    """The `units` of each known `name` and `term` that occur together."""
+def _log(value: Column) -> Column:
+    return F.round(F.ln(value) * _LOG_UNITS).cast("long")
+
+
+def _estimate(train: DataFrame, smoothing: float) -> DataFrame:
+    """The model: the `gain` in log-likelihood that a `term` brings to the label `name`.
+
+    A label's row for `_EVERY_ROW` holds its prior, and as `floor` the log-likelihood of a term that
+    it never had. Each term also has a row without a name, whose gain of 1 counts the known terms.
+    """
     rows = train.select("labels", _distinct_terms().alias("terms"))
     examples = explode_equal_share(rows, F.col("labels"), "name")
     pairs = examples.selectExpr("name", "explode_outer(terms) AS term", f"{_UNITS} div k AS units")
-    units = F.sum("units").alias("units")
-    with staged(pairs.groupBy("name", "term").agg(units)) as counts:
-        names = largest(counts.where(F.col("term") == _EVERY_ROW), "units", "name", MOST_LABELS)
-        terms = largest(counts.groupBy("term").agg(units), "units", "term", MOST_TERMS)
-        known = counts.join(F.broadcast(names), "name", "semi")
-        return known.join(F.broadcast(terms), "term", "semi").toArrow()
-
-
-def _estimate(counts: pa.Table, smoothing: float) -> _Model:
-    labels, terms = (counts[name].unique().sort() for name in ("name", "term"))
-    places = pc.index_in(counts["name"], labels), pc.index_in(counts["term"], terms)
-    weights = np.zeros((len(labels), len(terms)))
-    weights[places] = counts["units"].to_numpy() / _UNITS
-
-    # The term of every row sorts first.
-    priors, smoothed = weights[:, :1], weights[:, 1:] + smoothing
-    chances = [priors, smoothed / smoothed.sum(axis=1, keepdims=True), np.ones_like(priors)]
-    return _Model(labels, terms, np.log(np.hstack(chances)).astype(np.float32))
+    with staged(pairs.groupBy("name", "term").agg(F.sum("units").alias("units"))) as counts:
+        real, units = F.col("term") != _EVERY_ROW, F.col("units")
+        known = counts.where(real).select("term", F.lit(1).alias("gain")).distinct()
+        total = F.sum(F.when(real, units).otherwise(0)) / _UNITS + smoothing * max(known.count(), 1)
+        priors = counts.groupBy("name").agg(
+            F.lit(_EVERY_ROW).alias("term"),
+            _log(F.sum(F.when(~real, units))).alias("gain"),
+            _log(smoothing / total).alias("floor"),
+        )
+        gain = _log(1 + units / (_UNITS * smoothing)).alias("gain")
+        gains = counts.where(real).select("name", "term", gain)
+        entries = gains.unionByName(known, allowMissingColumns=True)
+        return stage(entries.unionByName(priors, allowMissingColumns=True))
+
+
+def _likeliest(entries: DataFrame) -> DataFrame:
+    sums = entries.groupBy("_row", "name").agg(
+        F.sum("gain").alias("gain"), F.max("floor").alias("floor")
+    )
+    known = F.max(F.when(F.isnull("name"), F.col("gain")).otherwise(0))
+    score = F.col("gain") + F.col("floor") * known.over(Window.partitionBy("_row"))
+    scored = sums.withColumn("score", score).where("name IS NOT NULL")
+    return scored.groupBy("_row").agg(F.expr("min(struct(-score, name)).name AS prediction"))

@@ -22,15 +22,15 @@ MAX_MINUTES = 999
 
 
 def predict_minutes(titles: DataFrame) -> DataFrame:
-    """Each film's stated `minutes`, and those predicted from genres, country and years."""
+    """Each film's stated `minutes`, and those predicted from genres, countries and years."""
     minutes = F.regexp_extract("duration", r"\A([0-9]{1,3}) min\z", 1).try_cast("int")
     traits = _traits(
         type=F.col("type"),
-        country=F.get(countries(), 0),
         listed=F.year(parse_date("date_added")),
         decade=F.floor(F.col("release_year") / 10),
     )
-    films = _examples(titles.where(F.col("type") == FILM), minutes, traits, genres())
+    origins = F.transform(countries(), lambda country: F.concat(F.lit("country="), country))
+    films = _examples(titles.where(F.col("type") == FILM), minutes, traits, genres(), origins)
     predict = fit_regression(_train(films))
     bounded = F.least(F.greatest("prediction", F.lit(0.0)), F.lit(MAX_MINUTES))
     return predict(films).select(
@@ -69,9 +69,8 @@ def predict_genres(titles: DataFrame) -> DataFrame:
 
 def _examples(rows: DataFrame, label: Column, *terms: Column) -> DataFrame:
     split = F.when(F.isnull("label"), "unlabelled").when(F.col("show_id").endswith("0"), "test")
-    return with_computed_once(rows, "label", label).withColumns(
-        {"split": split.otherwise("train"), "terms": F.concat(*terms)}
-    )
+    columns = split.otherwise("train").alias("split"), F.concat(*terms).alias("terms")
+    return with_computed_once(rows, "label", label).select("show_id", "type", "label", *columns)
 
 
 def _train(examples: DataFrame) -> DataFrame:

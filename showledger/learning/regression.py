@@ -2,34 +2,34 @@
 
 from collections.abc import Callable
 
-from pyspark.ml.feature import CountVectorizer
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from showledger.learning.vectors import fit_vectorizer
 from showledger.sources.scratch import staged
 
-# The model knows this many of the commonest terms, so that its normal equations stay small.
-MOST_TERMS = 1_024
 
-
-def fit_regression(
-    train: DataFrame, min_rows: int = 5, ridge: float = 0.1
-) -> Callable[[DataFrame], DataFrame]:
+def fit_regression(train: DataFrame, prior_rows: float = 5) -> Callable[[DataFrame], DataFrame]:
     """Learn a whole-number `label` from `terms`, and return a function that adds a `prediction`.
 
-    Unseen terms are ignored. Without training rows every prediction is null.
+    Every term counts, as if about `prior_rows` more rows had shown that it has no effect. Unseen
+    terms are ignored. Without training rows every prediction is null.
     """
     # Rows with the same terms act as one row with their mean label and their number as weight.
     merged = train.groupBy(F.sort_array("terms").alias("terms")).agg(
         F.avg("label").alias("label"), F.count("*").alias("weight")
     )
     with staged(merged) as rows:
-        total = rows.count()
+        moments = [F.sum(F.col("weight") * F.col("label") ** power) for power in range(3)]
+        total, first, second = rows.agg(*moments).first()
         if not total:
             return lambda df: df.withColumn("prediction", F.lit(None).cast("double"))
-        counter = CountVectorizer(vocabSize=MOST_TERMS, minDF=min(min_rows, total), binary=True)
-        vectorizer = counter.setInputCol("terms").setOutputCol("features").fit(rows)
-        learner = LinearRegression(regParam=ridge, weightCol="weight", solver="normal")
-        model = learner.fit(vectorizer.transform(rows))
-    return lambda df: model.transform(vectorizer.transform(df))
+        vectorize = fit_vectorizer(rows, "terms", "features")
+        # MLlib divides the loss by the total weight, and the penalty by the labels' deviation.
+        deviation = max(second / total - (first / total) ** 2, 1e-6) ** 0.5
+        learner = LinearRegression(
+            regParam=prior_rows * deviation / total, weightCol="weight", standardization=False
+        )
+        model = learner.fit(vectorize(rows))
+    return lambda df: model.transform(vectorize(df))

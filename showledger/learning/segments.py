@@ -1,11 +1,12 @@
 """A handful of segments for the catalog's thousands of genre combinations."""
 
 from pyspark.ml.clustering import KMeans
-from pyspark.ml.feature import CountVectorizer, Normalizer
+from pyspark.ml.feature import Normalizer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from showledger.functions.lists import has_members
+from showledger.learning.vectors import fit_vectorizer
 from showledger.operators.ranking import count_by
 from showledger.plans.catalog import genres, shows
 from showledger.sources.scratch import stage
@@ -22,7 +23,7 @@ def genre_segments(titles: DataFrame, k: int = 8, seed: int = 7) -> DataFrame:
     if sets.isEmpty():
         assigned = sets.withColumn("segment", F.lit(0))
     else:
-        marked = CountVectorizer(inputCol="genres", outputCol="marks").fit(sets).transform(sets)
+        marked = fit_vectorizer(sets, "genres", "marks")(sets)
         points = Normalizer(p=1, inputCol="marks", outputCol="features").transform(marked)
         # The block solver fails where there are fewer distinct points than segments.
         clustering = KMeans(k=k, seed=seed, maxIter=200, tol=1e-9, solver="row")

@@ -1,74 +1,100 @@
 """Themes of the descriptions: a measure of variety that does not rest on the genre labels."""
 
+import math
+
 import numpy as np
 from pyspark.ml.clustering import BisectingKMeans
-from pyspark.ml.feature import IDF, CountVectorizer
+from pyspark.ml.feature import IDF, ElementwiseProduct, Normalizer
+from pyspark.ml.stat import Summarizer
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from showledger.functions.text import words
-from showledger.operators.ranking import count_by
+from showledger.learning.vectors import fit_vectorizer
+from showledger.operators.ranking import count_by, top_per_group
 from showledger.plans.catalog import dated_shows
-from showledger.sources.scratch import stage
+from showledger.sources.scratch import stage, staged
 
-MOST_WORDS = 50_000
 CAPTION_WORDS = 8
 
-_SCHEMA = (
-    "year_added int, theme int, top_words string, titles bigint, share double, "
-    "effective_themes double"
-)
+_WORD_SLOTS = 1 << 18
+_ROWS_PER_TASK = 500_000
+_LEAST_TASKS = 4
+# Added to every word's IDF, so that a description of nothing but ubiquitous words has a direction.
+_LEAST_WEIGHT = 1e-3
+# At least this many more groups than themes are formed, and then merged.
+_SPARE_GROUPS = 6
 
 
-def yearly_themes(
-    titles: DataFrame, k: int = 10, max_word_share: float = 0.1, seed: int = 7
-) -> DataFrame:
+def yearly_themes(titles: DataFrame, k: int = 10, seed: int = 7) -> DataFrame:
     """Per year and `theme`: its `top_words`, its `titles` and their `share` of the year.
 
-    Descriptions are clustered by the cosine of their TF-IDF vectors. Words that occur only once
-    or in more than `max_word_share` of them tell no theme, in any language, and a description of
-    such words alone has none. `effective_themes` is the exponential of the entropy of the year's
-    shares: it falls when the year's additions crowd into fewer themes. Every call learns its themes
-    afresh, so compare years within one result and not across results.
+    Descriptions are clustered by the cosine of their TF-IDF vectors, in which every word counts.
+    Shows without any word have the theme null, so a year's titles add up to its dated shows.
+    `effective_themes` is the exponential of the entropy of the year's shares: it falls when the
+    year's additions crowd into fewer themes. The layout of the input changes nothing, but other
+    rows give other themes, so compare years within one result and not across results.
     """
-    described = dated_shows(titles).select("year_added", words("description").alias("words"))
-    vectors, vocabulary = _tf_idf(described, max_word_share)
-    if vectors.isEmpty():
-        return titles.sparkSession.createDataFrame([], _SCHEMA)
-
-    # Plain k-means starts from single descriptions, which share too few words to be a good start.
-    clustering = BisectingKMeans(k=k, seed=seed, distanceMeasure="cosine", maxIter=10)
-    model = clustering.setPredictionCol("theme").fit(vectors)
-    captions = _captions(np.array(model.clusterCenters()), vocabulary)
+    distinct_words = F.array_distinct(words("description")).alias("words")
+    described = stage(dated_shows(titles).select("year_added", distinct_words))
+    worded = described.where("size(words) > 0")
+    themed = described.where("size(words) = 0").withColumn("theme", F.lit(None).cast("int"))
+    if count := worded.count():
+        themed = themed.unionByName(_with_themes(worded, count, k, seed))
 
     year, share = Window.partitionBy("year_added"), F.col("share")
-    shares = count_by(model.transform(vectors), ["year_added", "theme"], "titles").select(
+    counts = count_by(themed, ["year_added", "theme"], "titles")
+    shares = counts.join(_captions(themed, count), "theme", "left").select(
         "year_added",
         "theme",
-        F.get(F.lit(captions), "theme").alias("top_words"),
+        "top_words",
         "titles",
         (F.col("titles") / F.sum("titles").over(year)).alias("share"),
     )
     return shares.withColumn("effective_themes", F.exp(-F.sum(share * F.ln(share)).over(year)))
 
 
-def _tf_idf(rows: DataFrame, max_word_share: float) -> tuple[DataFrame, list[str]]:
-    """The rows whose `words` have any weight, with their `features`; and the word of each place."""
-    most_rows = max(2, int(max_word_share * rows.count()))
-    counter = CountVectorizer(vocabSize=MOST_WORDS, minDF=2, maxDF=most_rows, binary=True)
-    vectorizer = counter.setInputCol("words").setOutputCol("marks").fit(rows)
-    vocabulary = vectorizer.vocabulary
-    if not vocabulary:
-        return rows.limit(0), vocabulary
-    marked = stage(vectorizer.transform(rows).drop("words"))
-    weighted = IDF(inputCol="marks", outputCol="features").fit(marked).transform(marked)
-    return weighted.where(F.array_max(F.unwrap_udt("features")["values"]) > 0), vocabulary
-
-
-def _captions(centres: np.ndarray, vocabulary: list[str]) -> list[str]:
-    """For each theme, the words that weigh much in it and little in the others."""
-    telling = centres**2 / np.maximum(centres.sum(axis=0), np.finfo(float).tiny)
-    return [
-        " ".join(vocabulary[word] for word in (-row).argsort()[:CAPTION_WORDS] if row[word] > 0)
-        for row in telling
-    ]
+def _with_themes(rows: DataFrame, count: int, k: int, seed: int) -> DataFrame:
+    """Split the rows into more groups than themes, and merge the most alike.
+
+    Plain k-means starts from single descriptions, which share too few words to be a good start.
+    Splitting alone would cut a dominant theme in pieces before it parts two small ones.
+    """
+    marked = fit_vectorizer(rows, "words", "marks", _WORD_SLOTS)(rows)
+    # The number of tasks steers the random splits, so it follows from the rows and not their layout.
+    tasks = max(math.ceil(count / _ROWS_PER_TASK), _LEAST_TASKS)
+    weights = IDF(inputCol="marks").fit(marked).idf.toArray() + _LEAST_WEIGHT
+    weigh = ElementwiseProduct(scalingVec=weights, inputCol="marks", outputCol="weighted")
+    vectors = Normalizer(inputCol="weighted", outputCol="features").transform(weigh.transform(marked))
+    with staged(vectors.drop("marks", "weighted").repartition(tasks)) as vectors:
+        splitting = BisectingKMeans(
+            k=max(k + _SPARE_GROUPS, 16), seed=seed, distanceMeasure="cosine", maxIter=10
+        )
+        grouped = splitting.fit(vectors).transform(vectors)
+        means = grouped.groupBy("prediction").agg(F.count("*"), Summarizer.mean(F.col("features")))
+        groups, sizes, centres = zip(*means.orderBy("prediction").collect())
+        themes = _merged(np.array(sizes), np.array([centre.toArray() for centre in centres]), k)
+        theme = F.map_from_arrays(F.lit(list(groups)), F.lit(themes))[F.col("prediction")]
+        return stage(grouped.select(*rows.columns, theme.alias("theme")))
+
+
+def _merged(sizes: np.ndarray, means: np.ndarray, k: int) -> list[int]:
+    """Each group's theme, the largest first, by joining groups of the highest mean cosine."""
+    cosines, themes = means @ means.T, np.diag(sizes)
+    while len(themes) > k:
+        shares = themes / themes.sum(axis=1, keepdims=True)
+        firsts, seconds = np.triu_indices(len(themes), 1)
+        best = (shares @ cosines @ shares.T)[firsts, seconds].round(12).argmax()
+        themes[firsts[best]] += themes[seconds[best]]
+        themes = np.delete(themes, seconds[best], axis=0)
+    return themes[np.argsort(-themes.sum(axis=1), kind="stable")].argmax(axis=0).tolist()
+
+
+def _captions(themed: DataFrame, count: int) -> DataFrame:
+    """For each theme, the words that weigh much in it and occur little in the others."""
+    uses = count_by(themed.select("theme", F.explode("words").alias("word")), ["theme", "word"], "n")
+    everywhere = F.sum("n").over(Window.partitionBy("word"))
+    telling = F.col("n") ** 2 / everywhere * F.ln((count + 1) / everywhere)
+    best = top_per_group(uses.withColumn("telling", telling), ["theme"], "telling", "word", CAPTION_WORDS)
+    in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))
+    return best.groupBy("theme").agg(F.array_join(in_order["word"], " ").alias("top_words"))

@@ -12,7 +12,7 @@ import pytest
 from showledger.jobs import predictions
 from showledger.learning import bayes, fills, themes
 from showledger.queries import learned
-from showledger.queries.folder import table
+from showledger.queries.folder import dated_titles, table
 from showledger.schema import RATING_BUCKET_SCHEMA
 from tests.support import (
     assert_same_rows,
@@ -142,8 +142,7 @@ def test_jobs_that_share_an_output_keep_their_own_predictions(spark, tmp_path):
     assert genres["predictions"].first().predicted_genre == "Drama"
 
 
-def test_the_classifier_follows_the_textbook_formula(spark, configure):
-    configure({"spark.sql.execution.arrow.maxRecordsPerBatch": "7"})
+def test_the_classifier_follows_the_textbook_formula(spark):
     chance = random.Random(1)
     train = [
         (chance.choices("abcdefgh", k=n % 5), chance.sample("XYZ", 1 + n % 2)) for n in range(80)
@@ -165,13 +164,25 @@ def test_the_classifier_follows_the_textbook_formula(spark, configure):
         assert predicted == max("XYZ", key=lambda label: likelihood(label, terms))
 
 
-def test_a_model_at_its_size_limit_still_predicts_every_row(spark, monkeypatch):
-    monkeypatch.setattr(bayes, "MOST_LABELS", 2)
-    monkeypatch.setattr(bayes, "MOST_TERMS", 3)
-    rows = [(["a"], ["X"])] * 4 + [(["b"], ["Y"])] * 3 + [(["c"], ["Z"])]
-    train = frame(spark, rows, "terms array<string>, labels array<string>")
-    predicted = bayes.fit_classifier(train)(train)
-    assert "".join(row.prediction for row in predicted.collect()) == "XXXXYYYX"
+def test_hundreds_of_genres_and_a_hundred_thousand_words_all_count(spark):
+    def film(show_id, genre, words):
+        text = " ".join(f"g{genre}w{word}" for word in words)
+        return title(show_id, title=None, listed_in=f"G{genre}", description=text)
+
+    rows = [film(f"s{genre}1", genre, range(500)) for genre in range(200)]
+    rows += [film(f"s{genre}0", genre, [genre]) for genre in range(200)]
+    predicted = fills.predict_genres(titles_frame(spark, rows)).collect()
+    assert len(predicted) == 400 and all(row.predicted_genre == row.genre_set for row in predicted)
+
+
+def test_lengths_are_learnt_from_every_one_of_many_second_countries(spark):
+    rows = [
+        title(f"s{n}{copy}", country=f"Aland, C{n}", duration=f"{60 + 60 * (n % 2)} min")
+        for n in range(1100)
+        for copy in range(30)
+    ]
+    tested = fills.predict_minutes(titles_frame(spark, rows)).where("split = 'test'").collect()
+    assert max(abs(row.predicted_minutes - row.minutes) for row in tested) < 6
 
 
 def test_segments_are_a_settled_clustering(spark, folders, folder):
@@ -195,33 +206,42 @@ def test_segments_are_a_settled_clustering(spark, folders, folder):
     distances = np.array([distances_to_mean(segment == s) for s in range(segment.max() + 1)])
     own = distances[segment, np.arange(len(result))]
     assert np.average(own <= distances.min(axis=0) + 1e-12, weights=weights) >= 0.98
-    if folder == folders["realistic"]:
+    if folder == folders.get("realistic"):
         assert own @ weights <= 0.8 * (distances_to_mean(segment >= 0) @ weights)
 
 
-def test_theme_shares_add_up_in_every_year(spark, folders, folder):
+def test_theme_shares_add_up_in_every_year(spark, folder):
     years = defaultdict(list)
     for row in learned.description_themes_by_year(spark, str(folder)).collect():
         years[row.year_added].append(row)
 
-    assert years or folder != folders["realistic"]
+    dated = dated_titles(spark, str(folder)).groupBy("year_added").count()
+    assert {year: sum(row.titles for row in rows) for year, rows in years.items()} == dict(
+        dated.collect()
+    )
     for rows in years.values():
         entropy = -sum(row.share * math.log(row.share) for row in rows)
         assert sum(row.share for row in rows) == pytest.approx(1)
         assert rows[0].effective_themes == pytest.approx(math.exp(entropy))
 
 
-@pytest.mark.parametrize(("others", "expected"), [([], []), (["Else"], [("tide", 2)])])
-def test_a_word_tells_a_theme_only_if_some_description_lacks_it(spark, others, expected):
-    rows = [title(description=text) for text in ["Tide", "tide", *others]]
+def test_ubiquitous_words_make_a_theme_and_wordless_shows_have_none(spark):
+    rows = [title(description=text) for text in ["Tide", "tide", "?!", None, None]]
     result = themes.yearly_themes(titles_frame(spark, rows))
-    assert rows_of(result.select("top_words", "titles")) == expected
+    assert rows_of(result.select("theme", "top_words", "titles")) == [(None, None, 3), (0, "tide", 2)]
+
+
+def test_themes_do_not_depend_on_the_layout(spark, folders):
+    rows = stored_rows(folders["realistic"], "titles")
+    one, other = titles_frame(spark, rows).coalesce(1), titles_frame(spark, rows[::-1]).repartition(3)
+    assert_same_rows(themes.yearly_themes(one), rows_of(themes.yearly_themes(other)))
 
 
-def test_themes_recover_planted_topics_and_their_narrowing(spark):
+@pytest.mark.parametrize("late_titles", [100, 1500])
+def test_themes_recover_planted_topics_and_their_narrowing(spark, late_titles):
     chance = random.Random(5)
     topics = {name: [f"{name}{n}" for n in range(30)] for name in ("sea", "war", "space")}
-    plan = [(2020, name) for name in topics for _ in range(150)] + [(2021, "sea")] * 100
+    plan = [(2020, name) for name in topics for _ in range(150)] + [(2021, "sea")] * late_titles
     rows = [
         title(
             f"s{n}",
