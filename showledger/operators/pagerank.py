@@ -2,81 +2,86 @@
 
 In such a graph the only nodes without a way out are those without any link, and their score is
 spread evenly, just like the random jump. So the scores are the solution of
-`x = 1 + damping * inflow(x)`, scaled to add up to 1.
+`x - damping * inflow(x) = 1`, scaled to add up to 1. That system is symmetric once each node is
+weighed by the inverse of its strength, so conjugate gradients solve it, in about a third of the
+steps that power iteration takes. The variant of Chronopoulos and Gear needs one job per step.
 """
 
-import numpy as np
-import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
-from showledger.operators.joins import lookup
-from showledger.sources.scratch import scratch_folder, stage
+from showledger.operators.joins import HOT_KEY_ROWS, lookup
+from showledger.sources.scratch import scratch_folder, stage, staged
 
-SMALL_GRAPH_LINKS = 1_000_000
+_NODE = ("partners", "strength", "lanes")
+_VECTORS = ("score", "residual", "direction", "direction_image")
 
 
 def pagerank(
     links: DataFrame,
     damping: float = 0.85,
-    tolerance: float = 1e-12,
-    small_graph_links: int = SMALL_GRAPH_LINKS,
+    tolerance: float = 1e-11,
+    arcs_per_lane: int = HOT_KEY_ROWS,
 ) -> DataFrame:
     """Each `node` with its number of `partners` and its `score`.
 
     `links` has each pair (`a`, `b`) once, with its weight `n`. A link from a node to itself only
-    declares the node. Iteration ends when the scores move by less than `tolerance` in all.
-
-    Each step is a join and a sum on the cluster. A graph that is counted to have no more than
-    `small_graph_links` links is iterated in memory, where a step takes less than starting a job.
+    declares the node. Iteration ends when one more plain step would move the scores by less than
+    `tolerance` in all. Each step is one join and one sum, in which a hub's arcs take several lanes.
     """
-    links = stage(links)
-    arcs = links.selectExpr("stack(2, a, b, b, a) AS (node, partner)", "if(a = b, 0, n) AS n")
-    if 0 < links.count() <= small_graph_links:
-        return _iterate_in_memory(arcs, damping, tolerance)
-    return _iterate_on_cluster(arcs, damping, tolerance)
-
+    both_ways = "stack(2, a, b, b, a) AS (node, partner)", "if(a = b, 0, n) AS n"
+    with staged(links.selectExpr(*both_ways)) as arcs:
+        nodes = arcs.groupBy("node").agg(
+            F.expr("count_if(n > 0) AS partners"),
+            F.expr("greatest(sum(n), 1) AS strength"),
+            F.expr(f"count(*) div {arcs_per_lane:d} + 1 AS lanes"),
+        )
+        shares = lookup(arcs.where("n > 0"), nodes, "node", "partners").selectExpr(
+            "node", "pmod(xxhash64(partner), lanes) AS lane", "partner", "n / strength AS share"
+        )
+        with staged(shares) as shares:
+            return _solve(nodes, shares, damping, tolerance)
 
-def _iterate_on_cluster(arcs: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    spark = arcs.sparkSession
-    nodes = arcs.groupBy("node").agg(
-        F.count_if(F.col("n") > 0).alias("partners"), F.sum("n").alias("strength")
-    )
-    # With this start the scores have their final sum already, and every step keeps it.
-    start = F.when(F.col("partners") > 0, 1 / (1 - damping)).otherwise(1.0)
-    folder = scratch_folder(spark, "scores")
-    scores = stage(nodes.withColumn("score", start), folder)
-    total = moved = scores.agg(F.sum("score")).first()[0] or 0.0
 
-    while moved > tolerance * total:
-        sent = lookup(arcs.where("n > 0"), scores, "node", "partners")
-        inflows = sent.groupBy(F.col("partner").alias("node")).agg(
-            F.expr("sum(score * n / strength) AS inflow")
-        )
-        score = 1 + damping * F.coalesce("inflow", F.lit(0.0))
-        stepped = scores.join(inflows, "node", "left").select(
-            *nodes.columns, score.alias("score"), F.abs(score - F.col("score")).alias("move")
+def _solve(nodes: DataFrame, shares: DataFrame, damping: float, tolerance: float) -> DataFrame:
+    state = nodes.withColumns({name: F.lit(float(name == "residual")) for name in _VECTORS})
+    spent, norm, step = None, float("inf"), 1.0
+    while True:
+        folder, sums = scratch_folder(nodes.sparkSession, "scores"), Observation()
+        observed = _with_image(state, shares, damping).observe(
+            sums,
+            F.expr("coalesce(sum(score), 0) AS total"),
+            F.expr("coalesce(sum(abs(residual)), 0) AS error"),
+            F.expr("coalesce(sum(residual * residual / strength), 0) AS norm"),
+            F.expr("coalesce(sum(residual * image / strength), 0) AS energy"),
         )
-        spent, folder = folder, scratch_folder(spark, "scores")
-        scores = stage(stepped, folder)
-        spent.remove()
-        moved = scores.agg(F.sum("move")).first()[0]
-    return scores.select("node", "partners", F.try_divide("score", F.lit(total)).alias("score"))
+        state, found = stage(observed, folder), sums.get
+        if spent:
+            spent.remove()
+        if found["error"] <= tolerance * found["total"]:
+            score = F.try_divide("score", F.lit(found["total"]))
+            return state.select("node", "partners", score.alias("score"))
 
+        kept = found["norm"] / norm
+        spent, norm = folder, found["norm"]
+        step = norm / (found["energy"] - kept * norm / step)
+        direction = f"residual + {kept!r}D * direction"
+        direction_image = f"image + {kept!r}D * direction_image"
+        state = state.selectExpr(
+            "node",
+            *_NODE,
+            f"score + {step!r}D * ({direction}) AS score",
+            f"residual - {step!r}D * ({direction_image}) AS residual",
+            f"{direction} AS direction",
+            f"{direction_image} AS direction_image",
+        )
 
-def _iterate_in_memory(arcs: DataFrame, damping: float, tolerance: float) -> DataFrame:
-    table = arcs.toArrow()
-    nodes = table["node"].unique()
-    source, target = (pc.index_in(table[end], nodes).to_numpy() for end in ("node", "partner"))
-    weight = table["n"].to_numpy()
-    strength = np.bincount(source, weight)
-    part = weight / np.where(strength > 0, strength, 1)[source]
 
-    scores, moved = np.where(strength > 0, 1 / (1 - damping), 1.0), np.inf
-    while moved > tolerance * scores.sum():
-        stepped = 1 + damping * np.bincount(target, scores[source] * part)
-        scores, moved = stepped, np.abs(stepped - scores).sum()
-    partners = np.bincount(source[weight > 0], minlength=len(nodes))
-    result = {"node": nodes, "partners": partners, "score": scores / scores.sum()}
-    return arcs.sparkSession.createDataFrame(pa.table(result))
+def _with_image(state: DataFrame, shares: DataFrame, damping: float) -> DataFrame:
+    """Add the `image` of the residual: itself less its damped inflow."""
+    senders = state.selectExpr("node", "residual", "explode(sequence(0, lanes - 1)) AS lane")
+    sent = shares.join(senders, ["node", "lane"])
+    inflows = sent.selectExpr("partner AS node", "residual * share AS inflow")
+    own = [F.expr(f"max({name}) AS {name}") for name in (*_NODE, *_VECTORS)]
+    image = F.expr(f"max(residual) - {damping!r}D * coalesce(sum(inflow), 0) AS image")
+    return state.unionByName(inflows, allowMissingColumns=True).groupBy("node").agg(*own, image)

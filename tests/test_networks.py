@@ -103,7 +103,7 @@ def test_pagerank_on_the_cluster(spark):
     weights = {pair: n for a, b, n in links if a != b for pair in ((a, b), (b, a))}
 
     graph = frame(spark, links, "a string, b string, n bigint")
-    ranks = sorted(pagerank(graph, tolerance=1e-7, small_graph_links=0).collect())
+    ranks = sorted(pagerank(graph, tolerance=1e-7, arcs_per_lane=2).collect())
 
     expected = solved_pagerank(weights, [*"abcdef", "island"])
     assert [row[:2] for row in ranks] == [row[:2] for row in expected]
