@@ -31,17 +31,24 @@ def spark(tmp_path_factory):
     session.stop()
 
 
+class Folders(dict):
+    def __missing__(self, name):
+        pytest.skip(f"The {name} tables need TEST_DATA_DIR.")
+
+
 @pytest.fixture(scope="session")
 def folders(tmp_path_factory) -> dict[str, Path]:
     """Data folders by name: one of realistic tables and three that the tests build."""
     home = tmp_path_factory.mktemp("data")
     bare = title(duration=None, country=None, director=None, cast_members=None, description=None)
-    return {
-        "realistic": Path(os.environ["TEST_DATA_DIR"]) / "sf0.01",
-        "awkward": awkward.write(home / "awkward"),
-        "single": write_folder(home / "single", titles=[bare]),
-        "empty": write_folder(home / "empty"),
-    }
+    found = Folders(
+        awkward=awkward.write(home / "awkward"),
+        single=write_folder(home / "single", titles=[bare]),
+        empty=write_folder(home / "empty"),
+    )
+    if "TEST_DATA_DIR" in os.environ:
+        found["realistic"] = Path(os.environ["TEST_DATA_DIR"]) / "sf0.01"
+    return found
 
 
 @pytest.fixture(params=["realistic", "awkward", "single", "empty"])

@@ -26,7 +26,8 @@ def compare(spark, folder, name) -> None:
 def comparisons(request, spark, folders):
     """The selected comparisons, running several at a time because each leaves most cores idle."""
     tests = [test for test in request.session.items if "comparisons" in test.fixturenames]
-    cases = [(folders[t.callspec.params["folder"]], t.callspec.params["name"]) for t in tests]
+    asked = [test.callspec.params for test in tests]
+    cases = [(folders[case["folder"]], case["name"]) for case in asked if case["folder"] in folders]
     pool = ThreadPoolExecutor(4)
     yield {case: pool.submit(compare, spark, *case) for case in cases}
     pool.shutdown(cancel_futures=True)
