@@ -37,7 +37,7 @@ def column_cardinalities(df: DataFrame) -> DataFrame:
         nulls = F.expr(f"count_if(isnull({quoted(name)})) AS nulls")
         return F.struct(nulls, distinct_sketch(name).alias("sketch")).alias(name)
 
-    lanes = _with_lane(df).groupBy("_lane").agg(*map(summary, df.columns))
+    lanes = with_lane(df).groupBy("_lane").agg(*map(summary, df.columns))
     parts = lanes.unpivot("_lane", None, "column_name", "part")
     return (
         with_placeholders(parts, "column_name", df.columns)
@@ -62,7 +62,7 @@ def frequent_values(df: DataFrame, column: str, share: float, error: float) -> D
     tracked = math.ceil(8 / error)
     cut = Decimal(str(share)) - Decimal(str(error)) / 2
     lanes = (
-        _with_lane(df.select(column).dropna())
+        with_lane(df.select(column).dropna())
         .groupBy("_lane")
         .agg(
             F.expr(f"approx_top_k({quoted(column)}, {tracked}, {tracked}) AS leaders"),
@@ -84,5 +84,6 @@ def frequent_values(df: DataFrame, column: str, share: float, error: float) -> D
     )
 
 
-def _with_lane(df: DataFrame) -> DataFrame:
+def with_lane(df: DataFrame) -> DataFrame:
+    """Add `_lane`, by which to group sketches first, so that no task merges one from every task."""
     return df.withColumn("_lane", F.spark_partition_id() % _MERGE_LANES)

@@ -7,7 +7,12 @@ from showledger.functions.lists import members
 from showledger.operators.components import connected_groups
 from showledger.operators.dedup import split_by_repeats
 from showledger.operators.ranking import count_by, top_per_group
-from showledger.operators.sketches import distinct_sketch, frequent_values, merged_estimate
+from showledger.operators.sketches import (
+    distinct_sketch,
+    frequent_values,
+    merged_estimate,
+    with_lane,
+)
 from showledger.plans.catalog import countries, shows
 
 
@@ -41,11 +46,13 @@ def cast_sketches(titles: DataFrame) -> DataFrame:
         .select("*", F.posexplode_outer("countries").alias("place", "country"))
     )
     once = F.col("billing") == 0
-    return credits.groupBy("country", "type").agg(
+    lanes = with_lane(credits).groupBy("country", "type", "_lane").agg(
         F.count_if(once).alias("titles"),
         F.count_if(once & (F.col("place") == 0)).alias("lead_titles"),
         distinct_sketch("person").alias("people"),
     )
+    counts = [F.sum(name).alias(name) for name in ("titles", "lead_titles")]
+    return lanes.groupBy("country", "type").agg(*counts, F.hll_union_agg("people").alias("people"))
 
 
 def cast_reach(sketches: DataFrame) -> DataFrame:
