@@ -7,18 +7,29 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from showledger.jobs import analysis, etl, exports, intake, maintenance, predictions, warehouse
+from showledger.jobs import (
+    analysis,
+    etl,
+    exports,
+    incremental,
+    intake,
+    landing,
+    maintenance,
+    predictions,
+    warehouse,
+)
 from showledger.operators.cleaning import clean_text
 from showledger.plans.sql_reports import register_catalog
 from showledger.queries.registry import QUERIES
-from showledger.schema import RATING_BUCKET_SCHEMA, UPDATE_SCHEMA
+from showledger.schema import RATING_BUCKET_SCHEMA, TITLE_FILE_SCHEMA, UPDATE_SCHEMA
 from showledger.session import get_session
-from showledger.sources.exports import FORMS, expose_export, read_export, read_files
+from showledger.sources.exports import FORMS, expose_export, read_export, read_files, read_landing
 from showledger.sources.folders import child
 from showledger.sources.reports import ROWS_PER_FILE, show_reports, write_csv
 from showledger.sources.scratch import release_scratch
 from showledger.sources.tables import read_table, stream_table
 from showledger.streaming import catalog, feed, ingest
+from showledger.streaming.running import counting_session
 
 JOBS = {
     "statistics": analysis.dataset_statistics,
@@ -27,6 +38,8 @@ JOBS = {
     "countries": analysis.country_contribution,
     "balance": analysis.catalog_balance,
     "etl": etl.run,
+    "land": landing.land_files,
+    "load-new": incremental.load_new_files,
     "ingest": intake.store_raw,
     "quarantine": intake.quarantine_records,
     "repair": intake.repair_titles,
@@ -39,6 +52,7 @@ JOBS = {
     "upsert": maintenance.upsert_catalog,
     "history": maintenance.store_history,
     "sync-index": maintenance.sync_search_index,
+    "rebuild-index": maintenance.rebuild_search_index,
     "store-weights": maintenance.store_yearly_weights,
     "refresh-weights": maintenance.refresh_yearly_weights,
     "predict-lengths": predictions.film_lengths,
@@ -59,6 +73,8 @@ STREAMS = {
 _OPTIONS = {
     "records": ("--input", "the catalog export"),
     "files": ("--input", "the CSV files of the catalog export"),
+    "landing": ("--input", "the folder in which CSV files land"),
+    "deliveries": ("--deliveries", "the Parquet table that holds one whole CSV file per row"),
     "updates": ("--updates", "the Parquet table of changes"),
     "buckets": ("--buckets", "the Parquet table that maps ratings to audiences"),
     "output": ("--output", "the folder under which the job keeps what it writes"),
@@ -139,10 +155,13 @@ def _job_arguments(spark: SparkSession, arguments: argparse.Namespace, streaming
     readers = {
         "records": lambda path: read_export(spark, path, arguments.form, streaming),
         "files": lambda path: read_files(spark, path, arguments.form, streaming),
+        "landing": lambda path: read_landing(spark, path, arguments.form),
+        "deliveries": lambda path: read_table(spark, path, TITLE_FILE_SCHEMA),
         "updates": lambda path: read_feed(spark, path, UPDATE_SCHEMA),
         "buckets": lambda path: read_table(spark, path, RATING_BUCKET_SCHEMA),
     }
-    given = {name: getattr(arguments, name) for name in inspect.signature(arguments.job).parameters}
+    options = vars(arguments) | {"source": getattr(arguments, "records", None)}
+    given = {name: options[name] for name in inspect.signature(arguments.job).parameters}
     return {name: readers[name](text) if name in readers else text for name, text in given.items()}
 
 
@@ -156,6 +175,8 @@ def _run_job(spark: SparkSession, arguments: argparse.Namespace) -> None:
 
 
 def _run_stream(spark: SparkSession, arguments: argparse.Namespace) -> None:
+    if inspect.getmodule(arguments.job) is catalog:
+        spark = counting_session(spark)
     arguments.job(**_job_arguments(spark, arguments, streaming=True)).awaitTermination()
 
 

@@ -24,14 +24,16 @@ from showledger.sources.reports import in_one_file, show_reports, write_reports
 from showledger.sources.scratch import staged
 
 
-def dataset_statistics(records: DataFrame, output: str) -> dict[str, DataFrame]:
+def dataset_statistics(
+    records: DataFrame, output: str, source: str = "titles"
+) -> dict[str, DataFrame]:
     """Profile an export: overview, columns, three numeric summaries, medians and top labels."""
     with (
         staged(statistics.census(clean_text(records))) as counts,
         staged(statistics.numeric_summary(counts)) as numbers,
     ):
         reports = {
-            "overview": statistics.census_overview(counts),
+            "overview": statistics.census_overview(counts, source),
             "column_summary": _in_column_order(statistics.census_columns(counts)),
             "medians": in_one_file(statistics.captioned_medians(numbers), "feature"),
             "top_ratings": _by_count(statistics.top_ratings(counts), "rating"),

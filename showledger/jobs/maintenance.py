@@ -3,19 +3,24 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from showledger.jobs import exports
 from showledger.operators.cleaning import clean_text
+from showledger.operators.joins import flag_keys
 from showledger.operators.multivalue import sum_shares
 from showledger.operators.ranking import count_by
 from showledger.plans import changes, genres
 from showledger.plans.catalog import dated_shows
-from showledger.sources.documents import write_json_lines
+from showledger.schema import TITLE_SCHEMA, UPDATE_SCHEMA
+from showledger.sources.documents import load_documents, write_json_lines
 from showledger.sources.folders import child
 from showledger.sources.scratch import staged
 from showledger.sources.snapshots import SnapshotTable
 from showledger.sources.tables import read_table, replace_partitions, write_table
+from showledger.sources.versions import VersionLog
 
 _COUNTS = "exported_genre_counts"
 _COUNT_SCHEMA = "year_added int, genre string, k int, n bigint"
+_WEIGHED = ("show_id", "type", "date_added", "listed_in")
 _WEIGHTS = "yearly_genre_weights"
 _WEIGHT_SCHEMA = "year_added int, genre string, weight double"
 
@@ -24,19 +29,19 @@ def upsert_catalog(records: DataFrame, updates: DataFrame, output: str) -> DataF
     """Merge updates into the stored `catalog`, and return the titles that it then holds.
 
     The records only seed a catalog that is not stored yet. Updates may come in any number of
-    calls and in any order. A stop leaves the old or the new catalog readable.
+    calls and in any order. A call writes only the versions that win, beside the stored files, and
+    a stop leaves the old or the new catalog readable.
     """
-    table = SnapshotTable(records.sparkSession, child(output, "catalog"))
-    if table.version():
-        versions = table.read()
-    else:
-        versions = table.publish(changes.initial_versions(clean_text(records)))
-    return changes.listed_titles(table.publish(changes.merge(versions, clean_text(updates))))
+    log = _catalog_log(records.sparkSession, output)
+    if not log.steps():
+        log.record(changes.initial_versions(clean_text(records)), step=0)
+    log.record(changes.as_versions(clean_text(updates)), log.steps())
+    return read_catalog(records.sparkSession, output)
 
 
 def read_catalog(spark: SparkSession, output: str) -> DataFrame:
     """The titles of the catalog that `upsert_catalog` keeps."""
-    return changes.listed_titles(SnapshotTable(spark, child(output, "catalog")).read())
+    return changes.listed_titles(_catalog_log(spark, output).current())
 
 
 def store_history(records: DataFrame, updates: DataFrame, output: str) -> DataFrame:
@@ -51,11 +56,28 @@ def sync_search_index(records: DataFrame, updates: DataFrame, output: str) -> Da
     return write_json_lines(actions, child(output, "index_actions"))
 
 
+def rebuild_search_index(records: DataFrame, updates: DataFrame, output: str) -> DataFrame:
+    """Write the exported documents and the changes, and store what they amount to as `index`.
+
+    A document's `origin` is `change` if the updates altered or added it, and else `export`.
+    """
+    exports.search_documents(records, output)
+    actions = sync_search_index(records, updates, output)
+    folders = [child(output, name) for name in ("documents", "index_actions")]
+    index = load_documents(records.sparkSession, folders, TITLE_SCHEMA)
+    marked = flag_keys(index, actions, "_id", "changed")
+    origin = "if(changed, 'change', 'export') AS origin"
+    return write_json_lines(marked.selectExpr("_id", "_source", origin), child(output, "index"))
+
+
 def store_yearly_weights(records: DataFrame, output: str) -> DataFrame:
     """Store the genre weights of every year as `yearly_genre_weights`, a partition per year.
 
-    The counts behind them go to `exported_genre_counts`, from which every refresh starts.
+    The counts behind them go to `exported_genre_counts`, from which every refresh starts. Changes
+    that were applied to an earlier export are forgotten.
     """
+    no_updates = records.sparkSession.createDataFrame([], UPDATE_SCHEMA).limit(0)
+    _applied(records.sparkSession, output).publish(changes.winners(no_updates, _WEIGHED))
     counts = genres.tidy_counts(dated_shows(clean_text(records)))
     weights = sum_shares(write_table(counts, child(output, _COUNTS)))
     return write_table(weights.repartition("year_added"), child(output, _WEIGHTS), ["year_added"])
@@ -64,13 +86,16 @@ def store_yearly_weights(records: DataFrame, output: str) -> DataFrame:
 def refresh_yearly_weights(records: DataFrame, updates: DataFrame, output: str) -> DataFrame:
     """Rewrite those years of the stored weights that the updates have made stale.
 
-    `records` is the export that the weights were stored from, and `updates` all changes since.
-    Only the rows of updated ids are parsed. Their effect is added to the counts of the export and
-    never to an earlier refresh, so a refresh can be stopped or repeated at any time.
+    `records` is the export that the weights were stored from. Updates may come in any number of
+    calls and in any order, because each id's winner so far is kept in `applied_updates`. Only the
+    rows of updated ids are parsed. Their effect is added to the counts of the export and never to
+    an earlier refresh, so a refresh can be stopped or repeated at any time.
     """
     spark, path = records.sparkSession, child(output, _WEIGHTS)
-    titles = clean_text(records.select("show_id", "type", "date_added", "listed_in"))
-    changed = dated_shows(changes.row_changes(titles, clean_text(updates)))
+    applied, titles = _applied(spark, output), clean_text(records.select(*_WEIGHED))
+    contenders = applied.read().unionByName(clean_text(updates), allowMissingColumns=True)
+    winners = applied.publish(changes.winners(contenders, _WEIGHED))
+    changed = dated_shows(changes.row_changes(titles, winners))
     counts = (
         _exported_counts(spark, output)
         .unionByName(genres.tidy_counts(changed, times="sign"))
@@ -98,5 +123,13 @@ def yearly_weight_changes(records: DataFrame, updates: DataFrame, output: str) -
     )
 
 
+def _catalog_log(spark: SparkSession, output: str) -> VersionLog:
+    return VersionLog(spark, child(output, "catalog"), "show_id", changes.VERSION)
+
+
+def _applied(spark: SparkSession, output: str) -> SnapshotTable:
+    return SnapshotTable(spark, child(output, "applied_updates"))
+
+
 def _exported_counts(spark: SparkSession, output: str) -> DataFrame:
     return read_table(spark, child(output, _COUNTS), _COUNT_SCHEMA)

@@ -44,33 +44,36 @@ def first_row_per_key(df: DataFrame, key: str) -> DataFrame:
     return firsts.selectExpr(*_unpacked(df.columns, [key]), "dropped_rows")
 
 
-def latest_row_per_key(
-    df: DataFrame, key: str, version: Sequence[str], within: Sequence[str] = ()
-) -> DataFrame:
-    """For each non-null key, the whole row that is greatest in `version`; null is oldest.
-
-    With `within`, a key has such a row for each combination of those columns.
-    """
-    groups = [key, *within]
-    others = [name for name in df.columns if name not in (*groups, *version)]
+def latest_row_per_key(df: DataFrame, key: str, version: Sequence[str]) -> DataFrame:
+    """For each non-null key, the whole row that is greatest in `version`; null is oldest."""
+    others = [name for name in df.columns if name not in (key, *version)]
     latest = F.expr(f"max(struct({', '.join(map(quoted, [*version, *others]))})) AS _row")
-    rows = df.where(F.isnotnull(key)).groupBy(*groups).agg(latest)
-    return rows.selectExpr(*_unpacked(df.columns, groups))
+    rows = df.where(F.isnotnull(key)).groupBy(key).agg(latest)
+    return rows.selectExpr(*_unpacked(df.columns, [key]))
 
 
 def key_conflicts(df: DataFrame, key: str) -> DataFrame:
-    """Each repeated key with its `row_count`, distinct `versions` and `differing_columns`."""
+    """Each repeated key with its `row_count`, distinct `versions` and `differing_columns`.
+
+    This is one scan. Long values are shuffled as their 16-byte digests.
+    """
+
+    def brief(name: str) -> str:
+        text = f"string({quoted(name)})"
+        return f"if(octet_length({text}) < 16, binary({text}), unhex(md5({text}))) AS {quoted(name)}"
 
     def differs(name: str) -> Column:
         return F.expr(f"min({name}) != max({name}) OR count({name}) NOT IN (0, count(*))")
 
-    differing = names_where({name: differs(quoted(name)) for name in df.columns if name != key})
-    _, repeated = split_by_repeats(df, key)
-    return (
-        repeated.distinct()
-        .groupBy(key, "row_count")
-        .agg(F.expr("count(*) AS versions"), differing.alias("differing_columns"))
+    others = [name for name in df.columns if name != key]
+    differing = names_where({name: differs(quoted(name)) for name in others})
+    versions = distinct_rows(df.where(F.isnotnull(key)).selectExpr(quoted(key), *map(brief, others)))
+    keys = versions.groupBy(key).agg(
+        F.expr("sum(copies) AS row_count"),
+        F.expr("count(*) AS versions"),
+        differing.alias("differing_columns"),
     )
+    return keys.where("row_count > 1")
 
 
 def compare_by_key(left: DataFrame, right: DataFrame, key: str) -> DataFrame:

@@ -10,6 +10,8 @@ from showledger.functions.numbers import percent
 from showledger.functions.text import one_of
 from showledger.operators.cleaning import with_placeholders
 from showledger.operators.ranking import count_by
+from showledger.plans.catalog import shows
+from showledger.plans.changes import daily_counts
 from showledger.schema import UNMAPPED
 
 AUDIENCES = ("kids_family", "guided", "mature", "restricted")
@@ -27,9 +29,16 @@ def shares(titles: DataFrame, buckets: DataFrame) -> DataFrame:
 
 
 def by_type(counts: DataFrame, buckets: DataFrame) -> DataFrame:
-    """From the count `n` of each type and rating: the `titles` of each type and bucket."""
+    """From the count `n` per type, rating and any further keys: the `titles` per bucket instead."""
     mapped = counts.join(buckets, "rating", "left").fillna({"bucket": UNMAPPED})
-    return mapped.groupBy("type", "bucket").agg(F.sum("n").alias("titles"))
+    keys = counts.drop("rating", "n").columns
+    return mapped.groupBy(*keys, "bucket").agg(F.sum("n").alias("titles"))
+
+
+def daily_mix(titles: DataFrame, updates: DataFrame, buckets: DataFrame) -> DataFrame:
+    """The `titles` and `pct` of each type and bucket at the end of each day of the changes."""
+    mix = by_type(shows(daily_counts(titles, updates, ["type", "rating"])), buckets)
+    return mix.withColumn("pct", percent("titles", "sum(titles) OVER (PARTITION BY as_of)"))
 
 
 def yearly_mix(dated: DataFrame, buckets: DataFrame) -> DataFrame:

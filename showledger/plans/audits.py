@@ -14,7 +14,6 @@ from showledger.operators.impute import commonest, missing_count
 from showledger.operators.quality import fingerprints, repeats
 from showledger.plans.catalog import is_show
 from showledger.schema import FILM, SERIES, TITLE_COLUMNS
-from showledger.sources import csv_text
 
 
 def duration_tallies(titles: DataFrame) -> DataFrame:
@@ -62,8 +61,8 @@ def with_faults(titles: DataFrame) -> DataFrame:
 
 
 def malformed_records(files: DataFrame) -> DataFrame:
-    """The CSV records that tolerant reading would pad, cut or null, with `reason` and raw text."""
-    records = csv_text.with_fields(csv_text.split_records(files).where("record_no > 0"))
+    """Those records of `read_files` that tolerant reading would pad, cut or null, and why."""
+    records = files.where("record_no > 0")
     fields, year = F.col("field_count"), F.col("release_year")
     reason = (
         F.when(fields < len(TITLE_COLUMNS), "too_few_fields")

@@ -5,12 +5,14 @@ being oldest, and then the greatest `update_id`. So order of arrival and redeliv
 """
 
 from collections.abc import Sequence
+from datetime import datetime
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from showledger.functions.dates import utc_day
 from showledger.operators.dedup import first_row_per_key, latest_row_per_key
-from showledger.operators.joins import flag_keys, matching_rows
+from showledger.operators.joins import matching_rows
 from showledger.operators.sequences import with_next
 from showledger.plans.catalog import is_show, searchable
 from showledger.schema import TITLE_COLUMNS, UPDATE_SCHEMA
@@ -18,6 +20,9 @@ from showledger.schema import TITLE_COLUMNS, UPDATE_SCHEMA
 VERSION = ("changed_at", "update_id")
 _BOOKKEEPING = (*VERSION, "withdrawn")
 
+# In the history, a change without a time ends the version before it at this instant.
+UNKNOWN_TIME = "1800-01-01 00:00:00Z"
+
 
 def is_listed() -> Column:
     """Whether a version leaves its title in the catalog."""
@@ -35,17 +40,12 @@ def initial_versions(titles: DataFrame) -> DataFrame:
     return first_row_per_key(titles, "show_id").drop("dropped_rows").withColumns(blanks)
 
 
-def merge(versions: DataFrame, updates: DataFrame) -> DataFrame:
-    """Each id's latest version after the updates.
+def as_versions(updates: DataFrame) -> DataFrame:
+    """Updates in the columns of `initial_versions`.
 
-    A withdrawal stays as a row, so that an older update in a later delivery cannot undo it. Only
-    the ids that have updates are compared; the other rows pass straight through.
+    A withdrawal is a version too, so that an older update in a later delivery cannot undo it.
     """
-    flagged = flag_keys(versions, updates, "show_id", "touched")
-    # A row of the export loses to any update, so only the rows of earlier updates compete.
-    earlier = flagged.where("touched AND update_id IS NOT NULL")
-    contenders = earlier.unionByName(updates, allowMissingColumns=True)
-    return flagged.where("NOT touched").drop("touched").unionByName(winners(contenders))
+    return updates.select(*TITLE_COLUMNS, *_BOOKKEEPING)
 
 
 def listed_titles(versions: DataFrame) -> DataFrame:
@@ -57,8 +57,8 @@ def listed_titles(versions: DataFrame) -> DataFrame:
 def history(titles: DataFrame, updates: DataFrame) -> DataFrame:
     """Every version that has been in the catalog, with its `update_id` and the time that it held.
 
-    A version holds from `valid_from` until just before `valid_to`. The one `is_current` has no
-    end, and one of the export has no start; any other null is a change at an unknown, early time.
+    A version holds from `valid_from` until just before `valid_to`. Only the one that `is_current`
+    has no end. One of the export, or from a change without a time, has no start.
     """
     firsts = updates.groupBy("show_id").agg(F.min(F.struct(*VERSION)).alias("next"))
     exported = initial_versions(titles).join(firsts, "show_id", "left")
@@ -69,11 +69,40 @@ def history(titles: DataFrame, updates: DataFrame) -> DataFrame:
         *TITLE_COLUMNS,
         "update_id",
         "changed_at AS valid_from",
-        "next.changed_at AS valid_to",
+        f"nvl2(next, nvl(next.changed_at, TIMESTAMP '{UNKNOWN_TIME}'), NULL) AS valid_to",
         "next IS NULL AS is_current",
     )
 
 
+def as_of(versions: DataFrame, instant: datetime) -> DataFrame:
+    """The rows of a `history` that held at an instant: at most one for each id."""
+    begun, ended = F.col("valid_from") <= instant, F.col("valid_to") <= instant
+    return versions.where(~begun.eqNullSafe(False) & ~ended.eqNullSafe(True))
+
+
+def daily_counts(titles: DataFrame, updates: DataFrame, labels: Sequence[str]) -> DataFrame:
+    """The listed ids (`n`) per combination of labels, at the end of each UTC day (`as_of`).
+
+    The days are those from the first to the last change. An id's changes are cut down to one a
+    day, and ids are counted per span of days before any span is unrolled.
+    """
+    columns = ["show_id", *labels, *_BOOKKEEPING]
+    versions = initial_versions(titles).select(*columns).union(updates.select(*columns))
+    day = F.unix_date(utc_day(F.col("changed_at"))).alias("day")
+    closing = F.max(F.struct(*_BOOKKEEPING, *labels)).alias("version")
+    closings = versions.where("show_id IS NOT NULL").groupBy("show_id", day).agg(closing)
+    next_day = F.lead("day").over(Window.partitionBy("show_id").orderBy("day")).alias("next_day")
+    spans = closings.select("day", next_day, "version.*").where(is_listed())
+
+    feed = updates.where("show_id IS NOT NULL").select(day)
+    first = F.coalesce("day", feed.agg(F.min("day")).scalar()).alias("first")
+    last = F.coalesce(F.col("next_day") - 1, feed.agg(F.max("day")).scalar()).alias("last")
+    counted = spans.groupBy("day", "next_day", *labels).count().select(first, last, *labels, "count")
+    days = counted.where("first <= last").withColumn("day", F.explode(F.sequence("first", "last")))
+    date = F.date_from_unix_date("day").alias("as_of")
+    return days.groupBy(date, *labels).agg(F.sum("count").alias("n"))
+
+
 def row_changes(titles: DataFrame, updates: DataFrame) -> DataFrame:
     """The rows that the updates remove from the catalog (`sign` -1) and add to it (`sign` 1).
 
@@ -87,7 +116,8 @@ def row_changes(titles: DataFrame, updates: DataFrame) -> DataFrame:
 def index_actions(titles: DataFrame, updates: DataFrame) -> DataFrame:
     """The `create`, `replace` and `delete` actions that bring the search index up to date.
 
-    Each has the `doc_id`, the winner's `update_id` and the new `document`, if there is one.
+    Each has the winner's `update_id`, and `_id` and `_source` like an exported document. A delete
+    has no `_source`.
     """
     record = F.struct(*TITLE_COLUMNS)
     touched = matching_rows(titles, updates, "show_id")
@@ -99,8 +129,8 @@ def index_actions(titles: DataFrame, updates: DataFrame) -> DataFrame:
     action = F.when(indexed.isNull(), "create").when(document.isNull(), "delete")
     changed = after.join(before, "show_id", "left").where(~indexed.eqNullSafe(document))
     return changed.select(
-        F.col("show_id").alias("doc_id"),
+        F.col("show_id").alias("_id"),
         action.otherwise("replace").alias("action"),
         "update_id",
-        "document",
+        document.alias("_source"),
     )

@@ -17,6 +17,7 @@ from showledger.functions.text import literal, relabel
 from showledger.operators.cleaning import with_computed_once, with_placeholders
 from showledger.operators.impute import commonest
 from showledger.operators.measures import measure_by_group, slope_by_group
+from showledger.operators.multivalue import explode_equal_share
 from showledger.operators.quantiles import quantile, sketched_quantiles, with_positions
 from showledger.operators.ranking import count_by
 from showledger.plans.catalog import fill_durations, genres, shows
@@ -121,6 +122,29 @@ def trend_slopes(dated: DataFrame) -> DataFrame:
     return slopes.withColumnsRenamed({"n": "titles", "mean": "mean_duration"})
 
 
+def genre_mix_effect(dated: DataFrame) -> DataFrame:
+    """Per type and year: the `mean_duration`, and what the year's mix of genres alone would give.
+
+    `mix_duration` puts each genre at its mean length over all years. A `within_ratio` that rises
+    from year to year means that titles lengthen within their genres, and not only by a shift to
+    longer genres. Missing durations are filled in.
+    """
+    rows = explode_equal_share(_measured(fill_durations(dated)), genres(), "genre")
+    cells = rows.groupBy("type", "year_added", "genre").agg(
+        F.expr("count_if(genre_no = 1) AS titles"),
+        F.expr("sum(weight) AS weight"),
+        F.expr("sum(weight * duration_num) AS length"),
+    )
+    norm = "sum(length) OVER (PARTITION BY type, genre) / sum(weight) OVER (PARTITION BY type, genre)"
+    years = cells.selectExpr("*", f"{norm} AS norm").groupBy("type", "year_added")
+    means = years.agg(
+        F.expr("sum(titles) AS titles"),
+        F.expr("sum(length) / sum(titles) AS mean_duration"),
+        F.expr("sum(weight * norm) / sum(titles) AS mix_duration"),
+    )
+    return means.withColumn("within_ratio", F.try_divide("mean_duration", "mix_duration"))
+
+
 def box_plots(titles: DataFrame) -> DataFrame:
     """Sketched quantiles of length per type and genre. Nothing is filled in."""
     rows = _measured(shows(titles)).withColumn("genre", F.explode(genres()))

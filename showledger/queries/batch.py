@@ -5,10 +5,21 @@ from functools import reduce
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from showledger.jobs import analysis, etl, exports, intake, maintenance, warehouse
+from showledger.functions.dates import utc_day
+from showledger.jobs import (
+    analysis,
+    etl,
+    exports,
+    incremental,
+    intake,
+    landing,
+    maintenance,
+    warehouse,
+)
 from showledger.plans.statistics import FEATURE_CAPTIONS
 from showledger.queries.folder import export_records, fresh_output, table
 from showledger.sources import csv_text
+from showledger.sources.exports import Landing
 from showledger.sources.scratch import scratch_database
 
 
@@ -54,6 +65,21 @@ def catalog_etl_run(spark: SparkSession, data_dir: str) -> DataFrame:
     return etl.run(export_records(spark, data_dir), fresh_output(spark), scratch_database(spark))
 
 
+def raw_landing_job(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store the delivered exports as real CSV files under an SQL table; return their manifest."""
+    files = table(spark, data_dir, "title_files")
+    return landing.land_files(files, fresh_output(spark), scratch_database(spark))
+
+
+def etl_from_landed_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the older CSV files, then add those of the last day; return the control totals."""
+    files, day = table(spark, data_dir, "title_files"), F.unix_date(utc_day(F.col("landed_at")))
+    older = files.where(day < files.agg(F.max(day)).first()[0])
+    output, database = fresh_output(spark), scratch_database(spark)
+    incremental.load_new_files(Landing(older), output, database)
+    return incremental.load_new_files(Landing(files), output, database)
+
+
 def curated_csv_export(spark: SparkSession, data_dir: str) -> DataFrame:
     """Export the curated shows as CSV; return them as they read back."""
     return exports.curated_csv(table(spark, data_dir, "titles"), fresh_output(spark))
@@ -89,7 +115,15 @@ def yearly_report_refresh(spark: SparkSession, data_dir: str) -> DataFrame:
 def search_index_sync(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the actions that bring the search index up to date; return them without bodies."""
     titles, updates = _titles_and_updates(spark, data_dir)
-    return maintenance.sync_search_index(titles, updates, fresh_output(spark)).drop("document")
+    actions = maintenance.sync_search_index(titles, updates, fresh_output(spark))
+    return actions.selectExpr("_id AS doc_id", "action", "update_id")
+
+
+def search_index_rebuild(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Load the exported documents and then the changes; return the documents that are left."""
+    titles, updates = _titles_and_updates(spark, data_dir)
+    index = maintenance.rebuild_search_index(titles, updates, fresh_output(spark))
+    return index.selectExpr("_id AS doc_id", "_source.*", "origin").drop("show_id")
 
 
 def _titles_and_updates(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame]:

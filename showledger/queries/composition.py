@@ -3,7 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from showledger.jobs import exports
-from showledger.plans import audiences, countries, durations, genres, people, sql_reports
+from showledger.plans import (
+    audiences,
+    countries,
+    durations,
+    genres,
+    people,
+    similarity,
+    sql_reports,
+)
 from showledger.queries.folder import cleaned_titles, fresh_output, table, table_path
 from showledger.sources.exports import expose_export
 from showledger.sources.scratch import scratch_database
@@ -90,3 +98,8 @@ def approx_cast_reach(spark: SparkSession, data_dir: str) -> DataFrame:
 def collaboration_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """The networks of people who have worked together."""
     return people.collaboration_groups(cleaned_titles(spark, data_dir))
+
+
+def similar_titles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every title, the five most like it in people, genres and countries."""
+    return similarity.most_similar(cleaned_titles(spark, data_dir))

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from showledger.operators.cleaning import clean_text
 from showledger.plans.catalog import dated_shows
 from showledger.schema import RATING_BUCKET_SCHEMA, TITLE_FILE_SCHEMA, TITLE_SCHEMA, UPDATE_SCHEMA
-from showledger.sources.exports import read_export
+from showledger.sources.exports import read_export, read_files
 from showledger.sources.folders import child
 from showledger.sources.scratch import scratch_folder
 from showledger.sources.tables import read_table, stream_table
@@ -48,6 +48,11 @@ def export_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_export(spark, table_path(data_dir, "title_files"), "csv-table")
 
 
+def export_files(spark: SparkSession, data_dir: str, streaming: bool = False) -> DataFrame:
+    """The same records with their file, their number and their raw text."""
+    return read_files(spark, table_path(data_dir, "title_files"), "csv-table", streaming)
+
+
 def fresh_output(spark: SparkSession) -> str:
     """A new output location in scratch storage."""
     return scratch_folder(spark, "output").path

@@ -8,7 +8,13 @@ from showledger.operators.dedup import key_conflicts
 from showledger.operators.profile import list_profile
 from showledger.operators.quality import missing_patterns, quality_report
 from showledger.plans import audits, catalog, labels, relistings
-from showledger.queries.folder import cleaned_titles, export_records, fresh_output, table
+from showledger.queries.folder import (
+    cleaned_titles,
+    export_files,
+    export_records,
+    fresh_output,
+    table,
+)
 from showledger.schema import LIST_COLUMNS
 
 
@@ -61,7 +67,7 @@ def label_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def malformed_record_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Quarantine the malformed CSV records; return where they are and what is wrong."""
-    files = table(spark, data_dir, "title_files")
+    files = export_files(spark, data_dir)
     return intake.quarantine_records(files, fresh_output(spark)).drop("file_name", "record")
 
 

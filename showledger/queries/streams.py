@@ -5,32 +5,32 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
-from showledger.queries.folder import fresh_output, stream, table
+from showledger.queries.folder import export_files, fresh_output, stream, table
 from showledger.streaming import catalog, feed, ingest
-from showledger.streaming.running import read_report
+from showledger.streaming.running import counting_session, read_report
 
 
 def stream_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the CSV files as a stream; return the totals per file."""
-    output = _catch_up(ingest.ingest_files, stream(spark, data_dir, "title_files"))
+    output = _catch_up(ingest.ingest_files, export_files(spark, data_dir, streaming=True))
     return ingest.file_totals(spark, output)
 
 
 def stream_country_contribution(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each country's films and series, kept by a stream of catalog rows."""
-    rows = stream(spark, data_dir, "titles")
+    rows = stream(counting_session(spark), data_dir, "titles")
     return read_report(spark, _catch_up(catalog.country_contribution, rows))
 
 
 def stream_yearly_top_genres(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each year's ten leading genres, kept by a stream of catalog rows."""
-    rows = stream(spark, data_dir, "titles")
+    rows = stream(counting_session(spark), data_dir, "titles")
     return read_report(spark, _catch_up(catalog.yearly_top_genres, rows))
 
 
 def stream_duration_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each type's mode and filled mean length, kept by a stream of catalog rows."""
-    rows = stream(spark, data_dir, "titles")
+    rows = stream(counting_session(spark), data_dir, "titles")
     return read_report(spark, _catch_up(catalog.duration_summary, rows))
 
 

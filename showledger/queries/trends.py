@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from showledger.operators.cleaning import clean_text
 from showledger.plans import audiences, countries, durations, genres, growth
-from showledger.queries.folder import dated_titles, table
+from showledger.queries.folder import cleaned_titles, dated_titles, table
 from showledger.schema import FILM, SERIES
 
 
@@ -66,3 +67,15 @@ def monthly_catalog_growth(spark: SparkSession, data_dir: str) -> DataFrame:
 def release_lag_by_year(spark: SparkSession, data_dir: str) -> DataFrame:
     """How old titles are when they are listed."""
     return growth.release_lags(dated_titles(spark, data_dir))
+
+
+def genre_mix_length_effect(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether titles lengthen within their genres, or only because the mix of genres shifts."""
+    return durations.genre_mix_effect(dated_titles(spark, data_dir))
+
+
+def catalog_mix_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The catalog's types and audiences at the end of each day of the feed of changes."""
+    updates = clean_text(table(spark, data_dir, "title_updates"))
+    buckets = table(spark, data_dir, "rating_buckets")
+    return audiences.daily_mix(cleaned_titles(spark, data_dir), updates, buckets)

@@ -53,6 +53,7 @@ TITLE_FILE_SCHEMA = StructType(
         StructField("file_id", LongType()),
         StructField("file_name", StringType()),
         StructField("csv_text", StringType()),
+        StructField("landed_at", TimestampType()),
     ]
 )
 

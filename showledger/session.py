@@ -15,11 +15,6 @@ STARTUP_SETTINGS = {
 
 # These apply unless the cluster or the caller says otherwise.
 DEFAULT_SETTINGS = {
-    # One stream keeps state for every id, which belongs on disk and not on the heap.
-    "spark.sql.streaming.stateStore.providerClass": (
-        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
-    ),
-    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
     # A task can hold a sketch for every country or genre. Beyond this many it sorts its rows.
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "2048",
 }

@@ -12,8 +12,6 @@ from showledger.functions.numbers import strict_int
 from showledger.operators.cleaning import with_computed_once
 from showledger.schema import TITLE_COLUMNS
 
-LARGE_FILE_BYTES = 16 << 20
-
 # RFC 4180. Only a quote at the start of a field opens it, so a stray one harms no other record.
 _FIELD = r'(?:"[^"]*")*+[^,\r\n]*'
 _RECORD = rf"(?:\A\ufeff)?+((?=[^\r\n]){_FIELD}(?:,{_FIELD})*+)"
@@ -24,21 +22,25 @@ _FIELD_TEXT = r'"?+((?<=")[^"]*(?:""[^"]*)*+|[^,]*)[^,]*,'
 
 def read_titles(files: DataFrame) -> DataFrame:
     """One row per record after the header: `file_id` and the twelve columns, untrimmed."""
-    records = split_records(files).where("record_no > 0")
-    return with_typed_year(with_fields(records)).select("file_id", *TITLE_COLUMNS)
+    return as_titles(split_records(files))
+
+
+def as_titles(records: DataFrame) -> DataFrame:
+    """The same as `read_titles`, from files that are split into records already."""
+    fields = with_fields(records.where("record_no > 0"))
+    return with_typed_year(fields).select("file_id", *TITLE_COLUMNS)
 
 
-def split_records(files: DataFrame, large_file_bytes: int = LARGE_FILE_BYTES) -> DataFrame:
+def split_records(files: DataFrame, deal_out: bool = False) -> DataFrame:
     """One row per `record` with its file and its `record_no`. Empty lines are not records.
 
-    Every file has a row with `record_no` 0: its header, or null if the file is empty. The
-    records of a large file are dealt out over all tasks; the others stay where they were read.
+    Every file has a row with `record_no` 0: its header, or null if the file is empty. Records stay
+    where their file was read, unless `deal_out` spreads them, which pays where a few files are huge.
     """
-    large = F.octet_length("csv_text") > large_file_bytes
     found = F.posexplode_outer(F.regexp_extract_all("csv_text", F.lit(_RECORD), 1))
-    columns = ["file_id", "file_name", found.alias("record_no", "record")]
-    dealt = files.where(large).select(*columns).repartition("file_id", "record_no")
-    return files.where(~large).select(*columns).unionByName(dealt).fillna({"record_no": 0})
+    records = files.select("file_id", "file_name", found.alias("record_no", "record"))
+    records = records.fillna({"record_no": 0})
+    return records.repartition("file_id", "record_no") if deal_out else records
 
 
 def with_fields(records: DataFrame) -> DataFrame:

@@ -1,9 +1,17 @@
-"""JSON lines for the bulk loader of a search index. No server is contacted."""
+"""JSON lines for the bulk loader of a search index. No server is contacted.
+
+Exports and changes have one shape: a line puts its `_source` under its `_id`, and a line without
+a `_source` deletes that id. Further members only explain the line.
+"""
+
+from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from showledger.operators.joins import flag_keys
 from showledger.sources.folders import refuse_own_input
 
 
@@ -12,6 +20,18 @@ def as_documents(df: DataFrame, key: str) -> DataFrame:
     return df.select(F.col(key).alias("_id"), F.struct(*df.columns).alias("_source"))
 
 
+def load_documents(spark: SparkSession, paths: Sequence[str], source: StructType) -> DataFrame:
+    """The documents that are left after applying the folders in turn. Each has an id once."""
+
+    def apply(index: DataFrame, lines: DataFrame) -> DataFrame:
+        kept = flag_keys(index, lines, "_id", "touched").where("NOT touched")
+        return kept.drop("touched").union(lines)
+
+    shape = StructType().add("_id", "string").add("_source", source)
+    folders = [read_json_lines(spark, path, shape) for path in paths]
+    return reduce(apply, folders).where("_source IS NOT NULL")
+
+
 def write_json_lines(df: DataFrame, path: str) -> DataFrame:
     """Replace the folder with one JSON object per row, and return them as read from there."""
     refuse_own_input(df, path)

@@ -9,13 +9,16 @@ No CSV record is lost: short ones are padded with nulls, long ones are cut, and
 an integer becomes null.
 """
 
+from collections.abc import Callable
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from showledger.schema import EXPORT_HEADER, TITLE_COLUMNS, TITLE_FILE_SCHEMA, TITLE_SCHEMA
-from showledger.sources import csv_text
-from showledger.sources.large_csv import read_large_csv
+from showledger.sources import csv_text, large_csv
+from showledger.sources.folders import escape_glob
 from showledger.sources.reports import QUOTING
 from showledger.sources.sql_tables import register_table
 from showledger.sources.tables import read_table, stream_reader, stream_table
@@ -24,6 +27,7 @@ FORMS = ("csv", "large-csv", "csv-table", "parquet")
 
 _CSV_OPTIONS = {**QUOTING, "header": "true", "multiLine": "true"}
 _ALL_TEXT = StructType([StructField(name, StringType()) for name in EXPORT_HEADER])
+_FILE_LISTING = "path string, modificationTime timestamp, length long, content binary"
 
 
 def read_export(
@@ -34,29 +38,63 @@ def read_export(
         reader = stream_reader(spark) if streaming else spark.read
         fields = reader.options(**_CSV_OPTIONS).csv(str(path), _ALL_TEXT)
         return csv_text.with_typed_year(fields.toDF(*TITLE_COLUMNS))
-    if form == "large-csv" and not streaming:
-        return read_large_csv(spark, path)
-    if form == "csv-table":
-        return csv_text.read_titles(read_files(spark, path, form, streaming)).drop("file_id")
     if form == "parquet":
         return (stream_table if streaming else read_table)(spark, path, TITLE_SCHEMA)
-    raise ValueError(f"Cannot {'stream' if streaming else 'read'} an export of the form {form!r}")
+    return csv_text.as_titles(_split_records(spark, path, form, streaming)).drop("file_id")
 
 
 def read_files(
     spark: SparkSession, path: str, form: str = "csv", streaming: bool = False
 ) -> DataFrame:
-    """The CSV files at the path as rows of `file_id`, `file_name` and `csv_text`."""
+    """The records of the CSV files at the path, with their place and their twelve fields as text.
+
+    A row has `file_id`, `file_name` and `record_no`, which is 0 for the row that stands for the
+    file itself. It also has the raw `record` and its `field_count`, except in a stream of real
+    files, whose records are not numbered either. No real file is ever held whole.
+    """
+    if form != "csv" or not streaming:
+        return csv_text.with_fields(_split_records(spark, path, form, streaming))
+    name = F.col("_metadata.file_path")
+    origin = F.xxhash64(name).alias("file_id"), name.alias("file_name")
+    fields = stream_reader(spark).options(**_CSV_OPTIONS).csv(str(path), _ALL_TEXT)
+    records = fields.select(*origin, "*").toDF("file_id", "file_name", *TITLE_COLUMNS)
+    listing = stream_reader(spark).schema(_FILE_LISTING).load(str(path), "binaryFile")
+    files = listing.select(*origin, F.lit(0).alias("record_no"))
+    return records.unionByName(files, allowMissingColumns=True)
+
+
+class Landing(NamedTuple):
+    """A row with a `file_id` for each landed file, and how to read the records of such rows."""
+
+    files: DataFrame
+    read: Callable[[DataFrame], DataFrame] = csv_text.read_titles
+
+
+def read_landing(spark: SparkSession, path: str, form: str = "csv") -> Landing:
+    """The files at the path, listed but not yet read."""
+
+    def read(files: DataFrame) -> DataFrame:
+        paths = [escape_glob(row.path) for row in files.select("path").collect()]
+        fields = spark.read.options(**_CSV_OPTIONS).csv(paths, _ALL_TEXT).select(file_id, "*")
+        return csv_text.with_typed_year(fields.toDF("file_id", *TITLE_COLUMNS))
+
+    file_id = F.xxhash64("_metadata.file_path").alias("file_id")
     if form == "csv":
-        reader = stream_reader(spark) if streaming else spark.read
-        name = F.col("_metadata.file_path")
-        texts = reader.text(str(path), wholetext=True).select(F.xxhash64(name), name, "value")
-        return texts.toDF(*TITLE_FILE_SCHEMA.names)
+        return Landing(spark.read.load(str(path), "binaryFile").select(file_id, "path"), read)
     if form == "csv-table":
-        return (stream_table if streaming else read_table)(spark, path, TITLE_FILE_SCHEMA)
+        return Landing(read_table(spark, path, TITLE_FILE_SCHEMA))
     raise ValueError(f"An export of the form {form!r} cannot be taken file by file")
 
 
+def _split_records(spark: SparkSession, path: str, form: str, streaming: bool) -> DataFrame:
+    if form == "csv-table":
+        read = stream_table if streaming else read_table
+        return csv_text.split_records(read(spark, path, TITLE_FILE_SCHEMA))
+    if form in ("csv", "large-csv") and not streaming:
+        return large_csv.split_records(spark, path)
+    raise ValueError(f"Cannot {'stream' if streaming else 'read'} CSV records of the form {form!r}")
+
+
 def expose_export(
     spark: SparkSession, path: str, form: str = "csv", database: str | None = None
 ) -> str:

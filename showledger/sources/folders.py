@@ -34,6 +34,13 @@ def names_matching(spark: SparkSession, folder: str, glob: str) -> list[str]:
     return [status.getPath().getName() for status in system.globStatus(pattern) or ()]
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create the folder unless it exists, and return its path."""
+    system, location = _locate(spark, path)
+    system.mkdirs(location)
+    return path
+
+
 def touch(spark: SparkSession, path: str) -> None:
     """Create an empty marker file."""
     system, location = _locate(spark, path)

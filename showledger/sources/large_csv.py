@@ -1,63 +1,101 @@
 """Reading one huge CSV file with many tasks, although its fields may hold line breaks.
 
 Spark gives such a file to a single task, because a block of it may begin inside a quoted field.
-But a record that spans lines begins and ends with a line that has an odd number of quotes, and no
-other line has. So the file is read as plain lines, in blocks, and a running count of those odd
-lines tells which lines belong together. This needs sound quoting and costs a shuffle; for many
-files of moderate size the ordinary reader is the better choice.
+Here the file is read as plain lines, in blocks. Each block is followed twice, as if it began
+outside and as if it began inside quotes, and then one row per block tells which was right. As in
+the other readers only a quote at the start of a field opens it, so a stray one does no harm.
+
+This costs a shuffle; for many files of moderate size the ordinary reader is the better choice.
 """
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from showledger.functions.text import occurrences
-from showledger.schema import TITLE_COLUMNS
-from showledger.sources import csv_text
+from showledger.operators.joins import flag_keys
+from showledger.sources.scratch import stage
 
-_BLOCK = ["file", "block"]
+MAX_RECORD_BYTES = 64 << 20
 
+_BLOCK = ["file_name", "block"]
 
-def read_large_csv(spark: SparkSession, path: str) -> DataFrame:
-    """The records of headed CSV files of any size, in the twelve title columns."""
-    lines = _counted_lines(spark, path)
-    spans_lines = (F.col("odd") == 1) | (F.col("odd_so_far") % 2 == 1)
-    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "value")))
-    rejoined = (
-        lines.where(spans_lines)
-        .groupBy("file", F.ceil(F.col("odd_so_far") / 2))
-        .agg(F.array_join(in_order["value"], "\n").alias("value"), F.max("header").alias("header"))
+# A line whose last field is quoted and does not end.
+_LEFT_OPEN = r'\A\ufeff?+(?:(?:"[^"]*+")*+(?!")[^,]*+,)*+(?:"[^"]*+")*+"'
+
+
+def split_records(
+    spark: SparkSession, path: str, max_record_bytes: int = MAX_RECORD_BYTES
+) -> DataFrame:
+    """One row per `record` of the CSV files, with `file_id`, `file_name` and `record_no`.
+
+    A file's header has the number 0, and empty lines are not records. If a quoted field never
+    ends, or not within `max_record_bytes`, its lines are not joined: each is passed on as a record
+    of its own under the one number, so that none is lost and no task gathers the rest of a file.
+    """
+    lines = _numbered_lines(spark, path)
+    parts = stage(lines.where("began_inside OR ends_inside"))
+    parts = parts.withColumn("key", F.concat_ws(":", "file_name", "record_no"))
+    sizes = parts.groupBy("key").agg(
+        F.expr("sum(octet_length(value) + 1) AS size"), F.expr("bool_and(ends_inside) AS endless")
     )
-    records = (
-        lines.where(~spans_lines)
-        .select("value", "header")
-        .union(rejoined.select("value", "header"))
-        .where(~F.col("header") & ~_is_empty())
-        .select(F.regexp_replace("value", r"\r\z", "").alias("record"))
+    broken = sizes.where(F.col("endless") | (F.col("size") > max_record_bytes))
+    parts = flag_keys(parts, broken, "key", "broken")
+
+    in_order = F.sort_array(F.collect_list(F.struct("block", "line_no", "value")))
+    rejoined = parts.where("NOT broken").groupBy("file_name", "record_no")
+    rejoined = rejoined.agg(F.array_join(in_order["value"], "\n").alias("value"))
+    single = lines.where("NOT (began_inside OR ends_inside)").select(*rejoined.columns)
+    records = single.union(parts.where("broken").select(*rejoined.columns)).union(rejoined)
+    return records.where(~_is_empty()).select(
+        F.xxhash64("file_name").alias("file_id"),
+        "file_name",
+        "record_no",
+        F.regexp_replace("value", r"\r\z", "").alias("record"),
     )
-    return csv_text.with_typed_year(csv_text.with_fields(records)).select(*TITLE_COLUMNS)
 
 
-def _counted_lines(spark: SparkSession, path: str) -> DataFrame:
+def _numbered_lines(spark: SparkSession, path: str) -> DataFrame:
+    """Each line with its `record_no`, and whether it `began_inside` and `ends_inside` quotes."""
     lines = spark.read.text(str(path), lineSep="\n").select(
-        F.col("_metadata.file_path").alias("file"),
+        F.col("_metadata.file_path").alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.monotonically_increasing_id().alias("line_no"),
-        (occurrences("value", '"') % 2).alias("odd"),
         "value",
     )
-    earlier = F.sum("odd").over(Window.partitionBy("file").orderBy("block")) - F.col("odd")
-    blocks = lines.groupBy(*_BLOCK).agg(F.sum("odd").alias("odd"))
-    offsets = blocks.select(*_BLOCK, earlier.alias("odd_before"))
-
+    readings = F.array(*[F.concat(F.lit(start), "value").rlike(_LEFT_OPEN) for start in ("", '"')])
     in_block = Window.partitionBy(*_BLOCK).orderBy("line_no")
-    first_text = F.count_if(~_is_empty()).over(in_block) == 1
-    return lines.join(offsets, _BLOCK).withColumns(
-        {
-            "odd_so_far": F.col("odd_before") + F.sum("odd").over(in_block),
-            "header": (F.col("block") == 0) & first_text,
-        }
+    lines = _followed(lines.withColumn("open", readings), in_block)
+    ended = [F.count_if(~F.col("open")[start] & ~_is_empty()).over(in_block) for start in (0, 1)]
+    before = F.coalesce(F.lag("open").over(in_block), F.lit([False, True]))
+    lines = stage(lines.withColumns({"ended": F.array(*ended), "was_open": before}))
+
+    last = [F.max_by(name, "line_no").alias(name) for name in ("open", "ended")]
+    in_file = Window.partitionBy("file_name").orderBy("block")
+    blocks = _followed(lines.groupBy(*_BLOCK).agg(*last), in_file)
+    blocks = blocks.withColumn("start", F.lag(F.col("open")[0], 1, False).over(in_file).cast("int"))
+    earlier = F.sum(F.expr("ended[start]")).over(in_file) - F.expr("ended[start]")
+    return lines.join(blocks.select(*_BLOCK, "start", earlier.alias("earlier")), _BLOCK).selectExpr(
+        *_BLOCK,
+        "line_no",
+        "value",
+        "was_open[start] AS began_inside",
+        "open[start] AS ends_inside",
+        "earlier + ended[start] - int(NOT open[start]) AS record_no",
     )
 
 
+def _followed(pieces: DataFrame, order: WindowSpec) -> DataFrame:
+    """Chain the pieces' `open`: whether one ends inside quotes if it begins outside, and inside.
+
+    Afterwards it tells the same of all pieces up to this one. A piece either decides the state
+    whatever it was, or keeps it, or turns it over; so only the turns since the last decision count.
+    """
+    from_outside, from_inside = F.col("open")[0], F.col("open")[1]
+    pieces = pieces.withColumn("turned", F.count_if(from_outside & ~from_inside).over(order) % 2 == 1)
+    turned = F.col("turned")
+    decided = F.last(F.when(from_outside == from_inside, from_outside != turned), True).over(order)
+    chained = [F.coalesce(decided, F.lit(start)) != turned for start in (False, True)]
+    return pieces.withColumn("open", F.array(*chained)).drop("turned")
+
+
 def _is_empty() -> Column:
     return F.col("value").isin("", "\r")

@@ -14,8 +14,6 @@ QUOTING = {"quote": '"', "escape": '"', "charToEscapeQuoteEscaping": '"'}
 # A file with line breaks inside its fields is read by a single task, so none may grow large.
 ROWS_PER_FILE = 500_000
 
-_SHOWN_CHARACTERS = 80
-
 
 def in_one_file(report: DataFrame, *order: Column | str) -> DataFrame:
     """Gather an aggregated report into one sorted partition, and so into one file.
@@ -57,4 +55,4 @@ def show_reports(reports: Mapping[str, DataFrame], rows: int) -> None:
         return
     for name, report in reports.items():
         print(name)
-        report.show(rows, truncate=_SHOWN_CHARACTERS)
+        report.show(rows, truncate=False)

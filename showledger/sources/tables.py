@@ -25,14 +25,19 @@ def write_table(df: DataFrame, path: str, partition_by: Sequence[str] = ()) -> D
     return read_table(df.sparkSession, path, df.schema).select(*df.columns)
 
 
+def overwrite_partitions(df: DataFrame, path: str, column: str) -> None:
+    """Replace the partitions for which the frame has rows, and leave the others."""
+    writer = df.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy=column)
+
+
 def replace_partitions(df: DataFrame, path: str, column: str, values: Collection[int]) -> None:
     """Make the frame's rows the whole content of the listed partitions, and leave the others.
 
     A listed partition for which the frame has no rows is rewritten empty. The frame is read twice.
     """
     rows = df.where(F.col(column).isin(list(values)))
-    writer = rows.hint("rebalance", column).write.option("partitionOverwriteMode", "dynamic")
-    writer.parquet(path, mode="overwrite", partitionBy=column)
+    overwrite_partitions(rows.hint("rebalance", column), path, column)
     filled = {row[0] for row in rows.select(column).distinct().collect()}
     for value in set(values) - filled:
         partition = child(path, f"{column}={value:d}")

@@ -1,6 +1,7 @@
 """Reports that follow a stream of catalog rows.
 
-They share their logic with the batch reports. The state holds counts per label and never rows.
+They share their logic with the batch reports. The state holds counts per label and never rows,
+so read the rows with a `running.counting_session`.
 """
 
 from pyspark.sql import DataFrame
@@ -9,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 from showledger.operators.cleaning import clean_text
 from showledger.plans import countries, durations, genres
 from showledger.plans.catalog import dated_shows
-from showledger.streaming.running import keep_small_report
+from showledger.streaming.running import keep_report
 
 
 def country_contribution(
@@ -17,13 +18,13 @@ def country_contribution(
 ) -> StreamingQuery:
     """Keep each country's number of films and series current."""
     totals = countries.contribution_by_type(clean_text(records))
-    return keep_small_report(totals, countries.contribution, output, every)
+    return keep_report(totals, countries.contribution, output, every)
 
 
 def yearly_top_genres(records: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep each year's ten leading genres current."""
     totals = genres.yearly_counts(dated_shows(clean_text(records)))
-    return keep_small_report(
+    return keep_report(
         totals, lambda counts: genres.leaders(genres.prevalence(counts)), output, every
     )
 
@@ -31,4 +32,4 @@ def yearly_top_genres(records: DataFrame, output: str, every: str | None = None)
 def duration_summary(records: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep each type's mode and filled mean current; a new mode revises all earlier fills."""
     totals = durations.duration_counts(clean_text(records))
-    return keep_small_report(totals, durations.fill_summary, output, every)
+    return keep_report(totals, durations.fill_summary, output, every)

@@ -10,8 +10,8 @@ from showledger.plans import audiences
 from showledger.plans.catalog import shows
 from showledger.plans.changes import VERSION, is_listed
 from showledger.sources.folders import child
-from showledger.streaming.running import add_to_balance, keep_report, report_table, start
-from showledger.streaming.versions import VersionLog
+from showledger.sources.versions import VersionLog
+from showledger.streaming.running import add_to_balance, report_table, start
 
 LATE_AFTER_MICROS = 24 * 3_600_000_000
 
@@ -23,8 +23,6 @@ _WATCHED = {
     "missing_duration": "duration",
 }
 
-_REDELIVERY_LANES = 64
-
 
 def live_rating_mix(
     updates: DataFrame, buckets: DataFrame, output: str, every: str | None = None
@@ -34,7 +32,7 @@ def live_rating_mix(
     Each id's versions are stored, cut down to what the report needs. A revision or withdrawal
     takes the version that it displaces out of the counts, and no other id is counted again.
     """
-    versions = VersionLog(child(output, "versions"), "show_id", VERSION)
+    versions = VersionLog(updates.sparkSession, child(output, "versions"), "show_id", VERSION)
     report = report_table(updates.sparkSession, output)
 
     def apply_batch(batch: DataFrame, batch_id: int) -> None:
@@ -50,7 +48,8 @@ def live_rating_mix(
 def daily_quality(updates: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
     """Keep each day's deliveries, late updates, withdrawals and missing values current.
 
-    The state holds the ids of the updates seen so far, and one row of counts per day.
+    Each update id is stored once, in Parquet, and only its first delivery counts as an update.
+    Copies within a batch are combined in their tasks, so a flood of one id is thinned at once.
     """
     flags = {
         "updates": F.lit(True),
@@ -65,17 +64,16 @@ def daily_quality(updates: DataFrame, output: str, every: str | None = None) ->
         utc_day(F.coalesce("changed_at", "received_at")).alias("change_day"),
         *[flag.alias(name) for name, flag in flags.items()],
     )
-    # Dropping duplicates does not combine within tasks. A flood of one update is therefore thinned
-    # in several lanes before its copies meet.
-    firsts = (
-        deliveries.withColumn("lane", F.spark_partition_id() % _REDELIVERY_LANES)
-        .dropDuplicates(["update_id", "lane"])
-        .dropDuplicates(["update_id"])
-    )
-    arrivals = deliveries.select("change_day", F.lit(True).alias("deliveries"))
-    totals = (
-        arrivals.unionByName(firsts, allowMissingColumns=True)
-        .groupBy("change_day")
-        .agg(*[F.count_if(name).alias(name) for name in ("deliveries", *flags)])
-    )
-    return keep_report(totals, lambda days: days.repartition(1), output, every)
+    # All deliveries of an update are equal, so none is ever a newer version than the first.
+    seen = VersionLog(updates.sparkSession, child(output, "seen"), "update_id", ["change_day"])
+    report = report_table(updates.sparkSession, output)
+
+    def apply_batch(batch: DataFrame, batch_id: int) -> None:
+        arrivals = batch.selectExpr("change_day", "true AS deliveries", "1 AS sign")
+        firsts = seen.record(batch, batch_id).drop("update_id")
+        signs = arrivals.unionByName(firsts, allowMissingColumns=True)
+        counts = add_to_balance(signs, batch_id, child(output, "counts"))
+        totals = [F.expr(f"sum(if({name}, n, 0)) AS {name}") for name in ("deliveries", *flags)]
+        report.publish(counts.groupBy("change_day").agg(*totals).repartition(1))
+
+    return start(deliveries.writeStream.foreachBatch(apply_batch), output, every)

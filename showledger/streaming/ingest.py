@@ -22,8 +22,11 @@ _SCHEMA = StructType([*TITLE_FILE_SCHEMA[:2], *TITLE_SCHEMA]).add("outcome", "st
 
 
 def ingest_files(files: DataFrame, output: str, every: str | None = None) -> StreamingQuery:
-    """Append the cleaned records of each arriving file, with its id and name, to `titles`."""
-    records = csv_text.with_typed_year(csv_text.with_fields(csv_text.split_records(files)))
+    """Append the cleaned records of each arriving file, with its id and name, to `titles`.
+
+    `files` is a stream from `sources.exports.read_files`.
+    """
+    records = csv_text.with_typed_year(files)
     outcome = F.when(F.col("record_no") == 0, "receipt").when(is_show(), "loaded")
     rows = clean_text(records).withColumn("outcome", outcome.otherwise("skipped"))
     writer = rows.select(*_SCHEMA.names).writeStream.format("parquet").partitionBy("outcome")

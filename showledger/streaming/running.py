@@ -1,6 +1,5 @@
 """Starting streams, and storing a report that follows one."""
 
-import threading
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,8 +12,18 @@ from showledger.sources.tables import read_table, write_table
 
 SMALL_STATE_PARTITIONS = 8
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-_setting_lock = threading.Lock()
+
+def counting_session(spark: SparkSession) -> SparkSession:
+    """A copy of the session for a stream whose only state is a few totals.
+
+    Every shuffle partition writes a state file in every batch, so the copy has few of them.
+    """
+    copy = spark.newSession()
+    for key, value in spark.conf.getAll.items() - copy.conf.getAll.items():
+        copy.conf.set(key, value)
+    usual = int(spark.conf.get("spark.sql.shuffle.partitions"))
+    copy.conf.set("spark.sql.shuffle.partitions", min(usual, SMALL_STATE_PARTITIONS))
+    return copy
 
 
 def start(writer: DataStreamWriter, output: str, every: str | None) -> StreamingQuery:
@@ -37,24 +46,6 @@ def keep_report(
     return start(writer.foreachBatch(lambda state, _: report.publish(finish(state))), output, every)
 
 
-def keep_small_report(
-    totals: DataFrame, finish: Callable[[DataFrame], DataFrame], output: str, every: str | None
-) -> StreamingQuery:
-    """`keep_report` for a stream whose only state is its totals, which need few partitions.
-
-    Every partition writes a state file in every batch. A stream can only take their number from the
-    session, so the session's setting is lowered for the moment in which the stream starts.
-    """
-    conf = totals.sparkSession.conf
-    with _setting_lock:
-        usual = conf.get(_PARTITIONS)
-        conf.set(_PARTITIONS, min(int(usual), SMALL_STATE_PARTITIONS))
-        try:
-            return keep_report(totals, finish, output, every)
-        finally:
-            conf.set(_PARTITIONS, usual)
-
-
 def add_to_balance(changes: DataFrame, batch_id: int, path: str) -> DataFrame:
     """The sum `n` of `sign` over this and all earlier batches, per value of the other columns.
 

@@ -6,11 +6,12 @@ All names and texts, the deliberately corrupted ones too, are made up for the te
 import csv
 import io
 import random
+from datetime import timedelta
 from pathlib import Path
 
 from showledger.queries.profiling import LINE_ITEM_MEASURES
 from showledger.schema import TITLE_COLUMNS
-from tests.support import HEADER, title, update, write_folder
+from tests.support import HEADER, NEW_YEAR, title, update, write_folder
 
 BLANKS = [None, "", "   "]
 
@@ -111,7 +112,10 @@ def tables() -> dict[str, list[dict]]:
     ]
     return {
         "titles": titles,
-        "title_files": [{"file_id": n, "csv_text": text} for n, text in enumerate(texts)],
+        "title_files": [
+            {"file_id": n, "csv_text": text, "landed_at": NEW_YEAR + timedelta(hours=n % 4 * 14)}
+            for n, text in enumerate(texts)
+        ],
         "title_updates": updates + updates[:30],
         "rating_buckets": [{"rating": code, "bucket": name} for code, name in BUCKETS.items()],
         "lineitem": [dict(zip(LINE_ITEM_MEASURES, item)) for item in items],

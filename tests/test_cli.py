@@ -1,5 +1,7 @@
 """The command line, on real CSV files."""
 
+import re
+
 import pytest
 
 from showledger.cli import JOBS, STREAMS, main
@@ -22,7 +24,7 @@ def test_every_job_takes_an_input_and_an_output(command, capsys):
     with pytest.raises(SystemExit):
         main([command])
     complaint = capsys.readouterr().err.splitlines()[-1]
-    assert "--output" in complaint and ("--input" in complaint or "--updates" in complaint)
+    assert "--output" in complaint and re.search("--input|--updates|--deliveries", complaint)
 
 
 def test_a_job_writes_and_prints_its_reports(export, tmp_path, capsys):
@@ -56,3 +58,10 @@ def test_exposing_an_export(spark, export):
 def test_a_named_query(spark, folders, capsys):
     main(["query", "top_genres", "--data", str(folders["single"])])
     assert "Drama" in capsys.readouterr().out
+
+
+def test_the_overview_names_the_input_and_no_printed_cell_is_cut(export, tmp_path, capsys):
+    source = export + "/." * 50
+    main(["statistics", "--input", source, "--output", str(tmp_path)])
+    assert report_lines(tmp_path / "overview")[1] == f"{source},2,13"
+    assert source in capsys.readouterr().out

@@ -1,12 +1,26 @@
 """The version history, against sorting each id's versions in plain Python."""
 
 from collections import defaultdict
+from datetime import datetime, timedelta, timezone
 from itertools import pairwise
 
+from showledger.plans import changes
 from showledger.queries.batch import title_version_history
 from showledger.queries.statements import statement
 from showledger.schema import TITLE_COLUMNS
-from tests.support import assert_same_rows, duck, stored_rows
+from tests.support import (
+    NEW_YEAR,
+    assert_same_rows,
+    duck,
+    rows_of,
+    stored_rows,
+    title,
+    titles_frame,
+    update,
+    updates_frame,
+)
+
+LONG_AGO = int(datetime(1800, 1, 1, tzinfo=timezone.utc).timestamp())
 
 
 def test_versions_follow_each_other_and_end_in_the_merged_catalog(spark, folder):
@@ -22,7 +36,8 @@ def test_versions_follow_each_other_and_end_in_the_merged_catalog(spark, folder)
         ordered = sorted(unordered, key=lambda version: [(v is not None, v) for v in version])
         for (start, update_id, withdrawn), after in pairwise([*ordered, None]):
             if not withdrawn:
-                expected.append((show_id, update_id, start, after and after[0], after is None))
+                end = after and (LONG_AGO if after[0] is None else after[0])
+                expected.append((show_id, update_id, start, end, after is None))
 
     history = title_version_history(spark, str(folder))
 
@@ -30,3 +45,24 @@ def test_versions_follow_each_other_and_end_in_the_merged_catalog(spark, folder)
     assert_same_rows(history.selectExpr("show_id", "update_id", *times, "is_current"), expected)
     merged = duck(folder).execute(statement("catalog_upsert")).fetchall()
     assert_same_rows(history.where("is_current").select(*TITLE_COLUMNS, "update_id"), merged)
+
+
+def test_an_id_has_one_version_at_any_time_even_after_changes_without_one(spark):
+    titles = titles_frame(spark, [title("s1", rating="G"), title("s2", rating="G")])
+    feed = [
+        update(1, "s1", hour=None, rating="PG"),
+        update(2, "s1", hour=None, rating="R"),
+        update(3, "s1", hour=30, rating="X"),
+        update(4, "s2", hour=1, withdrawn=True),
+        update(5, "s2", hour=72, rating="R"),
+    ]
+    history = changes.history(titles, updates_frame(spark, feed))
+
+    def held(hour):
+        versions = changes.as_of(history, NEW_YEAR + timedelta(hours=hour))
+        return " ".join(map(":".join, rows_of(versions.select("show_id", "rating"))))
+
+    assert [held(hour) for hour in (0, 1, 30, 72)] == ["s1:R s2:G", "s1:R", "s1:X", "s1:X s2:R"]
+    days = changes.daily_counts(titles, updates_frame(spark, feed), ["rating"])
+    expected = [(1, "R", 1), (2, "X", 1), (3, "X", 1), (4, "R", 1), (4, "X", 1)]
+    assert rows_of(days.selectExpr("day(as_of)", "rating", "n")) == expected

@@ -8,7 +8,7 @@ from pyspark.errors import PySparkException
 from showledger.jobs import etl, exports, intake, maintenance, warehouse
 from showledger.operators.cleaning import clean_text
 from showledger.plans import warehouse as warehouse_plans
-from showledger.queries.folder import table
+from showledger.queries.folder import export_files, table
 from showledger.queries.statements import statement
 from tests import awkward
 from tests.support import (
@@ -129,7 +129,7 @@ def test_every_row_is_either_accepted_or_quarantined(spark, folders, tmp_path):
 
 
 def test_malformed_records_keep_their_raw_text(spark, folders, tmp_path):
-    stored = intake.quarantine_records(table(spark, folders["awkward"], "title_files"), tmp_path)
+    stored = intake.quarantine_records(export_files(spark, folders["awkward"]), tmp_path)
     reasons = dict(stored.select("record", "reason").collect())
     assert set(reasons) <= set(awkward.MALFORMED)
     expected = ["too_few_fields", "too_many_fields", None, None, "bad_year"]
@@ -144,6 +144,19 @@ def test_updates_may_be_merged_in_any_portions_and_again(spark, folders, tmp_pat
     assert_same_rows(merged, expected.fetchall())
 
 
+def test_one_update_writes_one_row_and_leaves_the_stored_files(spark, tmp_path):
+    records = titles_frame(spark, [title(f"s{n}") for n in range(50)])
+    maintenance.upsert_catalog(records, updates_frame(spark, [update(1, "s1", hour=5)]), tmp_path)
+    stored = parts(tmp_path)
+
+    feed = updates_frame(spark, [update(2, "s1", hour=1), update(3, "s2", rating="R")])
+    assert maintenance.upsert_catalog(records, feed, tmp_path).count() == 50
+
+    assert stored < parts(tmp_path)
+    written = spark.read.parquet(*map(str, parts(tmp_path) - stored))
+    assert rows_of(written.select("show_id", "rating")) == [("s2", "R")]
+
+
 def test_a_stopped_merge_leaves_the_old_catalog(spark, tmp_path):
     records = titles_frame(spark, [title("s1"), title("s2")])
     withdrawal = updates_frame(spark, [update(1, "s2", hour=5, withdrawn=True)])
@@ -171,7 +184,7 @@ def test_index_actions_carry_the_new_documents(spark, tmp_path):
     maintenance.sync_search_index(records, updates_frame(spark, updates), tmp_path)
 
     lines = json_lines(tmp_path / "index_actions")
-    assert {line["doc_id"]: (line["action"], line.get("document")) for line in lines} == {
+    assert {line["_id"]: (line["action"], line.get("_source")) for line in lines} == {
         "revised": ("replace", title("revised", rating="R")),
         "gone": ("delete", None),
         "new": ("create", title("new")),
@@ -193,7 +206,19 @@ def test_a_refresh_rewrites_only_stale_years(spark, tmp_path):
     untouched = parts(stored / "year_added=2019")
 
     assert refresh(moved) == {2019: 1, 2021: 1, 2030: 1}
-    assert refresh(moved, moved_again) == {2019: 1, 2021: 2}
+    assert refresh(moved_again) == {2019: 1, 2021: 2}
     settled = parts(stored)
     assert refresh(moved, moved_again) == {2019: 1, 2021: 2}
     assert untouched and untouched < settled == parts(stored)
+
+
+def test_a_later_delivery_does_not_undo_an_earlier_refresh(spark, tmp_path):
+    records = titles_frame(spark, [title("s1", date_added="1/1/2020"), title("s2")])
+    maintenance.store_yearly_weights(records, tmp_path)
+    for delivery in ([update(1, "s1", hour=2, withdrawn=True)], [update(2, "s3"), update(3, "s1")]):
+        weights = maintenance.refresh_yearly_weights(records, updates_frame(spark, delivery), tmp_path)
+    assert rows_of(weights) == [(2021, "Drama", 2)]
+
+    maintenance.store_yearly_weights(records, tmp_path)
+    weights = maintenance.refresh_yearly_weights(records, updates_frame(spark, []), tmp_path)
+    assert rows_of(weights) == [(2020, "Drama", 1), (2021, "Drama", 1)]

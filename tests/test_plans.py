@@ -4,6 +4,7 @@ import re
 
 import pytest
 
+from showledger.queries.folder import export_records
 from showledger.queries.registry import QUERIES
 from showledger.schema import TITLE_COLUMNS
 
@@ -19,6 +20,7 @@ SCANS = {
     "column_profile": [TITLE_COLUMNS],
     "data_quality_report": [TITLE_COLUMNS],
     "imputation_audit": [TITLE_COLUMNS],
+    "duplicate_show_ids": [TITLE_COLUMNS],
     "catalog_numeric_summary": [("type", "release_year", "duration")],
     "typical_lengths": [("type", "duration")],
     "season_distribution": [("type", "duration")],
@@ -73,3 +75,9 @@ def test_rankings_are_cut_before_they_are_shuffled(plan_of):
 
 def test_a_date_is_parsed_once_per_row(plan_of):
     assert plan_of("yearly_top_genres").count("january") == 1
+
+
+def test_the_csv_files_are_scanned_once_and_not_shuffled(spark, folders, capsys):
+    export_records(spark, str(folders["awkward"])).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("FileScan") == 1 and "Exchange" not in plan

@@ -12,7 +12,7 @@ from pyspark.errors import PySparkException
 
 from showledger.concurrency import for_each
 from showledger.schema import TITLE_COLUMNS, TITLE_FILE_SCHEMA
-from showledger.sources import csv_text, scratch
+from showledger.sources import csv_text, large_csv, scratch
 from showledger.sources.documents import write_json_lines
 from showledger.sources.exports import expose_export, read_export, read_files
 from showledger.sources.folders import OwnFolder
@@ -64,21 +64,45 @@ def test_csv_files_in_blocks_that_cut_through_quoted_fields(spark, landed, confi
     assert_same_rows(read_export(spark, path, "large-csv"), records)
 
 
-def test_csv_files_taken_whole(spark, landed):
-    path, records = landed
-    assert_same_rows(csv_text.read_titles(read_files(spark, path)).drop("file_id"), records)
+def test_records_of_real_files_are_numbered_like_those_in_a_table(spark, landed, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "20000"})
+    texts = [(0, file.name, file.read_bytes().decode()) for file in landed[0].glob("*.csv")]
+    in_table = csv_text.split_records(frame(spark, texts, TITLE_FILE_SCHEMA))
+    columns = "substring_index(file_name, '/', -1)", "record_no", "record"
+    real, expected = (
+        rows_of(records.where("record_no > 0").selectExpr(*columns))
+        for records in (read_files(spark, landed[0]), in_table)
+    )
+    assert real == expected
+
+
+def test_a_stray_quote_costs_no_record_of_a_large_file(spark, tmp_path, configure):
+    configure({"spark.sql.files.maxPartitionBytes": "5000"})
+    rows = [title(f"s{n}", description='Two\n"lines"\n' if n % 7 else "INCHES") for n in range(1000)]
+    # The quote is put in unescaped on purpose.
+    text = csv_file(rows).replace("INCHES", 'a 12" single')
+    (tmp_path / "export.csv").write_text(text)
+    assert_same_rows(read_export(spark, tmp_path, "large-csv"), parsed(text))
+
+
+@pytest.mark.parametrize("last", ["s4,Movie", 's4,closed far too late"'])
+def test_the_lines_of_an_endless_field_stay_apart(spark, tmp_path, last):
+    # The second record is deliberately corrupted.
+    records = ['s1,"a\nb"', 's2,"never closed', "s3,Movie", last]
+    (tmp_path / "export.csv").write_text("\n".join([HEADER, *records]))
+    found = large_csv.split_records(spark, tmp_path, max_record_bytes=40).where("record_no > 0")
+    assert rows_of(found.select("record_no", "record")) == list(zip([1, 2, 2, 2], records))
 
 
-def test_records_of_a_large_file_are_dealt_out(spark, configure):
+def test_records_can_be_dealt_out(spark, configure):
     configure({"spark.sql.adaptive.enabled": "false"})
-    texts = [csv_file([title(f"s{n}") for n in range(count)]) for count in (400, 2)]
-    files = frame(spark, [(n, "f", text) for n, text in enumerate(texts)], TITLE_FILE_SCHEMA)
+    text = csv_file([title(f"s{n}") for n in range(400)])
+    files = frame(spark, [(0, "f", text)], TITLE_FILE_SCHEMA)
 
-    dealt = csv_text.split_records(files, large_file_bytes=1_000)
+    dealt = csv_text.split_records(files, deal_out=True)
 
     assert rows_of(dealt) == rows_of(csv_text.split_records(files))
-    tasks = dealt.selectExpr("file_id", "spark_partition_id()").distinct()
-    assert rows_of(tasks.groupBy("file_id").count()) == [(0, 8), (1, 1)]
+    assert dealt.selectExpr("spark_partition_id()").distinct().count() == 8
 
 
 def test_any_text_in_a_field_is_read_unchanged(spark):

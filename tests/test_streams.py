@@ -5,13 +5,19 @@ from collections import Counter
 
 import pytest
 
-from showledger.queries.folder import stream, table
+from showledger.queries.folder import export_files, stream, table
 from showledger.queries.statements import statement
+from showledger.sources.exports import read_files
+from showledger.sources.versions import VersionLog
 from showledger.streaming import catalog, feed, ingest
-from showledger.streaming.running import SMALL_STATE_PARTITIONS, add_to_balance, read_report
-from showledger.streaming.versions import VersionLog
+from showledger.streaming.running import (
+    SMALL_STATE_PARTITIONS,
+    add_to_balance,
+    counting_session,
+    read_report,
+)
 from tests import awkward
-from tests.support import assert_same_rows, duck, frame, land, rows_of, title, write_folder
+from tests.support import assert_same_rows, duck, frame, land, rows_of, title, update, write_folder
 
 # Each stream's statement, the table that it follows, its job, and how to read its result.
 STREAMS = [
@@ -42,7 +48,9 @@ def test_restarts_and_replays_change_nothing(spark, configure, tmp_path, name, s
 
     for portion in range(3):
         land(data, source, rows[portion::3])
-        job(stream(spark, data, source), *others, output).awaitTermination()
+        of_files = source == "title_files"
+        arriving = export_files(spark, data, True) if of_files else stream(spark, data, source)
+        job(arriving, *others, output).awaitTermination()
         assert_same_rows(read(spark, output), duck(data).execute(statement(name)).fetchall())
         if portion == 1:
             forget_last_commit(output)
@@ -65,25 +73,59 @@ def test_counts_are_kept_in_few_partitions_on_a_large_cluster(spark, configure,
     configure({"spark.sql.shuffle.partitions": "5000"})
     data = write_folder(tmp_path / "data", titles=[title()])
 
-    catalog.country_contribution(stream(spark, data, "titles"), tmp_path).awaitTermination()
+    own = counting_session(spark)
+    catalog.country_contribution(stream(own, data, "titles"), tmp_path).awaitTermination()
 
     assert len(list(tmp_path.glob("checkpoint/state/0/[0-9]*"))) == SMALL_STATE_PARTITIONS
     assert spark.conf.get("spark.sql.shuffle.partitions") == "5000"
+    assert own.conf.get("spark.sql.session.timeZone") == "Pacific/Apia"
+
+
+def test_each_update_id_is_stored_once_and_outside_the_state_store(spark, tmp_path):
+    data, output = write_folder(tmp_path / "data"), tmp_path / "output"
+    for numbers in ([1] * 500 + [2], [1, 2, 3, 3]):
+        land(data, "title_updates", [update(number, "s1") for number in numbers])
+        feed.daily_quality(stream(spark, data, "title_updates"), output).awaitTermination()
+
+    assert rows_of(read_report(spark, output).select("deliveries", "updates")) == [(505, 3)]
+    stored = spark.read.parquet(*map(str, output.glob("seen/*/*")))
+    assert rows_of(stored.select("update_id")) == [(1,), (2,), (3,)]
+    assert not (output / "checkpoint" / "state").exists()
 
 
 def test_only_cleaned_shows_are_loaded(spark, tmp_path):
     text = awkward.csv_file([title("s1", director=" Ann ", rating=" "), title("s2", type="Clip")])
     data = write_folder(tmp_path / "data", title_files=[{"file_id": 7, "csv_text": text}])
 
-    ingest.ingest_files(stream(spark, data, "title_files"), tmp_path).awaitTermination()
+    ingest.ingest_files(export_files(spark, data, streaming=True), tmp_path).awaitTermination()
 
     loaded = ingest.loaded_titles(spark, tmp_path).drop("file_name")
     assert rows_of(loaded) == [(7, *title("s1", rating=None).values())]
 
 
+def test_real_files_are_streamed_record_by_record(spark, tmp_path):
+    landing, rows = tmp_path / "landing", [title(description="Two\nlines"), title(type="Clip")]
+    landing.mkdir()
+    for name, some in (("full one", rows), ("bare", [])):
+        (landing / f"{name}.csv").write_text(awkward.csv_file(some))
+        ingest.ingest_files(read_files(spark, landing, streaming=True), tmp_path).awaitTermination()
+    assert rows_of(ingest.file_totals(spark, tmp_path).drop("file_id")) == [(0, 0, 0), (2, 1, 1)]
+
+
+def test_a_small_batch_reads_a_small_part_of_the_stored_versions(spark, tmp_path):
+    log = VersionLog(spark, str(tmp_path), "key", ["time"])
+    base = log.record(spark.range(400_000).selectExpr("string(id) AS key", "0 AS time"), 0)
+
+    found = log.rows_for(base, frame(spark, [("17",), ("399999",)], "key string"))
+
+    assert len(found.collect()) == 2
+    scan = found._jdf.queryExecution().executedPlan().collectLeaves().head()
+    assert scan.metrics().apply("numOutputRows").value() <= 40_000
+
+
 def test_versions_survive_folding_and_replays(spark, tmp_path):
     chance = random.Random(9)
-    log = VersionLog(str(tmp_path / "log"), "key", ["time"], batches_per_cycle=2)
+    log = VersionLog(spark, str(tmp_path / "log"), "key", ["time"], steps_per_cycle=2)
     times, seen = chance.sample(range(70), 70), []
 
     for batch_id in range(7):
@@ -96,3 +138,4 @@ def test_versions_survive_folding_and_replays(spark, tmp_path):
         seen += rows
         current = {key: label for _, key, label in sorted(seen)}
         assert dict(balance.collect()) == Counter(current.values())
+        assert dict(log.current().select("key", "label").collect()) == current
