@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from showledger.llm.arrays import mix
+from showledger.llm.arrays import mix, owners
 from showledger.llm.texts import Runs, Texts
 from showledger.sources.scratch import staged
 
@@ -31,7 +31,7 @@ _UNSEEN_STEMS = 100_000
 
 @dataclass(frozen=True)
 class Bigrams:
-    """The keys of the words of some texts, of the word before each, and each text's offset.
+    """The distinct bigrams of each of some texts, as the keys of their words, and their offsets.
 
     A key is the word's stem followed by 32 bits of its hash. Before a first word comes key 0.
     """
@@ -49,7 +49,11 @@ class Bigrams:
         words = (stems << np.uint64(32) | texts.word_hashes(runs) >> np.uint64(32)).view(np.int64)
         previous = np.r_[0, words]
         previous[runs.offsets] = 0
-        return Bigrams(previous[:-1], words, runs.offsets)
+        previous = previous[:-1]
+        # A line that a text repeats says no more about it than it did the first time.
+        keys = pd.Index(_pair_keys(_pair_keys(previous, words), owners(runs.offsets)))
+        firsts = np.flatnonzero(~keys.duplicated())
+        return Bigrams(previous[firsts], words[firsts], np.searchsorted(firsts, runs.offsets))
 
 
 def _word_bytes(texts: Texts) -> np.ndarray:

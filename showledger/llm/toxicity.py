@@ -48,17 +48,17 @@ class ToxicityModel:
     curve: tuple[float, float] = _PRIOR_CURVE
 
     def judge(self, strings: pa.Array) -> dict[str, np.ndarray]:
-        """The columns `n_words`, `log_ratio`, `evidence` and `score` of some texts."""
+        """The columns `n_bigrams`, `log_ratio`, `evidence` and `score` of some texts."""
         bigrams = Bigrams.of(strings)
         ordinary, toxic, shared = self.languages.probabilities(bigrams.previous, bigrams.words).T
         floor = shared * np.float32(self.shared_weight / (1 - self.shared_weight))
         ratios = np.log((toxic + floor) / (ordinary + floor))
-        rows, n_words = owners(bigrams.offsets), np.diff(bigrams.offsets)
+        rows, n_bigrams = owners(bigrams.offsets), np.diff(bigrams.offsets)
         decisive = np.bincount(rows, np.maximum(ratios - _MARGIN, 0), len(strings))
-        evidence = decisive / (n_words + _PRIOR_WORDS)
+        evidence = decisive / (n_bigrams + _PRIOR_WORDS)
         return {
-            "n_words": n_words,
-            "log_ratio": np.bincount(rows, ratios, len(strings)) / np.maximum(n_words, 1),
+            "n_bigrams": n_bigrams,
+            "log_ratio": np.bincount(rows, ratios, len(strings)) / np.maximum(n_bigrams, 1),
             "evidence": evidence,
             "score": _logistic(_curve_inputs(evidence) @ self.curve),
         }
@@ -82,18 +82,18 @@ def train_toxicity(
     with staged(sizes.join(marks, "doc_id")) as sized:
         chosen = within_budget(sized, F.col("doc_id"), F.col("size"), max_training_bytes)
         sample = texts.join(F.broadcast(chosen.drop("size").distinct()), "doc_id")
-        # Copies of a text fall into one fold, or the curve would be fitted on texts already seen.
+        # Copies of a text count once and in one fold, so that the curve sees only new texts.
         unseen = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
-        with staged(sample.select("text", "toxic", unseen.alias("unseen"))) as sample:
+        with staged(sample.select("text", "toxic", unseen.alias("unseen")).distinct()) as sample:
             return _fit(sample)
 
 
 def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Score every whole text, without a shuffle. Only the text is an input of its score.
 
-    Returns, for each input row: `doc_id`, `n_words`, `log_ratio` (toxic less ordinary
-    log-likelihood, per word), `evidence` (the part of it beyond the margin) and `score`, the
-    probability that the text is toxic.
+    Returns, for each input row: `doc_id`, `n_bigrams` (the distinct ones), `log_ratio` (toxic less
+    ordinary log-likelihood, per bigram), `evidence` (the part of it beyond the margin) and `score`,
+    the probability that the text is toxic.
 
     A null or empty text has no evidence and gets the lowest score. Repeated rows and rows without
     `doc_id` are scored like any other, other columns are ignored, and an empty table gives an
@@ -115,14 +115,16 @@ def _judged(rows: DataFrame, model: ToxicityModel) -> DataFrame:
             kept = {name: batch[name] for name in others}
             yield pa.record_batch(kept | model.judge(batch["text"]))
 
-    added = StructType.fromDDL("n_words long, log_ratio double, evidence double, score double")
+    added = StructType.fromDDL("n_bigrams long, log_ratio double, evidence double, score double")
     return rows.mapInArrow(judge, StructType([*rows.drop("text").schema, *added]))
 
 
 def _fit(sample: DataFrame) -> ToxicityModel:
     toxic_share = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0
     shared_weight = _LEAK / max(toxic_share, 2 * _LEAK)
-    bigrams = sample.mapInArrow(_bigram_rows, "previous long, word long, toxic boolean, unseen boolean")
+    bigrams = sample.mapInArrow(
+        _bigram_rows, "previous long, word long, toxic boolean, unseen boolean"
+    )
     counts = bigrams.groupBy("previous", "word").agg(
         F.expr("count_if(NOT toxic) AS ordinary"),
         F.expr("count_if(toxic) AS toxic"),

@@ -58,14 +58,20 @@ def test_case_punctuation_and_new_inflections_hide_nothing(spark, model):
 
 
 def test_the_end_of_a_long_text_counts(spark, model):
-    long = " ".join(prose(random.Random(6), 300_000, 300))
-    assert np.diff(scores(spark, model, [long, long + " zurgle" * 8000]))[0] > 0.5
+    words = prose(random.Random(6), 300_000)
+    long, ending = " ".join(words), " zurgle ".join(words[:8000])
+    assert np.diff(scores(spark, model, [long, f"{long} {ending}"]))[0] > 0.5
+
+
+def test_repeating_a_line_changes_no_score(spark, model):
+    twice, often = scores(spark, model, ["w1 grobniks w2 w3\n" * times for times in (2, 500)])
+    assert twice == often
 
 
 def test_odd_rows_are_each_scored(spark, model):
     rows = score_toxicity(documents(spark, odd_rows()), model).collect()
     assert len(rows) == len(odd_rows()) and all(0 < row.score < 0.3 for row in rows)
-    assert {row.score for row in rows if row.n_words == 0} == {min(row.score for row in rows)}
+    assert {row.score for row in rows if row.n_bigrams == 0} == {min(row.score for row in rows)}
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
@@ -98,7 +104,7 @@ def test_query_on_held_out_stored_documents(spark):
     truth = dict(stored("labels", "doc_id", "toxic", scale="sf0.1"))
     rows = queries.toxicity_scores(spark, str(data_folder("sf0.1"))).collect()
     assert all(row.held_out == (zlib.crc32(b"%d" % row.doc_id) % 4 == 2) for row in rows)
-    pairs = [(row.predicted, truth[row.doc_id]) for row in rows if row.held_out and row.doc_id in truth]
+    pairs = [(row.predicted, truth.get(row.doc_id)) for row in rows if row.held_out]
     caught = pairs.count((1, 1))
-    assert caught / (caught + pairs.count((0, 1))) > 0.85
-    assert caught / (caught + pairs.count((1, 0))) > 0.85
+    assert caught / (caught + pairs.count((0, 1))) > 0.9
+    assert caught / (caught + pairs.count((1, 0))) > 0.9
