@@ -113,9 +113,10 @@ def _document_sketches(texts: DataFrame, partitions: list[Row]) -> DataFrame:
     """Each `hash` of each document's sketch. A repeated shingle gives its hash again."""
     sketched = []
     for width in sorted({row.width for row in partitions}):
-        fitting = sorted((row for row in partitions if row.width == width), key=lambda r: -r.ceiling)
         ceilings = " ".join(
-            f"WHEN size(words) >= {row.needed + width - 1} THEN {row.ceiling}L" for row in fitting
+            f"WHEN size(words) >= {row.needed + width - 1} THEN {row.ceiling}L"
+            for row in sorted(partitions, key=lambda row: -row.ceiling)
+            if row.width == width
         )
         sketched.append(f"if(i + {width} <= size(words), {_hash_at(width)}, NULL)")
         sketched.append(f"CASE {ceilings} END")
@@ -142,7 +143,9 @@ def _verified(
     worded = with_computed_once(suspects, "words", F.expr(_WORDS))
     held = worded.selectExpr("doc_id", f"explode({shingles}) AS shingle")
     pair = ["doc_id", "set_id", "item_shingles", "needed"]
-    wanted = join_table(candidates, sets, "set_id").selectExpr(*pair, "explode(shingles) AS shingle")
+    shingle = F.explode("shingles").alias("shingle")
+    held = matching_rows(held, sets.select(shingle), "shingle")
+    wanted = join_table(candidates, sets, "set_id").select(*pair, shingle)
     shared = wanted.join(held, ["doc_id", "shingle"], "left_semi")
     counted = shared.groupBy(*pair).agg(F.count("*").alias("shared_shingles"))
     return counted.where("shared_shingles >= needed")

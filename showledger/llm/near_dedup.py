@@ -215,10 +215,10 @@ class _Verifier:
         )
         held = sets.selectExpr("doc_id", "needed", "explode(keys) AS key")
         document = Window.partitionBy("doc_id")
-        place = F.row_number().over(document.orderBy(F.desc("count"), "key"))
-        typical = F.sum("count").over(document) / F.col("needed")
+        place = F.row_number().over(document.orderBy(F.desc("count"), "key")).alias("place")
+        typical = (F.sum("count").over(document) / F.col("needed")).alias("typical")
         with staged(held.groupBy("key").count().where("count > 1")) as shared:
-            ranked = join_table(held, shared, "key").withColumns({"place": place, "typical": typical})
+            ranked = join_table(held, shared, "key").select("*", place, typical)
             with staged(ranked.where("place >= needed")) as rare:
                 clusters = _sharing_keys(rare.select("doc_id", "key"))
                 scores = rare.groupBy("doc_id").agg(F.max("typical").alias("typical"))
@@ -232,7 +232,8 @@ class _Verifier:
         blocks = "if(doc_id = pivot, sequence(0, blocks - 1), array(pmod(hash(doc_id), blocks)))"
         links = stage(self._compared(members.selectExpr("*", f"explode({blocks}) AS block")))
 
-        divided = join_table(members.where("blocks > 1"), links.where("doc_id != root"), "doc_id", "left")
+        followers = links.where("doc_id != root")
+        divided = join_table(members.where("blocks > 1"), followers, "doc_id", "left")
         divided = divided.withColumn("is_apart", F.coalesce("root", "doc_id") != F.col("pivot"))
         apart = stage(divided.groupBy("cluster").agg(self._blocks("apart", "is_apart")))
         if not (apart := apart.where("apart > 0")).isEmpty():

@@ -95,7 +95,9 @@ def nearest_neighbours(
     """
     queries = stage(_usable(queries).where(F.size("embedding") == len(index.rotation)))
     probes = _probes_for(index, queries, k, target_recall)
-    search = _Search(index.centroids, index.rotation, index.list_offsets, index.shard_rows, probes, k)
+    search = _Search(
+        index.centroids, index.rotation, index.list_offsets, index.shard_rows, probes, k
+    )
     blocks = max(math.ceil(queries.count() / query_block_rows), 1)
     routed = queries.mapInArrow(search.route, f"{queries.schema.toDDL()}, shard long")
     routed = routed.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
@@ -214,7 +216,8 @@ class _Search:
         directions = unit_rows(matrix_of(queries["embedding"], len(self.rotation)))
         order = np.argsort(-directions.astype(np.float64) @ self.centroids.T, axis=1, kind="stable")
         sizes = np.diff(self.list_offsets)[order]
-        wanted = (np.arange(order.shape[1]) < self.probes) | (sizes.cumsum(axis=1) - sizes <= self.k)
+        too_few = sizes.cumsum(axis=1) - sizes <= self.k
+        wanted = (np.arange(order.shape[1]) < self.probes) | too_few
         probed = np.empty(order.shape, bool)
         np.put_along_axis(probed, order, wanted & (sizes > 0), axis=1)
         return probed

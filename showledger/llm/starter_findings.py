@@ -20,6 +20,9 @@ _BASE64 = _ALPHANUMERIC + "+/"
 _ASSIGNMENTS = (("=", ""), (" = ", ""), (": ", ""), (' = "', '"'), ("='", "'"), ('": "', '",'))
 _MENTIONS = ((" ", ""), (" is ", ""))
 
+_OTHER_NAMES = sorted({*DICTIONARY, *HARMLESS_CUES} - {*SECRET_CUES})
+_STAND_INS = ("your", "example", "dummy", "insert", "test")
+
 _PLAIN_PATHS = ("", "", "web", "forum/thread", "src/client.py", "notes.txt")
 _CONFIG_PATHS = (".env", "deploy/config.yaml", "app/settings.py")
 _SAMPLE_PATHS = ("README.md", "docs/setup.md", "tests/test_client.py", "package-lock.json")
@@ -45,7 +48,7 @@ class _Maker(random.Random):
                 (self.digest, None, False),
                 (self.placeholder, SECRET_CUES, False),
                 (self.ordinary_value, None, False),
-                (self.ordinary_value, sorted({*DICTIONARY, *HARMLESS_CUES} - {*SECRET_CUES}), False),
+                (self.ordinary_value, _OTHER_NAMES, False),
             ]
         )
         before, after = self.context(cues)
@@ -85,7 +88,8 @@ class _Maker(random.Random):
             lines = "\n".join(self.drawn(_BASE64, 64) for _ in range(self.randint(1, 12)))
             return f"{prefix} PRIVATE KEY-----\n{lines}\n-----END PRIVATE KEY-----"
         if prefix == "eyJ":
-            return ".".join(start + self.drawn(_ALPHANUMERIC, 20, 70) for start in (prefix, prefix, ""))
+            header, claims, signature = (self.drawn(_ALPHANUMERIC, 20, 70) for _ in range(3))
+            return f"{prefix}{header}.{prefix}{claims}.{signature}"
         if prefix.isupper():
             return prefix + self.drawn(string.ascii_uppercase + "234567", 16)
         return prefix + self.drawn(_ALPHANUMERIC, 20, 48)
@@ -102,7 +106,7 @@ class _Maker(random.Random):
         return self.choice([chosen, chosen.lower(), self.drawn(_ALPHANUMERIC + "!#%*", 8, 20)])
 
     def placeholder(self) -> str:
-        words = [self.choice(["your", "example", "dummy", "insert", "test"]), self.choice(DICTIONARY)]
+        words = [self.choice(_STAND_INS), self.choice(DICTIONARY)]
         name = self.identifier(words + ["here"] * self.randrange(2))
         masked, plain = self.choice("x*0X") * self.randint(6, 32), self.choice(DICTIONARY)
         return self.choice([name, name, f"<{name}>", f"${{{name}}}", f"env.{name}", masked, plain])

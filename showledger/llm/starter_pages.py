@@ -23,8 +23,8 @@ def starter_pages(spark: SparkSession, count: int = 300, seed: int = 0) -> DataF
 class _Maker(random.Random):
     def __init__(self, seed: int):
         super().__init__(seed)
-        letters = "aeioubdgklmnprstvz"
-        self.vocabulary = ["".join(self.choices(letters, k=self.randint(2, 9))) for _ in range(3000)]
+        spellings = (self.choices("aeioubdgklmnprstvz", k=self.randint(2, 9)) for _ in range(3000))
+        self.vocabulary = list(map("".join, spellings))
         self.semantic = self.named = True
 
     def page(self) -> str:
@@ -95,10 +95,12 @@ class _Maker(random.Random):
 
     def footer(self) -> str:
         text = self.sentences(3 if self.semantic or self.named else 1)
-        return self.furniture("footer", self.some(self.links) + self.choice([text, f"<p>{text}</p>"]))
+        inside = self.some(self.links) + self.choice([text, f"<p>{text}</p>"])
+        return self.furniture("footer", inside)
 
     def comments(self) -> str:
-        tag, name = self.choice(["div", "article"]), self.choice(["comment", "comment-body", "item"])
+        tag = self.choice(["div", "article"])
+        name = self.choice(["comment", "comment-body", "item"])
         thread = [
             self.box(tag if self.named else "div", name, f"{self.link()}<p>{self.sentences(5)}</p>")
             for _ in range(self.choice([1, 2, 3, 10]))
@@ -109,7 +111,8 @@ class _Maker(random.Random):
         tag = self.choice(["b", "em", "span", "code", "i", "strong"])
         phrase = self.choice([self.link(4), f"<{tag}>{self.words(12)}</{tag}>", "<br>"])
         mixed = self.sentences(2) + phrase + self.some(lambda: self.sentences(2))
-        return self.choice([self.sentences(8), self.sentences(2), self.words(3), mixed, mixed, phrase])
+        plain = [self.sentences(8), self.sentences(2), self.words(3)]
+        return self.choice([*plain, mixed, mixed, phrase])
 
     def block(self) -> str:
         if self.random() < 0.7:

@@ -7,6 +7,7 @@ import string
 from pathlib import Path
 
 import pyarrow.parquet as pq
+import pytest
 
 from tests.support import frame
 
@@ -17,6 +18,8 @@ CLASHING = "shard bucket key words word i hash score token found doc value row c
 
 
 def data_folder(scale: str = "sf0.01") -> Path:
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("The stored tables need TEST_DATA_DIR.")
     return Path(os.environ["TEST_DATA_DIR"]) / scale
 
 

@@ -26,7 +26,7 @@ from tests.support import assert_same_rows
 
 def brute_force(rows, width, threshold):
     share = Fraction(str(threshold))
-    sets = [(doc_id, shingles_of(words_of(ascii_lower(text or "")), width)) for doc_id, text in rows]
+    sets = [(i, shingles_of(words_of(ascii_lower(text or "")), width)) for i, text in rows]
     group = {doc_id: {doc_id} for doc_id, _ in sets}
     for (a, ours), (b, theirs) in combinations(sets, 2):
         common = len(ours & theirs)

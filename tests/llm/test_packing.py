@@ -74,7 +74,8 @@ def test_documents_come_back_whole_from_unpadded_sequences(spark, vocabulary):
 def test_documents_of_one_subject_are_packed_together(spark, vocabulary):
     rng = random.Random(11)
     subjects = ["ship sail ocean harbor", "bread oven flour butter", "piano violin opera choir"]
-    rows = [(i, " ".join(rng.choices(f"the of {subjects[i % 3]}".split(), k=20))) for i in range(90)]
+    words = [f"the of {subject}".split() for subject in subjects]
+    rows = [(i, " ".join(rng.choices(words[i % 3], k=20))) for i in range(90)]
     packed = pack_by_retrieval(documents(spark, rows), vocabulary, END, window=64)
     order = [row.doc_id % 3 for row in packed.orderBy("sequence_id", "offset").collect()]
     assert sum(a != b for a, b in pairwise(order)) <= 6

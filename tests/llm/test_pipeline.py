@@ -25,13 +25,15 @@ def corpus(spark, tmp_path_factory):
     for doc_id in TOXIC:
         texts[doc_id][10::40] = [INSULT] * 4
     texts[COPY], texts[NEAR_COPY] = texts[1], edited(rng, texts[2], 1)
-    texts[LEAK], texts[WITH_SECRET] = prose(rng, 50_000, 400) + item, ["use", f"password={PASSWORD}"]
+    texts[LEAK] = prose(rng, 50_000, 400) + item
+    texts[WITH_SECRET] = ["use", f"password={PASSWORD}"]
+    marks = [(doc_id, int(doc_id in TOXIC)) for doc_id in range(280)]
     rows = [(i, " ".join(words), "en", "web", len(" ".join(words))) for i, words in texts.items()]
     rows += [(500, None, None, None, None), (501, "", None, None, 7), (None, "w1", "en", "web", 2)]
     rows.append(rows[3])
     tables = {
         "documents": with_clashes(frame(spark, rows, SCHEMA)),
-        "labels": frame(spark, [(i, int(i in TOXIC)) for i in range(280)], "doc_id long, toxic int"),
+        "labels": frame(spark, marks, "doc_id long, toxic int"),
         "benchmark": frame(spark, [(0, " ".join(item))], "item_id long, text string"),
     }
     for name, table in tables.items():

@@ -70,13 +70,17 @@ def corpus():
     return [(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)] + odd_rows()
 
 
-@pytest.mark.parametrize("length, anchor, shard", [(13, 5, 1 << 23), (13, 5, 8000), (1, 5, 1 << 17)])
+@pytest.mark.parametrize(
+    "length, anchor, shard", [(13, 5, 1 << 23), (13, 5, 8000), (1, 5, 1 << 17)]
+)
 def test_passages_match_brute_force(spark, length, anchor, shard):
     found = remove_repeated_passages(documents(spark, corpus()), length, anchor, shard)
     assert results(found) == Counter(by_words(corpus(), length))
 
 
-@pytest.mark.parametrize("length, anchor, shard", [(50, 24, 1 << 23), (50, 13, 8000), (6, 3, 1 << 17)])
+@pytest.mark.parametrize(
+    "length, anchor, shard", [(50, 24, 1 << 23), (50, 13, 8000), (6, 3, 1 << 17)]
+)
 def test_bytes_match_brute_force(spark, length, anchor, shard):
     found = remove_repeated_bytes(documents(spark, corpus()), length, anchor, shard)
     assert results(found) == Counter(by_bytes(corpus(), length))
@@ -119,7 +123,8 @@ def test_buckets_of_suffixes_make_the_suffix_array(strings, size):
     texts = Texts.of(pa.array(strings, pa.string()))
     suffixes = [text[start:] for text in strings for start in range(len(text))]
     buckets = list(SuffixSorter(texts).buckets(np.arange(len(suffixes)), size))
-    assert np.concatenate(buckets).tolist() == sorted(range(len(suffixes)), key=suffixes.__getitem__)
+    expected = sorted(range(len(suffixes)), key=suffixes.__getitem__)
+    assert np.concatenate(buckets).tolist() == expected
 
 
 def test_one_long_tie_is_split_into_even_buckets():
