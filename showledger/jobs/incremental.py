@@ -16,7 +16,8 @@ from showledger.operators.cleaning import clean_text
 from showledger.operators.impute import commonest
 from showledger.operators.joins import flag_keys
 from showledger.operators.ranking import count_by
-from showledger.plans import catalog, warehouse
+from showledger.plans import warehouse
+from showledger.plans.catalog import shows
 from showledger.schema import TITLE_COLUMNS, TITLE_FILE_SCHEMA, TITLE_SCHEMA
 from showledger.sources.exports import Landing
 from showledger.sources.folders import child, make_folder, names_matching, touch
@@ -70,7 +71,7 @@ class _Tables:
         dated = trimmed.withColumn("year_added", F.year(parse_date("day"))).drop("day")
         dated = dated.hint("rebalance", "year_added")
         stored = write_table(dated, child(self._output, "raw", f"load={load}"), BY_YEAR)
-        counts = count_by(catalog.shows(clean_text(stored)), ["type", "year_added", "duration"], "n")
+        counts = count_by(shows(clean_text(stored)), ["type", "year_added", "duration"], "n")
         write_table(counts, child(self._output, "duration_counts", f"load={load}"))
 
     def duration_counts(self) -> DataFrame:
@@ -79,8 +80,8 @@ class _Tables:
 
     def rebuild(self, load: int) -> dict[str, str]:
         """Rewrite the years that a load makes stale, and return the names of all tables."""
-        modes = self._modes(load)
-        years = self._stale_years(load, [t for t, _ in modes.items() - self._modes(load - 1).items()])
+        modes, earlier = self._modes(load), self._modes(load - 1)
+        years = self._stale_years(load, [key for key in modes if modes[key] != earlier.get(key)])
         stale = _year().isin(years)
         names = {"raw": self._register("raw", "raw_titles", _RAW_SCHEMA, ("load", *BY_YEAR))}
 

@@ -1 +1 @@
-"""Models of the catalog, trained on the cluster from all rows, terms and labels of cleaned titles."""
+"""Models of the catalog, trained on the cluster from all rows, terms and labels."""

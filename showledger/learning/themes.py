@@ -61,11 +61,12 @@ def _with_themes(rows: DataFrame, count: int, k: int, seed: int) -> DataFrame:
     Splitting alone would cut a dominant theme in pieces before it parts two small ones.
     """
     marked = fit_vectorizer(rows, "words", "marks", _WORD_SLOTS)(rows)
-    # The number of tasks steers the random splits, so it follows from the rows and not their layout.
+    # The number of tasks steers the random splits, so it must not depend on the input's layout.
     tasks = max(math.ceil(count / _ROWS_PER_TASK), _LEAST_TASKS)
     weights = IDF(inputCol="marks").fit(marked).idf.toArray() + _LEAST_WEIGHT
     weigh = ElementwiseProduct(scalingVec=weights, inputCol="marks", outputCol="weighted")
-    vectors = Normalizer(inputCol="weighted", outputCol="features").transform(weigh.transform(marked))
+    normalize = Normalizer(inputCol="weighted", outputCol="features")
+    vectors = normalize.transform(weigh.transform(marked))
     with staged(vectors.drop("marks", "weighted").repartition(tasks)) as vectors:
         splitting = BisectingKMeans(
             k=max(k + _SPARE_GROUPS, 16), seed=seed, distanceMeasure="cosine", maxIter=10
@@ -92,9 +93,10 @@ def _merged(sizes: np.ndarray, means: np.ndarray, k: int) -> list[int]:
 
 def _captions(themed: DataFrame, count: int) -> DataFrame:
     """For each theme, the words that weigh much in it and occur little in the others."""
-    uses = count_by(themed.select("theme", F.explode("words").alias("word")), ["theme", "word"], "n")
+    uses = count_by(themed.withColumn("word", F.explode("words")), ["theme", "word"], "n")
     everywhere = F.sum("n").over(Window.partitionBy("word"))
     telling = F.col("n") ** 2 / everywhere * F.ln((count + 1) / everywhere)
-    best = top_per_group(uses.withColumn("telling", telling), ["theme"], "telling", "word", CAPTION_WORDS)
+    scored = uses.withColumn("telling", telling)
+    best = top_per_group(scored, ["theme"], "telling", "word", CAPTION_WORDS)
     in_order = F.sort_array(F.collect_list(F.struct("rank", "word")))
     return best.groupBy("theme").agg(F.array_join(in_order["word"], " ").alias("top_words"))

@@ -58,17 +58,17 @@ def key_conflicts(df: DataFrame, key: str) -> DataFrame:
     This is one scan. Long values are shuffled as their 16-byte digests.
     """
 
-    def brief(name: str) -> str:
+    def brief(name: str) -> Column:
         text = f"string({quoted(name)})"
-        return f"if(octet_length({text}) < 16, binary({text}), unhex(md5({text}))) AS {quoted(name)}"
+        return F.expr(f"if(octet_length({text}) < 16, binary({text}), unhex(md5({text})))")
 
     def differs(name: str) -> Column:
         return F.expr(f"min({name}) != max({name}) OR count({name}) NOT IN (0, count(*))")
 
     others = [name for name in df.columns if name != key]
     differing = names_where({name: differs(quoted(name)) for name in others})
-    versions = distinct_rows(df.where(F.isnotnull(key)).selectExpr(quoted(key), *map(brief, others)))
-    keys = versions.groupBy(key).agg(
+    rows = df.where(F.isnotnull(key)).withColumns({name: brief(name) for name in others})
+    keys = distinct_rows(rows).groupBy(key).agg(
         F.expr("sum(copies) AS row_count"),
         F.expr("count(*) AS versions"),
         differing.alias("differing_columns"),

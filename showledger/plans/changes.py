@@ -63,8 +63,11 @@ def history(titles: DataFrame, updates: DataFrame) -> DataFrame:
     firsts = updates.groupBy("show_id").agg(F.min(F.struct(*VERSION)).alias("next"))
     exported = initial_versions(titles).join(firsts, "show_id", "left")
     revisions = updates.where("show_id IS NOT NULL").drop("received_at").distinct()
-    hour = F.floor(F.unix_seconds("changed_at") / 3600)
-    versions = exported.unionByName(with_next(revisions, "show_id", VERSION, hour))
+    # A busy id is sorted a minute at a time, and its changes without a time by ranges of their ids.
+    minute = F.floor(F.unix_seconds("changed_at") / 60)
+    batch = F.when(F.isnull("changed_at"), F.shiftright("update_id", 20))
+    stretch = F.struct(minute, batch)
+    versions = exported.unionByName(with_next(revisions, "show_id", VERSION, stretch))
     return versions.where(is_listed()).selectExpr(
         *TITLE_COLUMNS,
         "update_id",
@@ -97,8 +100,9 @@ def daily_counts(titles: DataFrame, updates: DataFrame, labels: Sequence[str]) -
     feed = updates.where("show_id IS NOT NULL").select(day)
     first = F.coalesce("day", feed.agg(F.min("day")).scalar()).alias("first")
     last = F.coalesce(F.col("next_day") - 1, feed.agg(F.max("day")).scalar()).alias("last")
-    counted = spans.groupBy("day", "next_day", *labels).count().select(first, last, *labels, "count")
-    days = counted.where("first <= last").withColumn("day", F.explode(F.sequence("first", "last")))
+    counted = spans.groupBy("day", "next_day", *labels).count()
+    bounded = counted.select(first, last, *labels, "count").where("first <= last")
+    days = bounded.withColumn("day", F.explode(F.sequence("first", "last")))
     date = F.date_from_unix_date("day").alias("as_of")
     return days.groupBy(date, *labels).agg(F.sum("count").alias("n"))
 

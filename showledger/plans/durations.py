@@ -135,7 +135,8 @@ def genre_mix_effect(dated: DataFrame) -> DataFrame:
         F.expr("sum(weight) AS weight"),
         F.expr("sum(weight * duration_num) AS length"),
     )
-    norm = "sum(length) OVER (PARTITION BY type, genre) / sum(weight) OVER (PARTITION BY type, genre)"
+    all_years = "OVER (PARTITION BY type, genre)"
+    norm = f"sum(length) {all_years} / sum(weight) {all_years}"
     years = cells.selectExpr("*", f"{norm} AS norm").groupBy("type", "year_added")
     means = years.agg(
         F.expr("sum(titles) AS titles"),

@@ -35,7 +35,7 @@ def split_records(files: DataFrame, deal_out: bool = False) -> DataFrame:
     """One row per `record` with its file and its `record_no`. Empty lines are not records.
 
     Every file has a row with `record_no` 0: its header, or null if the file is empty. Records stay
-    where their file was read, unless `deal_out` spreads them, which pays where a few files are huge.
+    where their file was read, unless `deal_out` spreads them, as suits a few huge files.
     """
     found = F.posexplode_outer(F.regexp_extract_all("csv_text", F.lit(_RECORD), 1))
     records = files.select("file_id", "file_name", found.alias("record_no", "record"))

@@ -90,8 +90,8 @@ def _followed(pieces: DataFrame, order: WindowSpec) -> DataFrame:
     whatever it was, or keeps it, or turns it over; so only the turns since the last decision count.
     """
     from_outside, from_inside = F.col("open")[0], F.col("open")[1]
-    pieces = pieces.withColumn("turned", F.count_if(from_outside & ~from_inside).over(order) % 2 == 1)
-    turned = F.col("turned")
+    turns = F.count_if(from_outside & ~from_inside).over(order)
+    pieces, turned = pieces.withColumn("turned", turns % 2 == 1), F.col("turned")
     decided = F.last(F.when(from_outside == from_inside, from_outside != turned), True).over(order)
     chained = [F.coalesce(decided, F.lit(start)) != turned for start in (False, True)]
     return pieces.withColumn("open", F.array(*chained)).drop("turned")

@@ -216,7 +216,8 @@ def test_a_later_delivery_does_not_undo_an_earlier_refresh(spark, tmp_path):
     records = titles_frame(spark, [title("s1", date_added="1/1/2020"), title("s2")])
     maintenance.store_yearly_weights(records, tmp_path)
     for delivery in ([update(1, "s1", hour=2, withdrawn=True)], [update(2, "s3"), update(3, "s1")]):
-        weights = maintenance.refresh_yearly_weights(records, updates_frame(spark, delivery), tmp_path)
+        feed = updates_frame(spark, delivery)
+        weights = maintenance.refresh_yearly_weights(records, feed, tmp_path)
     assert rows_of(weights) == [(2021, "Drama", 2)]
 
     maintenance.store_yearly_weights(records, tmp_path)

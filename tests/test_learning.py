@@ -227,13 +227,14 @@ def test_theme_shares_add_up_in_every_year(spark, folder):
 
 def test_ubiquitous_words_make_a_theme_and_wordless_shows_have_none(spark):
     rows = [title(description=text) for text in ["Tide", "tide", "?!", None, None]]
-    result = themes.yearly_themes(titles_frame(spark, rows))
-    assert rows_of(result.select("theme", "top_words", "titles")) == [(None, None, 3), (0, "tide", 2)]
+    result = themes.yearly_themes(titles_frame(spark, rows)).select("theme", "top_words", "titles")
+    assert rows_of(result) == [(None, None, 3), (0, "tide", 2)]
 
 
 def test_themes_do_not_depend_on_the_layout(spark, folders):
     rows = stored_rows(folders["realistic"], "titles")
-    one, other = titles_frame(spark, rows).coalesce(1), titles_frame(spark, rows[::-1]).repartition(3)
+    one = titles_frame(spark, rows).coalesce(1)
+    other = titles_frame(spark, rows[::-1]).repartition(3)
     assert_same_rows(themes.yearly_themes(one), rows_of(themes.yearly_themes(other)))
 
 

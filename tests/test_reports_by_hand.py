@@ -96,7 +96,8 @@ def test_null_unlisted_and_oddly_mapped_ratings_are_all_unmapped(run):
 def test_a_value_on_the_fence_is_no_outlier(run):
     minutes = [59, 60, 90, 100, 100, 100, 110, 140, 141]
     rows = varying("duration", [f"{n} min" for n in minutes] + [None])
-    expected = [("movie_duration_minutes", *found, 60.0, 140.0) for found in [("s0", 59), ("s8", 141)]]
+    outliers = [("s0", 59), ("s8", 141)]
+    expected = [("movie_duration_minutes", *outlier, 60.0, 140.0) for outlier in outliers]
     assert_same_rows(run("numeric_outliers", rows), expected)
 
 
@@ -124,7 +125,7 @@ def test_list_cells_are_counted_piece_by_piece(run):
 def test_copies_and_blanks_do_not_make_an_id_changed(run):
     stored = [title("same", rating=None), title("more"), title("gone"), title(None)]
     landed = [title("same", rating=" "), title("more"), title("more", rating="R"), title("new")]
-    files = [{"file_id": n, "csv_text": csv_file(some)} for n, some in enumerate([landed, landed[:1]])]
+    files = [{"file_id": count, "csv_text": csv_file(landed[:count])} for count in (4, 1)]
     assert_same_rows(
         run("export_reconcile", stored, title_files=files),
         [

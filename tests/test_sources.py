@@ -78,7 +78,8 @@ def test_records_of_real_files_are_numbered_like_those_in_a_table(spark, landed,
 
 def test_a_stray_quote_costs_no_record_of_a_large_file(spark, tmp_path, configure):
     configure({"spark.sql.files.maxPartitionBytes": "5000"})
-    rows = [title(f"s{n}", description='Two\n"lines"\n' if n % 7 else "INCHES") for n in range(1000)]
+    endings = ["INCHES", 'Two\n"lines"\n', "Plain"]
+    rows = [title(f"s{n}", description=endings[n % 3]) for n in range(1000)]
     # The quote is put in unescaped on purpose.
     text = csv_file(rows).replace("INCHES", 'a 12" single')
     (tmp_path / "export.csv").write_text(text)
