@@ -37,6 +37,8 @@ _MARKUP = re.compile(
 _RAW_ENDS = {tag: re.compile(rf"</{tag}(?=[\s/>])[^>]*>?", re.IGNORECASE) for tag in _RAW}
 _ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*(?:"([^"]*)"|'([^']*)'|(\S*)))?""")
 _INVISIBLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
+# Eight digits tell a character or that there is none. Python refuses to read thousands of them.
+_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
 _TELLING = re.compile("class|id|role|itemprop|style|hidden|data-label", re.IGNORECASE)
 
 
@@ -112,7 +114,7 @@ class _Reader:
         self._open = [("body", len(self.nodes), False, 0)]
         self._open_tags, self._spaced = Counter(), True
         self.nodes.append((len(self.nodes), 0, 1))
-        position = 0
+        page, position = _NUMBER.sub(r"&#\1", page), 0
         while found := _MARKUP.search(page, position):
             if found.start() > position:
                 self._text(page[position : found.start()])

@@ -64,6 +64,7 @@ def node_features(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
     story = headed & (open_prose > forest.sum_upward(open_prose * tagged("h1")))
     headline = _zone(forest, story & (forest.sum_upward(story) == 1), roots)
     nearest = forest.inherit(mark * (furniture | (mark >= _CONTENT)))
+    box = forest.inherit(np.arange(len(tag)) * (role == CONTAINER))
 
     features = [
         (tag,),
@@ -79,6 +80,8 @@ def node_features(forest: Forest) -> tuple[np.ndarray, np.ndarray]:
         (role, landmark, share, headed),
         (role, linked, links[parent], densest),
         (tag, fenced, landmark),
+        (tag[box], fenced, landmark, headline),
+        (links[box], fenced, headline),
     ]
     return np.column_stack([_slots(*numbered) for numbered in enumerate(features)]), role
 

@@ -1,7 +1,7 @@
 """Labelled pages to train the extractor on, until annotated ones of your own exist.
 
 The pages are made up. They mix the common ways of laying out an article: semantic elements, boxes
-with telling names, and boxes whose names tell nothing.
+with telling names, boxes whose names tell nothing, and tables.
 """
 
 import random
@@ -14,7 +14,7 @@ from showledger.llm.dom_features import CONTENT_NAMES, FURNITURE_NAMES
 _CONTENT, _BOILERPLATE = ' data-label="content"', ' data-label="boilerplate"'
 
 
-def starter_pages(spark: SparkSession, count: int = 300, seed: int = 0) -> DataFrame:
+def starter_pages(spark: SparkSession, count: int = 500, seed: int = 0) -> DataFrame:
     """Made-up pages whose `html` carries the labels that `train_extractor` reads."""
     maker = _Maker(seed)
     return spark.createDataFrame(pa.table({"html": [maker.page() for _ in range(count)]}))
@@ -31,16 +31,24 @@ class _Maker(random.Random):
         self.semantic = self.random() < 0.5
         self.named = self.random() < 0.75
         before = self.some(self.header, self.menu, self.notice, self.notice)
-        beside = self.some(self.comments, self.sidebar, self.form, self.notice)
+        beside = self.some(self.comments, self.teasers, self.sidebar, self.form, self.notice)
         middle = self.article() if self.random() < 0.96 else ""
         middle = self.choice([middle + beside, middle + beside, self.some(self.sidebar) + middle])
         if self.random() < 0.5:
             middle = self.box("main", self.choice(["main", "content with-sidebar", "row"]), middle)
         body = before + middle + self.some(self.footer, self.notice)
+        if self.random() < 0.08:
+            body = self.layout_table()
         if self.random() < 0.3:
             body = self.choice([self.box("div", "page", body)] * 4 + [f"<form>{body}</form>"])
         return f"<html><head><title>{self.words(5)}</title></head><body>{body}</body></html>"
 
+    def layout_table(self) -> str:
+        blocks = [self.block() for _ in range(self.randrange(6))]
+        story = f"<h1>{self.words(8)}</h1><p>{self.sentences(8)}</p>{''.join(blocks)}"
+        top, side, bottom = self.links(), self.links(), self.sentences(1) + self.some(self.link)
+        return f"<table><tr><td>{top}<tr><td>{side}<td{_CONTENT}>{story}<tr><td>{bottom}</table>"
+
     def some(self, *parts) -> str:
         return "".join(part() for part in parts if self.random() < 0.5)
 
@@ -107,6 +115,13 @@ class _Maker(random.Random):
         ]
         return self.furniture("section", f"<h3>{self.words(2)}</h3>{''.join(thread)}")
 
+    def teasers(self) -> str:
+        cards = [
+            self.box("article", "card", f"<h3>{self.link(8)}</h3><p>{self.sentences(1)}</p>")
+            for _ in range(self.randint(1, 4))
+        ]
+        return self.box("section", "more", "".join(cards), _BOILERPLATE)
+
     def paragraph(self) -> str:
         tag = self.choice(["b", "em", "span", "code", "i", "strong"])
         phrase = self.choice([self.link(4), f"<{tag}>{self.words(12)}</{tag}>", "<br>"])
@@ -145,4 +160,8 @@ class _Maker(random.Random):
         headline = f"<h1>{self.words(10)}{self.choice(['', '.'])}</h1>" * (self.random() < 0.85)
         if headline and self.random() < 0.25:
             headline = self.box("header", f"{name}-header", headline)
+        if self.random() < 0.1:
+            rest = f"<h2>{self.words(6)}</h2><p>{self.paragraph()}</p><p>{self.sentences(8)}</p>"
+            parts = headline + body, rest
+            return "".join(f"<section{_CONTENT}>{part}</section>" for part in parts)
         return self.box(self.choice(["article"] * 4 + ["main"]), name, headline + body, _CONTENT)

@@ -53,6 +53,16 @@ LAYOUTS = [
         "<span hidden>no</span><svg><text>no</text></svg>!<p>Last",
         f"{STORY} Unbroken link &lt; é 1 < 2! Last",
     ),
+    (
+        f"<table><tr><td>{MENU}<td><h1>Flood</h1><p>{STORY}<tr><td>Daily, all rights kept.</table>",
+        f"Flood {STORY}",
+    ),
+    (
+        f"<main><article><h1>Flood</h1><p>{STORY}</p></article><section><article><h3><a href=x>"
+        "Drought</a></h3><p>It has not rained.</p></article></section></main>",
+        f"Flood {STORY}",
+    ),
+    (f"<article><p>{STORY} &#{'9' * 9000}; &#{'0' * 9000}65;", f"{STORY} \ufffd A"),
     (f"<article>{f'<p>{STORY}' * 20_000}", " ".join([STORY] * 20_000)),
     (f"{'<div>' * 3000}<article><p>{STORY}", STORY),
     (f"<nav>{MENU}</nav><footer>Daily</footer>", ""),
