@@ -4,11 +4,13 @@ After Zhao et al., "Analysing the impact of sequence composition on language mod
 (ACL 2024). The documents are dealt into shards of bounded size, each with a BM25 inverted index
 over token ids. Document frequencies and the mean length are those of the whole corpus. In a
 shard, a seed document opens a window and its best unused neighbours fill it. The one that
-overflows is cut, and its rest is the seed of the next window. A document belongs to one shard, so
-shards never compete for it and are packed side by side.
+overflows is cut, and its rest is the seed of the next window.
+
+A document belongs to one shard, so shards never compete for it and are packed side by side. Its
+shard follows from its *topic*, one of its terms drawn by weighted MinHash: the more weight two
+documents share, the likelier they are to draw the same term and so to meet.
 """
 
-import math
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -62,9 +64,7 @@ def pack_by_retrieval(
         raise ValueError("window must be positive.")
     tokens = stage(tokenize(docs, vocabulary, end_id))
     corpus = _corpus_statistics(tokens, vocabulary, end_id)
-    shards = max(math.ceil((corpus.tokens + _DOCUMENT_LOAD * corpus.documents) / shard_tokens), 1)
-    spreader = F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("ids")))
-    sharded = tokens.withColumn("shard", F.pmod(spreader, F.lit(shards))).groupBy("shard")
+    sharded = _with_shards(tokens, corpus, shard_tokens).groupBy("shard")
     return sharded.applyInArrow(lambda rows: _pack_shard(rows, corpus, window), _PIECES)
 
 
@@ -127,6 +127,37 @@ def _corpus_statistics(tokens: DataFrame, vocabulary: Vocabulary, end_id: int) -
     return _Corpus(id_type, documents, int(uses.sum()), idf.astype(np.float32))
 
 
+def _with_topics(tokens: DataFrame, corpus: _Corpus, keep: list[str]) -> DataFrame:
+    """The kept columns, and each document's `topic`: the winner of a race among its terms."""
+    paces = np.random.default_rng(0).exponential(size=len(corpus.idf)) / corpus.idf
+
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            topics = []
+            for rows, terms, counts in _term_counts(*_id_lists(batch["ids"], corpus.id_type)):
+                times = (paces[terms] * (1 + _K1 / counts)).astype(np.float32)
+                # Positive floats are in the order of their bits.
+                entries = times.view(np.int32).astype(np.int64) << 32 | terms
+                topics.append(np.minimum.reduceat(entries, run_offsets(rows)[:-1]) & 0xFFFFFFFF)
+            yield batch.select(keep).append_column("topic", pa.array(np.concatenate(topics)))
+
+    return tokens.mapInArrow(draw, f"{tokens.select(keep).schema.toDDL()}, topic long")
+
+
+def _with_shards(tokens: DataFrame, corpus: _Corpus, shard_tokens: int) -> DataFrame:
+    """Lay the topics end to end and cut them into shards. A large topic spans several."""
+    load = F.expr(f"octet_length(ids) div {corpus.id_type.itemsize} + {_DOCUMENT_LOAD} AS load")
+    topics = _with_topics(tokens.select("ids", load), corpus, ["load"]).groupBy("topic")
+    totals = topics.agg(F.sum("load").alias("load")).toArrow().sort_by("topic")
+    firsts = pa.array(offsets_of(totals["load"].to_numpy())[:-1])
+    # There are no more topics than the vocabulary has ids.
+    layout = F.broadcast(tokens.sparkSession.createDataFrame(totals.append_column("first", firsts)))
+    lot = F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("ids")))
+    shard = F.floor((F.col("first") + F.pmod(lot, "load")) / shard_tokens).alias("shard")
+    placed = _with_topics(tokens, corpus, tokens.columns).join(layout, "topic")
+    return placed.select(*tokens.columns, shard)
+
+
 class _InvertedIndex:
     """The BM25 weights of one shard, by term for scoring and by document for asking."""
 

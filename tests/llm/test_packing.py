@@ -2,6 +2,7 @@
 
 import os
 import random
+import re
 import zlib
 from collections import defaultdict
 from itertools import accumulate, pairwise
@@ -81,6 +82,17 @@ def test_documents_of_one_subject_are_packed_together(spark, vocabulary):
     assert sum(a != b for a, b in pairwise(order)) <= 6
 
 
+def test_related_documents_mostly_meet_although_there_are_many_shards(spark, vocabulary):
+    rng, tokenizer = random.Random(12), Tokenizer.from_file(tokenizer_path())
+    words = sorted(word[:-4] for word in tokenizer.get_vocab() if re.fullmatch("[a-z]+</w>", word))
+    subjects = [rng.sample(words, 40) for _ in range(200)]
+    rows = [(i, " ".join(subjects[i % 200] + rng.sample(words, 5))) for i in range(400)]
+    packed = pack_by_retrieval(documents(spark, rows), vocabulary, END, 64, shard_tokens=3000)
+    shards = dict(packed.selectExpr("doc_id", "shiftright(sequence_id, 32)").collect())
+    assert len(set(shards.values())) > 10
+    assert sum(shards[i] == shards[i + 200] for i in range(200)) > 130
+
+
 def test_repeated_rows_null_ids_and_empty_tables(spark, vocabulary):
     rows = [(1, None), (1, None), (None, ""), (None, None)]
     packed = pack_by_retrieval(documents(spark, rows), vocabulary, END)
