@@ -9,6 +9,8 @@ no verdict can refer to. Rows with one `doc_id` stay or go together. Texts of an
 whole, and an empty table gives an empty result.
 """
 
+import argparse
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -18,7 +20,8 @@ from showledger.llm.queries import judge_toxicity, pack_documents, table
 from showledger.llm.secret_scan import redact_secrets, train_secret_model
 from showledger.llm.starter_findings import starter_findings
 from showledger.operators.joins import flag_keys
-from showledger.sources.scratch import scratch_folder, stage
+from showledger.session import get_session
+from showledger.sources.scratch import release_scratch, scratch_folder, stage
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -77,7 +80,24 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     return docs
 
 
+def main() -> None:
+    """Run the pipeline on a data folder, and store the packed pieces as Parquet."""
+    parser = argparse.ArgumentParser(description=main.__doc__)
+    parser.add_argument("--data", required=True, help="the folder of Parquet tables")
+    parser.add_argument("--output", required=True, help="a new folder for the pieces")
+    arguments = parser.parse_args()
+    spark = get_session("corpus pipeline")
+    try:
+        run(spark, arguments.data).write.parquet(arguments.output)
+    finally:
+        release_scratch(spark)
+
+
 def _without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
     rows = docs.select("doc_id", F.struct("*").alias("row"))
     flagged = flag_keys(rows, stage(rejected.select("doc_id")), "doc_id", "rejected")
     return flagged.where("NOT rejected").select("row.*")
+
+
+if __name__ == "__main__":
+    main()
