@@ -11,6 +11,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from showledger.functions.text import quoted
+from showledger.operators.sketches import with_lane
 
 EXACT_BIN_ROWS = 200_000
 
@@ -85,11 +86,19 @@ def sketched_quantiles(
     """Per group, the count `n` of values and each named quantile, from one pass in fixed memory.
 
     Every answer is a value of the group that lies within `rank_error * n` of the exact position.
+    Sketches are merged in lanes, and each lane hands on an evenly spaced selection of its values.
     """
-    sketch = F.percentile_approx(column, list(fractions.values()), round(1 / rank_error))
-    groups = df.groupBy(*keys).agg(F.count(column).alias("n"), sketch.alias("_found"))
-    named = [F.get("_found", place).alias(name) for place, name in enumerate(fractions)]
-    return groups.select(*keys, "n", *named)
+    points = round(2 / rank_error)
+    # Just below each step, so that rounding never moves a point to the next position.
+    steps = ", ".join(f"{(step - 1e-6) / points!r}D" for step in range(1, points + 1))
+    sketch = F.expr(f"percentile_approx({quoted(column)}, array({steps}), {points}) AS _points")
+    lanes = with_lane(df).groupBy(*keys, "_lane").agg(F.count(column).alias("_rows"), sketch)
+    selection = lanes.select(*keys, "_rows", F.posexplode_outer("_points").alias("_step", "value"))
+    reached = [f"(({step}) * _rows + {points - 1}) div {points}" for step in ("_step + 1", "_step")]
+    weight = F.expr(f"coalesce(sum({' - '.join(reached)}), 0) AS n")
+    histogram = with_positions(selection.groupBy(*keys, "value").agg(weight), keys)
+    named = [quantile(fraction).alias(name) for name, fraction in fractions.items()]
+    return histogram.groupBy(*keys).agg(F.sum("n").alias("n"), *named)
 
 
 def _reaches(position: str, fraction: float) -> str:
