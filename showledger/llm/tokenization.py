@@ -1,5 +1,6 @@
 """Turning texts into token ids with a `tokenizers` vocabulary file."""
 
+from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
 
@@ -14,10 +15,13 @@ from showledger.llm.arrays import offsets_of, portions, ranges
 from showledger.llm.texts import binary_array, small_batches
 
 _BATCH_BYTES = 16 << 20
-_WORDS_PER_CALL = 256
+_WORDS_PER_CALL = 48
 _WORDS_PER_OUTPUT = 1 << 18
 
-_PROBE = " It's  12 o'clock.\n\tÉté,\x0b\x0c(naïve)\r\ńx  - 中文 again again "
+_PROBE = " It's  12 o'clock.\n\tÉté,\x0b\x0c(naïve)\r\n\u0301x  - 中文 again again "
+
+# Some texts of a batch: the number of the first, the ids of all, and their offsets.
+_Portion = tuple[int, np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -78,17 +82,20 @@ def _ignores_spacing(tokenizer: Tokenizer) -> bool:
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     """The ids of all the words, and how many each word has."""
-    ids, counts = [np.empty(0, np.uint32)], [np.empty(0, np.int64)]
+    starts = offsets_of(pc.utf8_length(words).to_numpy() + 1)
+    ids, ends, counts = array("I"), array("q"), []
     for first in range(0, len(words), _WORDS_PER_CALL):
-        some = words.slice(first, _WORDS_PER_CALL).to_pylist()
-        encoded = tokenizer.encode(some, is_pretokenized=True, add_special_tokens=False)
-        ids.append(np.array(encoded.ids, np.uint32))
-        counts.append(np.bincount(np.array(encoded.word_ids, np.int64), minlength=len(some)))
-    return np.concatenate(ids), np.concatenate(counts)
+        line = " ".join(words.slice(first, _WORDS_PER_CALL).to_pylist())
+        encoded = tokenizer.encode(line, add_special_tokens=False)
+        ids.fromlist(encoded.ids)
+        ends.fromlist([end for _, end in encoded.offsets])
+        counts.append(len(encoded))
+    # A token belongs to the word in which it ends.
+    places = np.asarray(ends) + np.repeat(starts[:-1:_WORDS_PER_CALL], counts)
+    return np.asarray(ids), np.diff(np.searchsorted(places, starts))
 
 
-def _by_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
-    """Portions of the texts: the number of the first text, the ids of all, and their offsets."""
+def _by_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[_Portion]:
     lists = pc.ascii_split_whitespace(texts)
     offsets, words = lists.offsets.to_numpy(), lists.flatten().dictionary_encode()
     ids, counts = _encode_words(tokenizer, words.dictionary)
@@ -99,7 +106,7 @@ def _by_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[int, np.n
         yield first, ids[ranges(starts[some], lengths)], offsets_of(lengths)[bounds]
 
 
-def _by_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[tuple[int, np.ndarray, np.ndarray]]:
+def _by_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[_Portion]:
     encoded = (tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
     ids = [np.array(encoding.ids, np.uint32) for encoding in encoded]
     yield 0, np.concatenate(ids), offsets_of([len(some) for some in ids])
