@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from showledger.llm.arrays import offsets_of, ranges
 from showledger.llm.dimension_scan import Leaders, Vectors, matrix_of, scan_list, unit_rows
+from showledger.operators.joins import join_table
 from showledger.sources.scratch import stage, staged
 
 SAMPLE_VALUES = 1 << 22
@@ -98,10 +99,13 @@ def nearest_neighbours(
     search = _Search(
         index.centroids, index.rotation, index.list_offsets, index.shard_rows, probes, k
     )
-    blocks = max(math.ceil(queries.count() / query_block_rows), 1)
-    routed = queries.mapInArrow(search.route, f"{queries.schema.toDDL()}, shard long")
-    routed = routed.withColumn("block", F.pmod(F.hash("vec_id"), F.lit(blocks)))
-    offered = index.rows.selectExpr("*", f"explode(sequence(0, {blocks - 1})) AS block")
+    routed = stage(queries.mapInArrow(search.route, f"{queries.schema.toDDL()}, shard long"))
+    # A shard is copied only for as many blocks of queries as visit it.
+    blocks = F.ceil(F.count("*") / query_block_rows).alias("blocks")
+    demand = stage(routed.groupBy("shard").agg(blocks))
+    routed = join_table(routed, demand, "shard").selectExpr("*", "pmod(hash(vec_id), blocks) block")
+    offered = join_table(index.rows, demand, "shard")
+    offered = offered.selectExpr("*", "explode(sequence(0, blocks - 1)) AS block").drop("blocks")
     met = routed.groupBy("shard", "block").cogroup(offered.groupBy("shard", "block"))
     return _ranked(met.applyInArrow(lambda asked, held: search.scan(asked, held), _FOUND), k)
 
