@@ -46,8 +46,11 @@ def load_new_files(landing: Landing, output: str, database: str | None = None) -
     known = ledger.read() if load > 1 else ids.limit(0)
     tables = _Tables(spark, output, database)
     with staged(ids.subtract(known)) as new:
-        if any_new := not new.isEmpty():
-            chosen = flag_keys(landing.files, new, "file_id", "new").where("new")
+        first, last = new.agg(F.min("file_id"), F.max("file_id")).first()
+        if any_new := first is not None:
+            # The range lets Parquet skip the texts of most files that are loaded already.
+            recent = landing.files.where(F.col("file_id").between(first, last))
+            chosen = flag_keys(recent, new, "file_id", "new").where("new")
             tables.store_raw(landing.read(chosen), load)
         names = tables.rebuild(load)
         if any_new:
