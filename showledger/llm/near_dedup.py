@@ -56,8 +56,8 @@ def near_duplicate_groups(
 
     A text that is null or has no words is linked with nothing. So is a row without `doc_id`,
     which is kept and has a null component. Repeated rows get the same verdict, and rows that share
-    only their `doc_id` share their links. Texts of any length are read
-    whole, other columns are ignored, and an empty table gives an empty result.
+    only their `doc_id` share their links. Texts of any length are read whole, other columns are
+    ignored, and an empty table gives an empty result.
     """
     if shingle_words < 1 or not 0.5 <= threshold <= 1:
         raise ValueError("shingle_words must be positive, and threshold between 0.5 and 1.")
