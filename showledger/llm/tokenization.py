@@ -1,5 +1,6 @@
 """Turning texts into token ids with a `tokenizers` vocabulary file."""
 
+import string
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -14,11 +15,12 @@ from tokenizers import Tokenizer
 from showledger.llm.arrays import offsets_of, portions, ranges
 from showledger.llm.texts import binary_array, small_batches
 
-_BATCH_BYTES = 16 << 20
+_BATCH_BYTES = 32 << 20
 _WORDS_PER_CALL = 48
 _WORDS_PER_OUTPUT = 1 << 18
 
-_PROBE = " It's  12 o'clock.\n\tÉté,\x0b\x0c(naïve)\r\n\u0301x  - 中文 again again "
+_LATIN = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
+_PROBE = " It's  12 o'clock.\n\tÉté,\x0b\x0c(naïve)\r\n\u0301x  - 中文 Again again?! "
 
 # Some texts of a batch: the number of the first, the ids of all, and their offsets.
 _Portion = tuple[int, np.ndarray, np.ndarray]
@@ -51,8 +53,8 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary, end_id: int) -> DataFrame:
     """Each row's `doc_id` and its `ids`, ending in `end_id`, as bytes of `vocabulary.id_type`.
 
     A null text is empty, and bytes that are not UTF-8 become the replacement character. If the
-    tokenizer treats each word apart from its neighbours, a batch's distinct words are encoded
-    once each, which is several times faster and gives the same ids.
+    tokenizer ignores case and spacing, a batch's distinct words are encoded once each, which is
+    several times faster and gives the same ids.
     """
     if not 0 <= end_id < vocabulary.size:
         raise ValueError(f"end_id must be an id of the vocabulary, not {end_id}.")
@@ -62,7 +64,7 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary, end_id: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.encode_special_tokens = special_as_text
-        method = _by_words if _ignores_spacing(tokenizer) else _by_texts
+        method = _by_words if _ignores_case_and_spacing(tokenizer) else _by_texts
         for batch in small_batches(batches, _BATCH_BYTES):
             for first, ids, offsets in method(tokenizer, batch["text"]):
                 ended = np.insert(ids.astype(id_type), offsets[1:], end_id)
@@ -75,13 +77,28 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary, end_id: int) -> DataFrame:
     return texts.mapInArrow(encode, "doc_id long, ids binary")
 
 
-def _ignores_spacing(tokenizer: Tokenizer) -> bool:
+def _ignores_case_and_spacing(tokenizer: Tokenizer) -> bool:
     ids, _ = _encode_words(tokenizer, pa.array(_PROBE.split()))
     return ids.tolist() == tokenizer.encode(_PROBE, add_special_tokens=False).ids
 
 
 def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all the words, and how many each word has."""
+    """The ids of all the words, and how many each word has.
+
+    A word of Latin letters is taken in lower case and apart from the punctuation after it, which
+    leaves far fewer distinct parts to encode.
+    """
+    plain = pc.match_substring_regex(words, f"^[{_LATIN}]+[[:punct:]]*$")
+    bodies = pc.if_else(plain, pc.utf8_lower(pc.ascii_rtrim(words, string.punctuation)), words)
+    endings = pc.if_else(plain, pc.utf8_ltrim(words, _LATIN), "")
+    parts = pa.concat_arrays([bodies, endings]).dictionary_encode()
+    ids, counts = _encode_parts(tokenizer, parts.dictionary)
+    numbers = parts.indices.to_numpy().reshape(2, -1).T.ravel()
+    lengths = counts[numbers]
+    return ids[ranges(offsets_of(counts)[numbers], lengths)], lengths[::2] + lengths[1::2]
+
+
+def _encode_parts(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
     starts = offsets_of(pc.utf8_length(words).to_numpy() + 1)
     ids, ends, counts = array("I"), array("q"), []
     for first in range(0, len(words), _WORDS_PER_CALL):
