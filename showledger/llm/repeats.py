@@ -10,7 +10,7 @@ anchors. Consecutive windows with one anchor make a *fragment*. The plan has thr
 Hashes only decide what is compared, so a collision costs time and never changes the result. The
 documents are shuffled into shards once, and all three steps read that one shuffle.
 
-Common passages do not pile up in a bucket: a shard sends equal fragments for its earliest
+Common passages do not pile up in a bucket: a shard sends equal texts and fragments for its earliest
 document only, and the windows of a very common anchor are dealt out by their whole content.
 """
 
@@ -36,9 +36,12 @@ from showledger.llm.arrays import (
 )
 from showledger.llm.parcels import pack, unpack
 from showledger.llm.texts import Texts, binary_array, id_and_bytes
+from showledger.operators.joins import flag_keys
+from showledger.sources.scratch import stage, staged
 
 SHARD_BYTES = 8 << 20
 
+_ROW_BYTES = 16
 _LOAD_BYTES = 256
 _COMPARED_BYTES = 1 << 18
 
@@ -93,12 +96,8 @@ def remove_repeats(docs: DataFrame, windows: Windows, shard_bytes: int = SHARD_B
     A task holds a small multiple of `shard_bytes`, or of the longest text, at a time. The corpus
     is measured at once; the rest is one lazy, deterministic plan that Spark can recompute.
     """
-    texts = id_and_bytes(docs)
-    total = texts.agg(F.sum(F.octet_length("text") + 16)).first()[0] or 1
-    shards = math.ceil(total / shard_bytes)
+    sharded, shards = _sharded(id_and_bytes(docs), shard_bytes)
     steps = _Steps(windows, math.ceil(shards / 2), hot_load=shard_bytes // _LOAD_BYTES)
-    spreader = F.xxhash64("doc_id", F.when(F.isnull("doc_id"), F.col("text")))
-    sharded = texts.withColumn("shard", F.pmod(spreader, F.lit(shards)))
 
     def by(df: DataFrame, key: str):
         # Fresh column identities let a frame be cogrouped with one derived from it.
@@ -115,26 +114,53 @@ def remove_repeats(docs: DataFrame, windows: Windows, shard_bytes: int = SHARD_B
     )
 
 
+def _sharded(texts: DataFrame, shard_bytes: int) -> tuple[DataFrame, int]:
+    """The texts with their `shard`, and the number of shards.
+
+    Copies of a text share a shard, unless together they would take up much of it.
+    """
+    keyed = texts.withColumn("key", F.xxhash64("text"))
+    sizes = keyed.groupBy("key").agg(F.sum(F.octet_length("text") + _ROW_BYTES).alias("size"))
+    with staged(sizes) as sizes:
+        shards = math.ceil((sizes.agg(F.sum("size")).first()[0] or 1) / shard_bytes)
+        crowded = stage(sizes.where(F.col("size") > shard_bytes // 8))
+    lot = F.xxhash64("key", F.when(F.col("crowded"), F.col("doc_id")))
+    flagged = flag_keys(keyed, crowded, "key", "crowded")
+    return flagged.select("doc_id", "text", F.pmod(lot, F.lit(shards)).alias("shard")), shards
+
+
+def _has_earlier_copy(cells: pa.Array, doc_ids: np.ndarray) -> np.ndarray:
+    kinds = cells.dictionary_encode()
+    kind, earliest = kinds.indices.to_numpy(), np.full(len(kinds.dictionary), 2**63 - 1)
+    np.minimum.at(earliest, kind, doc_ids)
+    return doc_ids > earliest[kind]
+
+
 class _Shard:
-    """A shard's texts in a fixed order, so that a position means the same in every step."""
+    """A shard's rows in a fixed order, so that a position means the same in every step.
+
+    First come the `texts` that must be compared, then the `copies` of those, in which every window
+    repeats, and last the rows without an id.
+    """
 
     def __init__(self, rows: pa.Table):
-        rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
         self.number = rows["shard"][0].as_py()
+        rows = rows.sort_by([("doc_id", "ascending"), ("text", "ascending")])
+        doc_ids = rows["doc_id"].drop_null().to_numpy()
+        copied = _has_earlier_copy(rows["text"].combine_chunks()[: len(doc_ids)], doc_ids)
+        rows = rows.take(np.r_[np.argsort(copied, kind="stable"), len(doc_ids) : len(rows)])
         self.all_ids, self.all_texts = rows["doc_id"], Texts.of(rows["text"])
-        self.doc_ids = self.all_ids.drop_null().to_numpy()
-        self.texts = Texts(self.all_texts.padded, self.all_texts.offsets[: len(self.doc_ids) + 1])
+        self.doc_ids = doc_ids[~copied]
+        self.texts = self.all_texts.rows(0, len(self.doc_ids))
+        self.copies = self.all_texts.rows(len(self.doc_ids), len(doc_ids))
 
     def ids_of(self, fragments: Fragments) -> np.ndarray:
         return self.doc_ids[self.texts.rows_at(fragments.starts)]
 
     def split_copies(self, fragments: Fragments) -> tuple[Fragments, Fragments]:
         """The fragments that no earlier document of this shard has too, and the others."""
-        kinds = self.texts.cut(fragments.starts, fragments.ends).dictionary_encode()
-        kind, doc_ids = kinds.indices.to_numpy(), self.ids_of(fragments)
-        earliest = np.full(len(kinds.dictionary), np.iinfo(np.int64).max)
-        np.minimum.at(earliest, kind, doc_ids)
-        copied = doc_ids > earliest[kind]
+        cells = self.texts.cut(fragments.starts, fragments.ends)
+        copied = _has_earlier_copy(cells, self.ids_of(fragments))
         return fragments.take(~copied), fragments.take(copied)
 
 
@@ -211,7 +237,11 @@ class _Steps:
     def results(self, rows: pa.Table, parcels: pa.Table) -> pa.Table:
         """The result rows of a shard, given its repeated stretches."""
         shard, found = _Shard(rows), unpack(parcels, starts="u4", lengths="u4")
-        starts, ends = merge_overlaps(found["starts"], found["starts"] + found["lengths"])
+        copied, origin = self.windows.fragments(shard.copies), shard.texts.offsets[-1]
+        starts, ends = merge_overlaps(
+            np.r_[found["starts"], origin + copied.starts],
+            np.r_[found["starts"] + found["lengths"], origin + copied.ends],
+        )
         bounds = np.r_[0, np.column_stack([starts, ends]).ravel(), shard.all_texts.offsets[-1]]
         repeated = spread(np.arange(len(bounds) - 1) % 2 == 1, bounds)
         return pa.table({"doc_id": shard.all_ids} | self.windows.remove(shard.all_texts, repeated))

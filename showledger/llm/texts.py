@@ -106,11 +106,15 @@ class Texts:
         """The number of the text that holds each position."""
         return np.searchsorted(self.offsets, positions, "right") - 1
 
+    def rows(self, first: int, last: int) -> Texts:
+        """The texts from number `first` up to `last`, without copying them."""
+        origin = self.offsets[first]
+        return Texts(self.padded[origin:], self.offsets[first : last + 1] - origin)
+
     def slices(self, size: int = WORKING_BYTES) -> Iterator[tuple[int, Texts]]:
         """Consecutive whole texts of about `size` bytes, with the position where they begin."""
         for first, last in portions(self.offsets, size):
-            origin = self.offsets[first]
-            yield origin, Texts(self.padded[origin:], self.offsets[first : last + 1] - origin)
+            yield self.offsets[first], self.rows(first, last)
 
     def cut(self, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
         """The bytes of any stretches, which may overlap."""

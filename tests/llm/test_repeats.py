@@ -66,6 +66,7 @@ def corpus():
         if number % 3 == 0:
             words[4:4] = common[rng.randrange(6) :]
         texts += [words, edited(rng, words, 1), words][: rng.choice([1, 1, 2, 3])]
+    texts += [texts[1]] * 60
     rng.shuffle(texts)
     return [(doc_id, " ".join(words)) for doc_id, words in enumerate(texts)] + odd_rows()
 
@@ -102,7 +103,7 @@ def test_rows_of_one_id_remove_nothing_from_each_other(spark):
 def test_the_texts_are_shuffled_once(spark):
     found = queries.repeated_bytes(spark, str(data_folder("sf0.001")))
     found.collect()
-    assert plan_of(found).count("FileScan") == 1
+    assert plan_of(found).count("FileScan parquet [doc_id") == 1
 
 
 def test_queries_on_the_stored_documents(spark):
