@@ -4,6 +4,7 @@ import string
 from array import array
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
@@ -12,18 +13,18 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from showledger.llm.arrays import offsets_of, portions, ranges
+from showledger.llm.arrays import offsets_of, ranges
 from showledger.llm.texts import binary_array, small_batches
 
-_BATCH_BYTES = 32 << 20
-_WORDS_PER_CALL = 48
-_WORDS_PER_OUTPUT = 1 << 18
+_BATCH_BYTES = 3 << 20
+_KEPT_BYTES = 16 << 20
+_PARTS_PER_CALL = 48
 
 _LATIN = "".join(filter(str.isalpha, map(chr, [*range(0x80), *range(0xC0, 0x100)])))
 _PROBE = " It's  12 o'clock.\n\tÉté,\x0b\x0c(naïve)\r\n\u0301x  - 中文 Again again?! "
 
-# Some texts of a batch: the number of the first, the ids of all, and their offsets.
-_Portion = tuple[int, np.ndarray, np.ndarray]
+# The ids of several texts or words, and their offsets.
+_Lists = tuple[np.ndarray, np.ndarray]
 
 
 @dataclass(frozen=True)
@@ -53,7 +54,7 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary, end_id: int) -> DataFrame:
     """Each row's `doc_id` and its `ids`, ending in `end_id`, as bytes of `vocabulary.id_type`.
 
     A null text is empty, and bytes that are not UTF-8 become the replacement character. If the
-    tokenizer ignores case and spacing, a batch's distinct words are encoded once each, which is
+    tokenizer ignores case and spacing, a task encodes each distinct word only once, which is
     several times faster and gives the same ids.
     """
     if not 0 <= end_id < vocabulary.size:
@@ -64,66 +65,91 @@ def tokenize(docs: DataFrame, vocabulary: Vocabulary, end_id: int) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokenizer = Tokenizer.from_str(definition.value)
         tokenizer.encode_special_tokens = special_as_text
-        method = _by_words if _ignores_case_and_spacing(tokenizer) else _by_texts
+        by_words = _WordEncoder(tokenizer)
+        method = by_words.encode if by_words.is_faithful() else partial(_encode_whole, tokenizer)
         for batch in small_batches(batches, _BATCH_BYTES):
-            for first, ids, offsets in method(tokenizer, batch["text"]):
-                ended = np.insert(ids.astype(id_type), offsets[1:], end_id)
-                cells = binary_array(ended, offsets + np.arange(len(offsets)))
-                doc_ids = batch["doc_id"].slice(first, len(cells))
-                yield pa.record_batch({"doc_id": doc_ids, "ids": cells})
+            ids, offsets = method(batch["text"])
+            ended = np.insert(ids.astype(id_type), offsets[1:], end_id)
+            cells = binary_array(ended, offsets + np.arange(len(offsets)))
+            yield pa.record_batch({"doc_id": batch["doc_id"], "ids": cells})
 
     text = F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit("")))
     texts = docs.select(F.col("doc_id").cast("long"), text.alias("text"))
     return texts.mapInArrow(encode, "doc_id long, ids binary")
 
 
-def _ignores_case_and_spacing(tokenizer: Tokenizer) -> bool:
-    ids, _ = _encode_words(tokenizer, pa.array(_PROBE.split()))
-    return ids.tolist() == tokenizer.encode(_PROBE, add_special_tokens=False).ids
+def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> _Lists:
+    encoded = (tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
+    ids = [np.array(encoding.ids, np.uint32) for encoding in encoded]
+    return np.concatenate(ids), offsets_of([len(some) for some in ids])
+
+
+def _take(lists: _Lists, numbers: np.ndarray) -> _Lists:
+    ids, offsets = lists
+    starts = offsets[numbers]
+    lengths = offsets[numbers + 1] - starts
+    return ids[ranges(starts, lengths)], offsets_of(lengths)
 
 
-def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The ids of all the words, and how many each word has.
+class _WordEncoder:
+    """Encodes texts part by part, and asks the tokenizer only for parts that it has not seen.
 
-    A word of Latin letters is taken in lower case and apart from the punctuation after it, which
-    leaves far fewer distinct parts to encode.
+    A word of Latin letters has two parts: itself in lower case, and the punctuation after it. Any
+    other word is one part as it stands.
     """
-    plain = pc.match_substring_regex(words, f"^[{_LATIN}]+[[:punct:]]*$")
-    bodies = pc.if_else(plain, pc.utf8_lower(pc.ascii_rtrim(words, string.punctuation)), words)
-    endings = pc.if_else(plain, pc.utf8_ltrim(words, _LATIN), "")
-    parts = pa.concat_arrays([bodies, endings]).dictionary_encode()
-    ids, counts = _encode_parts(tokenizer, parts.dictionary)
-    numbers = parts.indices.to_numpy().reshape(2, -1).T.ravel()
-    lengths = counts[numbers]
-    return ids[ranges(offsets_of(counts)[numbers], lengths)], lengths[::2] + lengths[1::2]
-
-
-def _encode_parts(tokenizer: Tokenizer, words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    starts = offsets_of(pc.utf8_length(words).to_numpy() + 1)
-    ids, ends, counts = array("I"), array("q"), []
-    for first in range(0, len(words), _WORDS_PER_CALL):
-        line = " ".join(words.slice(first, _WORDS_PER_CALL).to_pylist())
-        encoded = tokenizer.encode(line, add_special_tokens=False)
-        ids.fromlist(encoded.ids)
-        ends.fromlist([end for _, end in encoded.offsets])
-        counts.append(len(encoded))
-    # A token belongs to the word in which it ends.
-    places = np.asarray(ends) + np.repeat(starts[:-1:_WORDS_PER_CALL], counts)
-    return np.asarray(ids), np.diff(np.searchsorted(places, starts))
-
-
-def _by_words(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[_Portion]:
-    lists = pc.ascii_split_whitespace(texts)
-    offsets, words = lists.offsets.to_numpy(), lists.flatten().dictionary_encode()
-    ids, counts = _encode_words(tokenizer, words.dictionary)
-    starts, numbers = offsets_of(counts), words.indices.to_numpy()
-    for first, last in portions(offsets, _WORDS_PER_OUTPUT):
-        some = numbers[offsets[first] : offsets[last]]
-        lengths, bounds = counts[some], offsets[first : last + 1] - offsets[first]
-        yield first, ids[ranges(starts[some], lengths)], offsets_of(lengths)[bounds]
-
-
-def _by_texts(tokenizer: Tokenizer, texts: pa.Array) -> Iterator[_Portion]:
-    encoded = (tokenizer.encode(text.as_py(), add_special_tokens=False) for text in texts)
-    ids = [np.array(encoding.ids, np.uint32) for encoding in encoded]
-    yield 0, np.concatenate(ids), offsets_of([len(some) for some in ids])
+
+    def __init__(self, tokenizer: Tokenizer):
+        self._tokenizer = tokenizer
+        self._forget()
+
+    def is_faithful(self) -> bool:
+        """Whether the tokenizer ignores case and spacing, so that parts give the ids of a text."""
+        probe = pa.array([_PROBE])
+        return np.array_equal(self.encode(probe)[0], _encode_whole(self._tokenizer, probe)[0])
+
+    def encode(self, texts: pa.Array) -> _Lists:
+        """The ids of each text."""
+        lists = pc.ascii_split_whitespace(texts)
+        words = lists.flatten().dictionary_encode()
+        ids, offsets = _take(self._encode_words(words.dictionary), words.indices.to_numpy())
+        return ids, offsets[lists.offsets.to_numpy()]
+
+    def _forget(self) -> None:
+        self._parts = pa.array([], pa.string())
+        self._ids, self._offsets = np.empty(0, np.uint32), np.zeros(1, np.int64)
+
+    def _encode_words(self, words: pa.Array) -> _Lists:
+        plain = pc.match_substring_regex(words, f"^[{_LATIN}]+[[:punct:]]*$")
+        bodies = pc.if_else(plain, pc.utf8_lower(pc.ascii_rtrim(words, string.punctuation)), words)
+        endings = pc.if_else(plain, pc.utf8_ltrim(words, _LATIN), "")
+        parts = pa.concat_arrays([bodies, endings]).cast(pa.string()).dictionary_encode()
+        numbers = self._numbers_of(parts.dictionary)[parts.indices.to_numpy()]
+        ids, offsets = _take((self._ids, self._offsets), numbers.reshape(2, -1).T.ravel())
+        return ids, offsets[::2]
+
+    def _numbers_of(self, parts: pa.Array) -> np.ndarray:
+        """Where each of the distinct parts is kept, after learning those that are new."""
+        if self._parts.nbytes > _KEPT_BYTES:
+            self._forget()
+        asked = pc.index_in(self._parts, parts).fill_null(-1).to_numpy()
+        numbers = np.full(len(parts), -1)
+        numbers[asked[asked >= 0]] = np.flatnonzero(asked >= 0)
+        new = np.flatnonzero(numbers < 0)
+        numbers[new] = len(self._parts) + np.arange(len(new))
+        self._learn(parts.take(new))
+        return numbers
+
+    def _learn(self, parts: pa.Array) -> None:
+        ids, ends, counts = array("I"), array("q"), array("q")
+        for first in range(0, len(parts), _PARTS_PER_CALL):
+            line = " ".join(parts.slice(first, _PARTS_PER_CALL).to_pylist())
+            encoded = self._tokenizer.encode(line, add_special_tokens=False)
+            ids.fromlist(encoded.ids)
+            ends.fromlist([end for _, end in encoded.offsets])
+            counts.append(len(encoded))
+        # A token belongs to the part in which it ends.
+        starts = offsets_of(pc.utf8_length(parts).to_numpy() + 1)
+        places = np.asarray(ends) + np.repeat(starts[:-1:_PARTS_PER_CALL], counts)
+        self._offsets = np.r_[self._offsets, len(self._ids) + np.searchsorted(places, starts[1:])]
+        self._ids = np.r_[self._ids, np.asarray(ids)]
+        self._parts = pa.concat_arrays([self._parts, parts])
