@@ -202,7 +202,9 @@ class _Verifier:
         call = F.pmod(F.xxhash64("cluster") % calls + F.col("block"), F.lit(calls)).alias("call")
         later = F.expr("NOT doc_id <=> pivot AS later")
         rows = placed.select(call, "cluster", "block", later, "doc_id", "text").groupBy("call")
-        return rows.applyInArrow(lambda call: self.measure.roots(call), "doc_id long, root long")
+        # The task must not refer to `self`, whose methods need the rest of the library.
+        measure = self.measure
+        return rows.applyInArrow(lambda call: measure.roots(call), "doc_id long, root long")
 
     def _split_by_rare_shingles(self, members: DataFrame) -> DataFrame:
         """Finer clusters, and how `typical` of the others each member is.

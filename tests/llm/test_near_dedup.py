@@ -2,14 +2,16 @@
 
 import random
 from fractions import Fraction
+from functools import partial
 from itertools import combinations
 
 import numpy as np
 import pytest
 
-from showledger.llm import queries
+from showledger.llm import near_dedup, queries
 from showledger.llm.near_dedup import near_duplicate_groups
 from showledger.llm.shingles import similarity_sketches
+from showledger.operators.joins import join_table
 from tests.llm.corpora import (
     ascii_lower,
     data_folder,
@@ -54,6 +56,13 @@ def test_groups_match_brute_force(spark, width, threshold, block):
     assert_same_rows(found, brute_force(corpus(), width, threshold))
 
 
+def test_groups_are_the_same_when_no_table_is_small_enough_to_broadcast(spark, monkeypatch):
+    shuffled = partial(join_table, broadcast_bytes=-1, hot_key_rows=15)
+    monkeypatch.setattr(near_dedup, "join_table", shuffled)
+    found = near_duplicate_groups(documents(spark, corpus()))
+    assert_same_rows(found, brute_force(corpus(), 5, 0.8))
+
+
 def test_a_pair_exactly_at_the_threshold_is_linked(spark):
     words = [f"w{number}" for number in range(20)]
     rows = [(1, " ".join(words)), (2, " ".join(words[:17])), (3, " ".join(words[4:]))]
