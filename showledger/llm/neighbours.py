@@ -75,6 +75,8 @@ def build_index(
     bounds = F.expr(f"array({', '.join(f'{offset}L' for offset in offsets)})")
     first, last = bounds[F.col("list").cast("int")], bounds[F.col("list").cast("int") + 1]
     place = first + F.pmod(F.xxhash64("vec_id"), last - first)
+    # All shards get the same size, so that the last one is not a small remainder.
+    shard_rows = math.ceil(count / math.ceil(count / shard_rows)) if count else shard_rows
     rows = filed.withColumn("shard", F.floor(place / shard_rows))
     rotation, _ = np.linalg.qr(np.random.default_rng(0).normal(size=(dimensions, dimensions)))
     return VectorIndex(rows, centroids, rotation.astype(np.float32), offsets, shard_rows)
