@@ -5,9 +5,13 @@ Ney propose, the lower levels count kinds and not occurrences: a word counts onc
 that precedes it, and a stem once for each word that begins with it. So a passage that is copied a
 thousand times teaches them no more than one copy, and a new inflection of a known word is not
 quite unknown. Beneath the stems of each class lie the shared counts of both.
+
+The models are a Spark table of counts, which grows with the texts. A task turns the whole table,
+or just the entries that its texts need, into `LanguageModels`.
 """
 
 from dataclasses import dataclass
+from enum import IntEnum, auto
 
 import numpy as np
 import pandas as pd
@@ -18,7 +22,7 @@ from pyspark.sql import functions as F
 
 from showledger.llm.arrays import mix, owners
 from showledger.llm.texts import Runs, Texts
-from showledger.sources.scratch import staged
+from showledger.sources.scratch import stage, staged
 
 MODELS = ("ordinary", "toxic", "shared")
 
@@ -28,6 +32,24 @@ BIGRAM_DISCOUNT, WORD_DISCOUNT, STEM_DISCOUNT = 3, 1, 2
 _STEM_BYTES = 4
 _UNSEEN_STEMS = 100_000
 
+# `_pair_keys` in SQL.
+_PAIR_KEY = "(shiftleft(previous, 32) | shiftrightunsigned(previous, 32)) ^ word"
+
+
+class Level(IntEnum):
+    """What an entry counts. The totals, from `ALL_WORDS` on, have the key 0."""
+
+    BIGRAM_SURPLUS = auto()
+    CONTEXT_SURPLUS = auto()
+    CONTEXT = auto()
+    WORD = auto()
+    STEM = auto()
+    ALL_WORDS = auto()
+    FREED_BY_WORDS = auto()
+    ALL_STEMS = auto()
+    FREED_BY_STEMS = auto()
+    STEM_KINDS = auto()
+
 
 @dataclass(frozen=True)
 class Bigrams:
@@ -51,10 +73,15 @@ class Bigrams:
         previous[runs.offsets] = 0
         previous = previous[:-1]
         # A line that a text repeats says no more about it than it did the first time.
-        keys = pd.Index(_pair_keys(_pair_keys(previous, words), owners(runs.offsets)))
-        firsts = np.flatnonzero(~keys.duplicated())
+        pairs = mix(_pair_keys(previous, words).view(np.uint64)).view(np.int64)
+        firsts = np.flatnonzero(~pd.Index(pairs ^ owners(runs.offsets)).duplicated())
         return Bigrams(previous[firsts], words[firsts], np.searchsorted(firsts, runs.offsets))
 
+    def entry_keys(self) -> np.ndarray:
+        """The keys of all the entries that the probabilities of these bigrams depend on."""
+        pairs = _pair_keys(self.previous, self.words)
+        return pd.unique(np.r_[0, self.words >> 32, self.words, pairs])
+
 
 def _word_bytes(texts: Texts) -> np.ndarray:
     data = texts.data
@@ -65,12 +92,59 @@ def _word_bytes(texts: Texts) -> np.ndarray:
     return flags
 
 
+def estimate(counts: DataFrame) -> DataFrame:
+    """The entries of models, from their counts of each bigram (`previous`, `word`).
+
+    Every other column is a model, and becomes a column beside `level` and `key`. A count within
+    its discount adds nothing but backoff weight, so such entries are left out and the models are
+    exact all the same.
+    """
+    models, once = counts.drop("previous", "word").columns, "least({}, 1)"
+    surplus = f"greatest({{}} - {BIGRAM_DISCOUNT}, 0)"
+    from_bigrams = {
+        Level.BIGRAM_SURPLUS: (_PAIR_KEY, surplus),
+        Level.CONTEXT_SURPLUS: ("previous", surplus),
+        Level.CONTEXT: ("previous", "{}"),
+        Level.WORD: ("word", once),
+    }
+    from_words = {
+        Level.STEM: ("shiftright(key, 32)", once),
+        Level.ALL_WORDS: ("0L", "{}"),
+        Level.FREED_BY_WORDS: ("0L", f"least({{}}, {WORD_DISCOUNT})"),
+    }
+    from_stems = {
+        Level.ALL_STEMS: ("0L", "{}"),
+        Level.FREED_BY_STEMS: ("0L", f"least({{}}, {STEM_DISCOUNT})"),
+        Level.STEM_KINDS: ("0L", once),
+    }
+    discount = F.expr(
+        f"CASE level WHEN {Level.CONTEXT:d} THEN {BIGRAM_DISCOUNT}"
+        f" WHEN {Level.WORD:d} THEN {WORD_DISCOUNT} ELSE 0 END"
+    )
+    with staged(_rolled_up(counts, models, from_bigrams)) as upper:
+        lower = _rolled_up(upper.where(f"level = {Level.WORD:d}"), models, from_words)
+        totals = _rolled_up(lower.where(f"level = {Level.STEM:d}"), models, from_stems)
+        return stage(upper.where(F.greatest(*models) > discount).union(lower).union(totals))
+
+
+def _rolled_up(
+    rows: DataFrame, models: list[str], levels: dict[Level, tuple[str, str]]
+) -> DataFrame:
+    """Sum up several levels in one shuffle. Each has SQL for its key and for what a count adds."""
+    cells = [
+        ", ".join([f"{level:d}", key, *map(amount.format, models)])
+        for level, (key, amount) in levels.items()
+    ]
+    parts = rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)})")
+    parts = parts.toDF("level", "key", *models).where(F.greatest(*models) > 0)
+    return parts.groupBy("level", "key").agg(*[F.sum(name).alias(name) for name in models])
+
+
 class _Table:
     """Rows of numbers by 64-bit key, with one more row for all other keys."""
 
-    def __init__(self, keys: np.ndarray, rows: np.ndarray, default: np.ndarray | float):
-        self._keys = pd.Index(keys)
-        self._rows = np.vstack([rows, np.broadcast_to(default, len(MODELS))]).astype(np.float32)
+    def __init__(self, keys: np.ndarray, rows: np.ndarray):
+        self._keys, self._rows = pd.Index(keys), rows.astype(np.float32)
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
         return self._rows.take(self._keys.get_indexer(keys), axis=0)
@@ -83,62 +157,49 @@ class LanguageModels:
     by_stem: _Table
     by_word: _Table
     by_bigram: _Table
-    backoff: _Table
+    by_context: _Table
+
+    @staticmethod
+    def of(entries: pa.Table) -> "LanguageModels":
+        """From the entries of `estimate`: all, or those with the `entry_keys` of some bigrams."""
+
+        def total(level: Level) -> np.ndarray:
+            return _counts(entries, level)[1].sum(axis=0)
+
+        stems, counts = _counts(entries, Level.STEM)
+        own = _discounted(counts, STEM_DISCOUNT, total(Level.ALL_STEMS))
+        freed = _share(total(Level.FREED_BY_STEMS), total(Level.ALL_STEMS))
+        shared = own[:, -1:] + freed[-1] / (total(Level.STEM_KINDS)[-1] + 1 + _UNSEEN_STEMS)
+        # The known words of a stem and one unknown word get equal parts of its probability.
+        by_stem = np.hstack([own[:, :-1] + freed[:-1] * shared, shared]) / (counts[:, -1:] + 1)
+        by_stem *= _share(total(Level.FREED_BY_WORDS), total(Level.ALL_WORDS))
+
+        words, counts = _counts(entries, Level.WORD)
+        by_word = _discounted(counts, WORD_DISCOUNT, total(Level.ALL_WORDS))
+
+        contexts, surplus = _counts(entries, Level.CONTEXT_SURPLUS)
+        counted, counts = _counts(entries, Level.CONTEXT)
+        seen = counts[np.r_[pd.Index(counted).get_indexer(contexts), -1]]
+        by_context = np.hstack([1 / np.maximum(seen, 1), _share(seen - surplus, seen)])
+        return LanguageModels(
+            _Table(stems, by_stem),
+            _Table(words, by_word),
+            _Table(*_counts(entries, Level.BIGRAM_SURPLUS)),
+            _Table(contexts, by_context),
+        )
 
     def probabilities(self, previous: np.ndarray, words: np.ndarray) -> np.ndarray:
         """The probability of each word after the previous one, with a column for each model."""
         alone = self.by_word[words] + self.by_stem[words >> 32]
-        return self.by_bigram[_pair_keys(previous, words)] + self.backoff[previous] * alone
-
-
-def estimate(counts: DataFrame) -> LanguageModels:
-    """Fit the models to bigram counts: `previous`, `word`, `ordinary` and `toxic`.
-
-    Spark does the counting. A count within its discount adds nothing but backoff weight, so only
-    the other entries are fetched, and the models are exact all the same.
-    """
-    counts = counts.withColumn("shared", F.col("ordinary") + F.col("toxic")).where("shared > 0")
-    kinds = [F.count_if(F.col(name) > 0).alias(name) for name in MODELS]
-    totals = [F.sum(name).alias(f"all_{name}") for name in MODELS]
-
-    def freed(discount: int) -> list:
-        return [F.sum(F.least(name, F.lit(discount))).alias(f"free_{name}") for name in MODELS]
-
-    with staged(counts.groupBy("word").agg(*kinds)) as continued:
-        by_stem = continued.groupBy(F.shiftright("word", 32).alias("stem"))
-        stems = by_stem.agg(*kinds, *totals, *freed(WORD_DISCOUNT)).toArrow()
-        words = continued.where(F.col("shared") > WORD_DISCOUNT).toArrow()
-    contexts = counts.groupBy("previous").agg(*totals, *freed(BIGRAM_DISCOUNT))
-    contexts = contexts.where("free_shared < all_shared").toArrow()
-    bigrams = counts.where(F.col("shared") > BIGRAM_DISCOUNT).toArrow()
-
-    word_total = _matrix(stems, "all_").sum(axis=0)
-    word_backoff = _share(_matrix(stems, "free_").sum(axis=0), word_total)
-    by_stem = _stem_probabilities(_matrix(stems)) * word_backoff
-    by_word = _discounted(_matrix(words), WORD_DISCOUNT, word_total)
-    known, seen = contexts["previous"].to_numpy(), _matrix(contexts, "all_")
-    previous = bigrams["previous"].to_numpy()
-    by_bigram = _discounted(_matrix(bigrams), BIGRAM_DISCOUNT, _Table(known, seen, 0)[previous])
-    return LanguageModels(
-        _Table(stems["stem"].to_numpy(), by_stem[:-1], by_stem[-1]),
-        _Table(words["word"].to_numpy(), by_word, 0),
-        _Table(_pair_keys(previous, bigrams["word"].to_numpy()), by_bigram, 0),
-        _Table(known, _share(_matrix(contexts, "free_"), seen), 1),
-    )
-
-
-def _stem_probabilities(counts: np.ndarray) -> np.ndarray:
-    """The probability of any one word of each stem, and in the last row of an unseen stem."""
-    counts = np.vstack([counts, np.zeros(len(MODELS))])
-    total = counts.sum(axis=0)
-    own = _discounted(counts, STEM_DISCOUNT, total)
-    backoff = _share(np.minimum(counts, STEM_DISCOUNT).sum(axis=0), total)
-    shared = own[:, -1:] + backoff[-1] / (len(counts) + _UNSEEN_STEMS)
-    return np.hstack([own[:, :-1] + backoff[:-1] * shared, shared]) / (counts[:, -1:] + 1)
+        per_count, backoff = np.hsplit(self.by_context[previous], 2)
+        return self.by_bigram[_pair_keys(previous, words)] * per_count + backoff * alone
 
 
-def _matrix(table: pa.Table, prefix: str = "") -> np.ndarray:
-    return np.column_stack([table[prefix + name].to_numpy() for name in MODELS])
+def _counts(entries: pa.Table, level: Level) -> tuple[np.ndarray, np.ndarray]:
+    """The keys of a level, and their counts followed by a row of zeros for unseen keys."""
+    rows = entries.filter(pc.equal(entries["level"], int(level)))
+    counts = np.column_stack([np.r_[rows[name].to_numpy(), 0] for name in MODELS])
+    return rows["key"].to_numpy(), counts
 
 
 def _discounted(counts: np.ndarray, discount: int, totals: np.ndarray) -> np.ndarray:
@@ -150,4 +211,5 @@ def _share(freed: np.ndarray, totals: np.ndarray) -> np.ndarray:
 
 
 def _pair_keys(previous: np.ndarray, words: np.ndarray) -> np.ndarray:
-    return mix(previous.view(np.uint64)).view(np.int64) ^ words
+    """Each word's hash covers the other's stem, so a pair keeps all 64 bits of both hashes."""
+    return (previous << 32 | previous >> 32 & 0xFFFFFFFF) ^ words

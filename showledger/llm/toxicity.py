@@ -9,7 +9,8 @@ That evidence is divided by the text's length and turned into a probability by a
 which is fitted on texts that the models have not seen.
 """
 
-from collections.abc import Iterator
+import math
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass, replace
 
 import numpy as np
@@ -19,12 +20,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from showledger.llm.arrays import owners
-from showledger.llm.kneser_ney import Bigrams, LanguageModels, estimate
+from showledger.llm.kneser_ney import MODELS, Bigrams, LanguageModels, estimate
 from showledger.llm.sampling import within_budget
 from showledger.llm.texts import small_batches
+from showledger.operators.joins import join_table
 from showledger.sources.scratch import staged
 
-MAX_TRAINING_BYTES = 64 << 20
+# A task holds an entry in about 20 bytes.
+BROADCAST_ENTRIES = 4_000_000
+BLOCK_BYTES = 16 << 20
 
 # A word is evidence once it is e**2 times as likely in a toxic text as in an ordinary one.
 _MARGIN = 2.0
@@ -38,58 +42,52 @@ _PRIOR_CURVE = (-3.0, 1.0)
 _CALIBRATION_FOLDS = 4
 _ROW_BYTES = 64
 
+_WEIGHED = "n_bigrams long, log_ratio double, evidence double"
+
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """Language models, the weight of the shared one, and the curve's intercept and slope."""
+    """The table of the language models, the shared one's weight, and the curve's two weights."""
 
-    languages: LanguageModels
+    entries: DataFrame
     shared_weight: float
     curve: tuple[float, float] = _PRIOR_CURVE
 
-    def judge(self, strings: pa.Array) -> dict[str, np.ndarray]:
-        """The columns `n_bigrams`, `log_ratio`, `evidence` and `score` of some texts."""
-        bigrams = Bigrams.of(strings)
-        ordinary, toxic, shared = self.languages.probabilities(bigrams.previous, bigrams.words).T
-        floor = shared * np.float32(self.shared_weight / (1 - self.shared_weight))
-        ratios = np.log((toxic + floor) / (ordinary + floor))
-        rows, n_bigrams = owners(bigrams.offsets), np.diff(bigrams.offsets)
-        decisive = np.bincount(rows, np.maximum(ratios - _MARGIN, 0), len(strings))
-        evidence = decisive / (n_bigrams + _PRIOR_WORDS)
-        return {
-            "n_bigrams": n_bigrams,
-            "log_ratio": np.bincount(rows, ratios, len(strings)) / np.maximum(n_bigrams, 1),
-            "evidence": evidence,
-            "score": _logistic(_curve_inputs(evidence) @ self.curve),
-        }
-
 
 def train_toxicity(
-    docs: DataFrame, labels: DataFrame, max_training_bytes: int = MAX_TRAINING_BYTES
+    docs: DataFrame, labels: DataFrame, max_training_bytes: int | None = None
 ) -> ToxicityModel:
-    """Learn from the documents that `labels` (`doc_id`, `toxic`) marks with 0 or 1.
+    """Learn from all the documents that `labels` (`doc_id`, `toxic`) marks with 0 or 1.
 
-    If their texts exceed `max_training_bytes`, a uniform sample of whole documents within that
-    bound is used. That also bounds the model, which keeps all that the sample teaches.
+    The model lies in scratch storage and grows with those texts. For a smaller one, give
+    `max_training_bytes`: a uniform sample of whole documents within that bound is then used.
 
-    Null ids and null labels are ignored, and of conflicting labels the toxic one holds. Without
-    any toxic label, every text gets the same low score.
+    Null ids and null labels are ignored, and of conflicting labels the toxic one holds. Copies of
+    a text count once. Without any toxic label, every text gets the same low score.
     """
-    marks = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
-    marks = marks.groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
-    texts = docs.select("doc_id", _valid_text())
-    sizes = texts.select("doc_id", (F.octet_length("text") + _ROW_BYTES).alias("size"))
-    with staged(sizes.join(marks, "doc_id")) as sized:
-        chosen = within_budget(sized, F.col("doc_id"), F.col("size"), max_training_bytes)
-        sample = texts.join(F.broadcast(chosen.drop("size").distinct()), "doc_id")
-        # Copies of a text count once and in one fold, so that the curve sees only new texts.
-        unseen = F.pmod(F.xxhash64("text"), F.lit(_CALIBRATION_FOLDS)) == 0
-        with staged(sample.select("text", "toxic", unseen.alias("unseen")).distinct()) as sample:
-            return _fit(sample)
-
-
-def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
-    """Score every whole text, without a shuffle. Only the text is an input of its score.
+    texts = docs.where("doc_id IS NOT NULL").select("doc_id", _valid_text())
+    with staged(_first_copies(texts, labels)) as chosen:
+        if max_training_bytes is not None:
+            chosen = within_budget(chosen, F.col("doc_id"), F.col("size"), max_training_bytes)
+        toxic_share, repeats = chosen.selectExpr("avg(int(toxic))", "any(count > 1)").first()
+        taught = join_table(texts, chosen.select("doc_id", "digest", "toxic"), "doc_id")
+        taught = taught.where("xxhash64(text) = digest").selectExpr(
+            "text", "toxic", f"pmod(digest, {_CALIBRATION_FOLDS}) = 0 AS unseen"
+        )
+        return _fit(taught.distinct() if repeats else taught, toxic_share or 0)
+
+
+def score_toxicity(
+    docs: DataFrame,
+    model: ToxicityModel,
+    broadcast_entries: int = BROADCAST_ENTRIES,
+    block_bytes: int = BLOCK_BYTES,
+) -> DataFrame:
+    """Score every whole text. Only the text is an input of its score.
+
+    A model of at most `broadcast_entries` is sent to the tasks, and nothing is shuffled. With a
+    larger one, the texts are dealt into blocks of about `block_bytes`, and a join brings each block
+    the entries that it needs. The scores are the same.
 
     Returns, for each input row: `doc_id`, `n_bigrams` (the distinct ones), `log_ratio` (toxic less
     ordinary log-likelihood, per bigram), `evidence` (the part of it beyond the margin) and `score`,
@@ -99,46 +97,52 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     `doc_id` are scored like any other, other columns are ignored, and an empty table gives an
     empty result.
     """
-    return _judged(docs.select("doc_id", _valid_text()), model)
+    weighed = _weighed(docs.select("doc_id", _valid_text()), model, broadcast_entries, block_bytes)
+    intercept, slope = model.curve
+    return weighed.withColumn("score", 1 / (1 + F.exp(-intercept - slope * _strength())))
 
 
 def _valid_text() -> Column:
     return F.make_valid_utf8(F.coalesce(F.col("text").cast("string"), F.lit(""))).alias("text")
 
 
-def _judged(rows: DataFrame, model: ToxicityModel) -> DataFrame:
-    """The rows with the model's columns in place of `text`."""
-    others = [name for name in rows.columns if name != "text"]
+def _strength() -> Column:
+    return F.sqrt(F.col("evidence") / _EVIDENCE_UNIT)
 
-    def judge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in small_batches(batches):
-            kept = {name: batch[name] for name in others}
-            yield pa.record_batch(kept | model.judge(batch["text"]))
 
-    added = StructType.fromDDL("n_bigrams long, log_ratio double, evidence double, score double")
-    return rows.mapInArrow(judge, StructType([*rows.drop("text").schema, *added]))
+def _first_copies(texts: DataFrame, labels: DataFrame) -> DataFrame:
+    """Per text `digest` and label: the first `doc_id`, the `count` of its rows, and the `size`."""
+    marks = labels.select("doc_id", F.col("toxic").cast("int")).where("toxic IN (0, 1)")
+    marks = marks.groupBy("doc_id").agg((F.max("toxic") == 1).alias("toxic"))
+    size = (F.octet_length("text") + _ROW_BYTES).alias("size")
+    rows = texts.groupBy("doc_id", F.xxhash64("text").alias("digest"), size).count()
+    first = F.min(F.struct("doc_id", "count", "size")).alias("first")
+    copies = rows.join(marks, "doc_id").groupBy("digest", "toxic")
+    return copies.agg(first).select("digest", "toxic", "first.*")
 
 
-def _fit(sample: DataFrame) -> ToxicityModel:
-    toxic_share = sample.agg(F.avg(F.col("toxic").cast("int"))).first()[0] or 0
-    shared_weight = _LEAK / max(toxic_share, 2 * _LEAK)
-    bigrams = sample.mapInArrow(
+def _fit(taught: DataFrame, toxic_share: float) -> ToxicityModel:
+    """Count the models and, in the same pass, trial ones that leave out the `unseen` texts."""
+    bigrams = taught.mapInArrow(
         _bigram_rows, "previous long, word long, toxic boolean, unseen boolean"
     )
     counts = bigrams.groupBy("previous", "word").agg(
         F.expr("count_if(NOT toxic) AS ordinary"),
         F.expr("count_if(toxic) AS toxic"),
-        F.expr("count_if(NOT toxic AND NOT unseen) AS seen_ordinary"),
-        F.expr("count_if(toxic AND NOT unseen) AS seen_toxic"),
+        F.expr("count_if(NOT toxic AND NOT unseen) AS trial_ordinary"),
+        F.expr("count_if(toxic AND NOT unseen) AS trial_toxic"),
     )
-    with staged(counts) as counts:
-        seen = counts.selectExpr("previous", "word", "seen_ordinary ordinary", "seen_toxic toxic")
-        trial = ToxicityModel(estimate(seen), shared_weight)
-        judged = _judged(sample.where("unseen"), trial).select("evidence", "toxic").toArrow()
-        judged = judged.sort_by([("evidence", "ascending"), ("toxic", "ascending")])
-        curve = _fit_curve(judged["evidence"].to_numpy(), judged["toxic"].to_numpy())
-        languages = estimate(counts.select("previous", "word", "ordinary", "toxic"))
-    return replace(trial, languages=languages, curve=curve)
+    shared = "ordinary + toxic AS shared", "trial_ordinary + trial_toxic AS trial_shared"
+    entries = estimate(counts.selectExpr("*", *shared))
+    tried = entries.select("level", "key", *[F.col(f"trial_{name}").alias(name) for name in MODELS])
+    trial = ToxicityModel(tried, shared_weight=_LEAK / max(toxic_share, 2 * _LEAK))
+
+    # A ratio of floats keeps the strength below 500, so rounding bounds the rows of this table.
+    weighed = _weighed(taught.where("unseen"), trial, BROADCAST_ENTRIES, BLOCK_BYTES)
+    cases = weighed.groupBy(F.round(_strength(), 2).alias("strength"), "toxic").count().toArrow()
+    cases = cases.sort_by([("strength", "ascending"), ("toxic", "ascending")])
+    curve = _fit_curve(*(column.to_numpy() for column in cases.columns))
+    return replace(trial, entries=entries.select("level", "key", *MODELS), curve=curve)
 
 
 def _bigram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -148,21 +152,60 @@ def _bigram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.record_batch({"previous": bigrams.previous, "word": bigrams.words} | marks)
 
 
-def _curve_inputs(evidence: np.ndarray) -> np.ndarray:
-    return np.column_stack([np.ones(len(evidence)), np.sqrt(evidence / _EVIDENCE_UNIT)])
-
-
-def _logistic(values: np.ndarray) -> np.ndarray:
-    return np.exp(-np.logaddexp(0, -values))
-
-
-def _fit_curve(evidence: np.ndarray, toxic: np.ndarray) -> tuple[float, float]:
+def _fit_curve(strengths: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> tuple[float, float]:
     """Logistic regression by damped Newton steps, with a unit normal prior on either weight."""
-    inputs, weights = _curve_inputs(evidence), np.array(_PRIOR_CURVE)
+    inputs, weights = np.column_stack([np.ones(len(strengths)), strengths]), np.array(_PRIOR_CURVE)
     for _ in range(200):
-        predicted = _logistic(inputs @ weights)
-        gradient = inputs.T @ (predicted - toxic) + weights - _PRIOR_CURVE
-        curvature = (inputs.T * (predicted * (1 - predicted))) @ inputs + np.eye(2)
+        predicted = np.exp(-np.logaddexp(0, -inputs @ weights))
+        gradient = inputs.T @ (texts * (predicted - toxic)) + weights - _PRIOR_CURVE
+        curvature = (inputs.T * (texts * predicted * (1 - predicted))) @ inputs + np.eye(2)
         step = np.linalg.solve(curvature, gradient)
         weights -= step / max(np.abs(inputs @ step).max(initial=0), 1)
     return float(weights[0]), max(float(weights[1]), 0.0)
+
+
+def _weighed(
+    rows: DataFrame, model: ToxicityModel, broadcast_entries: int, block_bytes: int
+) -> DataFrame:
+    """The rows with the columns `_WEIGHED` in place of `text`."""
+    weight = model.shared_weight
+    schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(_WEIGHED)])
+    if model.entries.count() <= broadcast_entries:
+        languages = LanguageModels.of(model.entries.toArrow())
+        return rows.mapInArrow(lambda batches: _weigh(batches, languages, weight), schema)
+
+    def weigh_block(block: pa.Table, entries: pa.Table) -> pa.Table:
+        batches = block.drop_columns("block").to_batches()
+        return pa.Table.from_batches(_weigh(batches, LanguageModels.of(entries), weight))
+
+    size = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
+    block = F.pmod(F.xxhash64(*rows.columns), F.lit(math.ceil(size / block_bytes)))
+    blocks = rows.withColumn("block", block).groupBy("block")
+    # A block asks for a key once, so even the commonest word is no hot key.
+    fetched = blocks.applyInArrow(_needed_keys, "block long, key long").join(model.entries, "key")
+    return blocks.cogroup(fetched.groupBy("block")).applyInArrow(weigh_block, schema)
+
+
+def _needed_keys(block: pa.Table) -> pa.Table:
+    asked = [Bigrams.of(batch["text"]).entry_keys() for batch in small_batches(block.to_batches())]
+    keys = pa.chunked_array(asked).unique()
+    return pa.table({"block": pa.repeat(block["block"][0], len(keys)), "key": keys})
+
+
+def _weigh(
+    batches: Iterable[pa.RecordBatch], languages: LanguageModels, shared_weight: float
+) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches):
+        bigrams = Bigrams.of(batch["text"])
+        ordinary, toxic, shared = languages.probabilities(bigrams.previous, bigrams.words).T
+        floor = shared * np.float32(shared_weight / (1 - shared_weight))
+        ratios = np.log((toxic + floor) / (ordinary + floor))
+        rows, n_bigrams = owners(bigrams.offsets), np.diff(bigrams.offsets)
+        decisive = np.bincount(rows, np.maximum(ratios - _MARGIN, 0), len(batch))
+        kept = {name: batch[name] for name in batch.column_names if name != "text"}
+        added = {
+            "n_bigrams": n_bigrams,
+            "log_ratio": np.bincount(rows, ratios, len(batch)) / np.maximum(n_bigrams, 1),
+            "evidence": decisive / (n_bigrams + _PRIOR_WORDS),
+        }
+        yield pa.record_batch(kept | added)

@@ -9,11 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from showledger.llm import queries
-from showledger.llm.kneser_ney import BIGRAM_DISCOUNT, Bigrams, estimate
+from showledger.llm.kneser_ney import BIGRAM_DISCOUNT, Bigrams, LanguageModels, estimate
 from showledger.llm.sampling import within_budget
 from showledger.llm.toxicity import score_toxicity, train_toxicity
 from tests.llm.corpora import data_folder, documents, odd_rows, prose, stored, with_clashes
-from tests.support import frame
+from tests.support import assert_same_rows, frame
 
 # Insults made up for the test.
 INSULTS = ("grobnak", "grobnik", "grobnul", "grobbet", "zurgle")
@@ -75,6 +75,26 @@ def test_odd_rows_are_each_scored(spark, model):
     assert score_toxicity(documents(spark, []), model).collect() == []
 
 
+def test_a_model_too_large_to_broadcast_gives_the_same_scores(spark, model):
+    rng = random.Random(7)
+    docs = documents(spark, [(i, text(rng, i % 3 == 0)) for i in range(60)] + odd_rows())
+    joined = score_toxicity(docs, model, broadcast_entries=0, block_bytes=10_000)
+    assert_same_rows(joined, score_toxicity(docs, model).collect())
+    assert score_toxicity(documents(spark, []), model, broadcast_entries=0).collect() == []
+
+
+def test_the_model_grows_with_new_texts_but_not_with_copies(spark):
+    def entries(rows, **bound):
+        marks = labels(spark, [(doc_id, doc_id % 2) for doc_id, _ in rows])
+        return sorted(train_toxicity(documents(spark, rows), marks, **bound).entries.collect())
+
+    rng = random.Random(8)
+    rows = [(doc_id, " ".join(prose(rng, 100, 5000))) for doc_id in range(100)]
+    whole = entries(rows)
+    assert entries(rows * 2 + [(doc_id + 100, copy) for doc_id, copy in rows]) == whole
+    assert len(entries(rows, max_training_bytes=10_000)) < len(whole) / 2
+
+
 def test_without_labels_nothing_is_toxic(spark):
     untaught = train_toxicity(documents(spark, []), labels(spark, []))
     assert max(scores(spark, untaught, ["zurgle", None])) < 0.1
@@ -83,7 +103,9 @@ def test_without_labels_nothing_is_toxic(spark):
 def test_a_context_gives_away_exactly_what_it_discounts(spark):
     a, b, c, unseen = Bigrams.of(pa.array(["a b c unseen"])).words.tolist()
     counts = [(a, b, 10, 1), (a, c, 2, 7), (b, c, 1, 0), (c, c, 0, 1)]
-    models = estimate(frame(spark, counts, "previous long, word long, ordinary long, toxic long"))
+    counts = frame(spark, counts, "previous long, word long, ordinary long, toxic long")
+    entries = estimate(counts.selectExpr("*", "ordinary + toxic AS shared"))
+    models = LanguageModels.of(entries.toArrow())
     after_a, alone = (models.probabilities(np.full(2, w), np.array([b, c])) for w in (a, unseen))
     seen = np.array([[10, 1, 11], [2, 7, 9]])
     kept = np.maximum(seen - BIGRAM_DISCOUNT, 0) / seen.sum(axis=0)
