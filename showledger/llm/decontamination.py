@@ -6,6 +6,7 @@ spirit of Zhu et al., "LSH Ensemble" (VLDB 2016):
 
 1. Items are partitioned by their number of shingles, in powers of two. An item's MinHash sketch
    is its k least shingle hashes, where k exceeds what the partition's largest item may lack.
+   Stock phrases, which many items share, are passed over as far as the item has other shingles.
 2. A document's sketch is its least hashes, as far up as the sketches of those partitions reach
    whose items it is long enough to hold. So it grows with the document.
 3. A pair is a candidate if the document's sketch lacks no more of the item's than the threshold
@@ -15,15 +16,17 @@ spirit of Zhu et al., "LSH Ensemble" (VLDB 2016):
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Row, Window
 from pyspark.sql import functions as F
 
 from showledger.operators.cleaning import with_computed_once
 from showledger.operators.joins import BROADCAST_BYTES, join_table, matching_rows
-from showledger.sources.scratch import stage
+from showledger.sources.scratch import stage, staged
 
 # A candidate shares at least this many sketch values with an item that is long enough.
 _VOTES = 3
+# A shingle of more items is a stock phrase, such as the instruction before each question.
+_STOCK_ITEMS = 4
 
 _WORDS = r"regexp_extract_all(lower(text), r'[\p{L}\p{N}\p{M}]+', 0)"
 
@@ -53,9 +56,10 @@ def find_contamination(
     texts = docs.where("doc_id IS NOT NULL").select("doc_id", F.col("text").cast("string"))
     items = stage(_items(benchmark, shingle_words, share).distinct())
     sets = stage(items.drop("item_id").dropDuplicates(["set_id"]))
-    reach = F.min("needed").alias("needed"), F.max(F.array_max("sketch")).alias("ceiling")
-    partitions = sets.groupBy("width", "size_class").agg(*reach).collect()
-    candidates = stage(_candidates(_document_sketches(texts, partitions), sets, broadcast_bytes))
+    index = _item_sketches(sets)
+    reach = F.min("needed").alias("needed"), F.max("hash").alias("ceiling")
+    partitions = index.groupBy("width", "size_class").agg(*reach).collect()
+    candidates = stage(_candidates(_document_sketches(texts, partitions), index, broadcast_bytes))
     widths = sorted({row.width for row in partitions})
     found = _verified(candidates, matching_rows(texts, candidates, "doc_id"), sets, widths)
     named = join_table(found, items.select("set_id", "item_id"), "set_id")
@@ -64,7 +68,7 @@ def find_contamination(
 
 
 def _items(benchmark: DataFrame, shingle_words: int, share: Fraction) -> DataFrame:
-    """Each item's shingles, how many of them are `needed`, its partition and its sketch."""
+    """Each item's shingles and their hashes, how many are `needed`, and its partition."""
 
     def needed(size: str) -> str:
         return f"(({size}) * {share.numerator}L + {share.denominator - 1}) div {share.denominator}"
@@ -76,21 +80,40 @@ def _items(benchmark: DataFrame, shingle_words: int, share: Fraction) -> DataFra
         "item_id",
         "width",
         f"array_sort(array_distinct({_shingles('width')})) AS shingles",
-        f"array_sort(array_distinct(CASE width {by_width} END)) AS hashes",
+        f"array_distinct(CASE width {by_width} END) AS hashes",
     )
     largest = "shiftleft(1L, int(size_class))"
     return items.selectExpr(
         "item_id",
         "width",
         "shingles",
+        "hashes",
         "unhex(md5(array_join(shingles, '|'))) AS set_id",
         "bigint(size(shingles)) AS item_shingles",
         f"{needed('item_shingles')} AS needed",
         "ceil(log2(item_shingles)) AS size_class",
-        f"slice(hashes, 1, int({largest} - {needed(largest)}) + {_VOTES}) AS sketch",
+        f"{largest} - {needed(largest)} + {_VOTES} AS sketch_size",
     )
 
 
+def _item_sketches(sets: DataFrame) -> DataFrame:
+    """Each `hash` of each item's sketch, and the `votes` that a document with the item must get.
+
+    A stock phrase would pair every document that has it with all its items. So it enters a sketch
+    only where the item's other shingles are no more than the threshold lets a document lack.
+    """
+    partition = "width", "size_class", "needed"
+    spare = "item_shingles - needed AS spare"
+    held = sets.selectExpr("set_id", *partition, "sketch_size", spare, "explode(hashes) AS hash")
+    item = Window.partitionBy("set_id")
+    place = F.row_number().over(item.orderBy(F.asc_nulls_first("count"), "hash"))
+    votes = (F.count("*").over(item) - F.col("spare")).alias("votes")
+    with staged(held.groupBy("hash").count().where(F.col("count") > _STOCK_ITEMS)) as stock:
+        ranked = join_table(held, stock, "hash", "left").withColumn("place", place)
+        sketches = ranked.where("place <= if(count IS NULL, sketch_size, spare + 1)")
+        return stage(sketches.select("set_id", *partition, "hash", votes))
+
+
 def _leading_words(width: int | str) -> str:
     return f"slice(words, 1, greatest(size(words) - {width} + 1, 0))"
 
@@ -127,9 +150,8 @@ def _document_sketches(texts: DataFrame, partitions: list[Row]) -> DataFrame:
     return placed.selectExpr("doc_id", stacked).where("hash <= ceiling").drop("ceiling")
 
 
-def _candidates(sketches: DataFrame, sets: DataFrame, broadcast_bytes: int) -> DataFrame:
-    votes = "size(sketch) - (item_shingles - needed) AS votes"
-    index = sets.selectExpr("set_id", votes, "explode(sketch) AS hash")
+def _candidates(sketches: DataFrame, index: DataFrame, broadcast_bytes: int) -> DataFrame:
+    index = index.select("set_id", "votes", "hash")
     hits = join_table(sketches, index, "hash", broadcast_bytes=broadcast_bytes)
     counted = hits.groupBy("doc_id", "set_id", "votes").agg(F.count("*").alias("hits"))
     return counted.where("hits >= votes").select("doc_id", "set_id")
@@ -145,7 +167,7 @@ def _verified(
     pair = ["doc_id", "set_id", "item_shingles", "needed"]
     shingle = F.explode("shingles").alias("shingle")
     held = matching_rows(held, sets.select(shingle), "shingle")
-    wanted = join_table(candidates, sets, "set_id").select(*pair, shingle)
+    wanted = join_table(candidates, sets.drop("hashes"), "set_id").select(*pair, shingle)
     shared = wanted.join(held, ["doc_id", "shingle"], "left_semi")
     counted = shared.groupBy(*pair).agg(F.count("*").alias("shared_shingles"))
     return counted.where("shared_shingles >= needed")

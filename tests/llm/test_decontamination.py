@@ -6,7 +6,7 @@ from fractions import Fraction
 
 import pytest
 
-from showledger.llm import queries
+from showledger.llm import decontamination, queries
 from showledger.llm.decontamination import find_contamination
 from tests.llm.corpora import (
     data_folder,
@@ -62,6 +62,27 @@ def test_pairs_match_brute_force(spark, threshold, broadcast_bytes):
     assert_same_rows(found, brute_force(docs, items, threshold))
 
 
+def test_an_instruction_that_all_items_share_pairs_nothing(spark, monkeypatch):
+    rng, verified, candidates = random.Random(5), decontamination._verified, []
+
+    def recorded(pairs, *others):
+        candidates.extend(pairs.collect())
+        return verified(pairs, *others)
+
+    monkeypatch.setattr(decontamination, "_verified", recorded)
+    instruction = prose(rng, 30)
+    items = [instruction + prose(rng, rng.randint(8, 30)) for _ in range(200)]
+    # This item is little but the instruction, so every document does hold it.
+    items.append(instruction + prose(rng, 2))
+    texts = [instruction * 3 + prose(rng, 50) for _ in range(200)] + items[:5]
+    docs, items = (list(enumerate(map(" ".join, rows))) for rows in (texts, items))
+
+    found = find_contamination(documents(spark, docs), benchmark(spark, items))
+
+    assert_same_rows(found, brute_force(docs, items))
+    assert len(candidates) == len(docs) + 5
+
+
 @pytest.mark.parametrize("docs, items", [([], [(1, "a b")]), ([(1, "a b")], [])])
 def test_empty_tables(spark, docs, items):
     assert find_contamination(documents(spark, docs), benchmark(spark, items)).collect() == []
