@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from showledger.llm.arrays import owners
+from showledger.llm.arrays import owners, run_offsets, spread, sums
 from showledger.llm.kneser_ney import MODELS, Bigrams, LanguageModels, estimate
 from showledger.llm.sampling import within_budget
 from showledger.llm.texts import small_batches
@@ -41,7 +41,15 @@ _EVIDENCE_UNIT = 4e-4
 _PRIOR_CURVE = (-3.0, 1.0)
 _CALIBRATION_FOLDS = 4
 _ROW_BYTES = 64
-
+_COUNTED_BYTES = 8 << 20
+
+# The texts that each count covers.
+_CLASSES = {
+    "ordinary": "NOT toxic",
+    "toxic": "toxic",
+    "trial_ordinary": "NOT toxic AND NOT unseen",
+    "trial_toxic": "toxic AND NOT unseen",
+}
 _WEIGHED = "n_bigrams long, log_ratio double, evidence double"
 
 
@@ -123,15 +131,11 @@ def _first_copies(texts: DataFrame, labels: DataFrame) -> DataFrame:
 
 def _fit(taught: DataFrame, toxic_share: float) -> ToxicityModel:
     """Count the models and, in the same pass, trial ones that leave out the `unseen` texts."""
-    bigrams = taught.mapInArrow(
-        _bigram_rows, "previous long, word long, toxic boolean, unseen boolean"
-    )
-    counts = bigrams.groupBy("previous", "word").agg(
-        F.expr("count_if(NOT toxic) AS ordinary"),
-        F.expr("count_if(toxic) AS toxic"),
-        F.expr("count_if(NOT toxic AND NOT unseen) AS trial_ordinary"),
-        F.expr("count_if(toxic AND NOT unseen) AS trial_toxic"),
-    )
+    marked = taught.selectExpr("text", *[f"{test} AS {name}" for name, test in _CLASSES.items()])
+    columns = ", ".join(f"{name} long" for name in ("word", "previous", *_CLASSES))
+    # Ranges keep a word's bigrams together, which shrinks both shuffles, yet split a common word.
+    partial = marked.mapInArrow(_count_bigrams, columns).repartitionByRange("word", "previous")
+    counts = partial.groupBy("word", "previous").agg(*[F.sum(n).alias(n) for n in _CLASSES])
     shared = "ordinary + toxic AS shared", "trial_ordinary + trial_toxic AS trial_shared"
     entries = estimate(counts.selectExpr("*", *shared))
     tried = entries.select("level", "key", *[F.col(f"trial_{name}").alias(name) for name in MODELS])
@@ -145,11 +149,17 @@ def _fit(taught: DataFrame, toxic_share: float) -> ToxicityModel:
     return replace(trial, entries=entries.select("level", "key", *MODELS), curve=curve)
 
 
-def _bigram_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in small_batches(batches):
+def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in small_batches(batches, _COUNTED_BYTES):
         bigrams = Bigrams.of(batch["text"])
-        marks = {name: batch[name].take(owners(bigrams.offsets)) for name in ("toxic", "unseen")}
-        yield pa.record_batch({"previous": bigrams.previous, "word": bigrams.words} | marks)
+        order = np.lexsort((bigrams.previous, bigrams.words))
+        words, previous = bigrams.words[order], bigrams.previous[order]
+        runs = run_offsets(words, previous)
+        counts = {
+            name: sums(spread(np.asarray(batch[name]), bigrams.offsets)[order], runs)
+            for name in _CLASSES
+        }
+        yield pa.record_batch({"word": words[runs[:-1]], "previous": previous[runs[:-1]]} | counts)
 
 
 def _fit_curve(strengths: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> tuple[float, float]:
