@@ -1,14 +1,17 @@
-"""Shuffling records of a few bytes, for which a Spark row of their own would be mostly overhead.
+"""Moving records of a few bytes, for which a Spark row of their own would be mostly overhead.
 
 A parcel is one row with the address of its records and a binary cell for each of their fields.
 """
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 from numpy.typing import DTypeLike
+from pyspark.sql import DataFrame
+from pyspark.sql.pandas.types import to_arrow_schema
 
 from showledger.llm.arrays import run_offsets
 from showledger.llm.texts import Texts, binary_array
@@ -36,3 +39,32 @@ def unpack(parcels: pa.Table, **types: DTypeLike) -> dict[str, np.ndarray]:
     counts = pc.binary_length(parcels[name]).to_numpy() // values.itemsize
     address = [field.name for field in parcels.schema if pa.types.is_integer(field.type)]
     return records | {name: np.repeat(parcels[name].to_numpy(), counts) for name in address}
+
+
+@dataclass(frozen=True)
+class CompressedTable:
+    """A table for tasks to carry. It is compressed and read by tasks, and only passed on here."""
+
+    schema: pa.Schema
+    parts: list[bytes]
+
+    @staticmethod
+    def of(rows: DataFrame) -> "CompressedTable":
+        """Fetch a frame whose size the caller has checked."""
+        fetched = rows.mapInArrow(_compress, "part binary").collect()
+        return CompressedTable(to_arrow_schema(rows.schema), [row.part for row in fetched])
+
+    def read(self) -> pa.Table:
+        """All the rows."""
+        options = pa.ipc.IpcReadOptions(use_threads=False)
+        tables = [pa.ipc.open_stream(part, options=options).read_all() for part in self.parts]
+        return pa.concat_tables(tables or [self.schema.empty_table()])
+
+
+def _compress(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    options = pa.ipc.IpcWriteOptions(compression="zstd", use_threads=False)
+    for batch in batches:
+        part = pa.BufferOutputStream()
+        with pa.ipc.new_stream(part, batch.schema, options=options) as stream:
+            stream.write(batch)
+        yield pa.record_batch({"part": [part.getvalue().to_pybytes()]})

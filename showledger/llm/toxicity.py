@@ -21,12 +21,13 @@ from pyspark.sql.types import StructType
 
 from showledger.llm.arrays import owners, run_offsets, spread, sums
 from showledger.llm.kneser_ney import MODELS, Bigrams, LanguageModels, estimate
+from showledger.llm.parcels import CompressedTable
 from showledger.llm.sampling import within_budget
 from showledger.llm.texts import small_batches
 from showledger.operators.joins import join_table
 from showledger.sources.scratch import staged
 
-# A task holds an entry in about 20 bytes.
+# An entry is sent in about 10 bytes, and a task keeps it in about 40.
 BROADCAST_ENTRIES = 4_000_000
 BLOCK_BYTES = 16 << 20
 
@@ -41,7 +42,7 @@ _EVIDENCE_UNIT = 4e-4
 _PRIOR_CURVE = (-3.0, 1.0)
 _CALIBRATION_FOLDS = 4
 _ROW_BYTES = 64
-_COUNTED_BYTES = 8 << 20
+_COUNTED_BYTES = 4 << 20
 
 # The texts that each count covers.
 _CLASSES = {
@@ -181,12 +182,12 @@ def _weighed(
     weight = model.shared_weight
     schema = StructType([*rows.drop("text").schema, *StructType.fromDDL(_WEIGHED)])
     if model.entries.count() <= broadcast_entries:
-        languages = LanguageModels.of(model.entries.toArrow())
-        return rows.mapInArrow(lambda batches: _weigh(batches, languages, weight), schema)
+        whole = CompressedTable.of(model.entries)
+        return rows.mapInArrow(lambda batches: _weigh(batches, whole.read(), weight), schema)
 
     def weigh_block(block: pa.Table, entries: pa.Table) -> pa.Table:
         batches = block.drop_columns("block").to_batches()
-        return pa.Table.from_batches(_weigh(batches, LanguageModels.of(entries), weight))
+        return pa.Table.from_batches(_weigh(batches, entries, weight))
 
     size = rows.agg(F.sum(F.octet_length("text") + _ROW_BYTES)).first()[0] or 1
     block = F.pmod(F.xxhash64(*rows.columns), F.lit(math.ceil(size / block_bytes)))
@@ -203,8 +204,9 @@ def _needed_keys(block: pa.Table) -> pa.Table:
 
 
 def _weigh(
-    batches: Iterable[pa.RecordBatch], languages: LanguageModels, shared_weight: float
+    batches: Iterable[pa.RecordBatch], entries: pa.Table, shared_weight: float
 ) -> Iterator[pa.RecordBatch]:
+    languages = LanguageModels.of(entries)
     for batch in small_batches(batches):
         bigrams = Bigrams.of(batch["text"])
         ordinary, toxic, shared = languages.probabilities(bigrams.previous, bigrams.words).T
