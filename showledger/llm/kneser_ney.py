@@ -42,6 +42,7 @@ class Level(IntEnum):
     BIGRAM_SURPLUS = auto()
     CONTEXT_SURPLUS = auto()
     CONTEXT = auto()
+    FREED_BY_CONTEXT = auto()
     WORD = auto()
     STEM = auto()
     ALL_WORDS = auto()
@@ -107,6 +108,10 @@ def estimate(counts: DataFrame) -> DataFrame:
         Level.CONTEXT: ("previous", "{}"),
         Level.WORD: ("word", once),
     }
+    from_contexts = {
+        Level.CONTEXT: ("key", f"if(level = {Level.CONTEXT:d}, {{0}}, 0)"),
+        Level.FREED_BY_CONTEXT: ("key", f"if(level = {Level.CONTEXT:d}, {{0}}, -{{0}})"),
+    }
     from_words = {
         Level.STEM: ("shiftright(key, 32)", once),
         Level.ALL_WORDS: ("0L", "{}"),
@@ -117,14 +122,23 @@ def estimate(counts: DataFrame) -> DataFrame:
         Level.FREED_BY_STEMS: ("0L", f"least({{}}, {STEM_DISCOUNT})"),
         Level.STEM_KINDS: ("0L", once),
     }
-    discount = F.expr(
-        f"CASE level WHEN {Level.CONTEXT:d} THEN {BIGRAM_DISCOUNT}"
-        f" WHEN {Level.WORD:d} THEN {WORD_DISCOUNT} ELSE 0 END"
-    )
     with staged(_rolled_up(counts, models, from_bigrams)) as upper:
-        lower = _rolled_up(upper.where(f"level = {Level.WORD:d}"), models, from_words)
-        totals = _rolled_up(lower.where(f"level = {Level.STEM:d}"), models, from_stems)
-        return stage(upper.where(F.greatest(*models) > discount).union(lower).union(totals))
+        words, telling = _at(upper, Level.WORD), _at(upper, Level.CONTEXT_SURPLUS)
+        contexts = _at(upper, Level.CONTEXT).join(telling, "key", "left_semi").unionByName(telling)
+        lower = _rolled_up(words, models, from_words)
+        entries = (
+            _at(upper, Level.BIGRAM_SURPLUS)
+            .union(_rolled_up(contexts, models, from_contexts))
+            .union(words.where(F.greatest(*models) > WORD_DISCOUNT))
+            .union(lower)
+            .union(_rolled_up(_at(lower, Level.STEM), models, from_stems))
+        )
+        narrow = [F.col(name).cast("float") for name in models]
+        return stage(entries.select(F.col("level").cast("byte"), "key", *narrow))
+
+
+def _at(entries: DataFrame, level: Level) -> DataFrame:
+    return entries.where(f"level = {level:d}")
 
 
 def _rolled_up(
@@ -144,7 +158,7 @@ class _Table:
     """Rows of numbers by 64-bit key, with one more row for all other keys."""
 
     def __init__(self, keys: np.ndarray, rows: np.ndarray):
-        self._keys, self._rows = pd.Index(keys), rows.astype(np.float32)
+        self._keys, self._rows = pd.Index(keys), rows.astype(np.float32, copy=False)
 
     def __getitem__(self, keys: np.ndarray) -> np.ndarray:
         return self._rows.take(self._keys.get_indexer(keys), axis=0)
@@ -177,10 +191,10 @@ class LanguageModels:
         words, counts = _counts(entries, Level.WORD)
         by_word = _discounted(counts, WORD_DISCOUNT, total(Level.ALL_WORDS))
 
-        contexts, surplus = _counts(entries, Level.CONTEXT_SURPLUS)
+        contexts, freed = _counts(entries, Level.FREED_BY_CONTEXT)
         counted, counts = _counts(entries, Level.CONTEXT)
         seen = counts[np.r_[pd.Index(counted).get_indexer(contexts), -1]]
-        by_context = np.hstack([1 / np.maximum(seen, 1), _share(seen - surplus, seen)])
+        by_context = np.hstack([1 / np.maximum(seen, 1), _share(freed, seen)])
         return LanguageModels(
             _Table(stems, by_stem),
             _Table(words, by_word),
@@ -197,9 +211,12 @@ class LanguageModels:
 
 def _counts(entries: pa.Table, level: Level) -> tuple[np.ndarray, np.ndarray]:
     """The keys of a level, and their counts followed by a row of zeros for unseen keys."""
-    rows = entries.filter(pc.equal(entries["level"], int(level)))
-    counts = np.column_stack([np.r_[rows[name].to_numpy(), 0] for name in MODELS])
-    return rows["key"].to_numpy(), counts
+    chosen = pc.equal(entries["level"], pa.scalar(int(level), pa.int8()))
+    keys = entries["key"].filter(chosen).to_numpy()
+    counts = np.zeros((len(keys) + 1, len(MODELS)), np.float32)
+    for column, name in enumerate(MODELS):
+        counts[:-1, column] = entries[name].filter(chosen)
+    return keys, counts
 
 
 def _discounted(counts: np.ndarray, discount: int, totals: np.ndarray) -> np.ndarray:

@@ -42,7 +42,8 @@ _EVIDENCE_UNIT = 4e-4
 _PRIOR_CURVE = (-3.0, 1.0)
 _CALIBRATION_FOLDS = 4
 _ROW_BYTES = 64
-_COUNTED_BYTES = 4 << 20
+_COUNTED_BYTES = 3 << 20
+_COUNTS_PER_BATCH = 1 << 14
 
 # The texts that each count covers.
 _CLASSES = {
@@ -133,7 +134,7 @@ def _first_copies(texts: DataFrame, labels: DataFrame) -> DataFrame:
 def _fit(taught: DataFrame, toxic_share: float) -> ToxicityModel:
     """Count the models and, in the same pass, trial ones that leave out the `unseen` texts."""
     marked = taught.selectExpr("text", *[f"{test} AS {name}" for name, test in _CLASSES.items()])
-    columns = ", ".join(f"{name} long" for name in ("word", "previous", *_CLASSES))
+    columns = "word long, previous long, " + ", ".join(f"{name} int" for name in _CLASSES)
     # Ranges keep a word's bigrams together, which shrinks both shuffles, yet split a common word.
     partial = marked.mapInArrow(_count_bigrams, columns).repartitionByRange("word", "previous")
     counts = partial.groupBy("word", "previous").agg(*[F.sum(n).alias(n) for n in _CLASSES])
@@ -156,11 +157,11 @@ def _count_bigrams(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch
         order = np.lexsort((bigrams.previous, bigrams.words))
         words, previous = bigrams.words[order], bigrams.previous[order]
         runs = run_offsets(words, previous)
-        counts = {
-            name: sums(spread(np.asarray(batch[name]), bigrams.offsets)[order], runs)
-            for name in _CLASSES
-        }
-        yield pa.record_batch({"word": words[runs[:-1]], "previous": previous[runs[:-1]]} | counts)
+        counts = pa.table({"word": words[runs[:-1]], "previous": previous[runs[:-1]]})
+        for name in _CLASSES:
+            covered = spread(np.asarray(batch[name]), bigrams.offsets)[order]
+            counts = counts.append_column(name, [sums(covered, runs).astype(np.int32)])
+        yield from counts.to_batches(_COUNTS_PER_BATCH)
 
 
 def _fit_curve(strengths: np.ndarray, toxic: np.ndarray, texts: np.ndarray) -> tuple[float, float]:
