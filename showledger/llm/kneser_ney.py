@@ -150,7 +150,7 @@ def _rolled_up(
         for level, (key, amount) in levels.items()
     ]
     parts = rows.selectExpr(f"stack({len(cells)}, {', '.join(cells)})")
-    parts = parts.toDF("level", "key", *models).where(F.greatest(*models) > 0)
+    parts = parts.toDF("level", "key", *models).where(F.greatest(*map(F.abs, models)) > 0)
     return parts.groupBy("level", "key").agg(*[F.sum(name).alias(name) for name in models])
 
 
