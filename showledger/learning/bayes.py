@@ -1,18 +1,32 @@
 """Multinomial naive Bayes over rows that are described by an array of `terms`.
 
-The model is a table with a row for each label and term that occur together, so it holds any
-number of either. Training is one grouped count, and predicting is a join and a sum.
+The model is a table with a row for each term, which lists the labels that the term occurs with.
+Training is one grouped count. For predicting, the rows are cut into blocks, and a join brings each
+block the model's rows for its own terms. So no task holds more than a few blocks need, and Spark
+never has a row for each pair of an example and a label.
 """
 
+import math
+import sys
 from collections.abc import Callable
 
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from showledger.operators.joins import join_table
 from showledger.operators.multivalue import explode_equal_share
 from showledger.sources.scratch import stage, staged
 
+# Tasks carry this module's code with them, so executors need no installed copy of it.
+cloudpickle.register_pickle_by_value(sys.modules[__name__])
+
+BLOCK_TERMS = 2_000_000
+
 # Every row gets this term, so that its count is the weight of the label itself.
 _EVERY_ROW = ""
 
@@ -21,21 +35,32 @@ _UNITS = 720_720
 _LOG_UNITS = 1 << 30
 
 
-def fit_classifier(train: DataFrame, smoothing: float = 0.5) -> Callable[[DataFrame], DataFrame]:
+def fit_classifier(
+    train: DataFrame, smoothing: float = 0.5, block_terms: int = BLOCK_TERMS
+) -> Callable[[DataFrame], DataFrame]:
     """Learn from rows of `terms` and `labels`, and return a function that adds a `prediction`.
 
     A row with k labels gives 1/k to each. Unseen terms are ignored, and ties go to the smallest
-    label. Without training rows every prediction is null.
+    label. Without training rows every prediction is null. Rows are scored in blocks of about
+    `block_terms` terms, which has no effect on the predictions.
     """
     model = _estimate(train, smoothing)
 
     def predict(df: DataFrame) -> DataFrame:
         rows = stage(df.withColumn("_row", F.monotonically_increasing_id()))
-        # Scoring multiplies a row by its terms and labels, so small inputs are spread out too.
-        tasks = max(df.sparkSession.sparkContext.defaultParallelism, len(rows.inputFiles()))
-        asked = rows.select("_row", "terms").repartition(tasks, "_row")
-        asked = asked.select("_row", F.explode_outer(_distinct_terms()).alias("term"))
-        return rows.join(_likeliest(join_table(asked, model, "term")), "_row", "left").drop("_row")
+        count, terms = rows.selectExpr("count(*)", "nvl(sum(array_size(terms) + 1), 1)").first()
+        block_rows = max(block_terms * count // terms, 1)
+        blocks = rows.withColumn("_block", F.expr(f"_row div {block_rows}")).drop("_row")
+        cores = df.sparkSession.sparkContext.defaultParallelism
+        tasks = max(cores, math.ceil(2 * terms / block_terms))
+        # A block asks for a term once, so even the commonest word is no hot key.
+        term = F.explode_outer(_distinct_terms()).alias("term")
+        asked = blocks.select(F.col("_block").alias("asker"), term).distinct()
+        # The model's files are far smaller than its rows, and would tempt Spark to broadcast it.
+        fetched = asked.join(model.hint("merge"), "term").repartition(tasks, "asker")
+        dealt = blocks.repartition(tasks, "_block")
+        both = dealt.groupBy("_block").cogroup(fetched.groupBy("asker"))
+        return both.applyInArrow(_predicted, StructType([*df.schema]).add("prediction", "string"))
 
     return predict
 
@@ -49,34 +74,73 @@ def _log(value: Column) -> Column:
 
 
 def _estimate(train: DataFrame, smoothing: float) -> DataFrame:
-    """The model: the `gain` in log-likelihood that a `term` brings to the label `name`.
+    """The model: the `gains` in log-likelihood that a `term` brings to its numbered `labels`.
 
-    A label's row for `_EVERY_ROW` holds its prior, and as `floor` the log-likelihood of a term that
-    it never had. Each term also has a row without a name, whose gain of 1 counts the known terms.
+    The row for `_EVERY_ROW` has the `priors` instead: for all labels in order, the `name`, the
+    `prior`, and as `floor` the log-likelihood of a term that the label never had.
     """
     rows = train.select("labels", _distinct_terms().alias("terms"))
     examples = explode_equal_share(rows, F.col("labels"), "name")
     pairs = examples.selectExpr("name", "explode_outer(terms) AS term", f"{_UNITS} div k AS units")
     with staged(pairs.groupBy("name", "term").agg(F.sum("units").alias("units"))) as counts:
         real, units = F.col("term") != _EVERY_ROW, F.col("units")
-        known = counts.where(real).select("term", F.lit(1).alias("gain")).distinct()
-        total = F.sum(F.when(real, units).otherwise(0)) / _UNITS + smoothing * max(known.count(), 1)
+        known = counts.where(real).select("term").distinct().count()
+        total = F.sum(F.when(real, units).otherwise(0)) / _UNITS + smoothing * max(known, 1)
         priors = counts.groupBy("name").agg(
-            F.lit(_EVERY_ROW).alias("term"),
-            _log(F.sum(F.when(~real, units))).alias("gain"),
+            _log(F.sum(F.when(~real, units))).alias("prior"),
             _log(smoothing / total).alias("floor"),
         )
-        gain = _log(1 + units / (_UNITS * smoothing)).alias("gain")
-        gains = counts.where(real).select("name", "term", gain)
-        entries = gains.unionByName(known, allowMissingColumns=True)
-        return stage(entries.unionByName(priors, allowMissingColumns=True))
-
-
-def _likeliest(entries: DataFrame) -> DataFrame:
-    sums = entries.groupBy("_row", "name").agg(
-        F.sum("gain").alias("gain"), F.max("floor").alias("floor")
-    )
-    known = F.max(F.when(F.isnull("name"), F.col("gain")).otherwise(0))
-    score = F.col("gain") + F.col("floor") * known.over(Window.partitionBy("_row"))
-    scored = sums.withColumn("score", score).where("name IS NOT NULL")
-    return scored.groupBy("_row").agg(F.expr("min(struct(-score, name)).name AS prediction"))
+        number = F.row_number().over(Window.orderBy("name")) - 1
+        with staged(priors.dropna().select(number.alias("label"), "*")) as labels:
+            gain = _log(1 + units / (_UNITS * smoothing)).alias("gain")
+            gains = (
+                join_table(counts.where(real), labels.select("name", "label"), "name")
+                .groupBy("term")
+                .agg(F.sort_array(F.collect_list(F.struct("label", gain))).alias("own"))
+                .selectExpr("term", "own.label AS labels", "own.gain AS gains")
+            )
+            in_order = F.sort_array(F.collect_list(F.struct("*"))).alias("priors")
+            every_row = labels.agg(F.lit(_EVERY_ROW).alias("term"), in_order)
+            return stage(gains.unionByName(every_row, allowMissingColumns=True))
+
+
+def _predicted(block: pa.Table, entries: pa.Table) -> pa.Table:
+    prediction = _likeliest(block["terms"].combine_chunks(), entries)
+    return block.drop_columns("_block").append_column("prediction", [prediction])
+
+
+def _likeliest(terms: pa.ListArray, entries: pa.Table) -> pa.Array:
+    """Each row's best label. Labels are tried in turn, so their number takes no memory per row."""
+    priors = entries["priors"].combine_chunks().flatten()
+    if not len(priors):
+        return pa.nulls(len(terms), priors.field("name").type)
+    entries = entries.filter(entries["gains"].is_valid())
+    rows, places = _known_terms(terms, entries["term"].combine_chunks())
+    known = np.bincount(rows, minlength=len(terms))
+    filled = np.flatnonzero(known)
+    starts = np.searchsorted(rows, filled)
+
+    lists = entries["labels"].combine_chunks()
+    labels, owners = lists.flatten().to_numpy(), lists.value_parent_indices().to_numpy()
+    gains = entries["gains"].combine_chunks().flatten().to_numpy()
+    ends = np.cumsum(np.bincount(labels, minlength=len(priors)))
+    by_label = np.split(np.argsort(labels, kind="stable"), ends[:-1])
+
+    best, winners = np.full(len(terms), np.iinfo(np.int64).min), np.zeros(len(terms), np.int64)
+    for label, own in zip(priors.to_pylist(), by_label):
+        by_term = np.zeros(len(entries), np.int64)
+        by_term[owners[own]] = gains[own]
+        scores = label["prior"] + label["floor"] * known
+        scores[filled] += np.add.reduceat(by_term[places], starts)
+        winners[scores > best] = label["label"]
+        best = np.maximum(best, scores)
+    return priors.field("name").take(pa.array(winners, mask=np.asarray(terms.is_null())))
+
+
+def _known_terms(terms: pa.ListArray, known: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct pairs of a row and the place of one of its terms in `known`, ordered by row."""
+    places = pc.index_in(terms.flatten(), known).fill_null(-1).to_numpy()
+    rows = np.repeat(np.arange(len(terms)), terms.value_lengths().fill_null(0).to_numpy())
+    pairs = np.sort((rows << 32 | places)[places >= 0])
+    pairs = pairs[np.diff(pairs, prepend=-1) > 0]
+    return pairs >> 32, pairs & 0xFFFFFFFF

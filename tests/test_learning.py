@@ -164,6 +164,18 @@ def test_the_classifier_follows_the_textbook_formula(spark):
         assert predicted == max("XYZ", key=lambda label: likelihood(label, terms))
 
 
+def test_predictions_do_not_depend_on_the_size_of_the_blocks(spark):
+    train = [([f"w{n}", "the"], [f"L{n}"]) for n in range(30)]
+    train = frame(spark, train, "terms array<string>, labels array<string>")
+    cases = [([f"w{n}", "the", "the", "new", None], f"L{n}") for n in range(30)] * 2
+    cases += [([], "L0"), (["new", ""], "L0"), (None, None)]
+    asked = frame(spark, cases, "terms array<string>, wanted string")
+
+    for block_terms in (1, 20, bayes.BLOCK_TERMS):
+        rows = bayes.fit_classifier(train, block_terms=block_terms)(asked).collect()
+        assert len(rows) == len(cases) and all(row.prediction == row.wanted for row in rows)
+
+
 def test_hundreds_of_genres_and_a_hundred_thousand_words_all_count(spark):
     def film(show_id, genre, words):
         text = " ".join(f"g{genre}w{word}" for word in words)

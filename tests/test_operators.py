@@ -2,6 +2,7 @@
 
 import math
 import random
+import re
 import statistics
 from collections import defaultdict
 from itertools import product
@@ -13,6 +14,7 @@ from showledger.operators import dedup, impute, joins, measures, multivalue, pro
 from showledger.operators.cleaning import clean_text
 from showledger.operators.quality import fingerprints, null_audit, repeats
 from showledger.operators.ranking import count_by, top_per_group, top_values
+from showledger.sources.scratch import stage
 from tests.support import assert_same_rows, frame, rows_of
 
 UNASSISTED = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
@@ -95,6 +97,13 @@ def test_a_table_with_several_rows_per_key_joins_alike_at_any_size(spark, skewed
     assert rows_of(joined) == rows_of(skewed.join(table, "key", "left"))
 
 
+def test_a_table_measured_as_too_large_is_not_broadcast_for_its_small_files(spark, skewed):
+    table = stage(spark.range(1000).selectExpr("'hot' AS key", "id AS entry"))
+    joined = joins.join_table(skewed, table, "key", broadcast_bytes=1000, hot_key_rows=10)
+    plan = joined._jdf.queryExecution().executedPlan().toString()
+    assert re.findall(r"(\w+Join) .*_lane", plan) == ["SortMergeJoin"]
+
+
 def test_shares_that_add_up_to_a_true_half_are_rounded_up(spark):
     # 1/3 + 1/6 + 1/16 = 0.5625
     lists = [(["x"] + ["y"] * (k - 1),) for k in (3, 6, 16)] + [([],), (None,)]
