@@ -2,6 +2,9 @@
 
 import math
 import re
+import uuid
+from collections import Counter
+from contextlib import contextmanager
 from datetime import datetime, timedelta, timezone
 from pathlib import Path
 
@@ -140,6 +143,24 @@ def failing(df):
     return df.where("isnull(assert_true(spark_partition_id() < 0, 'stopped by the test'))")
 
 
+@contextmanager
+def shuffled(spark):
+    """After the block, the `rows` and `bytes` that its jobs wrote to shuffles."""
+    context, group, moved = spark.sparkContext, uuid.uuid4().hex, Counter()
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield moved
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    core, tracker = context._jsc.sc(), context.statusTracker()
+    core.listenerBus().waitUntilEmpty()
+    jobs = map(tracker.getJobInfo, tracker.getJobIdsForGroup(group))
+    for number in filter(tracker.getStageInfo, {number for job in jobs for number in job.stageIds}):
+        stage = core.statusStore().lastStageAttempt(number)
+        moved.update(rows=stage.shuffleWriteRecords(), bytes=stage.shuffleWriteBytes())
+    assert moved["rows"] > 0
+
+
 def _sorted(rows) -> list[tuple]:
     def key(row):
         return [(v is not None, round(v, 6) if isinstance(v, float) else v) for v in row]

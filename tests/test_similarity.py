@@ -1,14 +1,16 @@
 """The most similar titles, against comparing all pairs."""
 
 import math
+import random
 from collections import defaultdict
 
 import numpy as np
 import pytest
 
+from showledger.plans.similarity import most_similar
 from showledger.queries.composition import similar_titles
 from showledger.schema import LIST_COLUMNS
-from tests.support import listed, stored_shows
+from tests.support import listed, rows_of, shuffled, stored_shows, title, titles_frame
 
 
 def test_similarities_are_exact_and_nearly_the_best(spark, folder):
@@ -34,3 +36,28 @@ def test_similarities_are_exact_and_nearly_the_best(spark, folder):
     assert [len(found[show_id]) for show_id in places] == available.tolist()
     total = sum(similarity for some in found.values() for similarity, _ in some)
     assert total == pytest.approx(np.sort(true)[:, -5:].sum(), rel=0.05)
+
+
+@pytest.fixture
+def crowd(spark):
+    """Made-up titles with a few common genres, many rare people and many ties."""
+    chance = random.Random(3)
+
+    def some(kind, among, most):
+        return ", ".join(f"{kind}{n}" for n in chance.sample(range(among), chance.randint(0, most)))
+
+    rows = [
+        title(f"s{n}", cast_members=some("P", 900, 8), listed_in=some("G", 6, 3))
+        for n in range(3000)
+    ]
+    return titles_frame(spark, rows)
+
+
+def test_pairs_that_cannot_win_are_not_shuffled(spark, crowd):
+    with shuffled(spark) as moved:
+        assert len(most_similar(crowd).collect()) == 3000 * 5
+    assert moved["bytes"] < 3000 * 1500
+
+
+def test_broadcast_offers_give_the_same_titles_as_shuffled_ones(crowd):
+    assert rows_of(most_similar(crowd)) == rows_of(most_similar(crowd, common_keys=0))
