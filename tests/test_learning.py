@@ -164,6 +164,19 @@ def test_the_classifier_follows_the_textbook_formula(spark):
         assert predicted == max("XYZ", key=lambda label: likelihood(label, terms))
 
 
+def most_rows_in_a_step(df) -> int:
+    """The most rows that any step of a collected frame's plan put out."""
+    steps, most = [df._jdf.queryExecution().executedPlan().executedPlan()], 0
+    while steps:
+        step = steps.pop()
+        if step.metrics().contains("numOutputRows"):
+            most = max(most, step.metrics().apply("numOutputRows").value())
+        steps += [step.plan()] if step.nodeName().endswith("QueryStage") else []
+        steps += [step.children().apply(n) for n in range(step.children().size())]
+    assert most > 0
+    return most
+
+
 def test_predictions_do_not_depend_on_the_size_of_the_blocks(spark):
     train = [([f"w{n}", "the"], [f"L{n}"]) for n in range(30)]
     train = frame(spark, train, "terms array<string>, labels array<string>")
@@ -176,6 +189,14 @@ def test_predictions_do_not_depend_on_the_size_of_the_blocks(spark):
         assert len(rows) == len(cases) and all(row.prediction == row.wanted for row in rows)
 
 
+def test_ratings_are_predicted_without_a_row_for_each_title_and_rating(spark):
+    rows = [title(f"s{n}1", rating=f"R{n % 40}", description=f"w{n % 40}") for n in range(2000)]
+    buckets = frame(spark, [(f"R{n}",) for n in range(40)], "rating string")
+    predicted = fills.predict_ratings(titles_frame(spark, rows), buckets)
+    assert sum(row.predicted_rating == row.known_rating for row in predicted.collect()) == 2000
+    assert most_rows_in_a_step(predicted) < 2000 * 40
+
+
 def test_hundreds_of_genres_and_a_hundred_thousand_words_all_count(spark):
     def film(show_id, genre, words):
         text = " ".join(f"g{genre}w{word}" for word in words)
