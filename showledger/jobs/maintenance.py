@@ -5,7 +5,6 @@ from pyspark.sql import functions as F
 
 from showledger.jobs import exports
 from showledger.operators.cleaning import clean_text
-from showledger.operators.joins import flag_keys
 from showledger.operators.multivalue import sum_shares
 from showledger.operators.ranking import count_by
 from showledger.plans import changes, genres
@@ -59,15 +58,15 @@ def sync_search_index(records: DataFrame, updates: DataFrame, output: str) -> Da
 def rebuild_search_index(records: DataFrame, updates: DataFrame, output: str) -> DataFrame:
     """Write the exported documents and the changes, and store what they amount to as `index`.
 
-    A document's `origin` is `change` if the updates altered or added it, and else `export`.
+    A document's `origin` is `change` if the updates altered or added it, and else `export`. The
+    index has the shape of the export, and is compressed with gzip.
     """
     exports.search_documents(records, output)
-    actions = sync_search_index(records, updates, output)
+    sync_search_index(records, updates, output)
     folders = [child(output, name) for name in ("documents", "index_actions")]
     index = load_documents(records.sparkSession, folders, TITLE_SCHEMA)
-    marked = flag_keys(index, actions, "_id", "changed")
-    origin = "if(changed, 'change', 'export') AS origin"
-    return write_json_lines(marked.selectExpr("_id", "_source", origin), child(output, "index"))
+    marked = index.selectExpr("_id", "_source", "if(folder_no = 0, 'export', 'change') AS origin")
+    return write_json_lines(marked, child(output, "index"), gzip=True)
 
 
 def store_yearly_weights(records: DataFrame, output: str) -> DataFrame:

@@ -14,6 +14,8 @@ from pyspark.sql.types import StructType
 from showledger.operators.joins import flag_keys
 from showledger.sources.folders import refuse_own_input
 
+_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
+
 
 def as_documents(df: DataFrame, key: str) -> DataFrame:
     """Each row as a document: its key in `_id` and all its columns in `_source`."""
@@ -21,21 +23,27 @@ def as_documents(df: DataFrame, key: str) -> DataFrame:
 
 
 def load_documents(spark: SparkSession, paths: Sequence[str], source: StructType) -> DataFrame:
-    """The documents that are left after applying the folders in turn. Each has an id once."""
+    """The documents that are left after applying the folders in turn. Each has an id once.
+
+    A document's `folder_no` tells, from 0, which of the folders it came from.
+    """
 
     def apply(index: DataFrame, lines: DataFrame) -> DataFrame:
         kept = flag_keys(index, lines, "_id", "touched").where("NOT touched")
         return kept.drop("touched").union(lines)
 
     shape = StructType().add("_id", "string").add("_source", source)
-    folders = [read_json_lines(spark, path, shape) for path in paths]
+    folders = [
+        read_json_lines(spark, path, shape).withColumn("folder_no", F.lit(number))
+        for number, path in enumerate(paths)
+    ]
     return reduce(apply, folders).where("_source IS NOT NULL")
 
 
-def write_json_lines(df: DataFrame, path: str) -> DataFrame:
+def write_json_lines(df: DataFrame, path: str, gzip: bool = False) -> DataFrame:
     """Replace the folder with one JSON object per row, and return them as read from there."""
     refuse_own_input(df, path)
-    df.write.json(path, mode="overwrite", lineSep="\n")
+    df.write.options(**(_GZIP if gzip else {})).json(path, mode="overwrite", lineSep="\n")
     return read_json_lines(df.sparkSession, path, df.schema)
 
 

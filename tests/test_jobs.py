@@ -1,5 +1,6 @@
 """What the loading and maintenance jobs leave behind, also when they are stopped or repeated."""
 
+import gzip
 import json
 
 import pytest
@@ -191,6 +192,20 @@ def test_index_actions_carry_the_new_documents(spark, tmp_path):
     }
 
 
+def test_the_rebuilt_index_is_stored_as_compressed_json_lines(spark, tmp_path):
+    records = titles_frame(spark, [title(name) for name in ("left", "same", "revised", "gone")])
+    updates = [update(1, "same"), update(2, "revised", rating="R"), update(3, "gone", type="Clip")]
+
+    maintenance.rebuild_search_index(records, updates_frame(spark, updates), tmp_path)
+
+    stored = b"".join(gzip.decompress(part.read_bytes()) for part in parts(tmp_path / "index"))
+    assert [json.loads(line) for line in sorted(stored.splitlines())] == [
+        {"_id": "left", "_source": title("left"), "origin": "export"},
+        {"_id": "revised", "_source": title("revised", rating="R"), "origin": "change"},
+        {"_id": "same", "_source": title("same"), "origin": "export"},
+    ]
+
+
 def test_a_refresh_rewrites_only_stale_years(spark, tmp_path):
     def refresh(*updates):
         feed = updates_frame(spark, updates)

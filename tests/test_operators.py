@@ -15,7 +15,7 @@ from showledger.operators.cleaning import clean_text
 from showledger.operators.quality import fingerprints, null_audit, repeats
 from showledger.operators.ranking import count_by, top_per_group, top_values
 from showledger.sources.scratch import stage
-from tests.support import assert_same_rows, frame, rows_of
+from tests.support import assert_same_rows, frame, rows_of, shuffled
 
 UNASSISTED = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
 
@@ -90,6 +90,14 @@ def test_flags_are_the_same_with_and_without_broadcast(spark, skewed, broadcast_
     assert rows_of(flagged) == [(n, key, key in ("hot", "4")) for n, key in rows_of(skewed)]
 
 
+def test_rows_without_a_match_are_not_shuffled_to_be_flagged(spark, configure):
+    configure(UNASSISTED)
+    others = spark.range(0, 50_000, 100).selectExpr("int(id) AS id")
+    with shuffled(spark) as moved:
+        flagged = rows_of(joins.flag_keys(spark.range(50_000), others, "id", "seen", 0))
+    assert flagged == [(n, n % 100 == 0) for n in range(50_000)] and moved["rows"] < 5_000
+
+
 @pytest.mark.parametrize("broadcast_bytes", [0, 1 << 20])
 def test_a_table_with_several_rows_per_key_joins_alike_at_any_size(spark, skewed, broadcast_bytes):
     table = frame(spark, [("hot", 1), ("hot", 2), ("4", 3), (None, 4)], "key string, entry int")
