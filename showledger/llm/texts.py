@@ -27,11 +27,22 @@ def id_and_bytes(docs: DataFrame) -> DataFrame:
 def small_batches(
     batches: Iterable[pa.RecordBatch], size: int = WORKING_BYTES
 ) -> Iterator[pa.RecordBatch]:
-    """The same rows in batches of about `size` bytes of the non-null column `text`."""
+    """The same rows in batches of about `size` bytes of the non-null column `text`.
+
+    After the last batch, the memory that was freed on the way goes back to the system.
+    """
     for batch in batches:
         lengths = pc.binary_length(batch["text"]).to_numpy()
         for first, last in portions(offsets_of(lengths), size):
             yield batch.slice(first, last - first)
+    release_memory()
+
+
+def release_memory() -> None:
+    """Return freed memory to the system. A reused worker would hold it through all later stages."""
+    pa.default_memory_pool().release_unused()
+    # NumPy and the tokenizer allocate from the system's pool.
+    pa.system_memory_pool().release_unused()
 
 
 def binary_array(data: np.ndarray, offsets: np.ndarray) -> pa.Array:

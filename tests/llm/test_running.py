@@ -1,9 +1,13 @@
 """Running the operators from the command line, and after losing what the executors held."""
 
+from unittest.mock import Mock
+
+import pyarrow as pa
 import pytest
 
 from showledger.llm import queries
 from showledger.llm.__main__ import OPERATORS, main
+from showledger.llm.texts import small_batches
 from tests.llm.corpora import data_folder, stored
 from tests.support import rows_of
 
@@ -30,3 +34,13 @@ def test_lost_shuffles_are_recomputed_to_the_same_rows(spark, query):
     environment.mapOutputTracker().removeOutputsOnExecutor(environment.executorId())
 
     assert before and rows_of(result) == before
+
+
+def test_freed_memory_is_given_back_after_the_last_batch(monkeypatch):
+    pools = {name: Mock() for name in ("default_memory_pool", "system_memory_pool")}
+    batch = pa.record_batch({"text": ["one", "two"]})
+    for name, pool in pools.items():
+        monkeypatch.setattr(pa, name, Mock(return_value=pool))
+
+    assert [len(part) for part in small_batches([batch], size=1)] == [1, 1]
+    assert [pool.release_unused.call_count for pool in pools.values()] == [1, 1]
