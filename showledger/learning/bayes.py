@@ -2,7 +2,7 @@
 
 The model is a table with a row for each term, which lists the labels that the term occurs with.
 Training is one grouped count. For predicting, the rows are cut into blocks, and a join brings each
-block the model's rows for its own terms. So no task holds more than a few blocks need, and Spark
+block the model's rows for its own terms. Every block is scored by a task of its own, and Spark
 never has a row for each pair of an example and a label.
 """
 
@@ -26,6 +26,7 @@ from showledger.sources.scratch import stage, staged
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 BLOCK_TERMS = 2_000_000
+_RUNS_PER_BLOCK = 64
 
 # Every row gets this term, so that its count is the weight of the label itself.
 _EVERY_ROW = ""
@@ -47,24 +48,37 @@ def fit_classifier(
     model = _estimate(train, smoothing)
 
     def predict(df: DataFrame) -> DataFrame:
-        rows = stage(df.withColumn("_row", F.monotonically_increasing_id()))
-        count, terms = rows.selectExpr("count(*)", "nvl(sum(array_size(terms) + 1), 1)").first()
-        block_rows = max(block_terms * count // terms, 1)
-        blocks = rows.withColumn("_block", F.expr(f"_row div {block_rows}")).drop("_row")
-        cores = df.sparkSession.sparkContext.defaultParallelism
-        tasks = max(cores, math.ceil(2 * terms / block_terms))
+        blocks, count = _in_blocks(df, block_terms)
         # A block asks for a term once, so even the commonest word is no hot key.
         term = F.explode_outer(_distinct_terms()).alias("term")
         asked = blocks.select(F.col("_block").alias("asker"), term).distinct()
         # The model's files are far smaller than its rows, and would tempt Spark to broadcast it.
-        fetched = asked.join(model.hint("merge"), "term").repartition(tasks, "asker")
-        dealt = blocks.repartition(tasks, "_block")
+        fetched = asked.join(model.hint("merge"), "term").repartitionById(count, "asker")
+        dealt = blocks.repartitionById(count, "_block")
         both = dealt.groupBy("_block").cogroup(fetched.groupBy("asker"))
         return both.applyInArrow(_predicted, StructType([*df.schema]).add("prediction", "string"))
 
     return predict
 
 
+def _in_blocks(df: DataFrame, block_terms: int) -> tuple[DataFrame, int]:
+    """The rows with their `_block`, numbered from 0, and the number of blocks.
+
+    Blocks are filled with short runs of neighbouring rows, by the terms that each run really has.
+    So a block exceeds `block_terms` by less than one run, also where long texts lie together.
+    """
+    size = F.expr("nvl(array_size(terms), 0) + 1")
+    rows = stage(df.withColumns({"_row": F.monotonically_increasing_id(), "_size": size}))
+    height, terms = rows.selectExpr("count(*)", "nvl(sum(_size), 1)").first()
+    count = max(df.sparkSession.sparkContext.defaultParallelism, math.ceil(terms / block_terms))
+    run_rows = max(height // (count * _RUNS_PER_BLOCK), 1)
+    rows = rows.withColumn("_run", F.expr(f"_row div {run_rows}"))
+    runs = rows.groupBy("_run").agg(F.sum("_size").alias("_size"))
+    before = "sum(_size) OVER (ORDER BY _run) - _size"
+    places = runs.selectExpr("_run", f"int(({before}) div {math.ceil(terms / count)}) AS _block")
+    return rows.join(F.broadcast(places), "_run").drop("_run", "_row", "_size"), count
+
+
 def _distinct_terms() -> Column:
     return F.array_union("terms", F.lit([_EVERY_ROW]))
 

@@ -189,6 +189,22 @@ def test_predictions_do_not_depend_on_the_size_of_the_blocks(spark):
         assert len(rows) == len(cases) and all(row.prediction == row.wanted for row in rows)
 
 
+@pytest.mark.parametrize(
+    "lengths", [[9] * 2000, [1] * 4000 + [59] * 200], ids=["even", "long_texts_together"]
+)
+def test_a_task_scores_no_more_than_one_block_of_terms(spark, lengths):
+    train = frame(spark, [(["w0"], ["L"])], "terms array<string>, labels array<string>")
+    asked = frame(spark, [([f"w{n}" for n in range(k)],) for k in lengths], "terms array<string>")
+    predicted = bayes.fit_classifier(train, block_terms=1000)(asked)
+
+    rows = predicted.selectExpr("spark_partition_id()", "size(terms)", "prediction").collect()
+    loads = Counter()
+    for task, terms, _ in rows:
+        loads[task] += terms
+    assert sorted(row[1:] for row in rows) == [(k, "L") for k in lengths]
+    assert max(loads.values()) <= 1200
+
+
 def test_ratings_are_predicted_without_a_row_for_each_title_and_rating(spark):
     rows = [title(f"s{n}1", rating=f"R{n % 40}", description=f"w{n % 40}") for n in range(2000)]
     buckets = frame(spark, [(f"R{n}",) for n in range(40)], "rating string")
